@@ -62,3 +62,8 @@ def type_name(data_type: DataType) -> str:
     if isinstance(data_type, MapType):
         return f"map<{type_name(data_type.keyType)},{type_name(data_type.valueType)}>"
     return data_type.simpleString()
+
+
+def canonical_type(spelling: str) -> str:
+    """A type as Spark prints it, such as `decimal(9,2)` for `NUMERIC(9, 2)`."""
+    return type_name(DataType.fromDDL(spelling))

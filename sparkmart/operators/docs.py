@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmart.errors import RelationNotFoundError
 from sparkmart.functions.names import VIEW
 from sparkmart.functions.quoting import assignments, identifier, literal, qualified, split_name
-from sparkmart.operators.definitions import Definition, declare, describe
+from sparkmart.operators.definitions import ColumnDefinition, Definition, declare, describe
 from sparkmart.workspace import small_frame
 
 COMMENT = "comment"
@@ -100,18 +100,28 @@ def _all_slots(definition: Definition) -> Iterator[tuple[Slot, str | None]]:
 
 
 def _with_slots(definition: Definition, texts: Mapping[Slot, str]) -> Definition:
-    """Spark can't alter a partition column, so the comment of one becomes a property too."""
-    remaining = dict(texts)
-    comment = remaining.pop((COMMENT, None), definition.comment)
-    columns = [
-        column
-        if column.name in definition.layout.partition_by
-        else replace(column, comment=remaining.pop((COLUMN_COMMENT, column.name), column.comment))
+    """Put each text into one of Spark's comments where that can be changed, else into a property."""
+    comments = {
+        column.name: texts.get((COLUMN_COMMENT, column.name), column.comment)
         for column in definition.columns
-    ]
-    properties = {_property_name(slot): _escaped(text) for slot, text in remaining.items()}
-    properties = {**definition.properties, **properties}
-    return replace(definition, comment=comment, columns=columns, properties=properties)
+        if _has_own_comment(definition, column)
+    }
+    in_comments = {(COMMENT, None), *((COLUMN_COMMENT, name) for name in comments)}
+    added = {_property_name(s): _escaped(text) for s, text in texts.items() if s not in in_comments}
+    return replace(
+        definition,
+        comment=texts.get((COMMENT, None), definition.comment),
+        columns=[replace(c, comment=comments.get(c.name, c.comment)) for c in definition.columns],
+        properties={**definition.properties, **added},
+    )
+
+
+def _has_own_comment(definition: Definition, column: ColumnDefinition) -> bool:
+    """Spark refuses to alter a table's partition columns and its columns of bounded text."""
+    if _property_name((COLUMN_COMMENT, column.name)) in definition.properties:
+        return False
+    is_fixed = column.name in definition.layout.partition_by or "char(" in column.type
+    return definition.kind == VIEW or not is_fixed
 
 
 def _store(spark: SparkSession, relation: str, old: Definition, new: Definition) -> None:

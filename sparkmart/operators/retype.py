@@ -5,11 +5,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from sparkmart.errors import RetypeRefusedError
 from sparkmart.functions.conversions import fits, type_parts
-from sparkmart.functions.quoting import column, qualified, type_name
+from sparkmart.functions.quoting import canonical_type, column, qualified
 from sparkmart.operators.definitions import Definition, require_table
 from sparkmart.operators.frames import union_all
 from sparkmart.operators.publishing import recover
@@ -34,7 +33,7 @@ def alter_column_types(
     the `identify_by` columns of its row, and bad_value.
     """
     old = require_table(table, recover(spark, table))
-    wanted = {old.column(n).name: type_name(DataType.fromDDL(t)) for n, t in new_types.items()}
+    wanted = {old.column(n).name: canonical_type(t) for n, t in new_types.items()}
     rows = spark.table(qualified(table))
 
     misfits = _misfits(rows, old, wanted, identify_by)

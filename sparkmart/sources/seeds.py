@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.conversions import is_boolean, is_date, spells
 from sparkmart.functions.csv_fields import split_fields
+from sparkmart.functions.quoting import canonical_type
 from sparkmart.functions.text import computed_once, matches_whole
 from sparkmart.operators.joins import join_dimension
 from sparkmart.operators.tables import build_table
@@ -30,7 +31,7 @@ class SeedColumn:
 
     def accepts(self, text: Column) -> Column:
         """Whether a field's text is sound. Empty text is, and stands for null."""
-        sound = spells(text, self.type)
+        sound = spells(text, canonical_type(self.type))
         if self.pattern:
             sound = matches_whole(text, self.pattern) & sound
         return (text == "") | sound

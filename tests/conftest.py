@@ -7,6 +7,8 @@ import pytest
 
 from sparkmart.operators.relations import new_schema
 from sparkmart.session import BROADCAST_BYTES, BUCKETS, GROUP_ROWS, build_session
+from sparkmart.workspace import small_frame
+from tests.awkward_tables import write_tables
 from tests.support import settings
 
 
@@ -16,7 +18,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
@@ -31,14 +33,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def small_input(data_dir) -> str:
-    return str(data_dir / "sf0.001")
+def inputs(spark, tmp_path_factory) -> dict[str, str]:
+    """Three folders of input tables: the given sample, small awkward ones, and empty ones."""
+    return {
+        "given": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), empty=True),
+    }
 
 
 @pytest.fixture
@@ -53,3 +54,9 @@ def any_size(request, spark):
     as_large = {BROADCAST_BYTES: "0", GROUP_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, as_large if request.param == "as_large" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Build a DataFrame from a DDL column list and rows."""
+    return lambda columns, *rows: small_frame(spark, rows, columns)

@@ -3,7 +3,9 @@
 import math
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import unquote, urlparse
 
 import duckdb
@@ -96,6 +98,24 @@ def failing(frame: DataFrame, column: str) -> DataFrame:
     return frame.repartition(2).withColumn(column, error)
 
 
+class Stopped(BaseException):
+    """Stands for the death of the application: no handler for errors gets to tidy up."""
+
+
+@contextmanager
+def interrupted(spark, statement: int, error=Stopped):
+    """Raise `error` in place of one of a block's catalog changes, counted from 0."""
+    run, changes = spark.sql, count()
+
+    def sql(text, *args, **kwargs):
+        if text.startswith(("CREATE", "ALTER", "MSCK", "DROP")) and next(changes) == statement:
+            raise error
+        return run(text, *args, **kwargs)
+
+    with patch.object(spark, "sql", sql):
+        yield
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the frame, and return the plan that adaptive execution ended up with."""
     frame.collect()

@@ -1,4 +1,6 @@
-"""Every job that has an SQL equivalent gives the same result as DuckDB."""
+"""Every job that has an SQL equivalent agrees with DuckDB on given, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,7 +10,35 @@ from tests.support import assert_matches_sql
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, inputs):
+    """Run the selected comparisons several at a time, since one small job leaves most cores idle."""
+
+    def compare(name, tables):
+        job, folder = JOBS[name], inputs[tables]
+        assert_matches_sql(job(spark, folder), equivalent_sql(job), folder)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {test.nodeid: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_on_the_given_tables(spark, data_dir, name):
-    job, folder = JOBS[name], str(data_dir / "sf0.01")
-    assert_matches_sql(job(spark, folder), equivalent_sql(job), folder)
+@pytest.mark.parametrize("tables", ["given", "awkward", "empty"])
+def test_job_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.nodeid].result()
+
+
+@pytest.mark.parametrize(
+    "wrong_sql",
+    [
+        "SELECT 1::BIGINT AS id",
+        "SELECT 0::BIGINT AS id FROM range(2)",
+        "SELECT 0::INTEGER AS id",
+        "SELECT 0::BIGINT AS other",
+    ],
+)
+def test_the_comparison_notices_a_difference(spark, inputs, wrong_sql):
+    with pytest.raises(AssertionError):
+        assert_matches_sql(spark.range(1), wrong_sql, inputs["empty"])
