@@ -108,16 +108,15 @@ def near_copies(
 
 def copy_groups(columns: DataFrame, min_columns: int = 5) -> DataFrame:
     """Each relation that has exactly the column names of another, with the first of its group."""
-    relations = set_identities(_column_names(columns).distinct())
-    relations = relations.where(F.col("set_id.size") >= min_columns)
-    groups = relations.groupBy("set_id").agg(
+    relations = set_identities(_column_names(columns)).where(F.col("size") >= min_columns)
+    groups = relations.groupBy("identity").agg(
         F.min("item").alias("first"), F.count("*").alias("n_relations")
     )
-    return lookup(relations, groups.where(F.col("n_relations") > 1), ["set_id"]).select(
+    return lookup(relations, groups.where(F.col("n_relations") > 1), ["identity"]).select(
         "item.*",
         F.col("first.table_schema").alias("first_schema"),
         F.col("first.table_name").alias("first_name"),
-        F.col("set_id.size").alias("n_columns"),
+        F.col("size").cast("int").alias("n_columns"),
         "n_relations",
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparkmart.catalog.frames import RELATION
 from sparkmart.catalog.lineage import relation_node
 from sparkmart.functions.names import folded
+from sparkmart.functions.text import computed_once
 from sparkmart.functions.view_text import (
     READ_CLAUSE,
     SPACE,
@@ -23,7 +24,6 @@ from sparkmart.functions.view_text import (
     code_only,
     keyword,
 )
-from sparkmart.operators.frames import union_all
 from sparkmart.operators.graphs import DEPENDENT, NODE, distances
 from sparkmart.operators.joins import lookup
 from sparkmart.workspace import checkpoint
@@ -61,11 +61,12 @@ def dependents_of_columns(changed: DataFrame, views: DataFrame, columns: DataFra
     - and once for each view column whose values are computed from it.
     """
     name = [*RELATION, "column_name"]
+    changed = checkpoint(changed)
     starts = changed.select(*name, _node(F.struct(*RELATION), F.col("column_name")).alias(NODE))
-    reached = distances(starts, _column_graph(views, columns)).select(
+    reached = distances(starts, _column_graph(starts, views, columns)).select(
         *name,
-        F.col("node.relation.schema_name").alias("view_schema"),
-        F.col("node.relation.relation_name").alias("view_name"),
+        F.col("node.schema_name").alias("view_schema"),
+        F.col("node.relation_name").alias("view_name"),
         F.col("node.column").alias("view_column"),
         "distance",
     )
@@ -75,68 +76,80 @@ def dependents_of_columns(changed: DataFrame, views: DataFrame, columns: DataFra
 def _node(relation: Column, column: Column | None = None) -> Column:
     """A column of a relation, or without a column the relation as a whole."""
     column = F.lit(None).cast("string") if column is None else column
-    return F.struct(relation.alias("relation"), column.alias("column"))
+    return F.struct(*[relation[part].alias(part) for part in RELATION], column.alias("column"))
 
 
-def _column_graph(views: DataFrame, columns: DataFrame) -> DataFrame:
+def _column_graph(starts: DataFrame, views: DataFrame, columns: DataFrame) -> DataFrame:
+    """The edges that leave a start or a view; no other edge can lie on a path from a start."""
+    uses = _expand_stars(checkpoint(_uses(views)), columns)
+    view, source = F.col("view"), F.col("source")
+    used, fed = _node(source, F.col("column")), _node(view, F.col("output"))
+
+    of_starts = uses.withColumn(NODE, used).join(starts, NODE, "left_semi")
+    first_steps = of_starts.select(NODE, F.explode(F.array(fed, _node(view))).alias(DEPENDENT))
+    # Further on, a view goes with any view that it reads, whichever columns it mentions.
+    like_to_like = uses.where(F.col("column").isNull() == F.col("output").isNull())
+    of_views = like_to_like.join(views.select(relation_node().alias("source")), "source", "semi")
+    return checkpoint(first_steps.union(of_views.select(used, fed)).distinct())
+
+
+def _uses(views: DataFrame) -> DataFrame:
+    """Per view, each source and column that it mentions, and the output column fed, if any.
+
+    Each source also has a row without a column.
+    """
     unquoted = F.upper(F.replace(code_only("view_definition"), F.lit('"')))
     query = F.regexp_replace(F.regexp_replace(unquoted, _HEAD, ""), _WHOLE_RELATION, " $1 ")
-    queries = checkpoint(views.select(relation_node().alias("view"), query.alias("query")))
-    sources = _sources(queries)
-    uses = _expand_stars(_resolve(_mentions(queries), sources), columns)
-    view, source = F.col("view"), F.col("source")
-    edges = [
-        uses.select(_node(source, F.col("column")), _node(view, F.col("output"))),
-        uses.select(_node(source, F.col("column")), _node(view)),
-        sources.select(_node(source), _node(view)),
-    ]
-    return checkpoint(union_all(edge.toDF(NODE, DEPENDENT) for edge in edges).distinct())
+    mentions = (
+        views.select(relation_node().alias("view"), computed_once(query).alias("query"))
+        .withColumn("sources", computed_once(_sources(F.col("query"))))
+        .select("view", "sources", F.inline(_passages(F.col("query"))))
+        .select("view", "sources", "output", F.explode("names").alias("name"))
+    )
+    parts = F.split("name", r"\.")
+    qualifier, column = F.try_element_at(parts, F.lit(-2)), F.element_at(parts, -1)
+    named = F.filter("sources", lambda source: source.qualifier == F.col("qualifier"))
+    possible = F.when(F.size(named) > 0, named).otherwise(F.col("sources"))
+    return mentions.withColumn("qualifier", qualifier).select(
+        "view", F.explode(possible.relation).alias("source"), column.alias("column"), "output"
+    )
 
 
-def _sources(queries: DataFrame) -> DataFrame:
-    """Per view, each source relation and the qualifier by which the query calls it."""
-    names, aliases = (F.regexp_extract_all("query", F.lit(_ALIASED_READ), i) for i in (1, 2))
-    reads = queries.select("view", F.inline(F.arrays_zip(names, aliases)).alias("name", "alias"))
-    source = relation_node(F.col("name"))
-    qualifier = F.coalesce(F.nullif("alias", F.lit("")), source["relation_name"])
-    return reads.select("view", source.alias("source"), qualifier.alias("qualifier"))
+def _sources(query: Column) -> Column:
+    """The relations that a query reads, each with the qualifier by which the query calls it."""
 
+    def source(name: Column, alias: Column) -> Column:
+        qualifier = F.when(alias != "", alias).otherwise(F.substring_index(name, ".", -1))
+        return F.struct(relation_node(name).alias("relation"), qualifier.alias("qualifier"))
 
-def _mentions(queries: DataFrame) -> DataFrame:
-    """Per view, each qualifier and column that it uses, and the output column fed, if any."""
+    names, aliases = (F.regexp_extract_all(query, F.lit(_ALIASED_READ), i) for i in (1, 2))
+    return F.zip_with(names, aliases, source)
 
-    def names_in(text: str) -> Column:
-        return F.regexp_extract_all(F.regexp_replace(text, _DECLARATION, " "), F.lit(_MENTION), 0)
 
-    select_list = F.regexp_extract("query", _SELECT_LIST, 1)
-    items = queries.select(
-        "view", F.explode(F.regexp_extract_all(select_list, F.lit(_SELECT_ITEM), 0)).alias("item")
-    )
-    stars = F.regexp_extract_all("item", F.lit(_STAR_ITEM))
-    in_select_list = items.select(
-        "view",
-        F.nullif(F.regexp_extract("item", _LAST_WORD, 1), F.lit("")).alias("output"),
-        F.explode(F.concat(names_in("item"), stars)).alias("name"),
-    )
-    anywhere = queries.select("view", F.lit(None), F.explode(F.array_distinct(names_in("query"))))
-    parts = F.reverse(F.split("name", r"\."))
-    return in_select_list.union(anywhere).select(
-        "view", F.get(parts, 1).alias("qualifier"), parts[0].alias("column"), "output"
-    )
+def _passages(query: Column) -> Column:
+    """The names in each item of the select list with its output column, then those in all of it."""
+
+    def names_in(text: Column) -> Column:
+        return F.regexp_extract_all(F.regexp_replace(text, _DECLARATION, " "), F.lit(_MENTION), 0)
 
+    def select_item(item: Column) -> Column:
+        output = F.get(F.regexp_extract_all(item, F.lit(_LAST_WORD)), 0)
+        stars = F.regexp_extract_all(item, F.lit(_STAR_ITEM))
+        return F.struct(output.alias("output"), F.concat(names_in(item), stars).alias("names"))
 
-def _resolve(mentions: DataFrame, sources: DataFrame) -> DataFrame:
-    """Tie each mention to the source that its qualifier names, or else to all of its view's."""
-    looked_up = mentions.join(sources, ["view", "qualifier"], "left").drop("qualifier")
-    untied = looked_up.where(F.col("source").isNull()).drop("source")
-    return looked_up.where(F.col("source").isNotNull()).unionByName(
-        untied.join(sources.select("view", "source"), "view")
-    )
+    nothing = F.lit(None).cast("string")
+    anywhere = F.array_union(names_in(query), F.array(nothing))
+    whole_query = F.struct(nothing.alias("output"), anywhere.alias("names"))
+    items = F.regexp_extract_all(F.regexp_extract(query, _SELECT_LIST, 1), F.lit(_SELECT_ITEM), 0)
+    return F.array_append(F.transform(items, select_item), whole_query)
 
 
 def _expand_stars(uses: DataFrame, columns: DataFrame) -> DataFrame:
     """Replace each star by the columns that the catalog lists for its source."""
+    is_star = F.col("column").eqNullSafe("*")
+    stars = uses.where(is_star).select("view", "source")
+    if stars.count() == 0:
+        return uses
     name = folded("column_name")
     listed = columns.select(relation_node(), name, name).toDF("source", "column", "output")
-    stars = uses.where(F.col("column") == "*").select("view", "source")
-    return uses.where(F.col("column") != "*").unionByName(stars.join(listed, "source"))
+    return checkpoint(uses.where(~is_star).unionByName(stars.join(listed, "source")))

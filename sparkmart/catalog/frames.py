@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.names import folded, prevailing_kind, relation_kind
-from sparkmart.operators.joins import lookup
+from sparkmart.operators.joins import join_dimension
+from sparkmart.workspace import checkpoint
 
 STORED_RELATION = ["table_schema", "table_name"]
 STORED_COLUMN = [*STORED_RELATION, "column_name"]
@@ -51,9 +52,9 @@ def relation_kinds(tables: DataFrame) -> DataFrame:
 
 def in_schemas(rows: DataFrame, schemas: DataFrame) -> DataFrame:
     """The rows whose table_schema is, once folded, the schema_name of some row of `schemas`."""
-    wanted = schemas.select(folded("schema_name").alias("_schema")).distinct()
+    wanted = checkpoint(schemas.select(folded("schema_name").alias("_schema")).distinct())
     keyed = rows.withColumn("_schema", folded("table_schema"))
-    return lookup(keyed, wanted, ["_schema"], "left_semi").drop("_schema")
+    return join_dimension(keyed, wanted, ["_schema"], "left_semi").drop("_schema")
 
 
 def tables_and_views(tables: DataFrame) -> DataFrame:

@@ -78,5 +78,6 @@ def _column_facts(spark: SparkSession, relations: dict[str, Definition]) -> Data
         slots = docs.filled_slots(definition)
         for position, column in enumerate(definition.columns, start=1):
             texts = [slots.get((s, column.name)) for s in (docs.COLUMN_TEXT, docs.COLUMN_COMMENT)]
-            rows.append((*split_name(name), column.name, position, *type_parts(column.type), *texts))
+            place = (*split_name(name), column.name, position)
+            rows.append((*place, *type_parts(column.type), *texts))
     return small_frame(spark, rows, _COLUMN_FACTS)

@@ -1,7 +1,7 @@
 """Answer a whole queue of lookups and maintenance requests against a catalog, by joins.
 
 A request has request_id, request_kind, schema_name and relation_name, and for some kinds to_schema
-and to_name, or column_name and new_type. Each is judged on its own against the unchanged catalog,
+and to_name, or column_name and new_type. Each is answered on its own, from the unchanged catalog,
 and nothing is carried out. Names are compared folded, and a null name matches nothing.
 """
 
@@ -17,8 +17,9 @@ from sparkmart.catalog.frames import (
     relation_kinds,
 )
 from sparkmart.functions.names import NONE, TABLE, VIEW, folded, relation_kind
-from sparkmart.operators.joins import lookup
+from sparkmart.operators.joins import join_dimension, lookup
 from sparkmart.operators.ordering import largest_group, numbered
+from sparkmart.workspace import checkpoint
 
 _NAMES = ["schema_name", "relation_name", "to_schema", "to_name", "column_name"]
 _COLUMN_ORDER = ["ordinal_position", *STORED_COLUMN]
@@ -93,9 +94,9 @@ def schema_drop_contents(requests: DataFrame, tables: DataFrame) -> DataFrame:
     drop_as is 'none' for the kinds that a drop doesn't remove, and that would therefore block it.
     """
     doomed = requests_of(requests, "drop_schema").groupBy("schema_name")
-    first_requests = doomed.agg(F.min("request_id").alias("request_id"))
+    first_requests = checkpoint(doomed.agg(F.min("request_id").alias("request_id")))
     relations = tables.withColumn("schema_name", folded("table_schema"))
-    return lookup(relations, first_requests, ["schema_name"]).select(
+    return join_dimension(relations, first_requests, ["schema_name"]).select(
         *STORED_RELATION, F.coalesce(relation_kind(), F.lit(NONE)).alias("drop_as"), "request_id"
     )
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import append, drop_partitions
+from sparkmart.operators.tables import append, drop_partitions, ensure_table, insert
 from sparkmart.workspace import small_frame
 
 
@@ -68,10 +67,9 @@ class BatchLog:
 
 def write_batch(batch: Batch, target: str, batch_column: str) -> None:
     """Store a delivery as its own partition, in place of whatever an earlier attempt left there."""
-    spark = batch.rows.sparkSession
-    if recover(spark, target) is not None:
-        drop_partitions(spark, target, [{batch_column: batch.label}])
-    append(batch.rows, target, Layout(partition_by=[batch_column]))
+    stored = ensure_table(batch.rows, target, Layout(partition_by=[batch_column]))
+    drop_partitions(batch.rows.sparkSession, target, [{batch_column: batch.label}])
+    insert(batch.rows, target, stored)
 
 
 def load_batches(

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.text import names_where
-from sparkmart.operators.frames import any_null
+from sparkmart.operators.frames import any_null, latest_per_key
 from sparkmart.operators.joins import join_dimension
-from sparkmart.operators.tables import build_table, staged
-from sparkmart.workspace import checkpoint, run_together, small_frame
+from sparkmart.operators.tables import build_table
+from sparkmart.workspace import cached, checkpoint, run_together, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,10 @@ class AcceptedValues:
     column: str
     values: Sequence[object]
 
+    @property
+    def columns(self) -> Sequence[str]:
+        return [self.column]
+
     def offence(self, rows: DataFrame) -> Column:
         accepted = F.col(self.column).isin([value for value in self.values if value is not None])
         return F.col(self.column).isNotNull() & ~accepted
@@ -83,6 +87,10 @@ class Relationship:
     parent: DataFrame
     parent_column: str
 
+    @property
+    def columns(self) -> Sequence[str]:
+        return [self.column]
+
     def offence(self, rows: DataFrame) -> DataFrame:
         used = rows.select(self.column).where(F.col(self.column).isNotNull())
         known = self.parent.select(self.parent_column, F.lit(True))
@@ -98,6 +106,7 @@ class Rule(Protocol):
     """What suites and checked publishing need of a rule."""
 
     kind: ClassVar[str]
+    columns: Sequence[str]
 
     def offence(self, rows: DataFrame) -> Column | DataFrame:
         """How to tell an offending row: by a condition, or by a stored table of offending keys."""
@@ -139,20 +148,25 @@ def mark_offences(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
 
 def publish_checked(
-    rows: DataFrame, rules: Sequence[Rule], target: str, quarantine: str
+    rows: DataFrame, rules: Sequence[Rule], target: str, quarantine: str, *, row_id: str
 ) -> tuple[DataFrame, DataFrame]:
     """Publish the rows that break no rule, and quarantine the others with their failed_checks.
 
-    The rows are staged first, so what gets published is exactly what was checked. Returns the
-    two tables.
+    Rows with the same `row_id` must be copies, and count once. Every rule is checked before
+    anything is written, on just the columns that it needs, so whole rows are shuffled only once.
+    Returns the two tables.
     """
     marks = {f"_breaks_{i}": rule for i, rule in enumerate(rules)}
     failed = names_where((rule.kind, F.col(name)) for name, rule in marks.items())
-    with staged(rows, target) as candidate:
-        checked = mark_offences(candidate, marks).withColumn(FAILED_CHECKS, failed).drop(*marks)
-        is_sound = F.col(FAILED_CHECKS).isNull()
-        rejected = build_table(checked.where(~is_sound), quarantine)
-        return build_table(checked.where(is_sound).drop(FAILED_CHECKS), target), rejected
+    needed = dict.fromkeys([row_id, *(name for rule in rules for name in rule.columns)])
+    with cached(latest_per_key(rows, [row_id], [row_id])) as candidates:
+        marked = mark_offences(candidates.select(*needed), marks)
+        verdicts = marked.select(row_id, failed.alias(FAILED_CHECKS))
+        failures = checkpoint(verdicts.where(F.col(FAILED_CHECKS).isNotNull()))
+        unsound = candidates.join(failures, row_id).select(*rows.columns, FAILED_CHECKS)
+        sound = candidates.join(failures, row_id, "left_anti").select(*rows.columns)
+        rejected = build_table(unsound, quarantine)
+        return build_table(sound, target), rejected
 
 
 def _run_check(check: Check, schema: str) -> tuple[str, int | None, str]:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.errors import VerificationError
-from sparkmart.functions.quoting import column
 from sparkmart.functions.text import names_where
-from sparkmart.operators.frames import other_columns, union_all
+from sparkmart.operators.frames import hashable_columns, other_columns, union_all
 from sparkmart.operators.joins import join_dimension
 from sparkmart.workspace import checkpoint
 
@@ -18,15 +17,11 @@ def require_same_rows(*frames: DataFrame) -> None:
 
     Compares their row counts and the sums of their 64-bit row hashes, so no row is shuffled.
     """
-
-    def fingerprint(rows: DataFrame) -> DataFrame:
-        values = [column(name) for name in frames[0].columns]
-        # The hash skips nulls, so their positions are hashed as well.
-        row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
-        halves = [F.shiftright(row_hash, 32), row_hash.bitwiseAND(2**32 - 1) - 2**31]
-        return rows.agg(F.array(F.count("*"), *map(F.sum, halves)).alias("fingerprint"))
-
-    found = [row.fingerprint for row in union_all(map(fingerprint, frames)).collect()]
+    values = hashable_columns(frames[0])
+    # The hash skips nulls, so their positions are hashed as well.
+    row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
+    fingerprint = [F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))]
+    found = union_all(rows.agg(*fingerprint) for rows in frames).collect()
     if any(other != found[0] for other in found):
         raise VerificationError(f"the rows differ; their counts are {[f[0] for f in found]}")
 

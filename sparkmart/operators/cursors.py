@@ -31,14 +31,17 @@ def append_new(
     if full_refresh or stored is None or stored.kind != TABLE:
         build_table(source, target, layout)
         return
-    progress = spark.table(qualified(target)).agg(F.count("*"), F.max(cursor).cast("string"))
-    n_rows, high_mark = progress.first()
-    if high_mark is not None:
-        # A literal, unlike a subquery, is passed on to every kind of source as a filter.
-        source = source.where(F.col(cursor) > F.lit(high_mark).cast(stored.column(cursor).type))
-    elif n_rows:
-        source = source.where(F.col(cursor).isNotNull())
-    insert(stored.layout.arrange(source), target, stored)
+    new_rows = rows_after(source, cursor, spark.table(qualified(target)), cursor)
+    insert(stored.layout.arrange(new_rows), target, stored)
+
+
+def rows_after(source: DataFrame, cursor: str, stored: DataFrame, stored_cursor: str) -> DataFrame:
+    """The source rows whose cursor is beyond every stored one; all of them if nothing is stored."""
+    n_rows, high_mark = stored.agg(F.count("*"), F.max(stored_cursor).cast("string")).first()
+    if high_mark is None:
+        return source.where(F.col(cursor).isNotNull()) if n_rows else source
+    # A literal, unlike a subquery, is passed on to every kind of source as a filter.
+    return source.where(F.col(cursor) > F.lit(high_mark).cast(source.schema[cursor].dataType))
 
 
 def missed_rows(feed: DataFrame, batch_column: str, cursor: str) -> DataFrame:

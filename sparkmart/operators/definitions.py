@@ -99,11 +99,15 @@ class Definition:
         return replace(self, columns=columns, comment=earlier.comment, properties=properties)
 
 
-def columns_of(schema: StructType) -> list[ColumnDefinition]:
-    """The names and declared types of a query's columns."""
+def columns_of(
+    schema: StructType, types: Mapping[str, str] | None = None
+) -> list[ColumnDefinition]:
+    """The names and declared types of a query's columns, with any `types` in place of their own."""
+    if unknown := set(types or ()) - set(schema.names):
+        raise ColumnMismatchError(f"no columns {sorted(unknown)} among {schema.names}")
+    declared = {f.name: f.metadata.get(_DECLARED_TYPE) for f in schema} | dict(types or {})
     return [
-        ColumnDefinition(f.name, f.metadata.get(_DECLARED_TYPE) or quoting.type_name(f.dataType))
-        for f in schema
+        ColumnDefinition(f.name, declared[f.name] or quoting.type_name(f.dataType)) for f in schema
     ]
 
 

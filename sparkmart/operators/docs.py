@@ -100,7 +100,7 @@ def _all_slots(definition: Definition) -> Iterator[tuple[Slot, str | None]]:
 
 
 def _with_slots(definition: Definition, texts: Mapping[Slot, str]) -> Definition:
-    """Put each text into one of Spark's comments where that can be changed, else into a property."""
+    """Put each text into one of Spark's comments if that can be changed, else into a property."""
     comments = {
         column.name: texts.get((COLUMN_COMMENT, column.name), column.comment)
         for column in definition.columns

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.functions.quoting import column
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, with columns matched by name."""
@@ -18,6 +20,11 @@ def other_columns(rows: DataFrame, *excluded: str) -> list[str]:
     return [name for name in rows.columns if name.lower() not in skipped]
 
 
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """The frame's columns for a hash function. Spark refuses maps, so those become text."""
+    return [column(n).cast("string") if "map<" in kind else column(n) for n, kind in rows.dtypes]
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Whether at least one of the columns is null."""
     return reduce(lambda a, b: a | b, (F.col(name).isNull() for name in columns))

@@ -77,21 +77,25 @@ def _strides(edges: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """
     stride, pairs = 1, edges
     yield stride, pairs
-    budget = _GROWTH_LIMIT * edges.count()
-    while _two_step_walks(pairs) <= budget:
+    n_edges, n_walks = _size_and_two_step_walks(edges)
+    while n_walks <= _GROWTH_LIMIT * n_edges:
         first = pairs.withColumnRenamed(DEPENDENT, "_middle")
         second = pairs.withColumnRenamed(NODE, "_middle")
         stride *= 2
         pairs = checkpoint(first.join(second, "_middle").select(NODE, DEPENDENT).distinct())
         yield stride, pairs
+        _, n_walks = _size_and_two_step_walks(pairs)
     while True:
         yield stride, pairs
 
 
-def _two_step_walks(pairs: DataFrame) -> float:
+def _size_and_two_step_walks(pairs: DataFrame) -> tuple[float, float]:
     ends = pairs.select(F.posexplode(F.array(NODE, DEPENDENT)).alias("is_end", NODE))
-    walks = F.sum("is_end").cast("double") * F.sum(1 - F.col("is_end"))
-    return ends.groupBy(NODE).agg(walks.alias("walks")).agg(F.sum("walks")).first()[0] or 0
+    degrees = ends.groupBy(NODE).agg(
+        F.sum("is_end").cast("double").alias("n_in"), F.sum(1 - F.col("is_end")).alias("n_out")
+    )
+    size, walks = degrees.agg(F.sum("n_in"), F.sum(F.col("n_in") * F.col("n_out"))).first()
+    return size or 0, walks or 0
 
 
 def _greatest(rows: DataFrame, name: str) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.errors import KeyViolationError
 from sparkmart.functions.quoting import qualified
+from sparkmart.operators.cursors import rows_after
 from sparkmart.operators.frames import any_null, other_columns
 from sparkmart.operators.joins import join_dimension
 from sparkmart.operators.merges import key_violations
@@ -37,7 +38,7 @@ def snapshot_by_timestamp(
     open version, change nothing. Several extracts at once give the same history as one at a time.
     An extract with a null or repeated key is refused. Returns the stored history.
     """
-    longest = _rows_per_key(extracts, key, extracted_at)
+    longest = _verify_extracts(extracts, key, extracted_at)
     dated = extracts.withColumnsRenamed({extracted_at: _SEEN_AT, updated_at: VALID_FROM})
     return _advance(
         _stored_history(extracts, target),
@@ -65,9 +66,8 @@ def snapshot_by_columns(
     """
     stored = _stored_history(extracts, target)
     if stored is not None:
-        newest = stored.agg(F.max(VALID_FROM)).scalar()
-        extracts = extracts.where(newest.isNull() | (F.col(extracted_at) > newest))
-    longest = _rows_per_key(extracts, key, extracted_at)
+        extracts = rows_after(extracts, extracted_at, stored, VALID_FROM)
+    longest = _verify_extracts(extracts, key, extracted_at)
     dated = extracts.withColumnRenamed(extracted_at, _SEEN_AT)
     values = F.struct(*checked)
     return _advance(
@@ -149,17 +149,19 @@ def _stored_history(rows: DataFrame, target: str) -> DataFrame | None:
     return spark.table(qualified(target)) if recover(spark, target) else None
 
 
-def _rows_per_key(extracts: DataFrame, key: Sequence[str], extracted_at: str) -> int:
-    """The most rows that any key has. The same pass verifies the keys of each extract."""
+def _verify_extracts(extracts: DataFrame, key: Sequence[str], extracted_at: str) -> int:
+    """Refuse null and repeated keys, and estimate the number of extracts in the same pass.
+
+    No key has more rows than there are extracts.
+    """
     identity = [*key, extracted_at]
     is_broken = F.bool_or(any_null(identity) | (F.col("count") > 1))
-    per_key = extracts.groupBy(*identity).count().groupBy(*key)
-    sizes = per_key.agg(is_broken.alias("is_broken"), F.count("*").alias("n_rows"))
-    broken, longest = sizes.agg(F.bool_or("is_broken"), F.max("n_rows")).first()
+    keys = extracts.groupBy(*identity).count()
+    broken, n_extracts = keys.agg(is_broken, F.approx_count_distinct(extracted_at, 0.3)).first()
     if broken:
         violations = key_violations(extracts, identity)
         raise KeyViolationError(f"an extract has null or repeated {list(key)}", violations)
-    return longest or 0
+    return n_extracts
 
 
 def _advance(

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.operators.frames import hashable_columns
 from sparkmart.operators.sketches import frequent_values
 from sparkmart.session import broadcast_bytes
 from sparkmart.workspace import checkpoint
@@ -109,8 +110,11 @@ def measured_bytes(rows: DataFrame) -> int:
 
 
 def _slot(rows: DataFrame, slots: Column) -> Column:
-    """One of `slots` places, chosen from the row's values so that a retried task agrees."""
-    return F.pmod(F.xxhash64(F.struct(*rows.columns).cast("string")), slots)
+    """One of `slots` places, by the row's values and, to part exact copies, its input partition.
+
+    Unlike a random number, this comes out the same when a lost task is run again.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable_columns(rows)), slots)
 
 
 def _every_slot(slots: Column) -> Column:

@@ -11,7 +11,7 @@ from sparkmart.errors import KeyViolationError
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Definition, Layout
-from sparkmart.operators.frames import any_null
+from sparkmart.operators.frames import any_null, latest_per_key
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import aligned, build_table, drop_partitions, insert, replace_table
 from sparkmart.workspace import cached
@@ -35,31 +35,51 @@ def require_unique_keys(rows: DataFrame, key: Sequence[str]) -> None:
         raise KeyViolationError(f"the source has null or repeated {list(key)}", violations)
 
 
-def merge(
-    source: DataFrame,
-    target: str,
-    key: Sequence[str],
-    *,
-    newer_by: Sequence[str] = (),
-    layout: Layout | None = None,
-) -> None:
+def merge(source: DataFrame, target: str, key: Sequence[str], layout: Layout | None = None) -> None:
     """Replace the target's rows whose key is in the source, and insert the other source rows.
 
-    With `newer_by`, a stored row gives way only to one that is greater in those columns, null
-    being lowest; the order in which batches arrive then doesn't matter. A source with a null or
-    repeated key is refused, and a merge that fails while computing leaves the target as it was.
+    A source with a null or repeated key is refused, and a merge that fails while computing leaves
+    the target as it was.
 
     The first run builds the target with `layout`, by default bucketed by the key, so that later
     runs shuffle their source but not the table. Of a partitioned target only the partitions that
     change are rewritten; any other target is rewritten whole.
     """
-    spark = source.sparkSession
     require_unique_keys(source, key)
+    _merge(source, target, key, (), layout)
+
+
+def merge_newest(
+    versions: DataFrame,
+    target: str,
+    key: Sequence[str],
+    newer_by: Sequence[str],
+    layout: Layout | None = None,
+) -> None:
+    """Keep each key's newest row: the greatest in `newer_by`, where null is lowest.
+
+    Any number of versions of a key may be offered, in any order and over any number of runs. Rows
+    with a null key are ignored. The target is stored as by `merge`.
+    """
+    newest = latest_per_key(versions.where(~any_null(key)), key, newer_by)
+    _merge(newest, target, key, newer_by, layout)
+
+
+def _merge(
+    source: DataFrame,
+    target: str,
+    key: Sequence[str],
+    newer_by: Sequence[str],
+    layout: Layout | None,
+) -> None:
+    spark = source.sparkSession
     stored = recover(spark, target)
     if stored is None or stored.kind != TABLE:
         build_table(source, target, layout or Layout(bucket_by=key))
         return
-    with cached(aligned(source, stored)) as incoming:
+    source = aligned(source, stored)
+    # The source is joined several times, so it is brought into the target's buckets just once.
+    with cached(stored.layout.arrange(source) if stored.layout.bucket_by else source) as incoming:
         upsert = _Upsert(spark.table(qualified(target)), incoming, key, newer_by)
         if stored.replaces_single_partitions:
             _rewrite_changed_partitions(upsert, target, stored)

@@ -36,10 +36,10 @@ def alter_column_types(
     wanted = {old.column(n).name: canonical_type(t) for n, t in new_types.items()}
     rows = spark.table(qualified(table))
 
-    misfits = _misfits(rows, old, wanted, identify_by)
-    if not misfits.isEmpty():
-        # The list must outlive later rewrites of the table that it was read from.
-        raise RetypeRefusedError(f"values of {table} don't fit {wanted}", checkpoint(misfits))
+    # The list must outlive later rewrites of the table that it is read from.
+    misfits = checkpoint(_misfits(rows, old, wanted, identify_by))
+    if n_misfits := misfits.count():
+        raise RetypeRefusedError(f"{n_misfits} values of {table} don't fit {wanted}", misfits)
 
     order = old.column_names
     if not keep_position:

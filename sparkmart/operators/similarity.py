@@ -6,28 +6,25 @@ Joins", VLDB 2015): if tokens are hashed into more than half as many parts as tw
 differences, some part is the same in both, or the same but for one token. Only sets that meet in
 such a part are compared, and no similar pair is missed. Parts hold about eight tokens, so no set
 is ever gathered whole, however large it is.
+
+Tokens are represented by their 64-bit hashes throughout.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmart.operators.joins import join_many_to_many, lookup
+from sparkmart.operators.joins import join_many_to_many
 from sparkmart.workspace import checkpoint
 
-# Numbers of parts are rounded up to powers of this, so that each set is cut in few ways.
+# Numbers of parts are raised to the next power of this, so that each set is cut in few ways.
 _PART_COUNT_STEP = 1.25
 
 
 def set_identities(members: DataFrame) -> DataFrame:
-    """Per `item` of distinct (item, token) rows, a `set_id` that is equal for equal sets.
-
-    The id is the set's size and a 128-bit hash that tasks can compute piecewise.
-    """
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "token")).alias(f"hash_{seed}") for seed in (1, 2)]
-    identity = F.struct(F.count("*").cast("int").alias("size"), *hashes)
-    return members.groupBy("item").agg(identity.alias("set_id"))
+    """Per `item` of (item, token) rows: its set's size, and an identity that equal sets share."""
+    return _identities(_hashed(members))
 
 
 def similar_items(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -36,89 +33,100 @@ def similar_items(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     `members` has one row per item and token. The result has item_a, item_b (the greater of the
     two), n_shared and n_union. Items with fewer than `min_size` distinct tokens are left out.
     """
-    members = checkpoint(members.select("item", "token").distinct())
-    items = checkpoint(set_identities(members).where(F.col("set_id.size") >= min_size))
-    sets = items.groupBy("set_id").agg(F.min("item").alias("item"), F.count("*").alias("n_items"))
-    tokens = lookup(members, sets.select("item", "set_id"), ["item"]).drop("item")
-
-    parts = checkpoint(_cut_into_parts(sets.select("set_id"), tokens, threshold))
-    near = _overlaps(_candidates(parts, threshold), parts).where(
-        F.col("n_shared") * threshold.denominator >= F.col("n_union") * threshold.numerator
+    members = checkpoint(_hashed(members))
+    items = checkpoint(_identities(members).where(F.col("size") >= min_size))
+    sets = checkpoint(
+        items.groupBy("identity", "size")
+        .agg(F.min("item").alias("item"), F.count("*").alias("n_items"))
+        .withColumn("set_no", F.monotonically_increasing_id())
     )
-    equal = sets.where(F.col("n_items") > 1).select("set_id", "set_id", *["set_id.size"] * 2)
-    return _item_pairs(checkpoint(near.union(equal)), items)
+    signed = checkpoint(_signatures(sets, members, threshold))
+    overlaps = _overlaps(_candidates(signed, threshold), signed)
+    near = overlaps.where(_reaches(F.col("n_shared"), F.col("n_union"), threshold))
+    equal = sets.where(F.col("n_items") > 1).select("set_no", "set_no", "size", "size")
+    holders = items.join(sets.select("identity", "set_no"), "identity").select("set_no", "item")
+    return _item_pairs(checkpoint(near.union(equal)), checkpoint(holders))
+
+
+def _hashed(members: DataFrame) -> DataFrame:
+    return members.select("item", F.xxhash64("token").alias("token")).distinct()
+
+
+def _identities(hashed: DataFrame) -> DataFrame:
+    """The identity is a 128-bit hash of the set that tasks can compute piecewise."""
+    identity = F.struct(F.bit_xor("token"), F.bit_xor(F.xxhash64("token")))
+    return hashed.groupBy("item").agg(F.count("*").alias("size"), identity.alias("identity"))
+
+
+def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
+    return part * threshold.denominator >= whole * threshold.numerator
 
 
 def _part_count(size: Column, threshold: Fraction) -> Column:
     """Into how many parts two similar sets are cut, given the size of the smaller one."""
     allowance = 1 / threshold - 1
-    differences = F.floor(size.cast("long") * allowance.numerator / allowance.denominator)
+    differences = F.floor(size * allowance.numerator / allowance.denominator)
     needed = F.floor(differences / 2) + 1
-    rounded = F.floor(F.pow(F.lit(_PART_COUNT_STEP), F.ceil(F.log(_PART_COUNT_STEP, needed))))
-    return F.greatest(needed, rounded).cast("int")
+    raised = F.floor(F.pow(F.lit(_PART_COUNT_STEP), F.ceil(F.log(_PART_COUNT_STEP, needed))))
+    return F.greatest(needed, raised)
 
 
-def _cut_into_parts(sets: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per set, number of parts and part, with the part's tokens; empty parts included."""
-    size = F.col("set_id.size")
-    partner_sizes = F.sequence(F.floor(size * float(threshold)).cast("int"), size)
+def _signatures(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per set, way of cutting it and token: the hash of that token's part without the token.
+
+    Every part, even an empty one, also has a row with a null token and the hash of all of it.
+    """
+    partner_sizes = F.sequence(F.floor(F.col("size") * float(threshold)), "size")
     counts = F.array_distinct(F.transform(partner_sizes, lambda n: _part_count(n, threshold)))
-    cuts = sets.withColumn("n_parts", F.explode(counts))
-    placed = lookup(tokens, cuts, ["set_id"])
-    placed = placed.withColumn("part", F.pmod(F.hash("token"), F.col("n_parts")))
-    all_parts = cuts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    return (
-        placed.unionByName(all_parts, allowMissingColumns=True)
-        .groupBy("set_id", "n_parts", "part")
-        .agg(F.collect_list("token").alias("tokens"))
+    cuts = sets.select("item", "set_no", "size", F.explode(counts).alias("n_parts"))
+    tokens = members.join(cuts, "item").withColumn("part", F.pmod("token", "n_parts"))
+    wholes = cuts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+
+    part = Window.partitionBy("set_no", "n_parts", "part")
+    contents = F.zeroifnull(F.bit_xor("token").over(part))
+    signature = F.xxhash64("n_parts", "part", contents.bitwiseXOR(F.zeroifnull("token")))
+    return tokens.unionByName(wholes, allowMissingColumns=True).select(
+        "set_no", "size", "n_parts", "token", signature.alias("signature")
     )
 
 
-def _candidates(parts: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(signed: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets in which a part of one equals the other's, whole or less one token."""
-    whole = F.aggregate(
-        "tokens", F.xxhash64("n_parts", "part"), lambda acc, t: acc.bitwiseXOR(F.xxhash64(t))
-    )
-    signed = parts.withColumn("signature", whole)
-    less_one = F.transform("tokens", lambda t: F.col("signature").bitwiseXOR(F.xxhash64(t)))
-    variants = signed.select(
-        F.col("set_id").alias("other"),
-        F.explode(F.array_append(less_one, F.col("signature"))).alias("signature"),
-    )
-    met = join_many_to_many(signed.select("set_id", "n_parts", "signature"), variants, ["signature"])
-    # Ids compare by size first, so set_a is never the larger set.
-    pairs = met.where(F.col("set_id") != F.col("other")).select(
-        F.least("set_id", "other").alias("set_a"),
-        F.greatest("set_id", "other").alias("set_b"),
-        "n_parts",
+    wholes = signed.where(F.col("token").isNull()).drop("token")
+    others = signed.select("set_no", "size", "signature").toDF("other", "other_size", "signature")
+    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
+    return (
+        join_many_to_many(wholes, others, ["signature"])
+        .where(F.col("set_no") != F.col("other"))
+        .where(_reaches(smaller, larger, threshold))
+        .where(F.col("n_parts") == _part_count(smaller, threshold))
+        .select(
+            F.least("set_no", "other").alias("set_a"),
+            F.greatest("set_no", "other").alias("set_b"),
+            "n_parts",
+            (smaller + larger).alias("sizes"),
+        )
+        .distinct()
     )
-    smaller, larger = F.col("set_a.size").cast("long"), F.col("set_b.size").cast("long")
-    comparable = smaller * threshold.denominator >= larger * threshold.numerator
-    return pairs.where(comparable & (F.col("n_parts") == _part_count(smaller, threshold))).distinct()
 
 
-def _overlaps(candidates: DataFrame, parts: DataFrame) -> DataFrame:
-    """Count exactly, part by part, the tokens that each pair of sets shares."""
-    parts_a = parts.withColumnsRenamed({"set_id": "set_a", "tokens": "tokens_a"})
-    parts_b = parts.withColumnsRenamed({"set_id": "set_b", "tokens": "tokens_b"})
+def _overlaps(candidates: DataFrame, signed: DataFrame) -> DataFrame:
+    """Count the tokens that each pair of sets shares."""
+    tokens = signed.select("set_no", "n_parts", "token")
     return (
-        candidates.join(parts_a, ["set_a", "n_parts"])
-        .join(parts_b, ["set_b", "n_parts", "part"])
-        .groupBy("set_a", "set_b")
-        .agg(F.sum(F.size(F.array_intersect("tokens_a", "tokens_b"))).alias("n_shared"))
-        .withColumn("n_union", F.col("set_a.size") + F.col("set_b.size") - F.col("n_shared"))
+        candidates.join(tokens.withColumnRenamed("set_no", "set_a"), ["set_a", "n_parts"])
+        .join(tokens.withColumnRenamed("set_no", "set_b"), ["set_b", "n_parts", "token"])
+        .groupBy("set_a", "set_b", "sizes")
+        .agg(F.count("*").alias("n_shared"))
+        .select("set_a", "set_b", "n_shared", (F.col("sizes") - F.col("n_shared")).alias("n_union"))
     )
 
 
-def _item_pairs(set_pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Turn pairs of sets into the pairs of items that have them."""
-    items_a, items_b = (
-        items.select(F.col("set_id").alias(f"set_{side}"), F.col("item").alias(side))
-        for side in "ab"
-    )
-    halves = join_many_to_many(set_pairs, items_a, ["set_a"])
+def _item_pairs(set_pairs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Turn pairs of sets into the pairs of items that hold them."""
+    halves = join_many_to_many(set_pairs, holders.toDF("set_a", "a"), ["set_a"])
     return (
-        join_many_to_many(halves, items_b, ["set_b"])
+        join_many_to_many(halves, holders.toDF("set_b", "b"), ["set_b"])
         .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
         .select(
             F.least("a", "b").alias("item_a"),

@@ -4,6 +4,7 @@ Each task summarises its own rows, and only those summaries are shuffled.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     than half of that. Counts come from a Misra-Gries sketch, which is sized so that they are off
     by less than a quarter of `share` of those rows.
     """
-    tracked, reported = round(16 / share), round(2 / share)
+    tracked, reported = ceil(16 / share), ceil(2 / share)
     values = (
         rows.select(*[column(name).cast("string").alias(name) for name in columns])
         .unpivot([], None, "column_name", "key_value")
@@ -71,7 +72,7 @@ def percentiles(
 ) -> DataFrame:
     """Per group and percent: the exact n_rows with a value, and the value near that percentile."""
     fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(value, fractions, round(1 / _RANK_ERROR))
+    estimates = F.percentile_approx(value, fractions, ceil(1 / _RANK_ERROR))
     return (
         rows.where(F.col(value).isNotNull())
         .groupBy(*group_by)

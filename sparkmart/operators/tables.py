@@ -2,13 +2,12 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.errors import ColumnMismatchError
 from sparkmart.functions.names import TABLE
-from sparkmart.functions.quoting import column, identifier, literal, qualified
+from sparkmart.functions.quoting import identifier, literal, qualified
 from sparkmart.operators.definitions import Definition, Layout, columns_of, declare, require_table
 from sparkmart.operators.publishing import helper_name, recover, replacing
 from sparkmart.operators.relations import drop_relation, require_free_name
@@ -42,46 +41,59 @@ def build_table(
     *,
     types: Mapping[str, str] | None = None,
     properties: Mapping[str, str] | None = None,
+    arranged: bool = False,
 ) -> DataFrame:
     """Create or fully replace a table, and return it. `rows` may read the table itself.
 
     The old relation stays in place until the new rows are complete, and hands on its
-    documentation and, unless another is given, its layout. `types` declares column types that a
-    query can't express, such as `varchar(8)`. `properties` are published in the same step as the
-    rows, so they can record what those rows cover.
+    documentation and, unless another is given, its layout.
+
+    `types` declares column types that a query can't express, such as `varchar(8)`. `properties`
+    are published in the same step as the rows, so they can record what those rows cover.
+    `arranged` saves a shuffle where the rows are already grouped as the layout needs them.
     """
     old = recover(rows.sparkSession, target)
     keeps_layout = old is not None and layout is None
     new = Definition(
         TABLE,
-        [replace(c, type=(types or {}).get(c.name, c.type)) for c in columns_of(rows.schema)],
+        columns_of(rows.schema, types),
         properties=properties or {},
         layout=old.layout if keeps_layout else layout or Layout(),
         options=old.options if keeps_layout else {},
     )
-    return replace_table(rows, target, old, new.documented_like(old))
+    return replace_table(rows, target, old, new.documented_like(old), arranged=arranged)
 
 
 def replace_table(
-    rows: DataFrame, target: str, old: Definition | None, new: Definition
+    rows: DataFrame, target: str, old: Definition | None, new: Definition, *, arranged: bool = False
 ) -> DataFrame:
     """Swap in a table that is declared exactly as `new`, and return it."""
     spark = rows.sparkSession
     with replacing(spark, target, old, new) as successor:
-        write_new_table(rows, successor, new)
+        write_new_table(rows if arranged else new.layout.arrange(rows), successor, new)
     return spark.table(qualified(target))
 
 
 def write_new_table(rows: DataFrame, table: str, definition: Definition) -> None:
     """Declare a table and then fill it, which makes Spark enforce the declared types."""
     declare(rows.sparkSession, table, definition)
-    insert(definition.layout.arrange(rows), table, definition)
+    insert(rows, table, definition)
 
 
-def create_empty_table(spark: SparkSession, target: str, columns: str) -> None:
-    """Create a table without rows from a DDL column list, such as `id int, memo varchar(40)`."""
-    require_free_name(spark, target)
-    spark.sql(f"CREATE TABLE {qualified(target)} ({columns}) USING parquet")
+def ensure_table(
+    like: DataFrame,
+    target: str,
+    layout: Layout | None = None,
+    *,
+    types: Mapping[str, str] | None = None,
+) -> Definition:
+    """A table's definition. If it is missing, it is first created empty with a query's columns."""
+    spark = like.sparkSession
+    definition = recover(spark, target)
+    if definition is None:
+        definition = Definition(TABLE, columns_of(like.schema, types), layout=layout or Layout())
+        declare(spark, target, definition)
+    return require_table(target, definition)
 
 
 @contextmanager
@@ -114,12 +126,9 @@ def insert_into_from(spark: SparkSession, target: str, source: str) -> None:
 
 
 def append(rows: DataFrame, target: str, layout: Layout | None = None) -> None:
-    """Append rows by column name. A missing table is built from them, with `layout`."""
-    stored = recover(rows.sparkSession, target)
-    if stored is None:
-        build_table(rows, target, layout)
-    else:
-        insert(stored.layout.arrange(rows), target, require_table(target, stored))
+    """Append rows by column name. A missing table is created for them, with `layout`."""
+    stored = ensure_table(rows, target, layout)
+    insert(stored.layout.arrange(rows), target, stored)
 
 
 def insert(rows: DataFrame, table: str, stored: Definition, overwrite: bool = False) -> None:
@@ -132,8 +141,8 @@ def aligned(rows: DataFrame, stored: Definition) -> DataFrame:
     if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, stored.column_names)):
         raise ColumnMismatchError(f"got columns {rows.columns}, expected {stored.column_names}")
     last = [stored.column(name).name for name in stored.layout.partition_by]
-    first = [name for name in stored.column_names if name not in last]
-    return rows.select(*map(column, first + last))
+    order = [name for name in stored.column_names if name not in last] + last
+    return rows if rows.columns == order else rows.select(*map(identifier, order))
 
 
 def drop_partitions(

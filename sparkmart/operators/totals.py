@@ -13,7 +13,7 @@ from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Layout
 from sparkmart.operators.frames import other_columns, within_range_of
 from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import append, build_table, drop_partitions
+from sparkmart.operators.tables import build_table, drop_partitions, ensure_table, insert
 
 _LAST_RUN = "sparkmart.last_run"
 _RUN = "run_no"
@@ -45,10 +45,10 @@ class SummaryRun:
 
     def remember(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store this run's state, bucketed for lookups by `key`, and return it as stored."""
-        if self._spark.catalog.tableExists(qualified(self._state)):
-            drop_partitions(self._spark, self._state, [{_RUN: str(self._number)}])
-        layout = Layout(partition_by=[_RUN], bucket_by=key)
-        append(rows.withColumn(_RUN, F.lit(self._number)), self._state, layout)
+        numbered = rows.withColumn(_RUN, F.lit(self._number))
+        stored = ensure_table(numbered, self._state, Layout(partition_by=[_RUN], bucket_by=key))
+        drop_partitions(self._spark, self._state, [{_RUN: str(self._number)}])
+        insert(stored.layout.arrange(numbered), self._state, stored)
         return self._read_state(F.col(_RUN) == self._number)
 
     def plus(
@@ -57,8 +57,9 @@ class SummaryRun:
         """The summary with `change` added: measures are summed, except for the `maxima`."""
         if self._last < 0:
             return change
+        types = dict(change.dtypes)
         measures = [
-            (F.max if name in maxima else F.sum)(name).cast(change.schema[name].dataType).alias(name)
+            (F.max(name) if name in maxima else F.sum(name)).cast(types[name]).alias(name)
             for name in other_columns(change, *group_by)
         ]
         both = self._spark.table(qualified(self._summary)).unionByName(change)

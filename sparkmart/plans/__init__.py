@@ -5,10 +5,9 @@ anything does so in a new schema inside the shared folder, and returns what it r
 there. `sql/` states the results of most jobs as DuckDB queries, with which the tests compare them.
 """
 
-import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +16,9 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """The jobs that this package's modules list in their `__all__`, by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__)]
     return {
-        name: job
-        for module in modules
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if name in getattr(module, "__all__", ())
+        name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())
     }
 
 

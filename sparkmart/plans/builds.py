@@ -10,7 +10,7 @@ from sparkmart.operators.joins import lookup
 from sparkmart.operators.relations import new_schema
 from sparkmart.plans import ledger
 from sparkmart.plans.expectations import expect_failure
-from sparkmart.plans.inputs import SCHEMAS, read_input
+from sparkmart.plans.inputs import read_input
 from sparkmart.workspace import run_together
 
 __all__ = [
@@ -43,8 +43,9 @@ def create_view_as(spark: SparkSession, folder: str) -> DataFrame:
     """Create a view of totals per territory and status, and fill its source afterwards."""
     schema = new_schema(spark, "ledger")
     postings, view = f"{schema}.postings", f"{schema}.territory_totals"
+    feed = read_input(spark, folder, "postings")
     tables.create_table_as(spark, f"{schema}.branches", read_input(spark, folder, "branches"))
-    tables.create_empty_table(spark, postings, SCHEMAS["postings"])
+    tables.ensure_table(feed, postings)
     views.create_view_as(
         spark,
         view,
@@ -60,7 +61,7 @@ def create_view_as(spark: SparkSession, folder: str) -> DataFrame:
         GROUP BY territory, status
         """,
     )
-    tables.append(read_input(spark, folder, "postings"), postings)
+    tables.append(feed, postings)
     with expect_failure("creating the view again", RelationExistsError):
         views.create_view_as(spark, view, f"SELECT * FROM {postings}")
     return spark.table(view)
@@ -69,7 +70,7 @@ def create_view_as(spark: SparkSession, folder: str) -> DataFrame:
 def insert_into_from(spark: SparkSession, folder: str) -> DataFrame:
     """Append all postings by position to a table that holds the first delivery.
 
-    The source lists its two timestamps the other way round, so they change places: the mistake
+    The source lists its two timestamps in the other order, so they change places: the mistake
     that `append_mismatches` finds beforehand.
     """
     schema = new_schema(spark, "ledger")
@@ -112,7 +113,7 @@ def build_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn a table of accounts into a view, redefine it as each account's latest state, and read it.
+    """Turn a table of accounts into a view, and redefine that as each account's latest state.
 
     Later extracts are appended to the source afterwards; the view shows them without a rebuild.
     """

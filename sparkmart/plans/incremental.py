@@ -8,11 +8,11 @@ from sparkmart.functions.conversions import type_parts
 from sparkmart.operators.batches import batches_of, select_batches
 from sparkmart.operators.cursors import append_new, missed_rows
 from sparkmart.operators.definitions import describe
-from sparkmart.operators.frames import union_all
+from sparkmart.operators.frames import latest_per_key, union_all
 from sparkmart.operators.merges import merge
 from sparkmart.operators.relations import new_schema
 from sparkmart.operators.retype import append_widening
-from sparkmart.operators.tables import append, build_table
+from sparkmart.operators.tables import append, ensure_table
 from sparkmart.operators.totals import update_current_totals
 from sparkmart.plans import ledger
 from sparkmart.plans.inputs import read_input
@@ -82,8 +82,9 @@ def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one row per posting, where whatever a later delivery says replaces the stored row."""
     postings, target = _feed_and_target(spark, folder, "postings")
     for batch in batches_of(postings, "batch_no"):
-        source = ledger.newest_postings(batch.rows)
-        merge(source, target, ledger.POSTING_KEY, layout=ledger.CURRENT_BY_BATCH)
+        keyed = batch.rows.dropna(subset=ledger.POSTING_KEY)
+        source = latest_per_key(keyed, ledger.POSTING_KEY, ledger.POSTING_VERSION)
+        merge(source, target, ledger.POSTING_KEY, ledger.CURRENT_BY_BATCH)
     return spark.table(target).select(*postings.columns)
 
 
@@ -94,7 +95,7 @@ def merge_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     refusals = [small_frame(spark, [], report)]
     for batch in batches_of(postings, "batch_no"):
         try:
-            merge(batch.rows, target, ledger.POSTING_KEY, layout=ledger.CURRENT_BY_BATCH)
+            merge(batch.rows, target, ledger.POSTING_KEY, ledger.CURRENT_BY_BATCH)
         except KeyViolationError as refusal:
             refusals.append(refusal.violations.withColumn("batch_no", F.lit(int(batch.label))))
     return union_all(refusals)
@@ -104,18 +105,12 @@ def incremental_partition_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each posting's newest version in its month, rewriting only the months that change."""
     postings, target = _feed_and_target(spark, folder, "postings")
     for batch in batches_of(postings, "batch_no"):
-        merge(
-            ledger.with_booked_month(ledger.newest_postings(batch.rows)),
-            target,
-            ledger.POSTING_KEY,
-            newer_by=ledger.POSTING_VERSION,
-            layout=ledger.CURRENT_BY_MONTH,
-        )
+        ledger.merge_current_postings(batch.rows, target)
     return spark.table(target)
 
 
 def incremental_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the number and amount of posted postings per day and branch current under corrections."""
+    """Keep totals of what is posted per day and branch current as corrections arrive."""
     postings, target = _feed_and_target(spark, folder, "daily_totals")
     booked_on = F.col("booked_at").cast("date").alias("booked_on")
     needed = ["posting_id", *ledger.POSTING_VERSION, "status", booked_on, "branch_code", "amount"]
@@ -139,7 +134,7 @@ def incremental_widen_columns(spark: SparkSession, folder: str) -> DataFrame:
     Returns the declared length and the table's contents as they were after each delivery.
     """
     postings, target = _feed_and_target(spark, folder, "entries")
-    build_table(postings.where(F.lit(False)), target, types={"memo": "varchar(40)"})
+    ensure_table(postings, target, types={"memo": "varchar(40)"})
     contents = [F.count("*"), F.zeroifnull(F.sum(F.length("memo"))), F.max("updated_at")]
     seen = []
     for batch in batches_of(postings, "batch_no"):

@@ -46,6 +46,11 @@ SCHEMAS = {
         request_id bigint, request_kind string, schema_name string, relation_name string,
         to_schema string, to_name string, column_name string, new_type string
     """,
+    # Of the sales tables, only the columns that jobs read.
+    "nation": "n_nationkey int, n_name string",
+    "customer": "c_custkey bigint, c_nationkey int",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
+    "lineitem": "l_orderkey bigint, l_extendedprice double, l_shipdate timestamp_ntz",
 }
 
 
@@ -55,9 +60,14 @@ def input_path(folder: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """An input table, with its declared schema if it has one."""
-    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    return reader.parquet(input_path(folder, table))
+    """An input table, with its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(input_path(folder, table))
+
+
+def read_texts(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """An input table whose rows are costly to scan, spread over all cores even if it is small."""
+    rows, cores = read_input(spark, folder, table), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:

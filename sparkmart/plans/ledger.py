@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.frames import latest_per_key
+from sparkmart.operators.merges import merge_newest
 
 POSTING_KEY = ["posting_id"]
 POSTING_VERSION = ["updated_at", "journal_seq"]
@@ -20,7 +20,6 @@ STATUSES = ["POSTED", "PENDING", "REVERSED"]
 SEGMENTS = ["RETAIL", "TRADE", "CORPORATE", "PUBLIC", "INTERNAL"]
 
 # Partitions spare a merge from rewriting untouched rows, and buckets from shuffling stored ones.
-CURRENT_BY_MONTH = Layout(partition_by=["booked_month"], bucket_by=POSTING_KEY)
 CURRENT_BY_BATCH = Layout(partition_by=["batch_no"], bucket_by=POSTING_KEY)
 
 
@@ -34,10 +33,10 @@ def with_booked_month(postings: DataFrame) -> DataFrame:
     return postings.withColumn("booked_month", F.trunc(F.col("booked_at").cast("date"), "month"))
 
 
-def newest_postings(postings: DataFrame) -> DataFrame:
-    """The newest version of each posting; entries without a posting_id are left out."""
-    keyed = postings.where(F.col("posting_id").isNotNull())
-    return latest_per_key(keyed, POSTING_KEY, POSTING_VERSION)
+def merge_current_postings(postings: DataFrame, target: str) -> None:
+    """Bring a table of each posting's newest version, by month of booking, up to date."""
+    by_month = Layout(partition_by=["booked_month"], bucket_by=POSTING_KEY)
+    merge_newest(with_booked_month(postings), target, POSTING_KEY, POSTING_VERSION, by_month)
 
 
 def totals_by(postings: DataFrame, *group_by: Column | str) -> DataFrame:

@@ -37,7 +37,6 @@ ENTRY_DOCS = Docs(
     "Ledger",
     {"amount": Docs("Größe; in 100%", "Amount"), "memo": Docs("Free text")},
 )
-BY_BATCH = Layout(partition_by=["batch_no"])
 
 
 def schema_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +98,7 @@ def rename_relation(spark: SparkSession, folder: str) -> DataFrame:
     run_together(
         spark,
         partial(build_table, postings, f"{home}.base"),
-        partial(build_table, postings, f"{home}.old_table", BY_BATCH),
+        partial(_store_by_batch, postings, f"{home}.old_table"),
     )
     views.build_view(spark, f"{home}.old_view", f"SELECT * FROM {home}.base")
     for name in ("old_table", "old_view"):
@@ -127,7 +126,7 @@ def drop_relation(spark: SparkSession, folder: str) -> DataFrame:
     schema = new_schema(spark, "ledger")
     run_together(
         spark,
-        partial(build_table, read_input(spark, folder, "postings"), f"{schema}.entries", BY_BATCH),
+        partial(_store_by_batch, read_input(spark, folder, "postings"), f"{schema}.entries"),
         partial(build_table, read_input(spark, folder, "branches"), f"{schema}.offices"),
     )
     views.build_view(spark, f"{schema}.entries_v", f"SELECT * FROM {schema}.entries")
@@ -167,7 +166,8 @@ def live_catalog_report(spark: SparkSession, folder: str) -> DataFrame:
         partial(build_table, read("account_extracts"), f"{schema}.account_extracts"),
         partial(build_table, branches, f"{schema}.branches", types={"origin": "varchar(8)"}),
     )
-    views.build_view(spark, f"{schema}.amounts", f"SELECT posting_id, amount FROM {schema}.postings")
+    amounts = f"SELECT posting_id, amount FROM {schema}.postings"
+    views.build_view(spark, f"{schema}.amounts", amounts)
 
     catalog = live_catalog(spark, [schema])
     described = tables_and_views(catalog.tables).join(catalog.table_details, STORED_RELATION)
@@ -203,6 +203,11 @@ def query_columns(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(spark, found, "query_name string, position int, name string")
 
 
+def _store_by_batch(postings: DataFrame, table: str) -> None:
+    """The feed's files are written delivery by delivery, so the rows need no shuffle."""
+    build_table(postings, table, Layout(partition_by=["batch_no"]), arranged=True)
+
+
 def _contents(spark: SparkSession, schema: str) -> tuple[int, int]:
     """The number of relations in a schema, and of the rows in them."""
     names = relations_in(spark, schema)

@@ -1,4 +1,4 @@
-"""Everyday models and lookups. They are plain Spark queries, which is all that a model has to be."""
+"""Everyday models and lookups. They are plain Spark queries, which is all a model has to be."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def case_when(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_predicates(spark: SparkSession, folder: str) -> DataFrame:
-    """List the columns that need care in a move to Spark: large objects, times, unsized decimals."""
+    """List the columns that are hard to move to Spark: large objects, times, unsized decimals."""
     data_type = F.trim("data_type")
     needs_care = (
         data_type.like("%LARGE OBJECT%")

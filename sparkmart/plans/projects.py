@@ -34,7 +34,9 @@ def revenue_by_nation_year(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(1).alias("n_orders"),
         F.col("o_totalprice").alias("revenue"),
     )
-    customers = read_input(spark, folder, "customer").withColumnRenamed("c_nationkey", "n_nationkey")
+    customers = read_input(spark, folder, "customer").select(
+        "c_custkey", F.col("c_nationkey").alias("n_nationkey")
+    )
     nations = read_input(spark, folder, "nation")
     by_customer = summed_by(orders, "c_custkey").join(customers, "c_custkey")
     by_nation = summed_by(by_customer, "n_nationkey").join(nations, "n_nationkey")

@@ -82,8 +82,10 @@ def checked_publish(spark: SparkSession, folder: str) -> DataFrame:
         KNOWN_STATUS,
         _known_account(spark, folder),
     ]
-    entries = read_input(spark, folder, "postings").distinct()
-    sound, rejected = publish_checked(entries, rules, f"{schema}.entries", f"{schema}.quarantine")
+    postings = read_input(spark, folder, "postings")
+    sound, rejected = publish_checked(
+        postings, rules, f"{schema}.entries", f"{schema}.quarantine", row_id="journal_seq"
+    )
     both = sound.withColumn("destination", F.lit("published")).unionByName(
         rejected.withColumn("destination", F.lit("quarantine")), allowMissingColumns=True
     )

@@ -9,7 +9,8 @@ WITH relations AS (
     FROM column_details
     GROUP BY ALL
 )
-SELECT schema_name, coalesce(r.n, 0) AS n_relations, coalesce(r.labelled, 0) AS n_labelled_relations,
+SELECT schema_name, coalesce(r.n, 0) AS n_relations,
+       coalesce(r.labelled, 0) AS n_labelled_relations,
        coalesce(c.n, 0) AS n_columns, coalesce(c.labelled, 0) AS n_labelled_columns,
        c.labelled / c.n AS column_share
 FROM relations r

@@ -1,7 +1,7 @@
 WITH compared(model_id, column_name, wanted, stored) AS (
     SELECT model_id, upper(trim(entry.name, ' ')), nullif(trim(entry.short_description, ' '), ''),
            nullif(trim(column_text, ' '), '')
-    FROM (SELECT model_id, schema_name, relation_name, unnest(column_docs) AS entry FROM model_specs)
+    FROM (SELECT *, unnest(column_docs) AS entry FROM model_specs)
     JOIN column_details
       ON upper(trim(schema_name, ' ')) = upper(trim(table_schema, ' '))
      AND upper(trim(relation_name, ' ')) = upper(trim(table_name, ' '))

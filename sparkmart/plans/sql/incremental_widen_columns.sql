@@ -8,6 +8,7 @@ WITH runs AS (
     GROUP BY batch_no
     WINDOW so_far AS (ORDER BY batch_no)
 )
-SELECT batch_no, memo_bound, memo_bound > lag(memo_bound, 1, 40) OVER (ORDER BY batch_no) AS widened,
+SELECT batch_no, memo_bound,
+       memo_bound > lag(memo_bound, 1, 40) OVER (ORDER BY batch_no) AS widened,
        n_rows, memo_chars, newest
 FROM runs

@@ -1,6 +1,7 @@
 SELECT request_id,
        CAST(row_number() OVER (
-           PARTITION BY request_id ORDER BY ordinal_position, table_schema, table_name, c.column_name
+           PARTITION BY request_id
+           ORDER BY ordinal_position, table_schema, table_name, c.column_name
        ) AS INTEGER) AS "position",
        trim(c.column_name, ' ') AS name, trim(data_type, ' ') AS type, character_maximum_length,
        numeric_precision, numeric_scale

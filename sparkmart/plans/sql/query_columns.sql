@@ -9,5 +9,6 @@ WITH described(query_name, names) AS (
     UNION ALL
     SELECT 'empty', ['batch_no', 'n_rows']
 )
-SELECT query_name, CAST(generate_subscripts(names, 1) AS INTEGER) AS "position", unnest(names) AS name
+SELECT query_name, CAST(generate_subscripts(names, 1) AS INTEGER) AS "position",
+       unnest(names) AS name
 FROM described

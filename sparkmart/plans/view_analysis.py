@@ -7,7 +7,7 @@ from sparkmart.catalog.column_lineage import dependents_of_columns
 from sparkmart.catalog.frames import STORED_RELATION
 from sparkmart.catalog.requests import effective_retypes, requests_of
 from sparkmart.functions.view_text import view_body
-from sparkmart.plans.inputs import read_input
+from sparkmart.plans.inputs import read_input, read_texts
 
 __all__ = [
     "regexp_replace_first",
@@ -55,5 +55,5 @@ def view_column_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """
     columns = read_input(spark, folder, "catalog_columns")
     retypes = effective_retypes(read_input(spark, folder, "relation_requests"), columns)
-    views = read_input(spark, folder, "catalog_views")
+    views = read_texts(spark, folder, "catalog_views")
     return dependents_of_columns(retypes.drop("new_type"), views, columns)

@@ -18,7 +18,6 @@ from sparkmart.operators.checks import (
 )
 from sparkmart.operators.docs import Docs, persist_docs
 from sparkmart.operators.history import VALID_TO, snapshot_by_columns
-from sparkmart.operators.merges import merge
 from sparkmart.operators.relations import create_schema, new_schema
 from sparkmart.operators.tables import build_table
 from sparkmart.operators.views import build_view
@@ -81,14 +80,7 @@ def merge_new_batches(feed: DataFrame, target: str) -> DataFrame:
     finished = log.finished()
     pending = [batch.label for batch in batches_of(feed, "batch_no") if batch.label not in finished]
     if pending:
-        newest = ledger.newest_postings(select_batches(feed, "batch_no", pending))
-        merge(
-            ledger.with_booked_month(newest),
-            target,
-            ledger.POSTING_KEY,
-            newer_by=ledger.POSTING_VERSION,
-            layout=ledger.CURRENT_BY_MONTH,
-        )
+        ledger.merge_current_postings(select_batches(feed, "batch_no", pending), target)
         log.record(pending)
     return feed.sparkSession.table(target)
 

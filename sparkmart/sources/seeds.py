@@ -20,6 +20,9 @@ from sparkmart.workspace import cached
 
 log = logging.getLogger(__name__)
 
+# The types that can be inferred, from the most to the least specific.
+_TYPE_BITS = {"bigint": 1, "decimal": 2, "date": 4, "boolean": 8}
+
 
 @dataclass(frozen=True)
 class SeedColumn:
@@ -62,10 +65,11 @@ def load_seed(lines: DataFrame, columns: Sequence[SeedColumn], target: str) -> D
             ),
             f"{target}__failed_files",
         )
-        for failed in failed_files.toLocalIterator():
-            log.warning("%s not loaded, line %d: %s", failed.file_name, failed.line_no, failed.reason)
+        for name, _, line_no, reason in failed_files.toLocalIterator():
+            log.warning("%s was not loaded; line %d fails on %s", name, line_no, reason)
 
-        sound = join_dimension(records, failed_files.select("file_name"), ["file_name"], "left_anti")
+        names = failed_files.select("file_name")
+        sound = join_dimension(records, names, ["file_name"], "left_anti")
         values = [
             F.nullif(F.col("fields")[i], F.lit("")).cast(column.type).alias(column.name)
             for i, column in enumerate(columns)
@@ -78,40 +82,51 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     One row per file_name and position, with column_name, n_values, max_length and inferred_type.
     Lines with broken quoting, or with another number of fields than the header, are passed over.
-    Headers and values go through one aggregation, grouped by their number of fields, so no line
-    is ever joined to its file's header.
+    Values are summarised before they meet their file's header, so a long file skews no join.
     """
-    fields = (
-        _split(lines)
-        .select(
-            "file_name",
-            (F.col("line_no") == 1).alias("is_header"),
-            F.size("fields").alias("n_fields"),
-            F.posexplode("fields").alias("place", "text"),
+    place = ["file_name", "n_fields", "position"]
+    is_header, text = F.col("line_no") == 1, F.col("text")
+    summaries = (
+        _fields(lines.where(~is_header))
+        .where(text != "")
+        .groupBy(*place)
+        .agg(
+            F.count("*").alias("n_values"),
+            F.max(F.length(text)).alias("max_length"),
+            F.bit_and(_fitting_types(text)).alias("fitting"),
         )
-        .withColumn("value", F.when(~F.col("is_header"), F.nullif("text", F.lit(""))))
     )
-    value = F.col("value")
-    candidates = {
-        "bigint": matches_whole(value, "-?[0-9]{1,18}"),
-        "decimal": matches_whole(value, r"-?[0-9]++(?:\.[0-9]++)?"),
-        "date": F.when(value.isNotNull(), is_date(value)),
-        "boolean": is_boolean(value),
-    }
-    fitting = [F.when(F.bool_and(fits), name) for name, fits in candidates.items()]
+    fitting = [F.when(F.col("fitting").bitwiseAND(bit) != 0, t) for t, bit in _TYPE_BITS.items()]
+    headers = _fields(lines.where(is_header))
+    return headers.join(summaries, place, "left").select(
+        "file_name",
+        "position",
+        text.alias("column_name"),
+        F.zeroifnull("n_values").alias("n_values"),
+        F.zeroifnull("max_length").alias("max_length"),
+        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+    )
+
+
+def _fitting_types(text: Column) -> Column:
+    """The `_TYPE_BITS` of all the types that a value fits."""
+    whole, fraction, day, flag = _TYPE_BITS.values()
     return (
-        fields.groupBy("file_name", "n_fields", (F.col("place") + 1).alias("position"))
-        .agg(
-            F.max(F.when(F.col("is_header"), F.col("text"))).alias("column_name"),
-            F.count(value).alias("n_values"),
-            F.zeroifnull(F.max(F.length(value))).alias("max_length"),
-            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-        )
-        .where(F.col("column_name").isNotNull())
-        .drop("n_fields")
+        F.when(matches_whole(text, "-?[0-9]{1,18}"), whole | fraction)
+        .when(matches_whole(text, r"-?[0-9]++(?:\.[0-9]++)?"), fraction)
+        .when(is_date(text), day)
+        .when(is_boolean(text), flag)
+        .otherwise(0)
     )
 
 
+def _fields(lines: DataFrame) -> DataFrame:
+    """One row per field of the readable lines: file_name, n_fields, position and text."""
+    fields = F.posexplode("fields").alias("position", "text")
+    listed = _split(lines).select("file_name", F.size("fields").alias("n_fields"), fields)
+    return listed.withColumn("position", F.col("position") + 1)
+
+
 def _split(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     return lines.where(text != "").withColumn("fields", computed_once(split_fields(text)))

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.frames import any_null, latest_per_key, within_range_of
+from sparkmart.operators.frames import any_null, within_range_of
 from sparkmart.operators.history import fit_versions
-from sparkmart.operators.merges import merge
+from sparkmart.operators.merges import merge_newest
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import build_table, insert
 from sparkmart.operators.totals import update_feed_totals
@@ -50,10 +50,9 @@ def upsert_newest(
     set_apart = append_once(quarantine, row_id)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch.where(~any_null(key)), key, newer_by)
         run_together(
             batch.sparkSession,
-            lambda: merge(newest, target, key, newer_by=newer_by, layout=layout),
+            lambda: merge_newest(batch, target, key, newer_by, layout),
             lambda: set_apart(batch.where(any_null(key)), batch_id),
         )
 

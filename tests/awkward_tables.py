@@ -14,12 +14,6 @@ from pyspark.sql.types import StructType
 
 from sparkmart.plans.inputs import SCHEMAS
 
-SALES_SCHEMAS = {
-    "nation": "n_nationkey int, n_name string",
-    "customer": "c_custkey bigint, c_nationkey int",
-    "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
-    "lineitem": "l_orderkey bigint, l_extendedprice double, l_shipdate timestamp_ntz",
-}
 MEMOS = [
     None,
     "",
@@ -63,7 +57,7 @@ VALUE_DATES = [
 
 def write_tables(folder: Path, *, empty: bool = False) -> str:
     """Write all input tables to `folder`, with their rows or without any."""
-    for name, columns in {**SCHEMAS, **SALES_SCHEMAS}.items():
+    for name, columns in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
         rows = [] if empty else [dict(zip(schema.names, row, strict=True)) for row in _ROWS[name]]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
@@ -100,7 +94,8 @@ def _postings() -> list[tuple]:
         (200, 8, 2**62, "B3", "POSTED", None, None, at(3, 31, 999_999)),
         (200, 10, 5, "B1", "POSTED", Decimal("7.00"), at(5), at(3, 31, 1)),
     ]
-    versions += [(b, 100 + i, 1, "B1", "VOID", None, at(5), at(3)) for i, b in enumerate([9, 200] * 6)]
+    for posting_id, batch_no in enumerate([9, 200] * 6, start=100):
+        versions.append((batch_no, posting_id, 1, "B1", "VOID", None, at(5), at(3)))
     counts = [None, 0, 32767, 32768, -32768, -32769, 2**31 - 1]
     rows = [
         (2**40 - i, *version[:6], counts[i % 7], VALUE_DATES[i % 13], MEMOS[i % 22], *version[6:])
@@ -227,7 +222,7 @@ def _catalog_views() -> list[tuple]:
         "NOTHING": None,
         "PLAIN": "create view v.plain as\r\nselect t.id as id from\n\tmart.orders t",
         "plain ": "SELECT * FROM RAW.ORDERS JOIN büro.dépôt ON 1 = 1",
-        "HIDDEN": "/* it's FROM A.B */ SELECT '-- FROM C.D' FROM/**/V.PLAIN -- JOIN E.F\nJOIN V.GONE",
+        "HID": "/* it's FROM A.B */ SELECT '-- FROM C.D' FROM/**/V.PLAIN -- JOIN E.F\nJOIN V.GONE",
         "UNCLOSED": "SELECT ' FROM MART.BARE /* JOIN MART.ORD",
         "WORDS": "SELECT valid_from A.B, éfrom C.D FROM E . F JOIN G.H.I",
         "HEADS": "--\nno CREATE VIEWAS\rreCREATEd reVIEW bASe, clASs x\nCREATE VIEW Y AS -- kept",
@@ -243,6 +238,9 @@ def _catalog_views() -> list[tuple]:
 
 
 def _model_specs() -> list[tuple]:
+    def label(short):
+        return {"short_description": short}
+
     def doc(name, description, short):
         return {"name": name, "description": description, "short_description": short}
 
@@ -256,12 +254,12 @@ def _model_specs() -> list[tuple]:
         doc("gone", "d", "Gone"),
     ]
     return [
-        (1, " mart", "orders ", "table", "Text", {"short_description": " Label"}, True, True, listed),
-        (2, "MART", "Orders", "view", "", {"short_description": "label"}, True, None, listed),
-        (3, "büro", "DÉPÔT", "incremental", " ", {"short_description": ""}, True, True, []),
-        (4, None, "orders", "view", "Text", {"short_description": None}, None, True, None),
+        (1, " mart", "orders ", "table", "Text", label(" Label"), True, True, listed),
+        (2, "MART", "Orders", "view", "", label("label"), True, None, listed),
+        (3, "büro", "DÉPÔT", "incremental", " ", label(""), True, True, []),
+        (4, None, "orders", "view", "Text", label(None), None, True, None),
         (5, "mart", "ord", "view", None, None, True, False, listed),
-        (6, "mart", "bare", "VIEW", "Text", {"short_description": "Bare"}, False, True, [None]),
+        (6, "mart", "bare", "VIEW", "Text", label("Bare"), False, True, [None]),
     ]
 
 
@@ -326,5 +324,5 @@ _ROWS = {
         (4, 3, 1.0, at(1)),
         (5, None, 1.0, at(1)),
     ],
-    "lineitem": [(1, 1.5, at(1)), (1, 1.5, at(1)), (3, None, None), (5, 1.0, at(2)), (9, 1.0, None)],
+    "lineitem": [(1, 1.5, at(1)), (1, 1.5, at(1)), (3, None, None), (5, 1, at(2)), (9, 1, None)],
 }

@@ -56,20 +56,21 @@ def test_a_suite_runs_every_check_and_stores_the_violations(spark, schema, rows)
     assert names_in(spark, schema) == ["check_results", "failures_repeats", "failures_sound"]
 
 
-def test_sound_rows_are_published_and_the_others_quarantined(spark, schema, rows, parent, any_size):
+def test_sound_rows_are_published_and_others_quarantined(spark, schema, frame, parent, any_size):
+    entries = [(1, 10, "a"), (1, 10, "a"), (2, 11, "a"), (2, 12, "A"), (None, 13, None)]
+    rows = frame("id int, seq int, code string", *entries)
     rules = [NotNull(["id"]), Unique(["id"]), Relationship("code", parent, "name")]
-    sound, rejected = publish_checked(rows, rules, f"{schema}.t", f"{schema}.q")
-    assert_rows(sound, [(1, "a")])
-    repeated = (2, "A", "unique,relationships")
-    without_id = [(None, "", "not_null,relationships"), (None, None, "not_null")]
-    assert_rows(rejected, [repeated, repeated, *without_id])
+    sound, rejected = publish_checked(rows, rules, f"{schema}.t", f"{schema}.q", row_id="seq")
+    assert_rows(sound, entries[:1])
+    reasons = ["unique", "unique,relationships", "not_null"]
+    assert_rows(rejected, [(*entry, reason) for entry, reason in zip(entries[2:], reasons)])
     assert names_in(spark, schema) == ["q", "t"]
 
 
 def test_nothing_is_published_if_a_rule_cannot_be_checked(spark, schema, rows, parent):
     rules = [Relationship("code", failing(parent, "name"), "name")]
     with pytest.raises(Exception, match="made to fail"):
-        publish_checked(rows, rules, f"{schema}.t", f"{schema}.q")
+        publish_checked(rows, rules, f"{schema}.t", f"{schema}.q", row_id="id")
     assert names_in(spark, schema) == []
 
 

@@ -28,7 +28,7 @@ VIEWS = {
     "MENTIONED": ("SELECT id /* amt */, 'amt' AS text, amt(id) AS f FROM S.T -- amt", {}),
     "SECOND": ("SELECT a.net * 2 AS twice FROM V.ALIASED a", {None: 2, "TWICE": 2}),
     "CASCADED": ("SELECT c.amt FROM V.CONDITION c", {None: 2}),
-    "CYCLE": ("SELECT s.twice FROM V.SECOND s JOIN V.CYCLE c ON c.twice = 1", {None: 3, "TWICE": 3}),
+    "CYCLE": ("SELECT s.twice FROM V.SECOND s JOIN V.CYCLE c ON c.twice", {None: 3, "TWICE": 3}),
     "UNDEFINED": (None, {}),
 }
 
@@ -54,7 +54,8 @@ def dependents_in(views):
     dependents = defaultdict(set)
     for row in views:
         view = fold(row["table_schema"], row["table_name"])
-        code = re.sub(r"(?s)/\*.*?\*/|--[^\r\n]*|'[^']*'", " ", row["view_definition"] or "").upper()
+        definition = (row["view_definition"] or "").upper()
+        code = re.sub(r"(?s)/\*.*?\*/|--[^\r\n]*|'[^']*'", " ", definition)
         reads = re.findall(r"(?:FROM|JOIN)\s+(\w+)\.(\w+)\)? (T\d+)", code)
         sources = {alias: (schema, name) for schema, name, alias in reads}
         for source in sources.values():

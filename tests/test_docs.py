@@ -32,7 +32,8 @@ def slots(spark, schema):
 
 def test_any_text_survives_storing_and_rebuilding(spark, schema, build):
     # Made up to trip quoting, variable expansion and Spark's masking of credentials.
-    text = "It's \"100%25\" \\n; ${spark.app.name} -- Größe 𝄞\n secretoken URL, password, access.key "
+    text = "It's \"100%25\" \\n; ${spark.app.name} -- Größe 𝄞\n"
+    text += " secretoken URL, password, access.key "
     one = Docs(text, text + "!")
     persist_docs(spark, f"{schema}.R", Docs(text, text + "!", {"ID": one, "url": one}))
     expected = {("comment", None): text, ("label", None): text + "!"}

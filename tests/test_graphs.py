@@ -59,7 +59,8 @@ def test_levels(frame, name):
 def test_a_long_chain_takes_few_passes(frame):
     chain = frame(EDGES, *[(n, n + 1) for n in range(999)])
     with patch.object(graphs, "checkpoint", wraps=graphs.checkpoint) as checkpoint:
-        assert_rows(graphs.distances(frame("node int", (0,)), chain), [(n, n) for n in range(1, 1000)])
+        reached = graphs.distances(frame("node int", (0,)), chain)
+    assert_rows(reached, [(n, n) for n in range(1, 1000)])
     assert checkpoint.call_count <= 22
     found = graphs.levels(frame("node int", *zip(range(1000))), chain)
     assert_rows(found, [(n, n + 1) for n in range(1000)])

@@ -41,7 +41,8 @@ def expected_history(rows, strategy):
         if strategy is by_columns:
             start, opens = extracted, current is None or current[1] != value
         else:
-            start, opens = updated, updated is not None and (current is None or updated > current[2])
+            start = updated
+            opens = updated is not None and (current is None or updated > current[2])
         if opens:
             if current:
                 current[3] = start
@@ -98,10 +99,8 @@ def test_late_versions_are_fitted_into_their_place(schema, frame, any_size):
             extracted_at="extracted",
             updated_at="updated",
         )
-    assert_rows(
-        stored.drop("extracted"),
-        [(1, "oldest", 10, 20), (1, "between", 20, 30), (1, "newest", 30, None), (2, "other", 5, None)],
-    )
+    fitted = [(1, "oldest", 10, 20), (1, "between", 20, 30), (1, "newest", 30, None)]
+    assert_rows(stored.drop("extracted"), [*fitted, (2, "other", 5, None)])
 
 
 @pytest.mark.parametrize("n_versions", [3, 65, 5000])

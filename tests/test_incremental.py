@@ -1,5 +1,6 @@
 """Cursor loads, batch loads, merges and running totals."""
 
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +10,7 @@ from sparkmart.errors import KeyViolationError
 from sparkmart.operators.batches import BatchLog, batches_of, load_batches, write_batch
 from sparkmart.operators.cursors import append_new
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.merges import merge
+from sparkmart.operators.merges import merge, merge_newest
 from sparkmart.operators.totals import update_current_totals
 from tests.support import Stopped, assert_rows, failing, files_of, interrupted, names_in
 
@@ -62,14 +63,15 @@ def test_batches_are_loaded_once_in_ascending_order(spark, schema, frame):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-@pytest.mark.parametrize("newer_by", [(), ("version",)], ids=["source_wins", "newer_wins"])
-def test_a_merge_replaces_whole_rows(spark, schema, frame, layout, newer_by):
+@pytest.mark.parametrize("newer_wins", [False, True])
+def test_a_merge_replaces_whole_rows(spark, schema, frame, layout, newer_wins):
     target = f"{schema}.t"
     stored = [(1, 5, 10, "jan"), (2, 5, 20, "jan"), (3, None, 30, None), (4, 5, 40, "feb")]
     source = [(1, 6, None, "feb"), (2, None, 21, "mar"), (3, 1, 31, "jan"), (5, None, 50, "apr")]
+    upsert = partial(merge_newest, newer_by=["version"]) if newer_wins else merge
     for rows in (stored, source, source):
-        merge(frame(VERSIONS, *rows), target, ["id"], newer_by=newer_by, layout=LAYOUTS[layout])
-    second = stored[1] if newer_by else source[1]
+        upsert(frame(VERSIONS, *rows), target, ["id"], layout=LAYOUTS[layout])
+    second = stored[1] if newer_wins else source[1]
     assert_rows(spark.table(target), [source[0], second, source[2], stored[3], source[3]])
     assert names_in(spark, schema) == ["t"]
 
@@ -96,7 +98,7 @@ def test_a_merge_rewrites_only_changed_partitions_and_drops_emptied_ones(spark,
     merge(frame(VERSIONS, *stored), target, ["id"], layout=BY_MONTH)
     untouched = {file for file in files_of(spark, target) if "=mar" in file or "=apr" in file}
 
-    merge(frame(VERSIONS, *source), target, ["id"], newer_by=["version"])
+    merge_newest(frame(VERSIONS, *source), target, ["id"], ["version"])
     assert {file for file in files_of(spark, target) if "=feb" not in file} == untouched
     listed = [("month=apr",), ("month=feb",), ("month=mar",)]
     assert_rows(spark.sql(f"SHOW PARTITIONS {target}"), listed)
@@ -107,9 +109,9 @@ def test_a_merge_stopped_between_two_partitions_is_completed_by_a_repeat(spark,
     merge(frame(VERSIONS, (1, 1, 10, "jan")), target, ["id"], layout=BY_MONTH)
     with patch("sparkmart.operators.merges.drop_partitions", side_effect=Stopped):
         with pytest.raises(Stopped):
-            merge(frame(VERSIONS, moved), target, ["id"], newer_by=["version"])
+            merge_newest(frame(VERSIONS, moved), target, ["id"], ["version"])
     assert spark.table(target).count() == 2
-    merge(frame(VERSIONS, moved), target, ["id"], newer_by=["version"])
+    merge_newest(frame(VERSIONS, moved), target, ["id"], ["version"])
     assert_rows(spark.table(target), [moved])
 
 

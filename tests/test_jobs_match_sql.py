@@ -12,7 +12,7 @@ JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, inputs):
-    """Run the selected comparisons several at a time, since one small job leaves most cores idle."""
+    """Run the selected comparisons several at a time, as one small job leaves most cores idle."""
 
     def compare(name, tables):
         job, folder = JOBS[name], inputs[tables]

@@ -45,6 +45,11 @@ def test_a_salted_join_spreads_the_hot_key(skewed, names):
     assert largest_share(join_dimension(skewed, names, ["key"], "left")) < 0.12
 
 
+def test_a_salted_join_spreads_exact_copies_that_come_from_many_tasks(skewed, names):
+    exact_copies = skewed.repartition(64, "id").select("key")
+    assert largest_share(join_dimension(exact_copies, names, ["key"], "left")) < 0.12
+
+
 def test_a_dimension_is_broadcast_only_up_to_the_limit(spark, skewed, names):
     with settings(spark, {BROADCAST_BYTES: "100000"}):
         assert "Exchange hashpartitioning" not in final_plan(join_dimension(skewed, names, ["key"]))

@@ -43,7 +43,8 @@ def test_unknown_and_incomplete_sources_are_refused(spark):
 def test_every_value_survives_a_csv_export(spark, inputs, tmp_path):
     postings = read_input(spark, inputs["awkward"], "postings")
     write_csv(postings, str(tmp_path / "export"))
-    assert rows_of(read_csv(spark, str(tmp_path / "export"), SCHEMAS["postings"])) == rows_of(postings)
+    exported = read_csv(spark, str(tmp_path / "export"), SCHEMAS["postings"])
+    assert rows_of(exported) == rows_of(postings)
 
 
 # These files are made up, and malformed on purpose.

@@ -49,8 +49,10 @@ def test_each_entry_is_appended_once(spark, schema, stream):
 
 def test_late_versions_lose_and_null_keys_are_quarantined_once(spark, schema, stream):
     target, quarantine = f"{schema}.t", f"{schema}.q"
-    version = ["updated", "seq"]
-    stream(sinks.upsert_newest(target, ["id"], newer_by=version, row_id="seq", quarantine=quarantine))
+    sink = sinks.upsert_newest(
+        target, ["id"], newer_by=["updated", "seq"], row_id="seq", quarantine=quarantine
+    )
+    stream(sink)
     assert_rows(spark.table(target), [(5, 1, 30), (2, 2, 5)])
     assert_rows(spark.table(quarantine), [(6, None, 30)])
 

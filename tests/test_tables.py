@@ -76,7 +76,7 @@ def test_a_failing_query_leaves_the_old_table(spark, schema, frame):
 
 
 @pytest.mark.parametrize("statement", SWAP_STATEMENTS)
-def test_a_swap_stopped_at_any_statement_is_settled_by_the_next_run(spark, schema, frame, statement):
+def test_a_swap_stopped_anywhere_is_settled_by_the_next_run(spark, schema, frame, statement):
     target = f"{schema}.t"
     tables.build_table(frame(COLUMNS, *OLD), target, PARTITIONED)
     with interrupted(spark, statement), pytest.raises(Stopped):
