@@ -16,7 +16,9 @@ from sparkmart.catalog.frames import (
     folded_relation,
     relation_kinds,
 )
+from sparkmart.functions.declared_types import capacity, change_risk, written_capacity
 from sparkmart.functions.names import NONE, TABLE, VIEW, folded, relation_kind
+from sparkmart.functions.view_text import view_query
 from sparkmart.operators.joins import join_dimension, lookup
 from sparkmart.operators.ordering import largest_group, numbered
 from sparkmart.workspace import checkpoint
@@ -88,6 +90,28 @@ def rename_outcomes(requests: DataFrame, tables: DataFrame) -> DataFrame:
     return lookup(targets, taken, ["new_schema", "new_name"], "left").fillna(False, "target_taken")
 
 
+def view_recreations(requests: DataFrame, tables: DataFrame, views: DataFrame) -> DataFrame:
+    """Per request to rename a view, the statements that do so where views can't be renamed.
+
+    create_statement is the stored query under the new name, or null if the catalog lacks the query.
+    Requests whose new name is missing or taken are left out.
+    """
+    possible = rename_outcomes(requests, tables).where(
+        (F.col("source_type") == VIEW) & F.col("new_name").isNotNull() & ~F.col("target_taken")
+    )
+    renames = possible.join(requests_of(requests, "rename"), "request_id")
+    # Of views whose names fold alike, the first as stored is taken.
+    definitions = views.groupBy(*folded_relation()).agg(
+        F.min_by("view_definition", F.struct(*STORED_RELATION)).alias("definition")
+    )
+    head = F.format_string("CREATE VIEW %s.%s AS ", "new_schema", "new_name")
+    return lookup(renames, definitions, RELATION, "left").select(
+        "request_id",
+        F.concat(head, view_query("definition")).alias("create_statement"),
+        F.format_string("DROP VIEW %s.%s", *RELATION).alias("drop_statement"),
+    )
+
+
 def schema_drop_contents(requests: DataFrame, tables: DataFrame) -> DataFrame:
     """Every relation in a schema that is to be dropped, with the first request for that schema.
 
@@ -127,6 +151,27 @@ def retyped_layouts(requests: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def retype_risks(requests: DataFrame, columns: DataFrame) -> DataFrame:
+    """Per retype request and column that it names, what the declared types say about the change.
+
+    The risk is 'none' if every value has to fit, 'narrows' if the new type is of the same family
+    but smaller, and 'converts' otherwise. For the last two the stored values need checking.
+    """
+    typed = requests_of(requests, "retype").where(F.col("new_type").isNotNull())
+    named = columns.select(
+        *folded_relation(),
+        folded("column_name").alias("column_name"),
+        F.trim("data_type").alias("old_type"),
+        *TYPE_SIZES,
+    )
+    old, new = capacity(folded("old_type"), *map(F.col, TYPE_SIZES)), written_capacity("new_type")
+    return (
+        typed.join(named, [*RELATION, "column_name"])
+        .withColumns({"old": old, "new": new})
+        .select("request_id", "old_type", "new_type", change_risk("old", "new").alias("risk"))
+    )
+
+
 def append_problems(requests: DataFrame, columns: DataFrame) -> DataFrame:
     """Per append request, the positions at which source and target columns don't line up.
 

@@ -5,8 +5,10 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from sparkmart.errors import SparkmartError
 from sparkmart.operators.relations import create_schema
 from sparkmart.plans import all_jobs
 from sparkmart.plans.warehouse import warehouse_build
@@ -17,7 +19,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`, by default that of this process."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (SparkmartError, AnalysisException) as error:
+        raise SystemExit(f"sparkmart: {error}") from error
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

@@ -32,6 +32,17 @@ def view_body(definition: Column | str) -> Column:
     return remove_first(remove_first(definition, _COMMENT), _CREATE_VIEW_HEAD)
 
 
+def view_query(definition: Column | str) -> Column:
+    """A definition without a leading CREATE VIEW name AS, and any comments before that.
+
+    Unlike `view_body`, this never takes any of the query along.
+    """
+    gap = f"(?>{SPACE}|{_COMMENT})"
+    create = f"CREATE(?:{gap}++OR{gap}++REPLACE)?{gap}++VIEW"
+    head = rf"(?i)\A{gap}*+{create}{gap}++{WORD}(?:\.{WORD})?{gap}++{keyword('AS')}{SPACE}*+"
+    return F.regexp_replace(definition, head, "")
+
+
 def code_only(definition: Column | str) -> Column:
     """A definition with each comment and text literal turned into a space."""
     return F.regexp_replace(definition, f"{_COMMENT}|{_LITERAL}", " ")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.tables import append, drop_partitions, ensure_table, insert
+from sparkmart.operators.partitions import drop_partitions
+from sparkmart.operators.tables import append, ensure_table, insert
 from sparkmart.workspace import small_frame
 
 

@@ -1,14 +1,17 @@
 """Incremental loads that follow a growing column, and the audit of what they skip."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Layout
+from sparkmart.operators.frames import within_range_of
 from sparkmart.operators.joins import join_dimension
 from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import build_table, insert
+from sparkmart.operators.tables import build_table, ensure_table, insert
 from sparkmart.workspace import checkpoint
 
 
@@ -35,6 +38,28 @@ def append_new(
     insert(stored.layout.arrange(new_rows), target, stored)
 
 
+def append_unseen(source: DataFrame, target: str, row_id: str) -> None:
+    """Append each row whose `row_id` isn't stored yet, once. Rows with one id must be copies."""
+    stored = ensure_table(source, target)
+    table = source.sparkSession.table(qualified(target))
+    known = within_range_of(table, source, row_id).select(row_id)
+    unseen = source.distinct().join(known, row_id, "left_anti")
+    insert(stored.layout.arrange(unseen), target, stored)
+
+
+def append_with_lookback(
+    source: DataFrame, target: str, cursor: str, *, lookback: timedelta, row_id: str
+) -> None:
+    """Like `append_new`, but also take in rows that are less than `lookback` late.
+
+    The overlap is read again on every run, so rows are recognised by their `row_id`.
+    """
+    ensure_table(source, target)
+    table = source.sparkSession.table(qualified(target))
+    reach = table.select((F.col(cursor) - F.lit(lookback)).alias(cursor))
+    append_unseen(rows_after(source, cursor, reach, cursor), target, row_id)
+
+
 def rows_after(source: DataFrame, cursor: str, stored: DataFrame, stored_cursor: str) -> DataFrame:
     """The source rows whose cursor is beyond every stored one; all of them if nothing is stored."""
     n_rows, high_mark = stored.agg(F.count("*"), F.max(stored_cursor).cast("string")).first()

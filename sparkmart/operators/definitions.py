@@ -21,7 +21,6 @@ _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 _MASKED = "*********(redacted)"
 # Properties that a metastore maintains itself.
 _METASTORE_PROPERTIES = ("transient_lastDdlTime",)
-_OVERWRITE_MODE = "partitionOverwriteMode"
 
 
 @dataclass(frozen=True)
@@ -70,6 +69,7 @@ class Definition:
     layout: Layout = Layout()
     options: Mapping[str, str] = field(default_factory=dict)
     location: str | None = None
+    is_managed: bool = True
     query: str | None = None
     default_schema: str | None = None
 
@@ -78,9 +78,9 @@ class Definition:
         return [column.name for column in self.columns]
 
     @property
-    def replaces_single_partitions(self) -> bool:
-        """Whether an overwrite replaces only the partitions for which it brings rows."""
-        return bool(self.layout.partition_by) and self.options.get(_OVERWRITE_MODE) == "dynamic"
+    def can_be_patched(self) -> bool:
+        """Whether single partitions can be exchanged, which needs Spark to own their folders."""
+        return bool(self.layout.partition_by) and self.is_managed
 
     def column(self, name: str) -> ColumnDefinition:
         """The column of this name, in any letter case."""
@@ -162,9 +162,13 @@ def _table_definition(facts: dict, schema: StructType) -> Definition:
         buckets=facts.get("num_buckets"),
         file_format="parquet" if provider == "hive" else provider,
     )
-    options = _readable(facts["table_name"], facts.get("storage_properties", {}))
     return Definition(
-        TABLE, columns_of(schema), layout=layout, options=options, location=facts.get("location")
+        TABLE,
+        columns_of(schema),
+        layout=layout,
+        options=_readable(facts["table_name"], facts.get("storage_properties", {})),
+        location=facts.get("location"),
+        is_managed=facts["type"] == "MANAGED" and provider != "hive",
     )
 
 
@@ -195,15 +199,13 @@ def _readable(relation: str, properties: Mapping[str, str]) -> dict[str, str]:
 
 
 def _table_statement(spark: SparkSession, relation: str, definition: Definition) -> str:
-    layout, options = definition.layout, dict(definition.options)
+    layout, options = definition.layout, definition.options
     columns = ", ".join(
         f"{quoting.identifier(c.name)} {c.type} {_comment(c.comment)}" for c in definition.columns
     )
     clauses = [f"CREATE TABLE {quoting.qualified(relation)} ({columns}) USING {layout.file_format}"]
     if layout.partition_by:
         clauses.append(f"PARTITIONED BY ({quoting.identifiers(layout.partition_by)})")
-        # Set on the table, because changing the session's mode would affect concurrent writes.
-        options[_OVERWRITE_MODE] = "dynamic"
     if layout.bucket_by:
         clauses.append(f"CLUSTERED BY ({quoting.identifiers(layout.bucket_by)})")
         clauses.append(f"INTO {layout.buckets or bucket_count(spark)} BUCKETS")

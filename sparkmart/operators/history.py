@@ -6,23 +6,26 @@ A history table has the key, the tracked values, `valid_from` (inclusive) and `v
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.errors import KeyViolationError
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.cursors import rows_after
+from sparkmart.operators.definitions import Layout
 from sparkmart.operators.frames import any_null, other_columns
 from sparkmart.operators.joins import join_dimension
 from sparkmart.operators.merges import key_violations
 from sparkmart.operators.ordering import largest_group, numbered, running
 from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import build_table
-from sparkmart.workspace import checkpoint
+from sparkmart.operators.tables import build_table, replace_partitions
+from sparkmart.workspace import checkpoint, unique_suffix
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
+_SHELF = "shelf"
+_OPEN = "open"
 _SEEN_AT = "_seen_at"
 _EARLIER = "_earlier"
 # The most versions, or blocks of versions, that a join compares one fact with.
@@ -40,15 +43,16 @@ def snapshot_by_timestamp(
     """
     longest = _verify_extracts(extracts, key, extracted_at)
     dated = extracts.withColumnsRenamed({extracted_at: _SEEN_AT, updated_at: VALID_FROM})
-    return _advance(
-        _stored_history(extracts, target),
+    history = _SnapshotTable(extracts.sparkSession, target)
+    versions = _advance(
+        history.open_versions,
         dated.where(F.col(VALID_FROM).isNotNull()),
-        target,
         key,
         longest,
         state=F.col(VALID_FROM),
         differs=lambda earlier: F.col(VALID_FROM) > earlier,
     )
+    return history.replace_open(versions)
 
 
 def snapshot_by_columns(
@@ -64,21 +68,26 @@ def snapshot_by_columns(
     The version is valid from the time of its extract, and null equals only null. Extracts no
     later than the newest stored version are ignored. Otherwise as `snapshot_by_timestamp`.
     """
-    stored = _stored_history(extracts, target)
-    if stored is not None:
-        extracts = rows_after(extracts, extracted_at, stored, VALID_FROM)
+    history = _SnapshotTable(extracts.sparkSession, target)
+    if history.open_versions is not None:
+        extracts = rows_after(extracts, extracted_at, history.open_versions, VALID_FROM)
     longest = _verify_extracts(extracts, key, extracted_at)
     dated = extracts.withColumnRenamed(extracted_at, _SEEN_AT)
     values = F.struct(*checked)
-    return _advance(
-        stored,
+    versions = _advance(
+        history.open_versions,
         dated.withColumn(VALID_FROM, F.col(_SEEN_AT)),
-        target,
         key,
         longest,
         state=F.struct(VALID_FROM, values.alias("checked")),
         differs=lambda earlier: values != earlier["checked"],
     )
+    return history.replace_open(versions)
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """A snapshot's versions, without the column by which its table is partitioned."""
+    return spark.table(qualified(table)).drop(_SHELF)
 
 
 def fit_versions(
@@ -91,7 +100,8 @@ def fit_versions(
     keeps `extracted_at` to decide that. Only the versions of keys in `changes` are shuffled.
     """
     rows = changes.withColumnRenamed(updated_at, VALID_FROM).dropna(subset=[*key, VALID_FROM])
-    stored = _stored_history(changes, target)
+    spark = changes.sparkSession
+    stored = spark.table(qualified(target)) if recover(spark, target) else None
     if stored is not None:
         keys = checkpoint(rows.select(*key, F.lit(True).alias("_changes")).distinct())
         stored = join_dimension(stored, keys, key, "left")
@@ -144,9 +154,30 @@ def as_of_join(
     return find(facts, history, [*key, *path]).drop(*path)
 
 
-def _stored_history(rows: DataFrame, target: str) -> DataFrame | None:
-    spark = rows.sparkSession
-    return spark.table(qualified(target)) if recover(spark, target) else None
+class _SnapshotTable:
+    """A history with one partition of open versions, and one of closed versions per run.
+
+    Closed versions never change, so a run neither reads nor rewrites them.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        self._spark, self._target = spark, target
+        self._stored = recover(spark, target)
+        self.open_versions = None
+        if self._stored is not None:
+            shelves = spark.table(qualified(target))
+            self.open_versions = shelves.where(F.col(_SHELF) == _OPEN).drop(_SHELF)
+
+    def replace_open(self, versions: DataFrame) -> DataFrame:
+        """Store what has become of the open versions, and return the whole history."""
+        closed = f"closed_{unique_suffix()}"
+        shelf = F.when(F.col(VALID_TO).isNull(), _OPEN).otherwise(closed)
+        shelved = versions.withColumn(_SHELF, shelf)
+        if self._stored is None:
+            build_table(shelved, self._target, Layout(partition_by=[_SHELF]), arranged=True)
+        else:
+            replace_partitions(shelved, self._target, self._stored, [{_SHELF: _OPEN}])
+        return read_history(self._spark, self._target)
 
 
 def _verify_extracts(extracts: DataFrame, key: Sequence[str], extracted_at: str) -> int:
@@ -165,9 +196,8 @@ def _verify_extracts(extracts: DataFrame, key: Sequence[str], extracted_at: str)
 
 
 def _advance(
-    stored: DataFrame | None,
+    still_open: DataFrame | None,
     candidates: DataFrame,
-    target: str,
     key: Sequence[str],
     longest: int,
     *,
@@ -176,20 +206,17 @@ def _advance(
 ) -> DataFrame:
     """Keep the candidates that differ from the greatest `state` seen earlier for their key.
 
-    Open versions take part as the earliest rows. Closed ones are copied without a shuffle.
+    The open versions take part as the earliest rows, and are part of the result.
     """
-    if stored is not None:
-        still_open = stored.where(F.col(VALID_TO).isNull()).drop(VALID_TO)
-        candidates = candidates.unionByName(still_open.withColumn(_SEEN_AT, F.lit(None)))
+    if still_open is not None:
+        earliest = still_open.drop(VALID_TO).withColumn(_SEEN_AT, F.lit(None))
+        candidates = candidates.unionByName(earliest)
     compared = running(
         candidates, _EARLIER, F.max, state, within=key, order_by=[_SEEN_AT], largest=longest + 1
     )
     versions = compared.where(F.col(_EARLIER).isNull() | differs(F.col(_EARLIER)))
     values = other_columns(versions, *key, VALID_FROM, _SEEN_AT, _EARLIER)
-    history = _with_valid_to(versions.select(*key, *values, VALID_FROM), key, longest + 1)
-    if stored is not None:
-        history = history.unionByName(stored.where(F.col(VALID_TO).isNotNull()))
-    return build_table(history, target)
+    return _with_valid_to(versions.select(*key, *values, VALID_FROM), key, longest + 1)
 
 
 def _with_valid_to(versions: DataFrame, key: Sequence[str], longest: int) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Definition, Layout
 from sparkmart.operators.frames import any_null, latest_per_key
 from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import aligned, build_table, drop_partitions, insert, replace_table
+from sparkmart.operators.tables import aligned, build_table, replace_partitions, replace_table
 from sparkmart.workspace import cached
 
 
@@ -38,8 +37,8 @@ def require_unique_keys(rows: DataFrame, key: Sequence[str]) -> None:
 def merge(source: DataFrame, target: str, key: Sequence[str], layout: Layout | None = None) -> None:
     """Replace the target's rows whose key is in the source, and insert the other source rows.
 
-    A source with a null or repeated key is refused, and a merge that fails while computing leaves
-    the target as it was.
+    A source with a null or repeated key is refused, and a merge that fails leaves the target as it
+    was. One that is stopped while publishing is completed by the next write to the target.
 
     The first run builds the target with `layout`, by default bucketed by the key, so that later
     runs shuffle their source but not the table. Of a partitioned target only the partitions that
@@ -77,81 +76,46 @@ def _merge(
     if stored is None or stored.kind != TABLE:
         build_table(source, target, layout or Layout(bucket_by=key))
         return
-    source = aligned(source, stored)
-    # The source is joined several times, so it is brought into the target's buckets just once.
-    with cached(stored.layout.arrange(source) if stored.layout.bucket_by else source) as incoming:
-        upsert = _Upsert(spark.table(qualified(target)), incoming, key, newer_by)
-        if stored.replaces_single_partitions:
-            _rewrite_changed_partitions(upsert, target, stored)
-        else:
-            replace_table(upsert.kept().unionByName(upsert.added()), target, stored, stored)
-
-
-@dataclass(frozen=True)
-class _Upsert:
-    """The rows that a merge keeps and adds. Both sides have unique keys, so no join is skewed."""
-
-    stored: DataFrame
-    incoming: DataFrame
-    key: Sequence[str]
-    newer_by: Sequence[str]
-
-    def kept(self) -> DataFrame:
-        return self._against_winners("left_anti")
-
-    def added(self) -> DataFrame:
-        if not self.newer_by:
-            return self.incoming
-        loses = [*self._same_key(), ~self._incoming_wins()]
-        return self.incoming.alias("incoming").join(self.stored.alias("stored"), loses, "left_anti")
-
-    def stored_with_fate(self, name: str) -> DataFrame:
-        """The stored rows, with a column that tells whether each one stays."""
-        stays = F.col(f"incoming.{self.key[0]}").isNull()
-        return self._against_winners("left").select("stored.*", stays.alias(name))
-
-    def _against_winners(self, how: str) -> DataFrame:
-        wins = [*self._same_key(), self._incoming_wins()]
-        return self.stored.alias("stored").join(self.incoming.alias("incoming"), wins, how)
-
-    def _same_key(self) -> list[Column]:
-        return [F.col(f"stored.{name}") == F.col(f"incoming.{name}") for name in self.key]
-
-    def _incoming_wins(self) -> Column:
-        def version(side: str) -> Column:
-            return F.struct(*[f"{side}.{name}" for name in self.newer_by])
-
-        return version("incoming") > version("stored") if self.newer_by else F.lit(True)
-
-
-def _rewrite_changed_partitions(upsert: _Upsert, target: str, stored: Definition) -> None:
-    """Finding the partitions reads only the key, version and partition columns of the table.
-
-    Spark swaps the rewritten partitions in one by one. If the application dies in between,
-    merging the same source again completes the change.
-    """
-    partition = _partition_spec(stored).alias("spec")
-    old_rows = upsert.stored_with_fate("_stays").select(
-        partition, F.col("_stays").alias("remains"), (~F.col("_stays")).alias("changes")
-    )
-    new_rows = upsert.added().select(partition, F.lit(True), F.lit(True))
-    changed = (
-        old_rows.union(new_rows)
-        .groupBy("spec")
-        .agg(F.bool_or("remains").alias("remains"), F.bool_or("changes").alias("changes"))
-        .where("changes")
-        .collect()
-    )
-    if not changed:
-        return
-    affected = upsert.stored.where(partition.isin([row.spec for row in changed]))
-    rows = replace(upsert, stored=affected).kept().unionByName(upsert.added())
-    insert(stored.layout.arrange(rows), target, stored, overwrite=True)
-    emptied = [json.loads(row.spec) for row in changed if not row.remains]
-    drop_partitions(rows.sparkSession, target, emptied)
-
-
-def _partition_spec(stored: Definition) -> Column:
+    current = spark.table(qualified(target))
+    incoming = aligned(source, stored)
+    if stored.layout.bucket_by:
+        # The source is joined several times, so it is brought into the target's buckets just once.
+        incoming = stored.layout.arrange(incoming)
+    if newer_by:
+        incoming = _not_superseded(incoming, current, key, newer_by)
+
+    def merged_into(rows: DataFrame) -> DataFrame:
+        kept = rows.join(incoming, list(key), "left_anti")
+        return stored.layout.arrange(incoming.unionByName(kept))
+
+    with cached(incoming):
+        if not stored.can_be_patched:
+            replace_table(merged_into(current), target, stored, stored, arranged=True)
+        elif changed := _changed_partitions(incoming, current, key, stored):
+            rows = merged_into(current.where(_partition_of_row(stored).isin(changed)))
+            replace_partitions(rows, target, stored, [json.loads(each) for each in changed])
+
+
+def _not_superseded(
+    incoming: DataFrame, current: DataFrame, key: Sequence[str], newer_by: Sequence[str]
+) -> DataFrame:
+    """The incoming rows whose key is new, or stored in an older version."""
+    new, old = (F.struct(*[f"{side}.{name}" for name in newer_by]) for side in ("new", "old"))
+    same_key = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in key]
+    return incoming.alias("new").join(current.alias("old"), [*same_key, old >= new], "left_anti")
+
+
+def _changed_partitions(
+    incoming: DataFrame, current: DataFrame, key: Sequence[str], stored: Definition
+) -> list[str]:
+    """The partitions that gain or lose a row. Of the table, this reads only the key."""
+    columns = stored.layout.partition_by
+    losing = current.join(incoming, list(key), "left_semi").select(*columns)
+    changed = losing.union(incoming.select(*columns)).distinct()
+    return sorted({row[0] for row in changed.select(_partition_of_row(stored)).collect()})
+
+
+def _partition_of_row(stored: Definition) -> Column:
     """A row's partition as a JSON object. Spark files empty text under the null partition."""
     values = [
         F.nullif(F.col(name).cast(stored.column(name).type).cast("string"), F.lit("")).alias(name)

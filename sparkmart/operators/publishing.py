@@ -1,4 +1,4 @@
-"""Replace a relation only once its successor is complete.
+"""Replace a relation, or some of its partitions, only once the successor is complete.
 
 Spark's file tables have no transactions, so a successor is built under another name and swapped
 in: the old relation is set aside, the new one takes its name, and the old one is dropped. The
@@ -8,7 +8,7 @@ A target must have one writer at a time, and its name is missing between the two
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified, split_name
 from sparkmart.operators.definitions import Definition, describe
+from sparkmart.operators.partitions import Partition, seal_patch, settle_patch
 from sparkmart.operators.relations import (
     drop_relation,
     locate_partitions,
@@ -27,7 +28,7 @@ from sparkmart.operators.relations import (
 )
 from sparkmart.workspace import unique_suffix
 
-_HELPER = re.compile(r"tmp__(?P<target>\w+)__(?P<role>new|old|stage)_(?P<suffix>[0-9a-f]{12})")
+_HELPER = re.compile(r"tmp__(?P<target>\w+)__(?P<role>[a-z]+)_(?P<suffix>[0-9a-f]{12})")
 
 
 def helper_name(target: str, role: str, suffix: str) -> str:
@@ -92,7 +93,7 @@ class Swap:
 
 
 def recover(spark: SparkSession, target: str) -> Definition | None:
-    """Settle any stopped swap of `target`, then return its definition, or None if it is absent.
+    """Settle any stopped change of `target`, then return its definition; None if it is absent.
 
     Every writer starts here: in mid-swap the target looks absent, and an incremental load would
     otherwise take that for a first run and start over.
@@ -100,8 +101,11 @@ def recover(spark: SparkSession, target: str) -> Definition | None:
     schema, name = split_name(target)
     for relation in relations_in(spark, schema, f"tmp__{name}__*"):
         helper = _HELPER.fullmatch(split_name(relation)[1])
-        if helper and helper["target"] == name and helper["role"] != "stage":
+        role = helper["role"] if helper and helper["target"] == name else None
+        if role in ("new", "old"):
             Swap(spark, target, helper["suffix"]).settle()
+        elif role == "patch":
+            settle_patch(spark, relation, target)
     definition = describe(spark, target)
     if definition is not None and definition.kind == TABLE:
         # Another session may have written since this one last listed the table's files.
@@ -123,3 +127,16 @@ def replacing(
     except Exception:
         swap.abandon()
         raise
+
+
+@contextmanager
+def patching(spark: SparkSession, target: str, replaced: Sequence[Partition]) -> Iterator[str]:
+    """Like `replacing`, for a table that holds the successors of the `replaced` partitions."""
+    patch = helper_name(target, "patch", unique_suffix())
+    try:
+        yield patch
+        seal_patch(spark, patch, replaced)
+    except Exception:
+        drop_relation(spark, patch)
+        raise
+    settle_patch(spark, patch, target)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.errors import ColumnMismatchError
 from sparkmart.functions.names import TABLE
-from sparkmart.functions.quoting import identifier, literal, qualified
+from sparkmart.functions.quoting import identifier, qualified
 from sparkmart.operators.definitions import Definition, Layout, columns_of, declare, require_table
-from sparkmart.operators.publishing import helper_name, recover, replacing
+from sparkmart.operators.partitions import Partition
+from sparkmart.operators.publishing import helper_name, patching, recover, replacing
 from sparkmart.operators.relations import drop_relation, require_free_name
 from sparkmart.workspace import unique_suffix
 
@@ -74,6 +75,17 @@ def replace_table(
     return spark.table(qualified(target))
 
 
+def replace_partitions(
+    rows: DataFrame, target: str, stored: Definition, replaced: Sequence[Partition]
+) -> None:
+    """Exchange some partitions for rows that are already distributed for writing.
+
+    Each partition that gets rows is exchanged. Those of `replaced` that get none are dropped.
+    """
+    with patching(rows.sparkSession, target, replaced) as patch:
+        write_new_table(rows, patch, stored)
+
+
 def write_new_table(rows: DataFrame, table: str, definition: Definition) -> None:
     """Declare a table and then fill it, which makes Spark enforce the declared types."""
     declare(rows.sparkSession, table, definition)
@@ -131,9 +143,9 @@ def append(rows: DataFrame, target: str, layout: Layout | None = None) -> None:
     insert(stored.layout.arrange(rows), target, stored)
 
 
-def insert(rows: DataFrame, table: str, stored: Definition, overwrite: bool = False) -> None:
+def insert(rows: DataFrame, table: str, stored: Definition) -> None:
     """Write rows, as they are distributed, into a table whose definition is at hand."""
-    aligned(rows, stored).write.insertInto(qualified(table), overwrite)
+    aligned(rows, stored).write.insertInto(qualified(table))
 
 
 def aligned(rows: DataFrame, stored: Definition) -> DataFrame:
@@ -143,16 +155,3 @@ def aligned(rows: DataFrame, stored: Definition) -> DataFrame:
     last = [stored.column(name).name for name in stored.layout.partition_by]
     order = [name for name in stored.column_names if name not in last] + last
     return rows if rows.columns == order else rows.select(*map(identifier, order))
-
-
-def drop_partitions(
-    spark: SparkSession, table: str, partitions: Sequence[Mapping[str, str | None]]
-) -> None:
-    """Drop the partitions with these column values, given as text, where they exist."""
-    specs = [
-        ", ".join(f"{identifier(name)} = {literal(value)}" for name, value in partition.items())
-        for partition in partitions
-    ]
-    if specs:
-        listed = ", ".join(f"PARTITION ({spec})" for spec in specs)
-        spark.sql(f"ALTER TABLE {qualified(table)} DROP IF EXISTS {listed}")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Layout
 from sparkmart.operators.frames import other_columns, within_range_of
+from sparkmart.operators.partitions import drop_partitions
 from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import build_table, drop_partitions, ensure_table, insert
+from sparkmart.operators.tables import build_table, ensure_table, insert
 
 _LAST_RUN = "sparkmart.last_run"
 _RUN = "run_no"

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.errors import RelationExistsError
+from sparkmart.functions.quoting import literal
 from sparkmart.operators import tables, views
 from sparkmart.operators.definitions import Layout, describe
+from sparkmart.operators.docs import Docs, persist_docs
 from sparkmart.operators.joins import lookup
 from sparkmart.operators.relations import new_schema
 from sparkmart.plans import ledger
 from sparkmart.plans.expectations import expect_failure
-from sparkmart.plans.inputs import read_input
+from sparkmart.plans.inputs import input_path, read_input
 from sparkmart.workspace import run_together
 
 __all__ = [
@@ -33,7 +35,9 @@ def create_table_as(spark: SparkSession, folder: str) -> DataFrame:
     )
     orders = read_input(spark, folder, "orders").select("o_orderkey", "o_custkey", "o_orderdate")
     target = f"{new_schema(spark, 'sales')}.order_totals"
-    tables.create_table_as(spark, target, orders.join(totals, "o_orderkey"))
+    # A long-lived session may have cached earlier versions of the inputs.
+    header = [f"REFRESH {literal(input_path(folder, name))}" for name in ("lineitem", "orders")]
+    tables.create_table_as(spark, target, orders.join(totals, "o_orderkey"), header=header)
     with expect_failure("creating the table again", RelationExistsError):
         tables.create_table_as(spark, target.upper(), orders.where(F.lit(False)))
     return spark.table(target)
@@ -60,6 +64,7 @@ def create_view_as(spark: SparkSession, folder: str) -> DataFrame:
         FROM branch_totals LEFT JOIN {schema}.branches USING (branch_code)
         GROUP BY territory, status
         """,
+        header=[f"ANALYZE TABLE {schema}.branches COMPUTE STATISTICS NOSCAN"],
     )
     tables.append(feed, postings)
     with expect_failure("creating the view again", RelationExistsError):
@@ -104,10 +109,14 @@ def stage_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the postings by month, then rebuild that table from itself with posted entries only."""
+    """Store the postings by month, then rebuild that table from itself with posted entries only.
+
+    The rebuild names neither the partitioning nor the documentation, and keeps both.
+    """
     target = f"{new_schema(spark, 'ledger')}.entries"
     postings = ledger.with_booked_month(read_input(spark, folder, "postings"))
     stored = tables.build_table(postings, target, Layout(partition_by=["booked_month"]))
+    persist_docs(spark, target, Docs("Journal entries by month of booking", "Entries"))
     posted = stored.where(ledger.is_posted() & F.col("booked_month").isNotNull())
     return tables.build_table(posted.distinct(), target)
 

@@ -1,12 +1,14 @@
 """Jobs that keep a table current from the ledger's deliveries, one run per delivery."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.errors import KeyViolationError
 from sparkmart.functions.conversions import type_parts
 from sparkmart.operators.batches import batches_of, select_batches
-from sparkmart.operators.cursors import append_new, missed_rows
+from sparkmart.operators.cursors import append_new, append_with_lookback, missed_rows
 from sparkmart.operators.definitions import describe
 from sparkmart.operators.frames import latest_per_key, union_all
 from sparkmart.operators.merges import merge
@@ -23,6 +25,7 @@ __all__ = [
     "incremental_append",
     "incremental_full_refresh",
     "incremental_missed_rows",
+    "incremental_lookback",
     "incremental_merge",
     "merge_key_violations",
     "incremental_partition_merge",
@@ -78,6 +81,18 @@ def incremental_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return missed_rows(entries, "batch_no", "updated_at").distinct()
 
 
+def incremental_lookback(spark: SparkSession, folder: str, lookback_days: int = 14) -> DataFrame:
+    """Append by update time like `incremental_append`, but catch entries that are a little late.
+
+    Each journal entry is stored once. `approx_lateness` tells how long the lookback should be.
+    """
+    postings, target = _feed_and_target(spark, folder, "entries")
+    lookback = timedelta(days=lookback_days)
+    for _, rows in batches_of(postings, "batch_no"):
+        append_with_lookback(rows, target, "updated_at", lookback=lookback, row_id="journal_seq")
+    return spark.table(target)
+
+
 def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one row per posting, where whatever a later delivery says replaces the stored row."""
     postings, target = _feed_and_target(spark, folder, "postings")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.catalog.frames import STORED_RELATION, TYPE_SIZES, tables_and_views
+from sparkmart.catalog.listings import column_report
 from sparkmart.catalog.live import live_catalog
-from sparkmart.errors import RetypeRefusedError
+from sparkmart.errors import RetypeRefusedError, VerificationError
 from sparkmart.functions.quoting import split_name
 from sparkmart.operators import docs, relations, views
 from sparkmart.operators.definitions import Layout, describe
@@ -58,18 +59,21 @@ def schema_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     for step, act in enumerate([drop, create_it, fill, create_in_other_case, drop, create_it], 1):
         act()
         seen.append((step, int(relations.schema_exists(spark, schema)), *_contents(spark, schema)))
+    if not column_report(live_catalog(spark, [schema])).isEmpty():
+        raise VerificationError(f"the catalog still reports columns in the new schema {schema}")
     return small_frame(spark, seen, "step int, schema_exist int, n_relations int, n_rows bigint")
 
 
 def alter_column_type(spark: SparkSession, folder: str) -> DataFrame:
     """Widen the stored postings' two measures and turn their account_id into text.
 
-    The three columns end up last, and a view over the table keeps working.
+    The three columns end up last. The documentation stays, and a view over the table still works.
     """
     schema = new_schema(spark, "ledger")
     table = f"{schema}.entries"
     build_table(read_input(spark, folder, "postings"), table)
     views.build_view(spark, f"{schema}.entries_v", f"SELECT * FROM {table}")
+    docs.persist_docs(spark, table, ENTRY_DOCS)
     new_types = {"unit_count": "bigint", "AMOUNT": "decimal(20,4)", "account_id": "string"}
     return alter_column_types(spark, table, new_types)
 

@@ -10,8 +10,10 @@ __all__ = [
     "list_columns",
     "resolve_drops",
     "resolve_renames",
+    "view_rename_statements",
     "resolve_schema_drops",
     "resolve_retypes",
+    "retype_risks",
     "append_mismatches",
 ]
 
@@ -36,6 +38,12 @@ def resolve_renames(spark: SparkSession, folder: str) -> DataFrame:
     return requests.rename_outcomes(*_queue_and(spark, folder, "catalog_tables"))
 
 
+def view_rename_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the statements that carry out the requested view renames by re-creating each view."""
+    views = read_input(spark, folder, "catalog_views")
+    return requests.view_recreations(*_queue_and(spark, folder, "catalog_tables"), views)
+
+
 def resolve_schema_drops(spark: SparkSession, folder: str) -> DataFrame:
     """List what the requested schema drops would take along, and what would block them."""
     return requests.schema_drop_contents(*_queue_and(spark, folder, "catalog_tables"))
@@ -46,6 +54,11 @@ def resolve_retypes(spark: SparkSession, folder: str) -> DataFrame:
     return requests.retyped_layouts(*_queue_and(spark, folder, "catalog_columns"))
 
 
+def retype_risks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell the retype requests that are safe by their types from those whose values need a look."""
+    return requests.retype_risks(*_queue_and(spark, folder, "catalog_columns"))
+
+
 def append_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Find where each requested append, which goes by position, would mix up or cut values."""
     return requests.append_problems(*_queue_and(spark, folder, "catalog_columns"))

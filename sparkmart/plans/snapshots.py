@@ -8,6 +8,7 @@ from sparkmart.operators.history import (
     VALID_FROM,
     VALID_TO,
     as_of_join,
+    read_history,
     snapshot_by_columns,
     snapshot_by_timestamp,
 )
@@ -24,7 +25,7 @@ def snapshot_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{new_schema(spark, 'accounts')}.account_history"
     for extract in batches_of(read_input(spark, folder, "account_extracts"), "extracted_at"):
         _record_by_change_time(extract.rows, target)
-    return spark.table(target)
+    return read_history(spark, target)
 
 
 def snapshot_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def snapshot_check(spark: SparkSession, folder: str) -> DataFrame:
             extracted_at="extracted_at",
             checked=ACCOUNT_TERMS,
         )
-    return spark.table(target)
+    return read_history(spark, target)
 
 
 def snapshot_as_of_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.errors import ColumnMismatchError
 from sparkmart.functions.conversions import is_boolean, is_date, spells
 from sparkmart.functions.csv_fields import split_fields
 from sparkmart.functions.quoting import canonical_type
@@ -22,6 +23,14 @@ log = logging.getLogger(__name__)
 
 # The types that can be inferred, from the most to the least specific.
 _TYPE_BITS = {"bigint": 1, "decimal": 2, "date": 4, "boolean": 8}
+# The type in which a column is stored, by the types inferred for it in all files.
+_LOADED_AS = {
+    ("bigint",): "bigint",
+    ("decimal",): "decimal(38,18)",
+    ("bigint", "decimal"): "decimal(38,18)",
+    ("date",): "date",
+    ("boolean",): "boolean",
+}
 
 
 @dataclass(frozen=True)
@@ -77,6 +86,23 @@ def load_seed(lines: DataFrame, columns: Sequence[SeedColumn], target: str) -> D
         return build_table(sound.select("file_name", *values), target)
 
 
+def seed_columns(lines: DataFrame, declared: Sequence[SeedColumn] = ()) -> list[SeedColumn]:
+    """The columns for loading files with one common header: as declared, or else as inferred."""
+    inferred = F.when(F.col("n_values") > 0, F.col("inferred_type"))
+    per_file = infer_column_types(lines).groupBy("position")
+    found = per_file.agg(F.min("column_name"), F.max("column_name"), F.collect_set(inferred))
+    overrides = {column.name: column for column in declared}
+    columns = []
+    for position, name, other_name, types in sorted(found.collect()):
+        if name != other_name:
+            raise ColumnMismatchError(f"field {position} is both {name!r} and {other_name!r}")
+        common_type = _LOADED_AS.get(tuple(sorted(types)), "string")
+        columns.append(overrides.pop(name, SeedColumn(name, common_type)))
+    if overrides:
+        raise ColumnMismatchError(f"the files have no columns {list(overrides)}")
+    return columns
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each file's columns.
 

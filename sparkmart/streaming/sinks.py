@@ -9,32 +9,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from sparkmart.functions.quoting import qualified
+from sparkmart.operators.cursors import append_unseen
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.frames import any_null, within_range_of
+from sparkmart.operators.frames import any_null
 from sparkmart.operators.history import fit_versions
 from sparkmart.operators.merges import merge_newest
-from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import build_table, insert
 from sparkmart.operators.totals import update_feed_totals
 from sparkmart.streaming.feeds import Sink
 from sparkmart.workspace import run_together
 
 
 def append_once(target: str, row_id: str) -> Sink:
-    """Append each row unless its `row_id` is stored already. Rows with one id must be copies."""
-
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = recover(spark, target)
-        if stored is None:
-            build_table(batch.distinct(), target)
-            return
-        known = within_range_of(spark.table(qualified(target)), batch, row_id).select(row_id)
-        unseen = batch.distinct().join(known, row_id, "left_anti")
-        insert(stored.layout.arrange(unseen), target, stored)
-
-    return sink
+    """Store each row once, however long after its first copy a repeat comes."""
+    return lambda batch, _batch_id: append_unseen(batch, target, row_id)
 
 
 def upsert_newest(

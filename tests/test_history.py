@@ -58,7 +58,7 @@ def test_one_extract_at_a_time_follows_the_rule_and_can_be_repeated(spark, frame
     target = f"{new_schema(spark, 'test')}.history"
     for extracted in (1, 2, 3):
         strategy(frame(EXTRACTS, *[row for row in rows if row[1] == extracted]), target)
-    assert_rows(spark.table(target), expected_history(rows, strategy))
+    assert_rows(history.read_history(spark, target), expected_history(rows, strategy))
     assert_rows(strategy(frame(EXTRACTS, *rows), target), expected_history(rows, strategy))
 
 
@@ -82,7 +82,7 @@ def test_a_refused_or_failed_run_leaves_the_history(spark, schema, frame, strate
             strategy(frame(EXTRACTS, *broken), target)
     with pytest.raises(Exception, match="made to fail"):
         strategy(failing(frame(EXTRACTS, later), "value"), target)
-    assert rows_of(spark.table(target)) == before
+    assert rows_of(history.read_history(spark, target)) == before
 
 
 def test_late_versions_are_fitted_into_their_place(schema, frame, any_size):

@@ -1,5 +1,6 @@
 """Cursor loads, batch loads, merges and running totals."""
 
+from datetime import datetime
 from functools import partial
 from unittest.mock import patch
 
@@ -7,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.errors import KeyViolationError
+from sparkmart.operators import partitions
 from sparkmart.operators.batches import BatchLog, batches_of, load_batches, write_batch
 from sparkmart.operators.cursors import append_new
 from sparkmart.operators.definitions import Layout
 from sparkmart.operators.merges import merge, merge_newest
+from sparkmart.operators.publishing import recover
+from sparkmart.operators.relations import create_schema
 from sparkmart.operators.totals import update_current_totals
 from tests.support import Stopped, assert_rows, failing, files_of, interrupted, names_in
 
@@ -104,15 +108,46 @@ def test_a_merge_rewrites_only_changed_partitions_and_drops_emptied_ones(spark,
     assert_rows(spark.sql(f"SHOW PARTITIONS {target}"), listed)
 
 
-def test_a_merge_stopped_between_two_partitions_is_completed_by_a_repeat(spark, schema, frame):
-    target, moved = f"{schema}.t", (1, 2, 10, "feb")
-    merge(frame(VERSIONS, (1, 1, 10, "jan")), target, ["id"], layout=BY_MONTH)
-    with patch("sparkmart.operators.merges.drop_partitions", side_effect=Stopped):
-        with pytest.raises(Stopped):
-            merge_newest(frame(VERSIONS, moved), target, ["id"], ["version"])
-    assert spark.table(target).count() == 2
-    merge_newest(frame(VERSIONS, moved), target, ["id"], ["version"])
-    assert_rows(spark.table(target), [moved])
+BEFORE = [(1, 1, 10, "jan"), (2, 1, 20, "a/b=c%"), (3, 1, 30, "a/b=c%")]
+AFTER = [(1, 2, 10, "a/b=c%"), (2, 2, 20, None), BEFORE[2]]
+
+
+@pytest.mark.parametrize("statement", range(6))
+def test_a_merge_stopped_at_any_statement_ends_up_undone_or_done(spark, schema, frame, statement):
+    target = f"{schema}.t"
+    merge(frame(VERSIONS, *BEFORE), target, ["id"], BY_MONTH)
+    with interrupted(spark, statement), pytest.raises(Stopped):
+        merge(frame(VERSIONS, *AFTER[:2]), target, ["id"])
+
+    recover(spark, target)
+    patch_was_sealed = statement >= 3
+    assert_rows(spark.table(target), AFTER if patch_was_sealed else BEFORE)
+    assert names_in(spark, schema) == ["t"]
+
+
+def test_a_merge_stopped_between_two_partitions_is_completed_by_the_next(spark, schema, frame):
+    folders = partitions._PartitionFolders
+    target, move = f"{schema}.t", folders.move
+
+    def move_one_and_stop(*arguments):
+        move(*arguments)
+        raise Stopped
+
+    merge(frame(VERSIONS, *BEFORE), target, ["id"], BY_MONTH)
+    with patch.object(folders, "move", move_one_and_stop), pytest.raises(Stopped):
+        merge(frame(VERSIONS, *AFTER[:2]), target, ["id"])
+    merge(frame(VERSIONS, (4, 1, 40, "may")), target, ["id"])
+    assert_rows(spark.table(target), [*AFTER, (4, 1, 40, "may")])
+
+
+def test_a_merge_handles_nested_partitions_in_an_oddly_named_folder(spark, frame, tmp_path):
+    create_schema(spark, "nested_partitions", str(tmp_path / "a b%20c"))
+    target, columns = "nested_partitions.t", "id int, Kind string, Seen timestamp_ntz"
+    noon = datetime(2024, 1, 1, 12, 0, 0, 500)
+    rows = [(1, "x y", noon), (2, None, noon), (3, "x y", None)]
+    merge(frame(columns, *rows), target, ["id"], Layout(partition_by=["Kind", "Seen"]))
+    merge(frame(columns, (2, "x y", noon), (3, "new", None)), target, ["id"])
+    assert_rows(spark.table(target), [rows[0], (2, "x y", noon), (3, "new", None)])
 
 
 def test_a_merge_keeps_the_other_partitions_of_a_table_made_elsewhere(spark, schema, frame):

@@ -4,7 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
-from sparkmart.errors import ConfigurationError, VerificationError
+from sparkmart.errors import ColumnMismatchError, ConfigurationError, VerificationError
 from sparkmart.operators.tables import build_table
 from sparkmart.plans.inputs import SCHEMAS, read_input
 from sparkmart.session import JDBC_URL
@@ -12,7 +12,7 @@ from sparkmart.sources.csv_files import read_csv, write_csv
 from sparkmart.sources.databases import Database, configured_url
 from sparkmart.sources.lines import read_lines, write_lines
 from sparkmart.sources.registry import Source, Sources
-from sparkmart.sources.seeds import SeedColumn, load_seed
+from sparkmart.sources.seeds import SeedColumn, load_seed, seed_columns
 from tests.support import assert_rows, rows_of, settings
 
 LINES = "file_name string, line_no int, line_text string"
@@ -83,6 +83,19 @@ def test_a_seed_replaces_its_table_and_names_the_failed_files(spark, schema, tmp
     assert "bad.csv" in caplog.text
 
 
+def test_declared_seed_columns_override_inferred_ones(frame):
+    header = "n,x,code,day,mixed"
+    files = {"a": [header, "1,1,007,,1"], "b": [header, "2,0.5,8,2024-02-29,true"]}
+    rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
+    columns = seed_columns(frame(LINES, *rows), [SeedColumn("code")])
+    assert [c.type for c in columns] == ["bigint", "decimal(38,18)", "string", "date", "string"]
+
+    with pytest.raises(ColumnMismatchError, match="gone"):
+        seed_columns(frame(LINES, *rows), [SeedColumn("gone")])
+    with pytest.raises(ColumnMismatchError, match="field 1"):
+        seed_columns(frame(LINES, *rows, ("c", 1, "other")))
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     return Database(spark, configured_url(spark))

@@ -8,6 +8,7 @@ import pytest
 from sparkmart import cli
 from sparkmart.errors import ConfigurationError
 from sparkmart.operators.batches import BatchLog
+from sparkmart.operators.history import read_history
 from sparkmart.plans import all_jobs, equivalent_sql
 from sparkmart.plans.catalog_reports import catalog_export
 from sparkmart.plans.inputs import input_path, read_input
@@ -45,7 +46,7 @@ def test_the_warehouse_catches_up_after_a_stop_and_then_stays_put(
     assert files_of(spark, f"{schema}.current_postings") == files
 
     history_sql = equivalent_sql(all_jobs()["snapshot_check"])
-    assert_matches_sql(spark.table(f"{schema}.account_history"), history_sql, folder)
+    assert_matches_sql(read_history(spark, f"{schema}.account_history"), history_sql, folder)
     outcomes = dict(spark.table(f"{schema}.check_results").drop("n_failures").collect())
     assert (outcomes["posting_is_unique"], outcomes["status_is_known"]) == ("pass", "fail")
     documented = spark.table(f"{schema}.catalog_report").where("column_comment IS NOT NULL")
