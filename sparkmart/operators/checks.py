@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.text import names_where
-from sparkmart.operators.frames import any_null, latest_per_key
+from sparkmart.operators.frames import any_null
 from sparkmart.operators.joins import join_dimension
 from sparkmart.operators.tables import build_table
-from sparkmart.workspace import cached, checkpoint, run_together, small_frame
+from sparkmart.workspace import checkpoint, run_together, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -153,20 +153,19 @@ def publish_checked(
     """Publish the rows that break no rule, and quarantine the others with their failed_checks.
 
     Rows with the same `row_id` must be copies, and count once. Every rule is checked before
-    anything is written, on just the columns that it needs, so whole rows are shuffled only once.
-    Returns the two tables.
+    anything is written, and on just the columns that the rules need. Returns the two tables.
     """
     marks = {f"_breaks_{i}": rule for i, rule in enumerate(rules)}
-    failed = names_where((rule.kind, F.col(name)) for name, rule in marks.items())
     needed = dict.fromkeys([row_id, *(name for rule in rules for name in rule.columns)])
-    with cached(latest_per_key(rows, [row_id], [row_id])) as candidates:
-        marked = mark_offences(candidates.select(*needed), marks)
-        verdicts = marked.select(row_id, failed.alias(FAILED_CHECKS))
-        failures = checkpoint(verdicts.where(F.col(FAILED_CHECKS).isNotNull()))
-        unsound = candidates.join(failures, row_id).select(*rows.columns, FAILED_CHECKS)
-        sound = candidates.join(failures, row_id, "left_anti").select(*rows.columns)
-        rejected = build_table(unsound, quarantine)
-        return build_table(sound, target), rejected
+    marked = mark_offences(checkpoint(rows.select(*needed).distinct()), marks)
+    failed = names_where((rule.kind, F.col(name)) for name, rule in marks.items())
+    failures = checkpoint(marked.select(row_id, failed.alias(FAILED_CHECKS)).dropna())
+
+    unsound = join_dimension(rows, failures, [row_id]).dropDuplicates([row_id])
+    rejected = build_table(unsound, quarantine)
+    # Removing the copies by id leaves the rows partitioned for the join.
+    sound = rows.dropDuplicates([row_id]).join(failures, row_id, "left_anti")
+    return build_table(sound.select(*rows.columns), target), rejected
 
 
 def _run_check(check: Check, schema: str) -> tuple[str, int | None, str]:

@@ -43,7 +43,7 @@ def append_unseen(source: DataFrame, target: str, row_id: str) -> None:
     stored = ensure_table(source, target)
     table = source.sparkSession.table(qualified(target))
     known = within_range_of(table, source, row_id).select(row_id)
-    unseen = source.distinct().join(known, row_id, "left_anti")
+    unseen = source.dropDuplicates([row_id]).join(known, row_id, "left_anti")
     insert(stored.layout.arrange(unseen), target, stored)
 
 

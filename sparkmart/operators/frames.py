@@ -46,5 +46,5 @@ def within_range_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame
 
     For an id that grows over time, the scan then skips almost all of a long history.
     """
-    least, greatest = (batch.agg(bound(name)).scalar() for bound in (F.min, F.max))
+    least, greatest = batch.agg(F.min(name), F.max(name)).first()
     return stored.where(F.col(name).between(least, greatest))

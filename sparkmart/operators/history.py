@@ -1,7 +1,10 @@
-"""Keep the history of a keyed relation as dated versions, and read it back by time.
+"""Keep the history of a keyed relation as dated versions.
 
 A history table has the key, the tracked values, `valid_from` (inclusive) and `valid_to`
 (exclusive, and null while the version is open). A key that leaves the source stays open.
+
+The table is partitioned by one more column, `shelf`: one shelf holds the open versions, and each
+run puts the versions that it closes on a new one.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,9 +17,8 @@ from sparkmart.functions.quoting import qualified
 from sparkmart.operators.cursors import rows_after
 from sparkmart.operators.definitions import Layout
 from sparkmart.operators.frames import any_null, other_columns
-from sparkmart.operators.joins import join_dimension
 from sparkmart.operators.merges import key_violations
-from sparkmart.operators.ordering import largest_group, numbered, running
+from sparkmart.operators.ordering import largest_group, running
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import build_table, replace_partitions
 from sparkmart.workspace import checkpoint, unique_suffix
@@ -28,8 +30,6 @@ _SHELF = "shelf"
 _OPEN = "open"
 _SEEN_AT = "_seen_at"
 _EARLIER = "_earlier"
-# The most versions, or blocks of versions, that a join compares one fact with.
-_FAN_OUT = 64
 
 
 def snapshot_by_timestamp(
@@ -43,7 +43,7 @@ def snapshot_by_timestamp(
     """
     longest = _verify_extracts(extracts, key, extracted_at)
     dated = extracts.withColumnsRenamed({extracted_at: _SEEN_AT, updated_at: VALID_FROM})
-    history = _SnapshotTable(extracts.sparkSession, target)
+    history = _Shelves(extracts.sparkSession, target)
     versions = _advance(
         history.open_versions,
         dated.where(F.col(VALID_FROM).isNotNull()),
@@ -52,7 +52,7 @@ def snapshot_by_timestamp(
         state=F.col(VALID_FROM),
         differs=lambda earlier: F.col(VALID_FROM) > earlier,
     )
-    return history.replace_open(versions)
+    return history.replace(versions)
 
 
 def snapshot_by_columns(
@@ -68,7 +68,7 @@ def snapshot_by_columns(
     The version is valid from the time of its extract, and null equals only null. Extracts no
     later than the newest stored version are ignored. Otherwise as `snapshot_by_timestamp`.
     """
-    history = _SnapshotTable(extracts.sparkSession, target)
+    history = _Shelves(extracts.sparkSession, target)
     if history.open_versions is not None:
         extracts = rows_after(extracts, extracted_at, history.open_versions, VALID_FROM)
     longest = _verify_extracts(extracts, key, extracted_at)
@@ -82,11 +82,11 @@ def snapshot_by_columns(
         state=F.struct(VALID_FROM, values.alias("checked")),
         differs=lambda earlier: values != earlier["checked"],
     )
-    return history.replace_open(versions)
+    return history.replace(versions)
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
-    """A snapshot's versions, without the column by which its table is partitioned."""
+    """A history's versions, without their shelves."""
     return spark.table(qualified(table)).drop(_SHELF)
 
 
@@ -97,86 +97,64 @@ def fit_versions(
 
     Each key has one version per distinct non-null `updated_at`, so a late row is fitted in before
     newer ones. Of the rows for one version, the earliest extracted gives the values; the history
-    keeps `extracted_at` to decide that. Only the versions of keys in `changes` are shuffled.
-    """
-    rows = changes.withColumnRenamed(updated_at, VALID_FROM).dropna(subset=[*key, VALID_FROM])
-    spark = changes.sparkSession
-    stored = spark.table(qualified(target)) if recover(spark, target) else None
-    if stored is not None:
-        keys = checkpoint(rows.select(*key, F.lit(True).alias("_changes")).distinct())
-        stored = join_dimension(stored, keys, key, "left")
-        rows = rows.unionByName(stored.where("_changes").select(*rows.columns))
-
-    first = F.min_by(F.struct(*other_columns(rows, *key, VALID_FROM)), extracted_at)
-    versions = rows.groupBy(*key, VALID_FROM).agg(first.alias("first"))
-    versions = versions.select(*key, "first.*", VALID_FROM)
-    history = _with_valid_to(versions, key, largest_group(rows, key))
-    if stored is not None:
-        history = history.unionByName(stored.where(F.col("_changes").isNull()).drop("_changes"))
-    return build_table(history, target)
-
-
-def as_of_join(
-    facts: DataFrame,
-    history: DataFrame,
-    key: Sequence[str],
-    at: str,
-    *,
-    fact_keys: DataFrame | None = None,
-) -> DataFrame:
-    """Give each fact the columns of its key's version that was valid at the time in column `at`.
+    keeps `extracted_at` to decide that.
 
-    Facts without such a version get nulls; none is lost or multiplied. Where a key has many
-    versions, its facts first find their block of versions, as in a search tree, so the work grows
-    with the logarithm of a history's length. `fact_keys` is as in `join_dimension`.
-    """
-    start, end = F.col(VALID_FROM), F.col(VALID_TO)
-    is_valid = [start <= F.col(at), end.isNull() | (F.col(at) < end)]
-    fact_keys = facts.select(*key) if fact_keys is None else fact_keys
-
-    def find(rows: DataFrame, spans: DataFrame, on: Sequence[str]) -> DataFrame:
-        return join_dimension(rows, spans, on, "left", conditions=is_valid, fact_keys=fact_keys)
-
-    longest = largest_group(history, key)
-    block_sizes = [_FAN_OUT**n for n in range(longest.bit_length(), 0, -1) if _FAN_OUT**n < longest]
-    if block_sizes:
-        placed = numbered(history, "_place", within=key, order_by=[VALID_FROM], largest=longest)
-        blocks = {f"_block_{size}": F.floor((F.col("_place") - 1) / size) for size in block_sizes}
-        history = checkpoint(placed.withColumns(blocks).drop("_place"))
-
-    path: list[str] = []
-    for size in block_sizes:
-        spans = history.groupBy(*key, *path, f"_block_{size}").agg(
-            F.min(VALID_FROM).alias(VALID_FROM), F.max_by(VALID_TO, VALID_FROM).alias(VALID_TO)
-        )
-        facts = find(facts, spans, [*key, *path]).drop(VALID_FROM, VALID_TO)
-        path.append(f"_block_{size}")
-    return find(facts, history, [*key, *path]).drop(*path)
-
-
-class _SnapshotTable:
-    """A history with one partition of open versions, and one of closed versions per run.
-
-    Closed versions never change, so a run neither reads nor rewrites them.
+    The history is bucketed by key, so the versions that a delivery concerns are found without
+    shuffling the others. Closed versions are rewritten only on the shelves where one changes.
     """
+    history = _Shelves(changes.sparkSession, target, Layout(partition_by=[_SHELF], bucket_by=key))
+    version = [*key, VALID_FROM]
+    rows = changes.withColumnRenamed(updated_at, VALID_FROM).dropna(subset=version)
+    values, keys = other_columns(rows, *version), rows.select(*key).distinct()
+
+    def fitted(candidates: DataFrame, *carried: Column) -> DataFrame:
+        first = F.min_by(F.struct(*values), extracted_at).alias("_first")
+        versions = checkpoint(candidates.groupBy(*version).agg(first, *carried))
+        return _with_valid_to(versions, key, largest_group(versions, key))
+
+    def for_writing(versions: DataFrame) -> DataFrame:
+        return history.layout.arrange(versions.select(*key, "_first.*", VALID_FROM, VALID_TO))
+
+    if history.rows is None:
+        return history.replace(for_writing(fitted(rows)))
+
+    as_stored = F.struct(_SHELF, F.struct(extracted_at, VALID_TO).alias("state")).alias("_stored")
+    concerned = history.rows.join(keys, list(key), "left_semi").select(*rows.columns, as_stored)
+    both = rows.unionByName(concerned, allowMissingColumns=True)
+    versions = fitted(both, F.max("_stored").alias("_stored"))
+
+    old_shelf = F.coalesce(f"_stored.{_SHELF}", F.lit(_OPEN))
+    differs = ~F.col("_stored.state").eqNullSafe(F.struct(f"_first.{extracted_at}", VALID_TO))
+    shelves = [row[0] for row in versions.where(differs).select(old_shelf).distinct().collect()]
+    others = history.rows.where(F.col(_SHELF).isin(shelves)).join(keys, list(key), "left_anti")
+    return history.replace(for_writing(versions.where(old_shelf.isin(shelves))), shelves, others)
+
+
+class _Shelves:
+    """A stored history, whose `rows` are None before its first run."""
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, layout: Layout = Layout([_SHELF])):
         self._spark, self._target = spark, target
         self._stored = recover(spark, target)
-        self.open_versions = None
-        if self._stored is not None:
-            shelves = spark.table(qualified(target))
-            self.open_versions = shelves.where(F.col(_SHELF) == _OPEN).drop(_SHELF)
-
-    def replace_open(self, versions: DataFrame) -> DataFrame:
-        """Store what has become of the open versions, and return the whole history."""
-        closed = f"closed_{unique_suffix()}"
-        shelf = F.when(F.col(VALID_TO).isNull(), _OPEN).otherwise(closed)
-        shelved = versions.withColumn(_SHELF, shelf)
+        self.rows = spark.table(qualified(target)) if self._stored else None
+        self.layout = self._stored.layout if self._stored else layout
+
+    @property
+    def open_versions(self) -> DataFrame | None:
+        return None if self.rows is None else self.rows.where(F.col(_SHELF) == _OPEN).drop(_SHELF)
+
+    def replace(
+        self, versions: DataFrame, shelves: Sequence[str] = (_OPEN,), kept: DataFrame | None = None
+    ) -> DataFrame:
+        """Clear some shelves of all but the `kept` rows, add `versions`, and return the history."""
+        shelf = F.when(F.col(VALID_TO).isNull(), _OPEN).otherwise(f"closed_{unique_suffix()}")
+        rows = versions.withColumn(_SHELF, shelf)
+        if kept is not None:
+            rows = rows.unionByName(kept)
         if self._stored is None:
-            build_table(shelved, self._target, Layout(partition_by=[_SHELF]), arranged=True)
+            build_table(rows, self._target, self.layout, arranged=True)
         else:
-            replace_partitions(shelved, self._target, self._stored, [{_SHELF: _OPEN}])
+            replace_partitions(rows, self._target, self._stored, [{_SHELF: s} for s in shelves])
         return read_history(self._spark, self._target)
 
 

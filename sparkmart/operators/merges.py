@@ -10,7 +10,7 @@ from sparkmart.errors import KeyViolationError
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Definition, Layout
-from sparkmart.operators.frames import any_null, latest_per_key
+from sparkmart.operators.frames import any_null, latest_per_key, union_all
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import aligned, build_table, replace_partitions, replace_table
 from sparkmart.workspace import cached
@@ -45,7 +45,7 @@ def merge(source: DataFrame, target: str, key: Sequence[str], layout: Layout | N
     change are rewritten; any other target is rewritten whole.
     """
     require_unique_keys(source, key)
-    _merge(source, target, key, (), layout)
+    _upsert(source, target, key, layout)
 
 
 def merge_newest(
@@ -61,15 +61,15 @@ def merge_newest(
     with a null key are ignored. The target is stored as by `merge`.
     """
     newest = latest_per_key(versions.where(~any_null(key)), key, newer_by)
-    _merge(newest, target, key, newer_by, layout)
+    _upsert(newest, target, key, layout, newer_by)
 
 
-def _merge(
+def _upsert(
     source: DataFrame,
     target: str,
     key: Sequence[str],
-    newer_by: Sequence[str],
     layout: Layout | None,
+    newer_by: Sequence[str] = (),
 ) -> None:
     spark = source.sparkSession
     stored = recover(spark, target)
@@ -86,14 +86,18 @@ def _merge(
 
     def merged_into(rows: DataFrame) -> DataFrame:
         kept = rows.join(incoming, list(key), "left_anti")
-        return stored.layout.arrange(incoming.unionByName(kept))
+        return union_all(map(stored.layout.arrange, [incoming, kept]))
 
     with cached(incoming):
-        if not stored.can_be_patched:
-            replace_table(merged_into(current), target, stored, stored, arranged=True)
-        elif changed := _changed_partitions(incoming, current, key, stored):
+        # Counting also fills the cache; only then does Spark know how its rows are partitioned.
+        if incoming.count() == 0:
+            return
+        if stored.can_be_patched:
+            changed = _changed_partitions(incoming, current, key, stored)
             rows = merged_into(current.where(_partition_of_row(stored).isin(changed)))
             replace_partitions(rows, target, stored, [json.loads(each) for each in changed])
+        else:
+            replace_table(merged_into(current), target, stored, stored, arranged=True)
 
 
 def _not_superseded(
@@ -102,7 +106,9 @@ def _not_superseded(
     """The incoming rows whose key is new, or stored in an older version."""
     new, old = (F.struct(*[f"{side}.{name}" for name in newer_by]) for side in ("new", "old"))
     same_key = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in key]
-    return incoming.alias("new").join(current.alias("old"), [*same_key, old >= new], "left_anti")
+    # Spark would move an anti join ahead of the source's bucketing, and then shuffle the table.
+    matched = incoming.alias("new").join(current.alias("old"), same_key, "left")
+    return matched.where(F.col(f"old.{key[0]}").isNull() | (new > old)).select("new.*")
 
 
 def _changed_partitions(

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmart.operators.as_of import as_of_join
 from sparkmart.operators.batches import batches_of
 from sparkmart.operators.comparisons import extract_changes
 from sparkmart.operators.history import (
     VALID_FROM,
     VALID_TO,
-    as_of_join,
     read_history,
     snapshot_by_columns,
     snapshot_by_timestamp,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators.batches import batches_of, select_batches
 from sparkmart.operators.checks import AcceptedValues, NotNull, Relationship, mark_offences
+from sparkmart.operators.history import read_history
 from sparkmart.operators.relations import new_schema
 from sparkmart.plans import ledger
 from sparkmart.plans.inputs import SCHEMAS, read_input
@@ -55,7 +56,7 @@ def stream_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         target, ledger.ACCOUNT_KEY, extracted_at="extracted_at", updated_at="updated_at"
     )
     _replay(spark, folder, "account_extracts", sink)
-    return spark.table(target).drop("extracted_at")
+    return read_history(spark, target).drop("extracted_at")
 
 
 def stream_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,8 +61,8 @@ def rejected_records(lines: DataFrame, columns: Sequence[SeedColumn]) -> DataFra
 def load_seed(lines: DataFrame, columns: Sequence[SeedColumn], target: str) -> DataFrame:
     """Replace a table with the typed records of all sound files, and return it.
 
-    A file with any unsound record is left out whole. Such files are logged, and listed with
-    their first bad line in the table `<target>__failed_files`.
+    A file with any unsound record is left out whole. Each such file is listed by name, with its
+    first bad line, in the table `<target>__failed_files`.
     """
     with cached(_records(lines, columns).drop("line_text")) as records:
         failures = records.where(F.col("reason").isNotNull()).groupBy("file_name")
@@ -74,10 +74,11 @@ def load_seed(lines: DataFrame, columns: Sequence[SeedColumn], target: str) -> D
             ),
             f"{target}__failed_files",
         )
-        for name, _, line_no, reason in failed_files.toLocalIterator():
-            log.warning("%s was not loaded; line %d fails on %s", name, line_no, reason)
-
         names = failed_files.select("file_name")
+        n_failed, example = names.agg(F.count("*"), F.min("file_name")).first()
+        if n_failed:
+            log.warning("%d files, such as %s, were not loaded into %s", n_failed, example, target)
+
         sound = join_dimension(records, names, ["file_name"], "left_anti")
         values = [
             F.nullif(F.col("fields")[i], F.lit("")).cast(column.type).alias(column.name)

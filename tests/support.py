@@ -9,7 +9,7 @@ from unittest.mock import patch
 from urllib.parse import unquote, urlparse
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from sparkmart.operators.definitions import describe
@@ -116,6 +116,20 @@ def interrupted(spark, statement: int, error=Stopped):
         yield
 
 
+@contextmanager
+def written_plans():
+    """Collect the plan of each insert into a table that a block makes."""
+    plans, insert_into = [], DataFrameWriter.insertInto
+
+    def recording(writer, table):
+        explain = f"EXPLAIN INSERT INTO {table} SELECT * FROM {{rows}}"
+        plans.append(writer._spark.sql(explain, rows=writer._df).first()[0])
+        insert_into(writer, table)
+
+    with patch.object(DataFrameWriter, "insertInto", recording):
+        yield plans
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the frame, and return the plan that adaptive execution ended up with."""
     frame.collect()

@@ -8,10 +8,12 @@ from hypothesis import strategies as st
 
 from sparkmart.errors import KeyViolationError
 from sparkmart.operators import history
+from sparkmart.operators.as_of import as_of_join
 from sparkmart.operators.relations import new_schema
-from tests.support import assert_rows, failing, rows_of
+from tests.support import assert_rows, failing, files_of, rows_of
 
 EXTRACTS = "id int, extracted int, value string, updated int"
+FACTS = "id int, time int"
 HISTORY = "id int, value string, valid_from int, valid_to int"
 
 extract_rows = st.dictionaries(
@@ -34,6 +36,12 @@ def by_columns(extracts, target):
     )
 
 
+def fitting_in(extracts, target):
+    return history.fit_versions(
+        extracts, target, ["id"], extracted_at="extracted", updated_at="updated"
+    )
+
+
 def expected_history(rows, strategy):
     versions, latest = [], {}
     for key, extracted, value, updated in sorted(rows, key=lambda row: row[1]):
@@ -85,6 +93,16 @@ def test_a_refused_or_failed_run_leaves_the_history(spark, schema, frame, strate
     assert rows_of(history.read_history(spark, target)) == before
 
 
+@pytest.mark.parametrize("strategy", [by_timestamp, by_columns, fitting_in])
+def test_closed_versions_are_not_rewritten(spark, schema, frame, strategy):
+    target = f"{schema}.t"
+    strategy(frame(EXTRACTS, (1, 1, "a", 1), (1, 2, "b", 2)), target)
+    closed = {file for file in files_of(spark, target) if "closed" in file}
+    stored = strategy(frame(EXTRACTS, (1, 3, "c", 3)), target)
+    assert_rows(stored.select("value", "valid_to"), [("a", 2), ("b", 3), ("c", None)])
+    assert closed and closed <= files_of(spark, target)
+
+
 def test_late_versions_are_fitted_into_their_place(schema, frame, any_size):
     deliveries = [
         [(1, 4, "newest", 30), (1, 3, "extracted later", 10), (2, 1, "other", 5)],
@@ -92,17 +110,20 @@ def test_late_versions_are_fitted_into_their_place(schema, frame, any_size):
         [(1, 1, "oldest", 10), (1, 2, "between", 20)],
     ]
     for rows in deliveries:
-        stored = history.fit_versions(
-            frame(EXTRACTS, *rows),
-            f"{schema}.t",
-            ["id"],
-            extracted_at="extracted",
-            updated_at="updated",
-        )
+        stored = fitting_in(frame(EXTRACTS, *rows), f"{schema}.t")
     fitted = [(1, "oldest", 10, 20), (1, "between", 20, 30), (1, "newest", 30, None)]
     assert_rows(stored.drop("extracted"), [*fitted, (2, "other", 5, None)])
 
 
+@few_examples
+@given(rows=extract_rows.flatmap(st.permutations))
+def test_the_order_of_arrival_makes_no_difference_to_fitted_versions(spark, frame, rows):
+    schema = new_schema(spark, "test")
+    for delivery in (rows[0::3], rows[1::3], rows[2::3], rows[0::3]):
+        piecemeal = fitting_in(frame(EXTRACTS, *delivery), f"{schema}.piecemeal")
+    assert rows_of(piecemeal) == rows_of(fitting_in(frame(EXTRACTS, *rows), f"{schema}.whole"))
+
+
 @pytest.mark.parametrize("n_versions", [3, 65, 5000])
 def test_each_fact_finds_the_version_valid_at_its_time(frame, any_size, n_versions):
     versions = [(1, f"v{n}", 10 * n, 10 * n + 10) for n in range(n_versions - 1)]
@@ -116,7 +137,5 @@ def test_each_fact_finds_the_version_valid_at_its_time(frame, any_size, n_versio
                 return value, start, end
         return None, None, None
 
-    joined = history.as_of_join(
-        frame("id int, time int", *facts), frame(HISTORY, *versions), ["id"], "time"
-    )
+    joined = as_of_join(frame(FACTS, *facts), frame(HISTORY, *versions), ["id"], "time")
     assert_rows(joined, [(*fact, *valid_at(*fact)) for fact in facts])

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from sparkmart.operators.history import read_history
 from sparkmart.streaming import sinks
 from sparkmart.streaming.feeds import FileFeed
 from tests.support import assert_rows
@@ -60,7 +61,7 @@ def test_late_versions_lose_and_null_keys_are_quarantined_once(spark, schema, st
 def test_history_has_no_gaps(spark, schema, stream):
     stream(sinks.keep_history(f"{schema}.t", ["id"], extracted_at="seq", updated_at="updated"))
     expected = [(1, 1, 10, 20), (1, 3, 20, 30), (1, 5, 30, None), (2, 2, 5, None)]
-    assert_rows(spark.table(f"{schema}.t"), expected)
+    assert_rows(read_history(spark, f"{schema}.t"), expected)
 
 
 def test_totals_count_each_delivery_once_and_recognise_old_rows(spark, schema, stream):
