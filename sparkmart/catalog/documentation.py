@@ -14,6 +14,15 @@ from sparkmart.functions.text import trim_to_null
 from sparkmart.operators.docs import COLUMN_COMMENT, COLUMN_HEADING, COLUMN_TEXT, COMMENT, LABEL
 from sparkmart.operators.frames import latest_per_key
 
+# The statement that fills each slot, given the object's name and the text.
+_STATEMENTS = {
+    COMMENT: "COMMENT ON TABLE %s IS '%s'",
+    LABEL: "LABEL ON TABLE %s IS '%s'",
+    COLUMN_COMMENT: "COMMENT ON COLUMN %s IS '%s'",
+    COLUMN_HEADING: "LABEL ON COLUMN %s IS '%s'",
+    COLUMN_TEXT: "LABEL ON COLUMN %s TEXT IS '%s'",
+}
+
 
 def planned_slots(models: DataFrame) -> DataFrame:
     """The slots that `persist_docs` would write: model_id, slot, column_name and value.
@@ -47,6 +56,23 @@ def planned_slots(models: DataFrame) -> DataFrame:
     return for_columns.unionByName(for_relations).select("model_id", "slot", "column_name", "value")
 
 
+def slot_statements(models: DataFrame) -> DataFrame:
+    """Per planned slot, the statement that fills it in a database with COMMENT ON and LABEL ON.
+
+    Names and texts are quoted, so nothing that a user wrote can end a statement early. Models
+    without a schema are left out.
+    """
+    targets = models.select("model_id", *folded_relation(*RELATION)).dropna()
+    slots = planned_slots(models).join(targets, "model_id")
+    name = F.concat_ws(".", *[_delimited(part) for part in [*RELATION, "column_name"]])
+    text = F.replace("value", F.lit("'"), F.lit("''"))
+    statements = [
+        F.when(F.col("slot") == slot, F.format_string(template, name, text))
+        for slot, template in _STATEMENTS.items()
+    ]
+    return slots.withColumn("statement", F.coalesce(*statements)).drop("value", *RELATION)
+
+
 def label_drift(
     models: DataFrame, table_details: DataFrame, column_details: DataFrame
 ) -> DataFrame:
@@ -104,3 +130,8 @@ def label_coverage(table_details: DataFrame, column_details: DataFrame) -> DataF
 def _slots(texts: dict[str, str]) -> Column:
     entries = [part for slot, text in texts.items() for part in (F.lit(slot), F.col(text))]
     return F.explode(F.create_map(*entries)).alias("slot", "value")
+
+
+def _delimited(name: str) -> Column:
+    quote = F.lit('"')
+    return F.concat(quote, F.replace(name, quote, F.lit('""')), quote)

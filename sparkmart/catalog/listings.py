@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkmart.catalog.frames import (
     STORED_COLUMN,
     STORED_RELATION,
+    TYPE_SIZES,
     Catalog,
     in_schemas,
     tables_and_views,
@@ -38,6 +39,20 @@ def relation_listing(tables: DataFrame, schemas: DataFrame) -> DataFrame:
     )
 
 
+def column_listing(catalog: Catalog) -> DataFrame:
+    """A short report: each column of the tables and views with its position, type and size."""
+    relations = tables_and_views(catalog.tables).join(catalog.table_details, STORED_RELATION)
+    return lookup(catalog.columns.drop("table_catalog"), relations, STORED_RELATION).select(
+        *STORED_RELATION,
+        "table_type",
+        "column_count",
+        F.lower("column_name").alias("column_name"),
+        F.col("ordinal_position").alias("column_index"),
+        F.col("data_type").alias("column_type"),
+        *TYPE_SIZES,
+    )
+
+
 def column_report(catalog: Catalog, schemas: DataFrame | None = None) -> DataFrame:
     """The full catalog report: one row per column of the tables and views in `schemas`, or in all.
 
@@ -94,7 +109,8 @@ def relation_documents(catalog: Catalog) -> DataFrame:
     return (
         tables_and_views(catalog.tables)
         .join(comments, STORED_RELATION, "left")
-        .join(entries, STORED_RELATION, "left")
+        # The lists are far larger than Spark estimates, so they must not be broadcast.
+        .join(entries.hint("merge"), STORED_RELATION, "left")
         .select(*STORED_RELATION, "table_type", "table_comment", column_list.alias("column_list"))
     )
 

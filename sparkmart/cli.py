@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or bring a warehouse up to date."""
+"""Build, maintain, check and describe warehouse tables on Apache Spark."""
 
 import argparse
 import inspect
@@ -6,19 +6,24 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from sparkmart.catalog.listings import column_listing
+from sparkmart.catalog.live import live_catalog
 from sparkmart.errors import SparkmartError
 from sparkmart.operators.relations import create_schema
-from sparkmart.plans import all_jobs
+from sparkmart.plans import Job, all_jobs
+from sparkmart.plans.database_export import export_catalog
 from sparkmart.plans.warehouse import warehouse_build
 from sparkmart.session import build_session
+from sparkmart.sources.databases import Database, configured_url
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`, by default that of this process."""
     arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("sparkmart").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except (SparkmartError, AnalysisException) as error:
@@ -31,24 +36,49 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    result = all_jobs()[arguments.job](_session(arguments), arguments.input)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    options = {name: getattr(arguments, name) for name in _options_of(arguments.job)}
+    spark = _session(arguments, lasting=bool(options.get("target") or options.get("schema")))
+    _deliver(arguments.job(spark, arguments.input, **options), arguments)
 
 
 def _build_warehouse(arguments: argparse.Namespace) -> None:
-    # The next run has to find this one's tables, so they can't live in the in-memory catalog.
-    spark = _session(arguments, {"spark.sql.catalogImplementation": "hive"})
+    spark = _session(arguments, lasting=True)
     create_schema(spark, arguments.schema, arguments.location)
     mart = warehouse_build(spark, arguments.input, arguments.schema)
     print(f"{arguments.schema} is up to date; its mart has {mart.count()} rows")
-    spark.table(f"{arguments.schema}.check_results").orderBy("check_name").show(truncate=False)
+    checks = spark.table(f"{arguments.schema}.check_results")
+    checks.orderBy("check_name").show(truncate=False)
+    if arguments.strict and (n_unmet := checks.where("outcome != 'pass'").count()):
+        raise SystemExit(f"sparkmart: {n_unmet} checks did not pass")
+
+
+def _describe_schema(arguments: argparse.Namespace) -> None:
+    catalog = live_catalog(_session(arguments, lasting=True), [arguments.schema])
+    _deliver(column_listing(catalog).orderBy("table_name", "column_index"), arguments)
+
 
+def _export_catalog(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments, lasting=False)
+    export_catalog(Database(spark, configured_url(spark)), arguments.schema, arguments.output)
 
-def _session(arguments: argparse.Namespace, defaults: dict[str, str] | None = None) -> SparkSession:
-    return build_session({**(defaults or {}), **dict(arguments.conf)})
+
+def _session(arguments: argparse.Namespace, *, lasting: bool) -> SparkSession:
+    """Tables that the next run has to find can't live in Spark's in-memory catalog."""
+    catalog = {"spark.sql.catalogImplementation": "hive"} if lasting else {}
+    return build_session({**catalog, **dict(arguments.conf)})
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.show, truncate=40)
+
+
+def _options_of(job: Job) -> dict[str, object]:
+    """The job's parameters after the session and the input folder, with their defaults."""
+    _, _, *options = inspect.signature(job).parameters.values()
+    return {option.name: option.default for option in options}
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -59,9 +89,8 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--input", required=True, metavar="FOLDER", help="holds the input tables")
-    shared.add_argument(
+    settings, inputs, results = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    settings.add_argument(
         "--conf",
         action="append",
         default=[],
@@ -69,18 +98,48 @@ def _parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="a Spark setting; may be repeated",
     )
+    inputs.add_argument("--input", required=True, metavar="FOLDER", help="holds the input tables")
+    results.add_argument("--output", metavar="FOLDER", help="a new folder for the result")
+    results.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+
     parser = argparse.ArgumentParser(prog="sparkmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
-    run = commands.add_parser("run", parents=[shared], help="run one job")
-    run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that `jobs` lists")
-    run.add_argument("--output", metavar="FOLDER", help="a new folder for the result, as Parquet")
-    run.set_defaults(command=_run_job)
+    run = commands.add_parser("run", help="run one job")
+    jobs = run.add_subparsers(required=True, metavar="JOB", help="a name that `jobs` lists")
+    for name, job in all_jobs().items():
+        _declare_job(jobs.add_parser(name, parents=[inputs, results, settings]), job)
 
-    build = commands.add_parser("build", parents=[shared], help="bring a warehouse up to date")
+    build = commands.add_parser("build", parents=[inputs, settings], help="update a warehouse")
     build.add_argument("--schema", required=True, help="the schema that holds the warehouse")
     build.add_argument("--location", metavar="FOLDER", help="where a new schema keeps its files")
+    build.add_argument("--strict", action="store_true", help="fail unless all checks pass")
     build.set_defaults(command=_build_warehouse)
+
+    describe = commands.add_parser(
+        "describe", parents=[results, settings], help="list the columns of a schema's relations"
+    )
+    describe.add_argument("--schema", required=True)
+    describe.set_defaults(command=_describe_schema)
+
+    export = commands.add_parser(
+        "export-catalog", parents=[settings], help="copy a database's catalog to input tables"
+    )
+    export.add_argument("--schema", required=True, help="the schema of its system views")
+    export.add_argument("--output", required=True, metavar="FOLDER", help="gets the six tables")
+    export.set_defaults(command=_export_catalog)
     return parser
+
+
+def _declare_job(parser: argparse.ArgumentParser, job: Job) -> None:
+    parser.description = inspect.getdoc(job)
+    parser.set_defaults(command=_run_job, job=job)
+    for name, default in _options_of(job).items():
+        flag = f"--{name.replace('_', '-')}"
+        if default is None:
+            parser.add_argument(flag)
+        elif default is False:
+            parser.add_argument(flag, action="store_true")
+        else:
+            parser.add_argument(flag, type=type(default), default=default, help=f"({default})")

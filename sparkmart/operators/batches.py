@@ -1,21 +1,27 @@
 """Split a feed into its deliveries, and load each of them exactly once.
 
 The number of deliveries grows with time, not with the volume of data, so their labels are the one
-thing here that is collected.
+thing here that is collected. A delivery must be complete by the time it is first seen.
 """
 
-from collections.abc import Sequence
+import json
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.partitions import drop_partitions
-from sparkmart.operators.tables import append, ensure_table, insert
-from sparkmart.workspace import small_frame
+from sparkmart.operators.properties import escaped, set_properties, unescaped
+from sparkmart.operators.publishing import recover
+from sparkmart.operators.tables import ensure_table, overwrite_partition
+
+log = logging.getLogger(__name__)
+
+_FINISHED = "sparkmart.finished."
 
 
 class Batch(NamedTuple):
@@ -45,32 +51,53 @@ def select_batches(feed: DataFrame, batch_column: str, labels: Sequence[str | No
 
 @dataclass(frozen=True)
 class BatchLog:
-    """The stored record of which deliveries a target has taken in."""
+    """The stored record of which deliveries a target has taken in, and when.
+
+    Each delivery is one of the target's table properties. So the record follows the table through
+    rebuilds and renames, and a table that was dropped is loaded again from the start.
+    """
 
     spark: SparkSession
     target: str
 
-    @property
-    def table(self) -> str:
-        return f"{self.target}__batches"
-
     def finished(self) -> set[str | None]:
         """The labels of the recorded deliveries."""
-        if not self.spark.catalog.tableExists(qualified(self.table)):
-            return set()
-        return {row.label for row in self.spark.table(qualified(self.table)).collect()}
+        stored = recover(self.spark, self.target)
+        names = map(unescaped, stored.properties) if stored else ()
+        return {json.loads(n.removeprefix(_FINISHED)) for n in names if n.startswith(_FINISHED)}
+
+    def pending(self, batches: Sequence[Batch]) -> list[Batch]:
+        """Those of the deliveries that aren't recorded."""
+        finished = self.finished()
+        return [batch for batch in batches if batch.label not in finished]
+
+    def record(self, batches: Sequence[Batch]) -> None:
+        """Mark deliveries as finished, except for the one that stands in for an empty feed."""
+        labels = [label for label, rows in batches if label is not None or not rows.isEmpty()]
+        names = [escaped(_FINISHED + json.dumps(label)) for label in labels]
+        now = datetime.now(timezone.utc).isoformat(timespec="seconds")
+        set_properties(self.spark, self.target, dict.fromkeys(names, now))
+        log.info("%s has taken in deliveries %s", self.target, labels)
+
+    def each_pending(self, batches: Sequence[Batch]) -> Iterator[Batch]:
+        """Yield the pending deliveries, recording each when the caller comes back for more.
+
+        A delivery whose load fails or is stopped is therefore offered again by the next run.
+        """
+        for batch in self.pending(batches):
+            yield batch
+            self.record([batch])
+
 
-    def record(self, labels: Sequence[str | None]) -> None:
-        """Mark deliveries as finished."""
-        entries = small_frame(self.spark, [(label,) for label in labels], "label string")
-        append(entries.withColumn("finished_at", F.current_timestamp()), self.table)
+def new_batches(feed: DataFrame, batch_column: str, target: str) -> Iterator[Batch]:
+    """Loop over the feed's deliveries that `target` has yet to take in; see `each_pending`."""
+    return BatchLog(feed.sparkSession, target).each_pending(batches_of(feed, batch_column))
 
 
 def write_batch(batch: Batch, target: str, batch_column: str) -> None:
     """Store a delivery as its own partition, in place of whatever an earlier attempt left there."""
     stored = ensure_table(batch.rows, target, Layout(partition_by=[batch_column]))
-    drop_partitions(batch.rows.sparkSession, target, [{batch_column: batch.label}])
-    insert(batch.rows, target, stored)
+    overwrite_partition(batch.rows, target, stored, {batch_column: batch.label})
 
 
 def load_batches(
@@ -81,10 +108,8 @@ def load_batches(
     A delivery is recorded only after it is written, and writing it again replaces it. So a job
     that stops at any point can simply be started again.
     """
-    log = BatchLog(spark, target)
-    finished = log.finished()
-    pending = [batch for batch in batches if batch.label not in finished]
-    for batch in pending:
+    loaded = []
+    for batch in BatchLog(spark, target).each_pending(batches):
         write_batch(batch, target, batch_column)
-        log.record([batch.label])
-    return [batch.label for batch in pending]
+        loaded.append(batch.label)
+    return loaded

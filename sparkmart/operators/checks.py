@@ -11,11 +11,11 @@ from typing import ClassVar, Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.text import names_where
-from sparkmart.operators.frames import any_null
+from sparkmart.operators.frames import any_null, without_copies
 from sparkmart.operators.joins import join_dimension
 from sparkmart.operators.tables import build_table
 from sparkmart.workspace import checkpoint, run_together, small_frame
@@ -32,7 +32,7 @@ class NotNull:
     kind: ClassVar[str] = "not_null"
     columns: Sequence[str]
 
-    def offence(self, rows: DataFrame) -> Column:
+    def offence(self, rows: DataFrame, row_id: str | None = None) -> Column:
         return any_null(self.columns)
 
     def violations(self, rows: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ class AcceptedValues:
     def columns(self) -> Sequence[str]:
         return [self.column]
 
-    def offence(self, rows: DataFrame) -> Column:
+    def offence(self, rows: DataFrame, row_id: str | None = None) -> Column:
         accepted = F.col(self.column).isin([value for value in self.values if value is not None])
         return F.col(self.column).isNotNull() & ~accepted
 
@@ -66,12 +66,16 @@ class Unique:
     kind: ClassVar[str] = "unique"
     columns: Sequence[str]
 
-    def offence(self, rows: DataFrame) -> DataFrame:
-        return checkpoint(self.violations(rows).select(*self.columns))
+    def offence(self, rows: DataFrame, row_id: str | None = None) -> DataFrame:
+        is_shared = F.min(row_id) < F.max(row_id) if row_id else F.count("*") > 1
+        keys = self._by_key(rows).agg(is_shared.alias("_is_shared"))
+        return checkpoint(keys.where("_is_shared").select(*self.columns))
 
     def violations(self, rows: DataFrame) -> DataFrame:
-        keys = rows.where(~any_null(self.columns)).groupBy(*self.columns)
-        return keys.agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+        return self._by_key(rows).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+
+    def _by_key(self, rows: DataFrame) -> GroupedData:
+        return rows.where(~any_null(self.columns)).groupBy(*self.columns)
 
 
 @dataclass(frozen=True)
@@ -91,7 +95,7 @@ class Relationship:
     def columns(self) -> Sequence[str]:
         return [self.column]
 
-    def offence(self, rows: DataFrame) -> DataFrame:
+    def offence(self, rows: DataFrame, row_id: str | None = None) -> DataFrame:
         used = rows.select(self.column).where(F.col(self.column).isNotNull())
         known = self.parent.select(self.parent_column, F.lit(True))
         keys = used.withColumn("_is_known", F.lit(False)).union(known).groupBy(self.column)
@@ -108,8 +112,11 @@ class Rule(Protocol):
     kind: ClassVar[str]
     columns: Sequence[str]
 
-    def offence(self, rows: DataFrame) -> Column | DataFrame:
-        """How to tell an offending row: by a condition, or by a stored table of offending keys."""
+    def offence(self, rows: DataFrame, row_id: str | None = None) -> Column | DataFrame:
+        """How to tell an offending row: by a condition, or by a stored table of offending keys.
+
+        If a `row_id` column is named, the rows that share a value of it count as one.
+        """
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """A report on what breaks the rule; without rows if the rule holds."""
@@ -135,9 +142,11 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], schema: str) -> Dat
     return build_table(summary, f"{schema}.check_results")
 
 
-def mark_offences(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+def mark_offences(
+    rows: DataFrame, rules: Mapping[str, Rule], row_id: str | None = None
+) -> DataFrame:
     """Add, under each rule's name, a column that tells whether the row breaks that rule."""
-    find_offences = [partial(rule.offence, rows) for rule in rules.values()]
+    find_offences = [partial(rule.offence, rows, row_id) for rule in rules.values()]
     for name, offence in zip(rules, run_together(rows.sparkSession, *find_offences)):
         if isinstance(offence, DataFrame):
             keys = offence.withColumn(name, F.lit(True))
@@ -157,14 +166,13 @@ def publish_checked(
     """
     marks = {f"_breaks_{i}": rule for i, rule in enumerate(rules)}
     needed = dict.fromkeys([row_id, *(name for rule in rules for name in rule.columns)])
-    marked = mark_offences(checkpoint(rows.select(*needed).distinct()), marks)
+    marked = mark_offences(rows.select(*needed), marks, row_id)
     failed = names_where((rule.kind, F.col(name)) for name, rule in marks.items())
-    failures = checkpoint(marked.select(row_id, failed.alias(FAILED_CHECKS)).dropna())
+    failures = checkpoint(marked.select(row_id, failed.alias(FAILED_CHECKS)).dropna().distinct())
 
-    unsound = join_dimension(rows, failures, [row_id]).dropDuplicates([row_id])
+    unsound = without_copies(join_dimension(rows, failures, [row_id]), row_id)
     rejected = build_table(unsound, quarantine)
-    # Removing the copies by id leaves the rows partitioned for the join.
-    sound = rows.dropDuplicates([row_id]).join(failures, row_id, "left_anti")
+    sound = without_copies(rows, row_id).join(failures, row_id, "left_anti")
     return build_table(sound.select(*rows.columns), target), rejected
 
 

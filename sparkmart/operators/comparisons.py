@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.errors import VerificationError
 from sparkmart.functions.text import names_where
-from sparkmart.operators.frames import hashable_columns, other_columns, union_all
+from sparkmart.operators.frames import other_columns, row_hash, union_all
 from sparkmart.operators.joins import join_dimension
 from sparkmart.workspace import checkpoint
 
@@ -17,10 +17,7 @@ def require_same_rows(*frames: DataFrame) -> None:
 
     Compares their row counts and the sums of their 64-bit row hashes, so no row is shuffled.
     """
-    values = hashable_columns(frames[0])
-    # The hash skips nulls, so their positions are hashed as well.
-    row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
-    fingerprint = [F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))]
+    fingerprint = [F.count("*"), F.sum(row_hash(frames[0]).cast("decimal(38,0)"))]
     found = union_all(rows.agg(*fingerprint) for rows in frames).collect()
     if any(other != found[0] for other in found):
         raise VerificationError(f"the rows differ; their counts are {[f[0] for f in found]}")

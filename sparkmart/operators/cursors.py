@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.frames import within_range_of
+from sparkmart.operators.frames import within_range_of, without_copies
 from sparkmart.operators.joins import join_dimension
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import build_table, ensure_table, insert
@@ -43,7 +43,7 @@ def append_unseen(source: DataFrame, target: str, row_id: str) -> None:
     stored = ensure_table(source, target)
     table = source.sparkSession.table(qualified(target))
     known = within_range_of(table, source, row_id).select(row_id)
-    unseen = source.dropDuplicates([row_id]).join(known, row_id, "left_anti")
+    unseen = without_copies(source, row_id).join(known, row_id, "left_anti")
     insert(stored.layout.arrange(unseen), target, stored)
 
 

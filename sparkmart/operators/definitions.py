@@ -1,7 +1,6 @@
 """What the catalog knows about one table or view, and the statement that declares it."""
 
 import json
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -11,16 +10,11 @@ from pyspark.sql.types import StructType
 from sparkmart.errors import ColumnMismatchError, RelationNotFoundError
 from sparkmart.functions import quoting
 from sparkmart.functions.names import TABLE, VIEW
+from sparkmart.operators.properties import transferable
 from sparkmart.session import bucket_count
 
-log = logging.getLogger(__name__)
-
 # Spark reports bounded text as `string` and keeps the declared type in this field metadata.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
-# What Spark shows in place of a property that looks like a credential.
-_MASKED = "*********(redacted)"
-# Properties that a metastore maintains itself.
-_METASTORE_PROPERTIES = ("transient_lastDdlTime",)
 
 
 @dataclass(frozen=True)
@@ -116,7 +110,7 @@ def describe(spark: SparkSession, relation: str) -> Definition | None:
     name = quoting.qualified(relation)
     if not spark.catalog.tableExists(name):
         return None
-    facts = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    facts = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
     if facts["type"] == "VIEW":
         definition = _view_definition(facts)
     else:
@@ -126,7 +120,7 @@ def describe(spark: SparkSession, relation: str) -> Definition | None:
         definition,
         columns=[replace(c, comment=comments[c.name]) for c in definition.columns],
         comment=facts.get("comment"),
-        properties=_readable(relation, facts.get("table_properties", {})),
+        properties=transferable(relation, facts.get("table_properties", {})),
     )
 
 
@@ -166,7 +160,7 @@ def _table_definition(facts: dict, schema: StructType) -> Definition:
         TABLE,
         columns_of(schema),
         layout=layout,
-        options=_readable(facts["table_name"], facts.get("storage_properties", {})),
+        options=transferable(facts["table_name"], facts.get("storage_properties", {})),
         location=facts.get("location"),
         is_managed=facts["type"] == "MANAGED" and provider != "hive",
     )
@@ -189,15 +183,6 @@ def _spelled(described_type: dict) -> str:
     return f"{name}({listed})" if listed else name
 
 
-def _readable(relation: str, properties: Mapping[str, str]) -> dict[str, str]:
-    """Leave out what must not be copied to a rebuilt relation."""
-    masked = [key for key, value in properties.items() if value == _MASKED]
-    if masked:
-        log.warning("Spark masks %s of %s; a rebuild will not keep them", masked, relation)
-    skipped = {*masked, *_METASTORE_PROPERTIES}
-    return {key: value for key, value in properties.items() if key not in skipped}
-
-
 def _table_statement(spark: SparkSession, relation: str, definition: Definition) -> str:
     layout, options = definition.layout, definition.options
     columns = ", ".join(

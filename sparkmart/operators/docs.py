@@ -5,17 +5,16 @@ A relation has two slots, `comment` and `label`. A column has three: `column_com
 other slots hold short descriptions and are table properties. Rebuilds keep all five.
 """
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.errors import RelationNotFoundError
 from sparkmart.functions.names import VIEW
-from sparkmart.functions.quoting import assignments, identifier, literal, qualified, split_name
+from sparkmart.functions.quoting import identifier, literal, qualified, split_name
 from sparkmart.operators.definitions import ColumnDefinition, Definition, declare, describe
+from sparkmart.operators.properties import escaped, set_properties, unescaped
 from sparkmart.workspace import small_frame
 
 COMMENT = "comment"
@@ -27,10 +26,6 @@ COLUMN_TEXT = "column_text"
 # A slot, and the column that it belongs to unless it is the relation's own.
 Slot = tuple[str, str | None]
 
-# Spark takes any property that mentions one of these words for a credential and prints a mask
-# instead, which would lose a label as plain as "Home page URL". Such words are percent-escaped.
-_NEEDS_ESCAPE = re.compile(r"%|(?=url|secret|password|token|access\.?key).", re.I | re.ASCII)
-
 
 @dataclass(frozen=True)
 class Docs:
@@ -89,7 +84,7 @@ def filled_slots(definition: Definition) -> dict[Slot, str]:
 def _all_slots(definition: Definition) -> Iterator[tuple[Slot, str | None]]:
     def from_property(slot: Slot, default: str | None = None) -> tuple[Slot, str | None]:
         text = definition.properties.get(_property_name(slot))
-        return slot, default if text is None else unquote(text)
+        return slot, default if text is None else unescaped(text)
 
     yield (COMMENT, None), definition.comment
     yield from_property((LABEL, None))
@@ -107,7 +102,7 @@ def _with_slots(definition: Definition, texts: Mapping[Slot, str]) -> Definition
         if _has_own_comment(definition, column)
     }
     in_comments = {(COMMENT, None), *((COLUMN_COMMENT, name) for name in comments)}
-    added = {_property_name(s): _escaped(text) for s, text in texts.items() if s not in in_comments}
+    added = {_property_name(s): escaped(text) for s, text in texts.items() if s not in in_comments}
     return replace(
         definition,
         comment=texts.get((COMMENT, None), definition.comment),
@@ -132,7 +127,7 @@ def _store(spark: SparkSession, relation: str, old: Definition, new: Definition)
     if new.comment != old.comment:
         spark.sql(f"COMMENT ON TABLE {table} IS {literal(new.comment)}")
     if new.properties != old.properties:
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({assignments(new.properties)})")
+        set_properties(spark, relation, new.properties)
     for column in set(new.columns) - set(old.columns):
         change = f"{identifier(column.name)} COMMENT {literal(column.comment)}"
         spark.sql(f"ALTER TABLE {table} ALTER COLUMN {change}")
@@ -146,8 +141,4 @@ def _existing(spark: SparkSession, relation: str) -> Definition:
 
 
 def _property_name(slot: Slot) -> str:
-    return _escaped(".".join(part.lower() for part in ("doc", *slot) if part is not None))
-
-
-def _escaped(text: str) -> str:
-    return _NEEDS_ESCAPE.sub(lambda match: f"%{ord(match[0]):02X}", text)
+    return escaped(".".join(part.lower() for part in ("doc", *slot) if part is not None))

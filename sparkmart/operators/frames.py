@@ -1,12 +1,12 @@
 """Small DataFrame steps that many operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.quoting import column
+from sparkmart.functions.quoting import column, identifier
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,9 +20,11 @@ def other_columns(rows: DataFrame, *excluded: str) -> list[str]:
     return [name for name in rows.columns if name.lower() not in skipped]
 
 
-def hashable_columns(rows: DataFrame) -> list[Column]:
-    """The frame's columns for a hash function. Spark refuses maps, so those become text."""
-    return [column(n).cast("string") if "map<" in kind else column(n) for n, kind in rows.dtypes]
+def row_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of all of a row's values."""
+    # Spark refuses to hash maps, and skips nulls, whose positions must count too.
+    values = [column(n).cast("string") if "map<" in kind else column(n) for n, kind in rows.dtypes]
+    return F.xxhash64(*values, *[value.isNull() for value in values])
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -36,9 +38,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     An aggregate rather than a window: each task reduces its own rows first, so a key that holds
     much of the table adds only one row per task to the shuffle.
     """
-    latest = F.max_by(F.struct(*other_columns(rows, *key)), F.struct(*order_by))
-    reduced = rows.groupBy(*key).agg(latest.alias("_latest"))
-    return reduced.select(*key, "_latest.*").select(*rows.columns)
+    return _one_per_key(rows, key, lambda row: F.max_by(row, F.struct(*order_by)))
+
+
+def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """One row per id, where rows with the same id are copies of each other.
+
+    Unlike `distinct`, this leaves the rows partitioned for a join on the id.
+    """
+    return _one_per_key(rows, [row_id], F.first)
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
@@ -48,3 +56,12 @@ def within_range_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame
     """
     least, greatest = batch.agg(F.min(name), F.max(name)).first()
     return stored.where(F.col(name).between(least, greatest))
+
+
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], choose: Callable[[Column], Column]
+) -> DataFrame:
+    """Choosing among whole rows as structs is much cheaper than one aggregate per column."""
+    chosen = choose(F.struct(*map(identifier, other_columns(rows, *key)))).alias("_chosen")
+    reduced = rows.groupBy(*key).agg(chosen).select(*key, "_chosen.*")
+    return reduced.select(*map(identifier, rows.columns))

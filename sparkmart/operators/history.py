@@ -1,7 +1,8 @@
 """Keep the history of a keyed relation as dated versions.
 
 A history table has the key, the tracked values, `valid_from` (inclusive) and `valid_to`
-(exclusive, and null while the version is open). A key that leaves the source stays open.
+(exclusive, and null while the version is open). A key that leaves the source stays open, except
+under `snapshot_closing_missing`.
 
 The table is partitioned by one more column, `shelf`: one shelf holds the open versions, and each
 run puts the versions that it closes on a new one.
@@ -12,15 +13,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.errors import KeyViolationError
+from sparkmart.errors import ConfigurationError, KeyViolationError
 from sparkmart.functions.quoting import qualified
+from sparkmart.operators.batches import batches_of
 from sparkmart.operators.cursors import rows_after
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.frames import any_null, other_columns
+from sparkmart.operators.frames import any_null, other_columns, row_hash
 from sparkmart.operators.merges import key_violations
 from sparkmart.operators.ordering import largest_group, running
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import build_table, replace_partitions
+from sparkmart.session import group_rows
 from sparkmart.workspace import checkpoint, unique_suffix
 
 VALID_FROM = "valid_from"
@@ -39,9 +42,10 @@ def snapshot_by_timestamp(
 
     The version is valid from that time. Rows whose `updated_at` is null, or no later than the
     open version, change nothing. Several extracts at once give the same history as one at a time.
-    An extract with a null or repeated key is refused. Returns the stored history.
+    Copies of a row count once; an extract with a null key, or with different rows for one key, is
+    refused. Returns the stored history.
     """
-    longest = _verify_extracts(extracts, key, extracted_at)
+    extracts, longest = _verified(extracts, key, extracted_at)
     dated = extracts.withColumnsRenamed({extracted_at: _SEEN_AT, updated_at: VALID_FROM})
     history = _Shelves(extracts.sparkSession, target)
     versions = _advance(
@@ -71,7 +75,7 @@ def snapshot_by_columns(
     history = _Shelves(extracts.sparkSession, target)
     if history.open_versions is not None:
         extracts = rows_after(extracts, extracted_at, history.open_versions, VALID_FROM)
-    longest = _verify_extracts(extracts, key, extracted_at)
+    extracts, longest = _verified(extracts, key, extracted_at)
     dated = extracts.withColumnRenamed(extracted_at, _SEEN_AT)
     values = F.struct(*checked)
     versions = _advance(
@@ -85,6 +89,40 @@ def snapshot_by_columns(
     return history.replace(versions)
 
 
+def snapshot_closing_missing(
+    extract: DataFrame,
+    target: str,
+    key: Sequence[str],
+    *,
+    extracted_at: str,
+    checked: Sequence[str],
+) -> DataFrame:
+    """Like `snapshot_by_columns` for one complete extract, but also close the keys that it lacks.
+
+    A key that comes back opens a new version, which leaves a gap in its history. An extract without
+    rows is taken for a failed delivery, not for the end of every key, and changes nothing.
+    """
+    history = _Shelves(extract.sparkSession, target)
+    if history.rows is not None:
+        changes = history.rows.select(F.coalesce(VALID_TO, VALID_FROM).alias("changed_at"))
+        extract = rows_after(extract, extracted_at, changes, "changed_at")
+    now, *later = batches_of(extract, extracted_at)
+    if later:
+        raise ConfigurationError(f"expected one extract for {target}, but got {len(later) + 1}")
+    extract, _ = _verified(extract, key, extracted_at)
+
+    time_type = extract.schema[extracted_at].dataType
+    values = other_columns(extract, *key, extracted_at)
+    period = [F.col(extracted_at).alias(VALID_FROM), F.lit(None).cast(time_type).alias(VALID_TO)]
+    offered = extract.select(*key, *values, *period)
+    if history.open_versions is None:
+        return history.replace(offered.distinct())
+    if now.label is None:
+        return read_history(extract.sparkSession, target)
+    closing_time = F.lit(now.label).cast(time_type)
+    return history.replace(_reconcile(history.open_versions, offered, key, checked, closing_time))
+
+
 def read_history(spark: SparkSession, table: str) -> DataFrame:
     """A history's versions, without their shelves."""
     return spark.table(qualified(table)).drop(_SHELF)
@@ -158,19 +196,48 @@ class _Shelves:
         return read_history(self._spark, self._target)
 
 
-def _verify_extracts(extracts: DataFrame, key: Sequence[str], extracted_at: str) -> int:
-    """Refuse null and repeated keys, and estimate the number of extracts in the same pass.
+def _verified(extracts: DataFrame, key: Sequence[str], extracted_at: str) -> tuple[DataFrame, int]:
+    """Refuse null and ambiguous keys. Returns the rows, and about how many one key can have.
 
-    No key has more rows than there are extracts.
+    A copy never opens a version, so copies are removed only if there are enough to burden a task.
     """
-    identity = [*key, extracted_at]
-    is_broken = F.bool_or(any_null(identity) | (F.col("count") > 1))
-    keys = extracts.groupBy(*identity).count()
-    broken, n_extracts = keys.agg(is_broken, F.approx_count_distinct(extracted_at, 0.3)).first()
-    if broken:
-        violations = key_violations(extracts, identity)
+    identity, content = [*key, extracted_at], row_hash(extracts)
+    is_broken = any_null(identity) | (F.min(content) < F.max(content))
+    keys = extracts.groupBy(*identity).agg(is_broken.alias("_is_broken"), F.count("*").alias("_n"))
+    any_broken, most_copies, n_extracts = keys.agg(
+        F.bool_or("_is_broken"), F.max("_n"), F.approx_count_distinct(extracted_at, 0.3)
+    ).first()
+    if any_broken:
+        violations = key_violations(extracts.distinct(), identity)
         raise KeyViolationError(f"an extract has null or repeated {list(key)}", violations)
-    return n_extracts
+    longest = n_extracts * (most_copies or 0)
+    if longest < group_rows(extracts.sparkSession):
+        return extracts, longest
+    return extracts.distinct(), n_extracts
+
+
+def _reconcile(
+    still_open: DataFrame,
+    offered: DataFrame,
+    key: Sequence[str],
+    checked: Sequence[str],
+    closing_time: Column,
+) -> DataFrame:
+    """Keep the open versions that are offered again, close the others, and add what is new."""
+    version = F.struct(*other_columns(offered, *key))
+    sides = still_open.select(*key, version.alias("old")).unionByName(
+        offered.select(*key, version.alias("new")), allowMissingColumns=True
+    )
+    pairs = sides.groupBy(*key).agg(
+        F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new")
+    )
+    old, new = F.col("old"), F.col("new")
+    before, after = (
+        F.when(side.isNotNull(), F.struct(*[side[name].alias(name) for name in checked]))
+        for side in (old, new)
+    )
+    changed = F.array_compact(F.array(old.withField(VALID_TO, closing_time), new))
+    return pairs.select(*key, F.inline(F.when(before == after, F.array(old)).otherwise(changed)))
 
 
 def _advance(

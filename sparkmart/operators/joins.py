@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.operators.frames import hashable_columns
+from sparkmart.operators.frames import row_hash
 from sparkmart.operators.sketches import frequent_values
-from sparkmart.session import broadcast_bytes
+from sparkmart.session import broadcast_bytes, shuffle_partitions
 from sparkmart.workspace import checkpoint
 
 _ROUTE = "_route"
@@ -98,7 +98,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
 
     tile = [*on, "_rows", "_columns"]
     # An explicit number of partitions keeps Spark from merging the tiles again.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     left_tiles = spread(left, "_rows", "_columns").repartition(partitions, *tile)
     return _join(left_tiles, spread(right, "_columns", "_rows"), tile, "inner").drop(*tile[-2:])
 
@@ -114,7 +114,7 @@ def _slot(rows: DataFrame, slots: Column) -> Column:
 
     Unlike a random number, this comes out the same when a lost task is run again.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable_columns(rows)), slots)
+    return F.pmod(F.xxhash64(F.spark_partition_id(), row_hash(rows)), slots)
 
 
 def _every_slot(slots: Column) -> Column:

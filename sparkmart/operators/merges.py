@@ -1,7 +1,7 @@
 """Upsert rows into a table by key."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Definition, Layout
 from sparkmart.operators.frames import any_null, latest_per_key, union_all
+from sparkmart.operators.joins import join_dimension
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import aligned, build_table, replace_partitions, replace_table
-from sparkmart.workspace import cached
+from sparkmart.workspace import cached, checkpoint
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -64,6 +65,31 @@ def merge_newest(
     _upsert(newest, target, key, layout, newer_by)
 
 
+def replace_by_key(
+    source: DataFrame, target: str, key: Sequence[str], partition_by: Sequence[str] = ()
+) -> None:
+    """Delete every stored row whose key is in the source, and insert all source rows.
+
+    This suits a key that stands for several rows, such as an order with its lines. Null keys are
+    refused, as no later run could replace them. The target is published as by `merge`, but isn't
+    bucketed, because one key may hold much of it.
+    """
+    spark = source.sparkSession
+    keyless = source.where(any_null(key))
+    if not keyless.isEmpty():
+        raise KeyViolationError(f"the source has null {list(key)}", key_violations(keyless, key))
+    stored = recover(spark, target)
+    if stored is None or stored.kind != TABLE:
+        build_table(source, target, Layout(partition_by))
+        return
+    keys = checkpoint(source.select(*key).distinct())
+
+    def join_source_keys(rows: DataFrame, how: str) -> DataFrame:
+        return join_dimension(rows, keys, key, how)
+
+    _exchange_rows(aligned(source, stored), target, stored, key, join_source_keys)
+
+
 def _upsert(
     source: DataFrame,
     target: str,
@@ -84,20 +110,39 @@ def _upsert(
     if newer_by:
         incoming = _not_superseded(incoming, current, key, newer_by)
 
-    def merged_into(rows: DataFrame) -> DataFrame:
-        kept = rows.join(incoming, list(key), "left_anti")
-        return union_all(map(stored.layout.arrange, [incoming, kept]))
+    def join_source_keys(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(incoming, list(key), how)
 
     with cached(incoming):
         # Counting also fills the cache; only then does Spark know how its rows are partitioned.
-        if incoming.count() == 0:
-            return
-        if stored.can_be_patched:
-            changed = _changed_partitions(incoming, current, key, stored)
-            rows = merged_into(current.where(_partition_of_row(stored).isin(changed)))
-            replace_partitions(rows, target, stored, [json.loads(each) for each in changed])
-        else:
-            replace_table(merged_into(current), target, stored, stored, arranged=True)
+        if incoming.count():
+            _exchange_rows(incoming, target, stored, key, join_source_keys)
+
+
+def _exchange_rows(
+    incoming: DataFrame,
+    target: str,
+    stored: Definition,
+    key: Sequence[str],
+    join_source_keys: Callable[[DataFrame, str], DataFrame],
+) -> None:
+    """Publish the target with the incoming rows in place of the stored ones of the same keys."""
+    current = incoming.sparkSession.table(qualified(target))
+
+    def merged_into(rows: DataFrame) -> DataFrame:
+        kept = join_source_keys(rows, "left_anti")
+        return union_all(map(stored.layout.arrange, [incoming, kept]))
+
+    if not stored.can_be_patched:
+        replace_table(merged_into(current), target, stored, stored, arranged=True)
+        return
+    # Of the stored rows, only the keys are read to find the partitions that lose one.
+    columns, partition = stored.layout.partition_by, _partition_of_row(stored)
+    losing = join_source_keys(current.select(*dict.fromkeys([*key, *columns])), "left_semi")
+    touched = losing.select(*columns).union(incoming.select(*columns)).distinct()
+    changed = sorted({row[0] for row in touched.select(partition).collect()})
+    rows = merged_into(current.where(partition.isin(changed)))
+    replace_partitions(rows, target, stored, [json.loads(each) for each in changed])
 
 
 def _not_superseded(
@@ -111,16 +156,6 @@ def _not_superseded(
     return matched.where(F.col(f"old.{key[0]}").isNull() | (new > old)).select("new.*")
 
 
-def _changed_partitions(
-    incoming: DataFrame, current: DataFrame, key: Sequence[str], stored: Definition
-) -> list[str]:
-    """The partitions that gain or lose a row. Of the table, this reads only the key."""
-    columns = stored.layout.partition_by
-    losing = current.join(incoming, list(key), "left_semi").select(*columns)
-    changed = losing.union(incoming.select(*columns)).distinct()
-    return sorted({row[0] for row in changed.select(_partition_of_row(stored)).collect()})
-
-
 def _partition_of_row(stored: Definition) -> Column:
     """A row's partition as a JSON object. Spark files empty text under the null partition."""
     values = [

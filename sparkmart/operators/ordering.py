@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmart.session import group_rows
+from sparkmart.session import group_rows, shuffle_partitions
 from sparkmart.workspace import checkpoint, small_frame
 
 _SLICE = "_slice"
@@ -77,8 +77,7 @@ def running(
     if largest <= group_rows(rows.sparkSession):
         return rows.withColumn(name, over_earlier(value, within, order_by))
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.repartitionByRange(partitions, *within, *order_by)
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *within, *order_by)
     # Range bounds are sampled, so they are fixed by a checkpoint before being used twice.
     sliced = checkpoint(ranges.withColumns({_SLICE: F.spark_partition_id(), _VALUE: value}))
     carried = (

@@ -1,4 +1,4 @@
-"""Drop some of a table's partitions, or exchange them for ones that were prepared beside it.
+"""Clear some of a table's partitions, or exchange them for ones that were prepared beside it.
 
 Spark's own partition overwrite deletes each old partition just before it moves the new one in, and
 keeps no record that would let it go on after a stop. Here the new partitions wait in a table of
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from sparkmart.functions.quoting import identifier, literal, qualified
 from sparkmart.operators.definitions import Definition, describe
+from sparkmart.operators.properties import set_properties
 from sparkmart.operators.relations import drop_relation
 
 # The values of a partition's columns, as text.
@@ -22,9 +23,16 @@ _SEALED = "sparkmart.sealed"
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def drop_partitions(spark: SparkSession, table: str, partitions: Sequence[Partition]) -> None:
-    """Drop those of the partitions that the table has."""
-    _alter_partitions(spark, table, "DROP IF EXISTS", ", ", partitions)
+def partition_clause(partition: Partition) -> str:
+    """How a statement names a partition."""
+    values = (f"{identifier(name)} = {literal(value)}" for name, value in partition.items())
+    return f"PARTITION ({', '.join(values)})"
+
+
+def clear_partition(spark: SparkSession, table: str, partition: Partition) -> None:
+    """Drop a partition, even one whose write was stopped before the catalog learned of it."""
+    _add_partitions(spark, table, [partition])
+    _drop_partitions(spark, table, [partition])
 
 
 def seal_patch(spark: SparkSession, patch: str, replaced: Sequence[Partition]) -> None:
@@ -33,7 +41,7 @@ def seal_patch(spark: SparkSession, patch: str, replaced: Sequence[Partition]) -
     folders = _PartitionFolders(spark, patch, describe(spark, patch))
     for name in folders.names:
         folders.ensure(name)
-    spark.sql(f"ALTER TABLE {qualified(patch)} SET TBLPROPERTIES ({literal(_SEALED)} = 'true')")
+    set_properties(spark, patch, {_SEALED: "true"})
 
 
 def settle_patch(spark: SparkSession, patch: str, target: str) -> None:
@@ -48,7 +56,7 @@ def settle_patch(spark: SparkSession, patch: str, target: str) -> None:
         emptied = {name for name in waiting if folders.is_empty(name)}
         filled = [name for name in folders.names if name not in emptied]
 
-        drop_partitions(spark, target, [_partition_of(name) for name in waiting])
+        _drop_partitions(spark, target, [_partition_of(name) for name in waiting])
         for name in sorted(set(waiting) - emptied):
             folders.move(name, stored.location)
         _add_partitions(spark, target, [_partition_of(name) for name in filled])
@@ -86,16 +94,10 @@ def _partition_of(folder: str) -> Partition:
 
 
 def _add_partitions(spark: SparkSession, table: str, partitions: Sequence[Partition]) -> None:
-    _alter_partitions(spark, table, "ADD IF NOT EXISTS", " ", partitions)
-
-
-def _alter_partitions(
-    spark: SparkSession, table: str, action: str, separator: str, partitions: Sequence[Partition]
-) -> None:
-    specs = [
-        ", ".join(f"{identifier(name)} = {literal(value)}" for name, value in partition.items())
-        for partition in partitions
-    ]
-    if specs:
-        listed = separator.join(f"PARTITION ({spec})" for spec in specs)
-        spark.sql(f"ALTER TABLE {qualified(table)} {action} {listed}")
+    if listed := " ".join(map(partition_clause, partitions)):
+        spark.sql(f"ALTER TABLE {qualified(table)} ADD IF NOT EXISTS {listed}")
+
+
+def _drop_partitions(spark: SparkSession, table: str, partitions: Sequence[Partition]) -> None:
+    if listed := ", ".join(map(partition_clause, partitions)):
+        spark.sql(f"ALTER TABLE {qualified(table)} DROP IF EXISTS {listed}")

@@ -7,6 +7,7 @@ names in the catalog tell how far a swap got, so the next run can settle one tha
 A target must have one writer at a time, and its name is missing between the two renames.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ from sparkmart.operators.relations import (
 )
 from sparkmart.workspace import unique_suffix
 
+log = logging.getLogger(__name__)
+
 _HELPER = re.compile(r"tmp__(?P<target>\w+)__(?P<role>[a-z]+)_(?P<suffix>[0-9a-f]{12})")
 
 
@@ -103,8 +106,10 @@ def recover(spark: SparkSession, target: str) -> Definition | None:
         helper = _HELPER.fullmatch(split_name(relation)[1])
         role = helper["role"] if helper and helper["target"] == name else None
         if role in ("new", "old"):
+            log.warning("settling a stopped rebuild of %s", target)
             Swap(spark, target, helper["suffix"]).settle()
         elif role == "patch":
+            log.warning("settling a stopped exchange of partitions of %s", target)
             settle_patch(spark, relation, target)
     definition = describe(spark, target)
     if definition is not None and definition.kind == TABLE:
@@ -127,6 +132,7 @@ def replacing(
     except Exception:
         swap.abandon()
         raise
+    log.info("published %s", target)
 
 
 @contextmanager
@@ -140,3 +146,4 @@ def patching(spark: SparkSession, target: str, replaced: Sequence[Partition]) ->
         drop_relation(spark, patch)
         raise
     settle_patch(spark, patch, target)
+    log.info("exchanged %d partitions of %s", len(replaced), target)

@@ -22,11 +22,11 @@ _RANK_ERROR = 0.001
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: column_name, exact n_rows and n_nulls, and approx_distinct non-null values."""
     numbered = list(enumerate(rows.columns))
-    measures = [F.count("*").alias("n_rows")]
+    hashes, measures = [], [F.count("*").alias("n_rows")]
     for i, name in numbered:
-        hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        measures.append(F.count_if(column(name).isNull()).alias(f"nulls_{i}"))
-        measures.append(F.hll_sketch_agg(hashed, _REGISTER_BITS).alias(f"values_{i}"))
+        hashes.append(F.when(column(name).isNotNull(), F.xxhash64(column(name))).alias(f"hash_{i}"))
+        measures.append((F.count("*") - F.count(f"hash_{i}")).alias(f"nulls_{i}"))
+        measures.append(F.hll_sketch_agg(f"hash_{i}", _REGISTER_BITS).alias(f"values_{i}"))
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -36,7 +36,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         )
         for i, name in numbered
     ]
-    lanes = _in_lanes(rows).groupBy("_lane").agg(*measures)
+    lanes = _in_lanes(rows.select(*hashes)).groupBy("_lane").agg(*measures)
     return lanes.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 

@@ -9,7 +9,7 @@ from sparkmart.errors import ColumnMismatchError
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import identifier, qualified
 from sparkmart.operators.definitions import Definition, Layout, columns_of, declare, require_table
-from sparkmart.operators.partitions import Partition
+from sparkmart.operators.partitions import Partition, clear_partition, partition_clause
 from sparkmart.operators.publishing import helper_name, patching, recover, replacing
 from sparkmart.operators.relations import drop_relation, require_free_name
 from sparkmart.workspace import unique_suffix
@@ -148,6 +148,27 @@ def insert(rows: DataFrame, table: str, stored: Definition) -> None:
     aligned(rows, stored).write.insertInto(qualified(table))
 
 
+def overwrite_partition(
+    rows: DataFrame, table: str, stored: Definition, partition: Partition
+) -> None:
+    """Make rows that all belong to one partition its only contents.
+
+    A stop can leave the partition incomplete, so the caller must record when it is done.
+    """
+    spark = rows.sparkSession
+    clear_partition(spark, table, partition)
+    if None in partition.values():
+        insert(rows, table, stored)
+        return
+    # Naming the partition, which can't be done for null, saves sorting the rows by it.
+    view = f"rows_{unique_suffix()}"
+    aligned(rows, stored).drop(*partition).createTempView(view)
+    try:
+        spark.sql(f"INSERT INTO {qualified(table)} {partition_clause(partition)} TABLE {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def aligned(rows: DataFrame, stored: Definition) -> DataFrame:
     """The rows with their columns in the table's order; other columns than its own are refused."""
     if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, stored.column_names)):

@@ -9,12 +9,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.errors import ConfigurationError
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Layout
 from sparkmart.operators.frames import other_columns, within_range_of
-from sparkmart.operators.partitions import drop_partitions
 from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import build_table, ensure_table, insert
+from sparkmart.operators.tables import build_table, ensure_table, overwrite_partition
 
 _LAST_RUN = "sparkmart.last_run"
 _RUN = "run_no"
@@ -34,11 +34,14 @@ class SummaryRun:
         self._state = f"{summary}__state"
         self._last = int(definition.properties[_LAST_RUN]) if definition else -1
         self._number = self._last + 1 if number is None else number
+        # A stream repeats only its latest batch. One that starts over would have new rows skipped.
+        if self._number < self._last:
+            raise ConfigurationError(f"{summary} is at run {self._last}, past run {self._number}")
 
     @property
     def is_applied(self) -> bool:
         """Whether the summary includes this run already."""
-        return self._number <= self._last
+        return self._number == self._last
 
     def earlier_state(self) -> DataFrame | None:
         """What the finished runs remembered; None before the first one."""
@@ -48,8 +51,8 @@ class SummaryRun:
         """Store this run's state, bucketed for lookups by `key`, and return it as stored."""
         numbered = rows.withColumn(_RUN, F.lit(self._number))
         stored = ensure_table(numbered, self._state, Layout(partition_by=[_RUN], bucket_by=key))
-        drop_partitions(self._spark, self._state, [{_RUN: str(self._number)}])
-        insert(stored.layout.arrange(numbered), self._state, stored)
+        partition = {_RUN: str(self._number)}
+        overwrite_partition(stored.layout.arrange(numbered), self._state, stored, partition)
         return self._read_state(F.col(_RUN) == self._number)
 
     def plus(
@@ -117,7 +120,7 @@ def update_feed_totals(
     group_by: Sequence[str],
     maxima: Sequence[str] = (),
 ) -> None:
-    """Add a numbered batch of a feed to a summary, once, however often it is offered.
+    """Add the next numbered batch of a feed to a summary, once, however often it is offered.
 
     Rows with the same `row_id` must be copies of each other. `summarize` gets the batch's
     distinct rows with two more columns: copies, their number in this batch, and is_new, which is

@@ -1,8 +1,9 @@
 """Ready-made jobs over a ledger's feeds and a database's catalog export.
 
 Each job takes a session and the folder of input tables, and returns a DataFrame. A job that stores
-anything does so in a new schema inside the shared folder, and returns what it reads back from
-there. `sql/` states the results of most jobs as DuckDB queries, with which the tests compare them.
+its result returns what it reads back. It stores it in the `target` table or `schema` that it is
+given, or else in a new schema inside the shared folder. `sql/` states the results of most jobs as
+DuckDB queries, with which the tests compare them.
 """
 
 from collections.abc import Callable
@@ -24,5 +25,6 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """A DuckDB query over the input tables that gives the job's result, where one exists."""
-    statement = resources.files(__name__) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

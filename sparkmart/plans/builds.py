@@ -13,6 +13,7 @@ from sparkmart.operators.relations import new_schema
 from sparkmart.plans import ledger
 from sparkmart.plans.expectations import expect_failure
 from sparkmart.plans.inputs import input_path, read_input
+from sparkmart.plans.targets import target_table
 from sparkmart.workspace import run_together
 
 __all__ = [
@@ -92,12 +93,12 @@ def insert_into_from(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(target)
 
 
-def stage_table(spark: SparkSession, folder: str) -> DataFrame:
+def stage_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish totals per account and branch, each with its account's and its branch's row count.
 
     The totals are needed three times, so they are staged instead of being computed three times.
     """
-    target = f"{new_schema(spark, 'ledger')}.account_branch_totals"
+    target = target_table(spark, target, "ledger.account_branch_totals")
     needed = ["journal_seq", "account_id", "branch_code", "amount"]
     entries = read_input(spark, folder, "postings").select(*needed).distinct()
     with tables.staged(ledger.totals_by(entries, "account_id", "branch_code"), target) as totals:

@@ -7,9 +7,9 @@ from sparkmart.catalog.frames import STORED_COLUMN
 from sparkmart.catalog.type_suggestions import learn_type_cues, suggest_types
 from sparkmart.functions.names import folded
 from sparkmart.operators.definitions import Layout, describe
-from sparkmart.operators.relations import new_schema
 from sparkmart.operators.tables import build_table
 from sparkmart.plans.inputs import read_catalog, read_input
+from sparkmart.plans.targets import target_table
 
 __all__ = [
     "catalog_report",
@@ -22,6 +22,7 @@ __all__ = [
     "table_copy_groups",
     "suggest_column_types",
     "doc_slots",
+    "doc_statements",
     "doc_drift",
     "doc_coverage",
 ]
@@ -44,7 +45,7 @@ def catalog_export(spark: SparkSession, folder: str, target: str | None = None)
     The folder of files belongs to the table `target`, so a new export replaces the earlier one
     only once it is complete.
     """
-    target = target or f"{new_schema(spark, 'docs')}.catalog_documents"
+    target = target_table(spark, target, "docs.catalog_documents")
     documents = listings.relation_documents(read_catalog(spark, folder))
     build_table(documents, target, Layout(file_format="json"))
     return spark.read.json(describe(spark, target).location, DOCUMENT_SCHEMA, mode="FAILFAST")
@@ -82,24 +83,29 @@ def table_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return audits.copy_groups(read_input(spark, folder, "catalog_columns"))
 
 
-def suggest_column_types(spark: SparkSession, folder: str, schema: str = "MART") -> DataFrame:
-    """Set each column's type in `schema` beside the one that its name suggests elsewhere.
+def suggest_column_types(spark: SparkSession, folder: str, examined: str = "MART") -> DataFrame:
+    """Set each column's type in the `examined` schema beside the one that its name suggests.
 
     The conventions are learned from the other schemas only. Columns whose two types differ are
     candidates for retyping.
     """
     columns = read_input(spark, folder, "catalog_columns")
-    is_examined = folded("table_schema") == schema.upper()
+    is_examined = folded("table_schema") == examined.upper()
     model = learn_type_cues(columns.where(~is_examined))
     return suggest_types(columns.where(is_examined), model).select(
         *STORED_COLUMN, folded("data_type").alias("actual_type"), "suggested_type"
     )
 
 
-def doc_slots(spark: SparkSession, folder: str) -> DataFrame:
+def doc_slots(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store which documentation each model would write to the catalog."""
     slots = documentation.planned_slots(read_input(spark, folder, "model_specs"))
-    return build_table(slots, f"{new_schema(spark, 'docs')}.doc_slots")
+    return build_table(slots, target_table(spark, target, "docs.doc_slots"))
+
+
+def doc_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the statements that store the models' documentation in the exported database."""
+    return documentation.slot_statements(read_input(spark, folder, "model_specs"))
 
 
 def doc_drift(spark: SparkSession, folder: str) -> DataFrame:

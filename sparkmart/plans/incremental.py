@@ -1,4 +1,7 @@
-"""Jobs that keep a table current from the ledger's deliveries, one run per delivery."""
+"""Jobs that keep a table current from the ledger's deliveries, one run per delivery.
+
+Those that take a `target` can be scheduled: they skip the deliveries that it has taken in already.
+"""
 
 from datetime import timedelta
 
@@ -7,41 +10,50 @@ from pyspark.sql import functions as F
 
 from sparkmart.errors import KeyViolationError
 from sparkmart.functions.conversions import type_parts
-from sparkmart.operators.batches import batches_of, select_batches
+from sparkmart.operators.batches import (
+    batches_of,
+    load_batches,
+    new_batches,
+    select_batches,
+    write_batch,
+)
 from sparkmart.operators.cursors import append_new, append_with_lookback, missed_rows
 from sparkmart.operators.definitions import describe
 from sparkmart.operators.frames import latest_per_key, union_all
-from sparkmart.operators.merges import merge
+from sparkmart.operators.merges import merge, replace_by_key
 from sparkmart.operators.relations import new_schema
 from sparkmart.operators.retype import append_widening
-from sparkmart.operators.tables import append, ensure_table
+from sparkmart.operators.tables import ensure_table
 from sparkmart.operators.totals import update_current_totals
 from sparkmart.plans import ledger
 from sparkmart.plans.inputs import read_input
+from sparkmart.plans.targets import target_table
 from sparkmart.workspace import small_frame
 
 __all__ = [
     "load_timestamp",
     "incremental_append",
     "incremental_full_refresh",
+    "incremental_restart",
     "incremental_missed_rows",
     "incremental_lookback",
     "incremental_merge",
     "merge_key_violations",
+    "incremental_delete_insert",
     "incremental_partition_merge",
     "incremental_daily_totals",
     "incremental_widen_columns",
 ]
 
 
-def load_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+def load_timestamp(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stamp each delivery's rows with the time of their load, and report the stamps per delivery.
 
     Spark reads the clock once per query, so all rows of a run agree, even those of a retried task.
     """
-    postings, target = _feed_and_target(spark, folder, "entries")
-    for batch in batches_of(postings, "batch_no"):
-        append(batch.rows.withColumn("loaded_at", F.current_timestamp()), target)
+    target = target_table(spark, target, "ledger.entries")
+    stamped = read_input(spark, folder, "postings").withColumn("loaded_at", F.current_timestamp())
+    load_batches(spark, batches_of(stamped, "batch_no"), target, "batch_no")
     # The window sees one row per delivery, not the table.
     load_rank = F.dense_rank().over(Window.orderBy(F.min("loaded_at")))
     deliveries = spark.table(target).groupBy("batch_no")
@@ -52,11 +64,20 @@ def load_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append from each delivery the rows that were updated after everything stored so far."""
-    postings, target = _feed_and_target(spark, folder, "entries")
-    for batch in batches_of(postings, "batch_no"):
-        append_new(batch.rows, target, "updated_at")
+def incremental_append(
+    spark: SparkSession, folder: str, target: str | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """Append from each delivery the rows that were updated after everything stored so far.
+
+    A full refresh rebuilds the table from all deliveries instead, late rows included.
+    """
+    target = target_table(spark, target, "ledger.entries")
+    postings = read_input(spark, folder, "postings")
+    if full_refresh:
+        append_new(postings, target, "updated_at", full_refresh=True)
+    else:
+        for batch in new_batches(postings, "batch_no", target):
+            append_new(batch.rows, target, "updated_at")
     return spark.table(target)
 
 
@@ -65,7 +86,8 @@ def incremental_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     The refresh covers every delivery but the last, and so also recovers their late rows.
     """
-    postings, target = _feed_and_target(spark, folder, "entries")
+    target = f"{new_schema(spark, 'ledger')}.entries"
+    postings = read_input(spark, folder, "postings")
     batches = batches_of(postings, "batch_no")
     before_last = select_batches(postings, "batch_no", [batch.label for batch in batches[:-1]])
     append_new(batches[0].rows.select("journal_seq", "updated_at"), target, "updated_at")
@@ -74,6 +96,25 @@ def incremental_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(target)
 
 
+def incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the deliveries, stopping after the second is written but before it is recorded.
+
+    The load is then started again, and finally offered the first delivery once more. Returns the
+    table, which holds each delivered row exactly once. Commits behave differently from one catalog
+    and file system to the next, so this drill is worth running on a new cluster.
+    """
+    target = f"{new_schema(spark, 'drill')}.entries"
+    postings = read_input(spark, folder, "postings")
+    batches = batches_of(postings, "batch_no")
+    *finished, interrupted = batches[:2]
+    load_batches(spark, finished, target, "batch_no")
+    write_batch(interrupted, target, "batch_no")
+
+    load_batches(spark, batches, target, "batch_no")
+    load_batches(spark, batches[:1], target, "batch_no")
+    return spark.table(target).select(*postings.columns)
+
+
 def incremental_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """List the journal entries that `incremental_append` skips, and why."""
     needed = ["journal_seq", "batch_no", "posting_id", "updated_at"]
@@ -81,22 +122,25 @@ def incremental_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return missed_rows(entries, "batch_no", "updated_at").distinct()
 
 
-def incremental_lookback(spark: SparkSession, folder: str, lookback_days: int = 14) -> DataFrame:
+def incremental_lookback(
+    spark: SparkSession, folder: str, target: str | None = None, lookback_days: int = 14
+) -> DataFrame:
     """Append by update time like `incremental_append`, but catch entries that are a little late.
 
     Each journal entry is stored once. `approx_lateness` tells how long the lookback should be.
     """
-    postings, target = _feed_and_target(spark, folder, "entries")
+    target = target_table(spark, target, "ledger.entries")
     lookback = timedelta(days=lookback_days)
-    for _, rows in batches_of(postings, "batch_no"):
+    for _, rows in new_batches(read_input(spark, folder, "postings"), "batch_no", target):
         append_with_lookback(rows, target, "updated_at", lookback=lookback, row_id="journal_seq")
     return spark.table(target)
 
 
-def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep one row per posting, where whatever a later delivery says replaces the stored row."""
-    postings, target = _feed_and_target(spark, folder, "postings")
-    for batch in batches_of(postings, "batch_no"):
+    target = target_table(spark, target, "ledger.postings")
+    postings = read_input(spark, folder, "postings")
+    for batch in new_batches(postings, "batch_no", target):
         keyed = batch.rows.dropna(subset=ledger.POSTING_KEY)
         source = latest_per_key(keyed, ledger.POSTING_KEY, ledger.POSTING_VERSION)
         merge(source, target, ledger.POSTING_KEY, ledger.CURRENT_BY_BATCH)
@@ -105,7 +149,8 @@ def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Offer each delivery to a merge as it is, and list the keys for which it gets refused."""
-    postings, target = _feed_and_target(spark, folder, "postings")
+    target = f"{new_schema(spark, 'ledger')}.postings"
+    postings = read_input(spark, folder, "postings")
     report = "batch_no int, posting_id bigint, problem string, n_rows bigint"
     refusals = [small_frame(spark, [], report)]
     for batch in batches_of(postings, "batch_no"):
@@ -116,20 +161,39 @@ def merge_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(refusals)
 
 
-def incremental_partition_merge(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_delete_insert(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Keep, of each posting, all the rows of the latest delivery that mentions it.
+
+    Unlike a merge, this takes deliveries in which a posting occurs more than once.
+    """
+    target = target_table(spark, target, "ledger.postings")
+    postings = read_input(spark, folder, "postings")
+    for batch in new_batches(postings, "batch_no", target):
+        keyed = batch.rows.dropna(subset=ledger.POSTING_KEY)
+        replace_by_key(keyed, target, ledger.POSTING_KEY, partition_by=["batch_no"])
+    return spark.table(target).select(*postings.columns)
+
+
+def incremental_partition_merge(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Keep each posting's newest version in its month, rewriting only the months that change."""
-    postings, target = _feed_and_target(spark, folder, "postings")
-    for batch in batches_of(postings, "batch_no"):
+    target = target_table(spark, target, "ledger.postings")
+    for batch in new_batches(read_input(spark, folder, "postings"), "batch_no", target):
         ledger.merge_current_postings(batch.rows, target)
     return spark.table(target)
 
 
-def incremental_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_daily_totals(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Keep totals of what is posted per day and branch current as corrections arrive."""
-    postings, target = _feed_and_target(spark, folder, "daily_totals")
+    target = target_table(spark, target, "ledger.daily_totals")
     booked_on = F.col("booked_at").cast("date").alias("booked_on")
     needed = ["posting_id", *ledger.POSTING_VERSION, "status", booked_on, "branch_code", "amount"]
-    for batch in batches_of(postings, "batch_no"):
+    for batch in new_batches(read_input(spark, folder, "postings"), "batch_no", target):
         update_current_totals(
             batch.rows.where(F.col("posting_id").isNotNull()).select(*needed),
             target,
@@ -148,7 +212,8 @@ def incremental_widen_columns(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the declared length and the table's contents as they were after each delivery.
     """
-    postings, target = _feed_and_target(spark, folder, "entries")
+    target = f"{new_schema(spark, 'ledger')}.entries"
+    postings = read_input(spark, folder, "postings")
     ensure_table(postings, target, types={"memo": "varchar(40)"})
     contents = [F.count("*"), F.zeroifnull(F.sum(F.length("memo"))), F.max("updated_at")]
     seen = []
@@ -161,7 +226,3 @@ def incremental_widen_columns(spark: SparkSession, folder: str) -> DataFrame:
         newest timestamp_ntz
     """
     return small_frame(spark, seen, report).where(F.col("n_rows") > 0)
-
-
-def _feed_and_target(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str]:
-    return read_input(spark, folder, "postings"), f"{new_schema(spark, 'ledger')}.{name}"

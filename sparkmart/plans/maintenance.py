@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.catalog.frames import STORED_RELATION, TYPE_SIZES, tables_and_views
 from sparkmart.catalog.listings import column_report
 from sparkmart.catalog.live import live_catalog
 from sparkmart.errors import RetypeRefusedError, VerificationError
@@ -29,7 +28,6 @@ __all__ = [
     "rename_relation",
     "drop_relation",
     "persist_docs",
-    "live_catalog_report",
     "query_columns",
 ]
 
@@ -159,33 +157,6 @@ def persist_docs(spark: SparkSession, folder: str) -> DataFrame:
     return docs.read_docs(spark, [table, plain, view])
 
 
-def live_catalog_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the ledger's tables and a view, and describe their columns from Spark's own catalog."""
-    schema = new_schema(spark, "ledger")
-    read = partial(read_input, spark, folder)
-    branches = read("branches").withColumn("origin", F.lit("ledger"))
-    run_together(
-        spark,
-        partial(build_table, read("postings"), f"{schema}.postings"),
-        partial(build_table, read("account_extracts"), f"{schema}.account_extracts"),
-        partial(build_table, branches, f"{schema}.branches", types={"origin": "varchar(8)"}),
-    )
-    amounts = f"SELECT posting_id, amount FROM {schema}.postings"
-    views.build_view(spark, f"{schema}.amounts", amounts)
-
-    catalog = live_catalog(spark, [schema])
-    described = tables_and_views(catalog.tables).join(catalog.table_details, STORED_RELATION)
-    return described.join(catalog.columns, STORED_RELATION).select(
-        "table_name",
-        "table_type",
-        "column_count",
-        F.lower("column_name").alias("column_name"),
-        F.col("ordinal_position").alias("column_index"),
-        F.col("data_type").alias("column_type"),
-        *TYPE_SIZES,
-    )
-
-
 def query_columns(spark: SparkSession, folder: str) -> DataFrame:
     """List the output columns of three queries over the ledger without running them."""
     names = ["postings", "branches"]

@@ -7,30 +7,30 @@ from sparkmart.catalog.frames import STORED_COLUMN, STORED_RELATION
 from sparkmart.functions.names import folded, relation_kind
 from sparkmart.functions.text import trim_to_null
 from sparkmart.operators.ordering import sorted_with_row_numbers
-from sparkmart.operators.relations import new_schema
 from sparkmart.operators.tables import build_table
 from sparkmart.plans.inputs import read_input
+from sparkmart.plans.targets import target_table
 
 __all__ = [
     "staging_model",
-    "project_alias",
-    "case_when",
-    "filter_predicates",
-    "string_functions",
-    "null_handling",
-    "exists_guard",
-    "scalar_subquery",
-    "cte_derived_table",
-    "join_left",
-    "join_inner",
-    "count_rows",
-    "distinct_rows",
-    "order_by",
-    "fetch_first",
+    "column_count_statistics",
+    "classified_relations",
+    "hard_to_move_columns",
+    "qualified_names",
+    "label_states",
+    "guarded_batch_sizes",
+    "recent_postings",
+    "relation_widths",
+    "enriched_columns",
+    "columns_with_relations",
+    "control_total",
+    "column_vocabulary",
+    "columns_in_report_order",
+    "largest_postings",
 ]
 
 
-def staging_model(spark: SparkSession, folder: str) -> DataFrame:
+def staging_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the live journal entries, and those whose memo mentions 50%, with cleaned values."""
     branch, state = F.upper(trim_to_null("branch_code")), F.lower(trim_to_null("status"))
     note, amount = trim_to_null("memo"), F.col("amount")
@@ -47,10 +47,10 @@ def staging_model(spark: SparkSession, folder: str) -> DataFrame:
         F.when(amount > 0, "debit").when(amount < 0, "credit").alias("side"),
         note.isNotNull().cast("int").alias("has_note"),
     )
-    return build_table(cleaned, f"{new_schema(spark, 'staging')}.stg_postings")
+    return build_table(cleaned, target_table(spark, target, "staging.stg_postings"))
 
 
-def project_alias(spark: SparkSession, folder: str) -> DataFrame:
+def column_count_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Present each relation's column count as a labelled statistic."""
     return read_input(spark, folder, "table_details").select(
         F.col("table_schema").alias("schema_name"),
@@ -61,7 +61,7 @@ def project_alias(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def case_when(spark: SparkSession, folder: str) -> DataFrame:
+def classified_relations(spark: SparkSession, folder: str) -> DataFrame:
     """Classify each relation as a table, a view or neither, and flag if its database is known."""
     return read_input(spark, folder, "catalog_tables").select(
         *STORED_RELATION,
@@ -70,7 +70,7 @@ def case_when(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def filter_predicates(spark: SparkSession, folder: str) -> DataFrame:
+def hard_to_move_columns(spark: SparkSession, folder: str) -> DataFrame:
     """List the columns that are hard to move to Spark: large objects, times, unsized decimals."""
     data_type = F.trim("data_type")
     needs_care = (
@@ -82,7 +82,7 @@ def filter_predicates(spark: SparkSession, folder: str) -> DataFrame:
     return columns.where(needs_care).select(*STORED_COLUMN, data_type.alias("data_type"))
 
 
-def string_functions(spark: SparkSession, folder: str) -> DataFrame:
+def qualified_names(spark: SparkSession, folder: str) -> DataFrame:
     """Spell each relation's qualified name for lookups and for display."""
     name = F.concat(F.trim("table_schema"), F.lit("."), F.trim("table_name"))
     return read_input(spark, folder, "catalog_tables").select(
@@ -92,7 +92,7 @@ def string_functions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def null_handling(spark: SparkSession, folder: str) -> DataFrame:
+def label_states(spark: SparkSession, folder: str) -> DataFrame:
     """Give each relation's label, telling one that was never set from one that is blank."""
     label, text = trim_to_null("table_text"), F.col("table_text")
     return read_input(spark, folder, "table_details").select(
@@ -103,7 +103,7 @@ def null_handling(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def exists_guard(spark: SparkSession, folder: str) -> DataFrame:
+def guarded_batch_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Release the size of each delivery under the guards that the account extracts satisfy.
 
     The guards ask whether any account is undated, and whether any is dated after its extract.
@@ -123,7 +123,7 @@ def exists_guard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scalar_subquery(spark: SparkSession, folder: str, lookback_hours: int = 72) -> DataFrame:
+def recent_postings(spark: SparkSession, folder: str, lookback_hours: int = 72) -> DataFrame:
     """Select the postings that were updated within a lookback from the newest update of all."""
     postings = read_input(spark, folder, "postings")
     newest = postings.agg(F.max("updated_at")).scalar()
@@ -133,7 +133,7 @@ def scalar_subquery(spark: SparkSession, folder: str, lookback_hours: int = 72)
     )
 
 
-def cte_derived_table(spark: SparkSession, folder: str) -> DataFrame:
+def relation_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Report how wide the relations of each schema and type are, as a model written in SQL."""
     return spark.sql(
         """
@@ -153,7 +153,7 @@ def cte_derived_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def join_left(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Add to each column's system facts its standard type and its relation's type, where known."""
     details = read_input(spark, folder, "column_details").select(*STORED_COLUMN, "ordinal_position")
     types = read_input(spark, folder, "catalog_columns").select(
@@ -163,7 +163,7 @@ def join_left(spark: SparkSession, folder: str) -> DataFrame:
     return details.join(types, STORED_COLUMN, "left").join(kinds, STORED_RELATION, "left")
 
 
-def join_inner(spark: SparkSession, folder: str) -> DataFrame:
+def columns_with_relations(spark: SparkSession, folder: str) -> DataFrame:
     """List the columns whose relation is listed in the same, known database, with its type."""
     relation = ["table_catalog", *STORED_RELATION]
     columns = read_input(spark, folder, "catalog_columns")
@@ -172,25 +172,25 @@ def join_inner(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def count_rows(spark: SparkSession, folder: str) -> DataFrame:
+def control_total(spark: SparkSession, folder: str) -> DataFrame:
     """Count the delivered postings rows, as a control total for loads."""
     return read_input(spark, folder, "postings").agg(F.count("*").alias("n_rows"))
 
 
-def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+def column_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """List the catalog's vocabulary: every column name with each type that it is used with."""
     vocabulary = [folded(name).alias(name) for name in ("column_name", "data_type")]
     return read_input(spark, folder, "catalog_columns").select(*vocabulary).distinct()
 
 
-def order_by(spark: SparkSession, folder: str) -> DataFrame:
+def columns_in_report_order(spark: SparkSession, folder: str) -> DataFrame:
     """Number all of the catalog's columns in report order: by schema, relation and position."""
     order = [*STORED_RELATION, "ordinal_position", "column_name"]
     columns = read_input(spark, folder, "column_details").select(*order)
     return sorted_with_row_numbers(columns, order, "row_no").drop("ordinal_position")
 
 
-def fetch_first(spark: SparkSession, folder: str, n_rows: int = 100) -> DataFrame:
+def largest_postings(spark: SparkSession, folder: str, n_rows: int = 100) -> DataFrame:
     """Preview the postings with the greatest amounts. With no rows, this gives just the columns."""
     shown = ["journal_seq", "posting_id", "account_id", "amount"]
     postings = read_input(spark, folder, "postings").select(*shown)

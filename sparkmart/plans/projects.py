@@ -10,6 +10,7 @@ from sparkmart.operators.relations import new_schema
 from sparkmart.operators.tables import build_table, insert_into_from
 from sparkmart.operators.views import build_view
 from sparkmart.plans.inputs import SCHEMAS, read_input
+from sparkmart.plans.targets import target_table
 from sparkmart.sources.csv_files import read_csv, write_csv
 from sparkmart.sources.registry import Source, Sources
 from sparkmart.workspace import new_folder
@@ -17,7 +18,9 @@ from sparkmart.workspace import new_folder
 __all__ = ["revenue_by_nation_year", "two_model_run"]
 
 
-def revenue_by_nation_year(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_nation_year(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Publish the number and value of orders per customer nation and order year.
 
     Orders are summed before each join, so neither a large customer nor a large nation skews one.
@@ -40,7 +43,7 @@ def revenue_by_nation_year(spark: SparkSession, folder: str) -> DataFrame:
     nations = read_input(spark, folder, "nation")
     by_customer = summed_by(orders, "c_custkey").join(customers, "c_custkey")
     by_nation = summed_by(by_customer, "n_nationkey").join(nations, "n_nationkey")
-    target = f"{new_schema(spark, 'sales')}.revenue_by_nation_year"
+    target = target_table(spark, target, "sales.revenue_by_nation_year")
     return build_table(summed_by(by_nation, "n_name"), target)
 
 

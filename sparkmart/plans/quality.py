@@ -13,10 +13,10 @@ from sparkmart.operators.checks import (
     publish_checked,
     run_checks,
 )
-from sparkmart.operators.relations import new_schema
 from sparkmart.operators.sketches import frequent_values, percentiles, profile_columns
 from sparkmart.plans.inputs import read_input
 from sparkmart.plans.ledger import SEGMENTS, STATUSES
+from sparkmart.plans.targets import target_schema, target_table
 
 __all__ = [
     "check_not_null",
@@ -54,7 +54,7 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     return _known_account(spark, folder).violations(read_input(spark, folder, "postings"))
 
 
-def check_suite(spark: SparkSession, folder: str) -> DataFrame:
+def check_suite(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """Run the checks declared for the raw feeds, store what fails, and return the summary."""
     postings = read_input(spark, folder, "postings")
     extracts = read_input(spark, folder, "account_extracts")
@@ -70,12 +70,15 @@ def check_suite(spark: SparkSession, folder: str) -> DataFrame:
         Check("relationships_account_id", postings, _known_account(spark, folder)),
         Check("relationships_branch_code", postings, known_branch),
     ]
-    return run_checks(spark, checks, new_schema(spark, "checks"))
+    return run_checks(spark, checks, target_schema(spark, schema, "checks"))
 
 
-def checked_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the sound journal entries, quarantine the rest, and tell where each one went."""
-    schema = new_schema(spark, "ledger")
+def checked_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the sound journal entries, quarantine the rest, and tell where each one went.
+
+    The quarantine is the table `<target>__quarantine`.
+    """
+    target = target_table(spark, target, "ledger.entries")
     rules = [
         NotNull(["posting_id", "account_id", "amount"]),
         ONE_ROW_PER_VERSION,
@@ -84,7 +87,7 @@ def checked_publish(spark: SparkSession, folder: str) -> DataFrame:
     ]
     postings = read_input(spark, folder, "postings")
     sound, rejected = publish_checked(
-        postings, rules, f"{schema}.entries", f"{schema}.quarantine", row_id="journal_seq"
+        postings, rules, target, f"{target}__quarantine", row_id="journal_seq"
     )
     both = sound.withColumn("destination", F.lit("published")).unionByName(
         rejected.withColumn("destination", F.lit("quarantine")), allowMissingColumns=True

@@ -1,9 +1,14 @@
-"""Jobs that record how accounts change over time, and use that history."""
+"""Jobs that record how accounts change over time, and use that history.
+
+A `target` that already holds a history takes in only the extracts that are new to it.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.operators.as_of import as_of_join
-from sparkmart.operators.batches import batches_of
+from sparkmart.operators.batches import new_batches
 from sparkmart.operators.comparisons import extract_changes
 from sparkmart.operators.history import (
     VALID_FROM,
@@ -11,42 +16,70 @@ from sparkmart.operators.history import (
     read_history,
     snapshot_by_columns,
     snapshot_by_timestamp,
+    snapshot_closing_missing,
 )
-from sparkmart.operators.relations import new_schema
 from sparkmart.operators.tables import build_table
 from sparkmart.plans.inputs import read_input
 from sparkmart.plans.ledger import ACCOUNT_KEY, ACCOUNT_TERMS
+from sparkmart.plans.targets import target_table
 
-__all__ = ["snapshot_timestamp", "snapshot_check", "snapshot_as_of_join", "extract_diff"]
+__all__ = [
+    "snapshot_timestamp",
+    "snapshot_check",
+    "snapshot_with_closures",
+    "snapshot_as_of_join",
+    "extract_diff",
+]
+
+_record_by_change_time = partial(
+    snapshot_by_timestamp, key=ACCOUNT_KEY, extracted_at="extracted_at", updated_at="updated_at"
+)
 
 
-def snapshot_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_timestamp(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep account history, extract by extract, going by the source's own change times."""
-    target = f"{new_schema(spark, 'accounts')}.account_history"
-    for extract in batches_of(read_input(spark, folder, "account_extracts"), "extracted_at"):
+    target = target_table(spark, target, "accounts.account_history")
+    extracts = read_input(spark, folder, "account_extracts")
+    for extract in new_batches(extracts, "extracted_at", target):
         _record_by_change_time(extract.rows, target)
     return read_history(spark, target)
 
 
-def snapshot_check(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_check(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep account history, extract by extract, by comparing segment, branch and credit limit."""
-    target = f"{new_schema(spark, 'accounts')}.account_history"
-    for extract in batches_of(read_input(spark, folder, "account_extracts"), "extracted_at"):
+    target = target_table(spark, target, "accounts.account_history")
+    extracts = read_input(spark, folder, "account_extracts").drop("updated_at")
+    for extract in new_batches(extracts, "extracted_at", target):
         snapshot_by_columns(
-            extract.rows.drop("updated_at").distinct(),
-            target,
-            ACCOUNT_KEY,
-            extracted_at="extracted_at",
-            checked=ACCOUNT_TERMS,
+            extract.rows, target, ACCOUNT_KEY, extracted_at="extracted_at", checked=ACCOUNT_TERMS
+        )
+    return read_history(spark, target)
+
+
+def snapshot_with_closures(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Keep account history in which an account that an extract lacks ends at that extract.
+
+    So the open versions are exactly the accounts that exist now. Otherwise as `snapshot_check`.
+    """
+    target = target_table(spark, target, "accounts.account_history")
+    extracts = read_input(spark, folder, "account_extracts").drop("updated_at")
+    for extract in new_batches(extracts, "extracted_at", target):
+        snapshot_closing_missing(
+            extract.rows, target, ACCOUNT_KEY, extracted_at="extracted_at", checked=ACCOUNT_TERMS
         )
     return read_history(spark, target)
 
 
-def snapshot_as_of_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each journal entry with the segment and credit limit its account had at booking."""
-    schema = new_schema(spark, "accounts")
+def snapshot_as_of_join(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish each journal entry with the segment and credit limit its account had at booking.
+
+    The accounts' history is kept beside the result, in `<target>__history`.
+    """
+    target = target_table(spark, target, "accounts.entries_with_terms")
     extracts = read_input(spark, folder, "account_extracts")
-    history = _record_by_change_time(extracts, f"{schema}.account_history")
+    history = _record_by_change_time(extracts, f"{target}__history")
     postings = read_input(spark, folder, "postings")
     facts = as_of_join(
         postings.select("journal_seq", "account_id", "booked_at", "amount").distinct(),
@@ -55,17 +88,10 @@ def snapshot_as_of_join(spark: SparkSession, folder: str) -> DataFrame:
         "booked_at",
         fact_keys=postings.select(*ACCOUNT_KEY),
     )
-    return build_table(facts.drop(VALID_TO), f"{schema}.entries_with_terms")
+    return build_table(facts.drop(VALID_TO), target)
 
 
 def extract_diff(spark: SparkSession, folder: str) -> DataFrame:
     """List the accounts that each extract adds, removes or changes, which snapshots partly miss."""
     extracts = read_input(spark, folder, "account_extracts")
     return extract_changes(extracts, ACCOUNT_KEY, "extracted_at")
-
-
-def _record_by_change_time(extracts: DataFrame, target: str) -> DataFrame:
-    rows = extracts.distinct()
-    return snapshot_by_timestamp(
-        rows, target, ACCOUNT_KEY, extracted_at="extracted_at", updated_at="updated_at"
-    )

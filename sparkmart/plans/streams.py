@@ -1,19 +1,23 @@
-"""Jobs that keep tables current from the ledger's feeds as these arrive in a folder."""
+"""Jobs that keep tables current from the ledger's feeds as these arrive in a folder.
+
+Given an `inbox` and a `target`, a job takes in the files that have arrived since its last run, and
+then ends. Without an inbox it replays the whole stored feed. A target must keep to one of the two.
+"""
 
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions.quoting import identifier, split_name
 from sparkmart.operators.batches import batches_of, select_batches
 from sparkmart.operators.checks import AcceptedValues, NotNull, Relationship, mark_offences
 from sparkmart.operators.history import read_history
-from sparkmart.operators.relations import new_schema
 from sparkmart.plans import ledger
-from sparkmart.plans.inputs import SCHEMAS, read_input
+from sparkmart.plans.inputs import read_input
+from sparkmart.plans.targets import target_table
 from sparkmart.streaming import sinks
 from sparkmart.streaming.feeds import FileFeed, Sink
-from sparkmart.workspace import new_folder
 
 __all__ = [
     "stream_append",
@@ -23,43 +27,55 @@ __all__ = [
     "stream_daily_totals",
 ]
 
-_BATCH_COLUMNS = {"postings": "batch_no", "account_extracts": "extracted_at"}
-_DELIVERIES = 3
+_REPLAY_INSTALMENTS = 3
 
 
-def stream_append(spark: SparkSession, folder: str) -> DataFrame:
+def stream_append(
+    spark: SparkSession, folder: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Store each journal entry exactly once, however often and however late it is delivered."""
-    target = f"{new_schema(spark, 'stream')}.entries"
-    _replay(spark, folder, "postings", sinks.append_once(target, "journal_seq"))
+    target = target_table(spark, target, "stream.entries")
+    sink = sinks.append_once(target, "journal_seq")
+    _stream(read_input(spark, folder, "postings"), "batch_no", inbox, sink, target)
     return spark.table(target)
 
 
-def stream_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each posting's newest version, and quarantine the entries that name no posting."""
-    schema = new_schema(spark, "stream")
+def stream_merge(
+    spark: SparkSession, folder: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Keep each posting's newest version, and quarantine the entries that name no posting.
+
+    The quarantine is the table `<target>__quarantine`.
+    """
+    target = target_table(spark, target, "stream.postings")
     sink = sinks.upsert_newest(
-        f"{schema}.postings",
+        target,
         ledger.POSTING_KEY,
         newer_by=ledger.POSTING_VERSION,
         row_id="journal_seq",
-        quarantine=f"{schema}.quarantine",
+        quarantine=f"{target}__quarantine",
         layout=ledger.CURRENT_BY_BATCH,
     )
-    _replay(spark, folder, "postings", sink)
-    return spark.table(f"{schema}.postings").select(*read_input(spark, folder, "postings").columns)
+    postings = read_input(spark, folder, "postings")
+    _stream(postings, "batch_no", inbox, sink, target)
+    return spark.table(target).select(*postings.columns)
 
 
-def stream_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def stream_snapshot(
+    spark: SparkSession, folder: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep account history in which a version that arrives late still gets its proper place."""
-    target = f"{new_schema(spark, 'stream')}.account_history"
+    target = target_table(spark, target, "stream.account_history")
     sink = sinks.keep_history(
         target, ledger.ACCOUNT_KEY, extracted_at="extracted_at", updated_at="updated_at"
     )
-    _replay(spark, folder, "account_extracts", sink)
+    _stream(read_input(spark, folder, "account_extracts"), "extracted_at", inbox, sink, target)
     return read_history(spark, target).drop("extracted_at")
 
 
-def stream_checks(spark: SparkSession, folder: str) -> DataFrame:
+def stream_checks(
+    spark: SparkSession, folder: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep, per batch, how many rows are repeats or have a missing or unknown account or status."""
 
     def count_failures(entries: DataFrame) -> DataFrame:
@@ -77,7 +93,7 @@ def stream_checks(spark: SparkSession, folder: str) -> DataFrame:
             *[F.sum(copies * F.col(name).cast("int")).alias(name) for name in rules],
         )
 
-    target = f"{new_schema(spark, 'stream')}.check_counts"
+    target = target_table(spark, target, "stream.check_counts")
     sink = sinks.keep_totals(
         target,
         count_failures,
@@ -85,12 +101,14 @@ def stream_checks(spark: SparkSession, folder: str) -> DataFrame:
         columns=["batch_no", "account_id", "status"],
         group_by=["batch_no"],
     )
-    _replay(spark, folder, "postings", sink)
+    _stream(read_input(spark, folder, "postings"), "batch_no", inbox, sink, target)
     counts = ["n_rows", "n_null", "n_repeats", "n_unaccepted", "n_orphans"]
     return spark.table(target).select("batch_no", *counts)
 
 
-def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, folder: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep the number, amount and newest time of the journal entries per day and territory."""
 
     def daily_activity(entries: DataFrame) -> DataFrame:
@@ -112,7 +130,7 @@ def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
 
-    target = f"{new_schema(spark, 'stream')}.daily_activity"
+    target = target_table(spark, target, "stream.daily_activity")
     sink = sinks.keep_totals(
         target,
         daily_activity,
@@ -121,21 +139,34 @@ def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
         group_by=["updated_on", "territory"],
         maxima=["newest"],
     )
-    _replay(spark, folder, "postings", sink)
+    _stream(read_input(spark, folder, "postings"), "batch_no", inbox, sink, target)
     return spark.table(target)
 
 
-def _replay(spark: SparkSession, folder: str, table: str, sink: Sink) -> None:
-    """Deliver a whole stored feed to a new inbox in a few instalments, and stream it to the sink.
+def _stream(
+    stored: DataFrame, batch_column: str, inbox: str | None, sink: Sink, target: str
+) -> None:
+    """The stream's progress is kept in the folder of the target's schema, and lasts as long."""
+    spark = stored.sparkSession
+    schema, name = split_name(target)
+    home = f"{spark.catalog.getDatabase(identifier(schema)).locationUri}/_streams/{name}"
+    feed = FileFeed(spark, inbox or f"{home}/inbox", stored.schema, f"{home}/progress")
+    if inbox:
+        feed.drain(sink)
+    else:
+        _replay(stored, batch_column, feed, sink)
+    # The stream writes from a session of its own, so this one may remember older files.
+    spark.catalog.refreshTable(target)
+
+
+def _replay(stored: DataFrame, batch_column: str, feed: FileFeed, sink: Sink) -> None:
+    """Deliver a stored feed in a few instalments.
 
-    The stream stops after each instalment and resumes from its stored progress, as it does when a
-    scheduler starts it at intervals.
+    The stream stops after each and resumes from its stored progress, as it does when a scheduler
+    starts it at intervals.
     """
-    home = new_folder(spark, f"{table}_feed")
-    feed = FileFeed(spark, f"{home}/inbox", SCHEMAS[table], f"{home}/progress")
-    rows, batch_column = read_input(spark, folder, table), _BATCH_COLUMNS[table]
-    labels = [batch.label for batch in batches_of(rows, batch_column)]
-    cuts = sorted({len(labels) * i // _DELIVERIES for i in range(_DELIVERIES + 1)})
-    for start, end in pairwise(cuts):
-        feed.deliver(select_batches(rows, batch_column, labels[start:end]))
+    labels = [batch.label for batch in batches_of(stored, batch_column)]
+    cuts = {len(labels) * i // _REPLAY_INSTALMENTS for i in range(_REPLAY_INSTALMENTS + 1)}
+    for start, end in pairwise(sorted(cuts)):
+        feed.deliver(select_batches(stored, batch_column, labels[start:end]))
         feed.drain(sink)

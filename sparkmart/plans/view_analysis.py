@@ -10,7 +10,7 @@ from sparkmart.functions.view_text import view_body
 from sparkmart.plans.inputs import read_input, read_texts
 
 __all__ = [
-    "regexp_replace_first",
+    "view_bodies",
     "view_dependencies",
     "drop_cascade",
     "view_rebuild_order",
@@ -19,7 +19,7 @@ __all__ = [
 ]
 
 
-def regexp_replace_first(spark: SparkSession, folder: str) -> DataFrame:
+def view_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce each definition to the body from which the view can be created under another name."""
     views = read_input(spark, folder, "catalog_views")
     return views.select(*STORED_RELATION, view_body("view_definition").alias("body"))

@@ -18,11 +18,11 @@ from sparkmart.operators.checks import (
 )
 from sparkmart.operators.docs import Docs, persist_docs
 from sparkmart.operators.history import VALID_TO, snapshot_by_columns
-from sparkmart.operators.relations import create_schema, new_schema
 from sparkmart.operators.tables import build_table
 from sparkmart.operators.views import build_view
 from sparkmart.plans import ledger
 from sparkmart.plans.inputs import read_input
+from sparkmart.plans.targets import target_schema
 from sparkmart.workspace import run_together
 
 __all__ = ["warehouse_build"]
@@ -51,8 +51,7 @@ def warehouse_build(spark: SparkSession, folder: str, schema: str | None = None)
     Every step takes its starting point from what is stored. So the job can be run on a schedule as
     deliveries arrive in `folder`, and after a stop it is simply run again.
     """
-    schema = schema or new_schema(spark, "warehouse")
-    create_schema(spark, schema)
+    schema = target_schema(spark, schema, "warehouse")
     read = partial(read_input, spark, folder)
     branches, postings, history = run_together(
         spark,
@@ -77,10 +76,9 @@ def merge_new_batches(feed: DataFrame, target: str) -> DataFrame:
     Newer versions win, so merging a delivery again after a stop is harmless.
     """
     log = BatchLog(feed.sparkSession, target)
-    finished = log.finished()
-    pending = [batch.label for batch in batches_of(feed, "batch_no") if batch.label not in finished]
-    if pending:
-        ledger.merge_current_postings(select_batches(feed, "batch_no", pending), target)
+    if pending := log.pending(batches_of(feed, "batch_no")):
+        labels = [batch.label for batch in pending]
+        ledger.merge_current_postings(select_batches(feed, "batch_no", labels), target)
         log.record(pending)
     return feed.sparkSession.table(target)
 
@@ -88,7 +86,7 @@ def merge_new_batches(feed: DataFrame, target: str) -> DataFrame:
 def record_accounts(extracts: DataFrame, target: str) -> DataFrame:
     """Add the new extracts to the account history. The source's own change times aren't trusted."""
     return snapshot_by_columns(
-        extracts.drop("updated_at").distinct(),
+        extracts.drop("updated_at"),
         target,
         ledger.ACCOUNT_KEY,
         extracted_at="extracted_at",

@@ -41,9 +41,19 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bucket_count(spark: SparkSession) -> int:
-    """The number of buckets for a new keyed table; by default one per core of the cluster."""
-    return int(spark.conf.get(BUCKETS, str(spark.sparkContext.defaultParallelism)))
+    """The number of buckets for a new keyed table; by default one per core of the cluster.
+
+    A cluster that grows on demand may have next to no cores yet, so there its shuffles decide.
+    """
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    default = shuffle_partitions(spark) if grows else spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BUCKETS, str(default)))
 
 
 def group_rows(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from sparkmart.operators.relations import new_schema
+from sparkmart.plans.inputs import input_path, read_input
 from sparkmart.session import BROADCAST_BYTES, BUCKETS, GROUP_ROWS, build_session
 from sparkmart.workspace import small_frame
 from tests.awkward_tables import write_tables
@@ -42,6 +43,21 @@ def inputs(spark, tmp_path_factory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="session")
+def earlier_input(spark, inputs, tmp_path_factory) -> str:
+    """The awkward ledger as it was before its later deliveries arrived."""
+    folder = str(tmp_path_factory.mktemp("earlier"))
+    arrived = {
+        "postings": "batch_no < 10",
+        "account_extracts": "month(extracted_at) < 3",
+        "branches": "true",
+    }
+    for table, condition in arrived.items():
+        rows = read_input(spark, inputs["awkward"], table).where(condition)
+        rows.write.parquet(input_path(folder, table))
+    return folder
+
+
 @pytest.fixture
 def schema(spark) -> str:
     """An empty schema of the test's own."""

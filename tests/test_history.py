@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sparkmart.errors import KeyViolationError
+from sparkmart.errors import ConfigurationError, KeyViolationError
 from sparkmart.operators import history
 from sparkmart.operators.as_of import as_of_join
 from sparkmart.operators.relations import new_schema
@@ -36,6 +36,12 @@ def by_columns(extracts, target):
     )
 
 
+def closing_missing(extract, target):
+    return history.snapshot_closing_missing(
+        extract.drop("updated"), target, ["id"], extracted_at="extracted", checked=["value"]
+    )
+
+
 def fitting_in(extracts, target):
     return history.fit_versions(
         extracts, target, ["id"], extracted_at="extracted", updated_at="updated"
@@ -81,7 +87,25 @@ def test_many_extracts_at_once_follow_the_rule(schema, frame, any_size, strategy
     assert_rows(strategy(frame(EXTRACTS, *rows), f"{schema}.t"), expected_history(rows, strategy))
 
 
-@pytest.mark.parametrize("strategy", [by_timestamp, by_columns])
+@pytest.mark.parametrize("strategy", [by_timestamp, by_columns, closing_missing])
+def test_copies_of_a_row_count_once(schema, frame, any_size, strategy):
+    for row in [(1, 1, "a", 1), (1, 2, None, 2)]:
+        stored = strategy(frame(EXTRACTS, row, row, row), f"{schema}.t")
+    assert_rows(stored, [(1, "a", 1, 2), (1, None, 2, None)])
+
+
+def test_a_missing_key_is_closed_and_can_come_back(schema, frame):
+    by_time = {1: {1: "a", 2: None, 3: "c"}, 2: {1: "a", 3: "C"}, 3: {2: None, 3: "C"}, 4: {3: "C"}}
+    for time in [1, 2, 3, 4, 4, 3, 5]:
+        rows = [(key, time, value, 0) for key, value in by_time.get(time, {}).items()]
+        stored = closing_missing(frame(EXTRACTS, *rows), f"{schema}.t")
+    came_back = [(2, None, 1, 2), (2, None, 3, 4)]
+    assert_rows(stored, [(1, "a", 1, 3), *came_back, (3, "c", 1, 2), (3, "C", 2, None)])
+    with pytest.raises(ConfigurationError, match="one extract"):
+        closing_missing(frame(EXTRACTS, (1, 6, "a", 0), (1, 7, "a", 0)), f"{schema}.t")
+
+
+@pytest.mark.parametrize("strategy", [by_timestamp, by_columns, closing_missing])
 def test_a_refused_or_failed_run_leaves_the_history(spark, schema, frame, strategy):
     target, later = f"{schema}.t", (1, 2, "b", 2)
     before = rows_of(strategy(frame(EXTRACTS, (1, 1, "a", 1)), target))

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from sparkmart.errors import KeyViolationError
 from sparkmart.operators import partitions
-from sparkmart.operators.batches import BatchLog, batches_of, load_batches, write_batch
+from sparkmart.operators.batches import BatchLog, batches_of, load_batches, new_batches, write_batch
 from sparkmart.operators.cursors import append_new
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.merges import merge, merge_newest
+from sparkmart.operators.merges import merge, merge_newest, replace_by_key
 from sparkmart.operators.publishing import recover
-from sparkmart.operators.relations import create_schema
+from sparkmart.operators.relations import create_schema, drop_relation
 from sparkmart.operators.totals import update_current_totals
-from tests.support import Stopped, assert_rows, failing, files_of, interrupted, names_in
+from tests.support import Stopped, assert_rows, failing, files_of, folder_of, interrupted, names_in
 
 CURSORED = "id int, seen int"
 VERSIONS = "id int, version int, amount int, month string"
@@ -66,6 +66,48 @@ def test_batches_are_loaded_once_in_ascending_order(spark, schema, frame):
     assert_rows(spark.table(target), rows)
 
 
+def test_files_that_the_catalog_never_learned_of_are_not_doubled(spark, schema, frame):
+    target, rows = f"{schema}.t", [(1, 1), (2, 2)]
+    first, second = batches_of(frame("id int, batch int", *rows), "batch")
+    load_batches(spark, [first], target, "batch")
+    second.rows.drop("batch").write.parquet(str(folder_of(spark, target) / "batch=2"))
+    load_batches(spark, [first, second], target, "batch")
+    assert_rows(spark.table(target), rows)
+
+
+def test_the_record_of_batches_lasts_exactly_as_long_as_its_table(spark, schema, frame):
+    target, columns = f"{schema}.t", "id int, batch string"
+    load_batches(spark, batches_of(frame(columns), "batch"), target, "batch")
+    assert BatchLog(spark, target).finished() == set()
+
+    batches = batches_of(frame(columns, (1, "it's 100% {url}")), "batch")
+    assert load_batches(spark, batches, target, "batch") == ["it's 100% {url}"]
+    assert load_batches(spark, batches, target, "batch") == []
+    drop_relation(spark, target)
+    load_batches(spark, batches, target, "batch")
+    assert_rows(spark.table(target), [(1, "it's 100% {url}")])
+
+
+def test_a_batch_whose_load_fails_is_offered_again(schema, frame):
+    target, feed = f"{schema}.t", frame(CURSORED, (1, 1), (2, 2), (3, 3))
+    with pytest.raises(Exception, match="made to fail"):
+        for label, rows in new_batches(feed, "seen", target):
+            append_new(failing(rows, "id") if label == "2" else rows, target, "seen")
+    assert [batch.label for batch in new_batches(feed, "seen", target)] == ["2", "3"]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["month"]])
+def test_all_rows_of_a_key_are_replaced_together(spark, schema, frame, any_size, partition_by):
+    target = f"{schema}.t"
+    stored = [(1, 1, 10, "jan"), (1, 2, 11, "feb"), (2, 1, 20, "feb"), (2, 1, 20, "feb")]
+    source = [(1, 0, 12, None), (1, 0, 12, None), (3, 1, 30, "feb")]
+    for rows in (stored, source, source, []):
+        replace_by_key(frame(VERSIONS, *rows), target, ["id"], partition_by)
+    with pytest.raises(KeyViolationError):
+        replace_by_key(frame(VERSIONS, stored[0], (None, 1, 1, "jan")), target, ["id"])
+    assert_rows(spark.table(target), stored[2:] + source)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize("newer_wins", [False, True])
 def test_a_merge_replaces_whole_rows(spark, schema, frame, layout, newer_wins):
@@ -179,7 +221,7 @@ def test_totals_follow_corrections_and_ignore_late_versions(schema, frame):
         assert_rows(totals, [("feb", 1, None), (None, 2, 60)])
 
 
-@pytest.mark.parametrize("statement", range(5))
+@pytest.mark.parametrize("statement", range(6))
 def test_totals_stopped_at_any_statement_count_the_batch_once(spark, schema, frame, statement):
     target, batch = f"{schema}.t", frame(VERSIONS, (1, 2, 11, "feb"), (2, 1, 20, "feb"))
     add_to_totals(frame(VERSIONS, (1, 1, 10, "jan")), target)

@@ -72,8 +72,8 @@ def test_stored_ids_are_read_only_within_the_range_of_a_batch(schema, frame):
         ("check_not_null", "PushedFilters: [IsNull(account_id)]"),
         ("check_accepted_values", "ReadSchema: struct<status:string>"),
         ("resolve_drops", "EqualTo(request_kind,drop)"),
-        ("fetch_first", "TakeOrderedAndProject"),
-        ("count_rows", "ReadSchema: struct<>"),
+        ("largest_postings", "TakeOrderedAndProject"),
+        ("control_total", "ReadSchema: struct<>"),
     ],
 )
 def test_filters_columns_and_limits_are_pushed_down(spark, inputs, job, expected):

@@ -1,15 +1,11 @@
-"""Named sources, CSV files, seeds and SQL databases."""
-
-from unittest.mock import patch
+"""Named sources, CSV files and seeds."""
 
 import pytest
 
-from sparkmart.errors import ColumnMismatchError, ConfigurationError, VerificationError
+from sparkmart.errors import ColumnMismatchError, ConfigurationError
 from sparkmart.operators.tables import build_table
 from sparkmart.plans.inputs import SCHEMAS, read_input
-from sparkmart.session import JDBC_URL
 from sparkmart.sources.csv_files import read_csv, write_csv
-from sparkmart.sources.databases import Database, configured_url
 from sparkmart.sources.lines import read_lines, write_lines
 from sparkmart.sources.registry import Source, Sources
 from sparkmart.sources.seeds import SeedColumn, load_seed, seed_columns
@@ -94,33 +90,3 @@ def test_declared_seed_columns_override_inferred_ones(frame):
         seed_columns(frame(LINES, *rows), [SeedColumn("gone")])
     with pytest.raises(ColumnMismatchError, match="field 1"):
         seed_columns(frame(LINES, *rows, ("c", 1, "other")))
-
-
-@pytest.fixture(scope="module")
-def database(spark):
-    return Database(spark, configured_url(spark))
-
-
-def test_a_database_table_is_replaced_appended_to_and_read_in_ranges(database, frame):
-    columns, rows = "id bigint, name string", [(1, ""), (1, ""), (None, None), (2**40, "é ")]
-    database.write(frame("other int", (1,)), "t", "replace")
-    database.write(frame(columns, *rows[:1]), "t", "replace")
-    database.write(frame(columns, *rows[1:]), "t", "append")
-    for ranges in (1, 5):
-        read = database.read("t", split_by="id", ranges=ranges)
-        assert read.rdd.getNumPartitions() == ranges
-        assert_rows(read, rows)
-
-
-def test_a_database_write_that_doubles_rows_is_noticed(database, frame):
-    with patch.object(Database, "_count", return_value=2), pytest.raises(VerificationError):
-        database.write(frame("id int", (1,)), "doubled", "replace")
-
-
-def test_a_cluster_needs_a_database_address(spark):
-    with patch("sparkmart.sources.databases.is_local", return_value=False):
-        with pytest.raises(ConfigurationError):
-            configured_url(spark)
-        # A made-up address; nothing connects to it.
-        with settings(spark, {JDBC_URL: "jdbc:example://db.invalid/ledger"}):
-            assert configured_url(spark) == "jdbc:example://db.invalid/ledger"

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from sparkmart.errors import ConfigurationError
 from sparkmart.operators.history import read_history
 from sparkmart.streaming import sinks
 from sparkmart.streaming.feeds import FileFeed
@@ -82,6 +83,17 @@ def test_totals_count_each_delivery_once_and_recognise_old_rows(spark, schema, s
     assert_rows(spark.table(f"{schema}.t"), [(1, 5, 3, 30), (2, 2, 2, 5), (None, 2, 1, 30)])
 
 
+def test_totals_refuse_a_stream_that_has_lost_its_progress(schema, frame):
+    def summarize(entries):
+        return entries.groupBy("id").count()
+
+    target = f"{schema}.t"
+    sink = sinks.keep_totals(target, summarize, row_id="seq", columns=["id"], group_by=["id"])
+    sink(frame(COLUMNS, *DELIVERIES[0]), 7)
+    with pytest.raises(ConfigurationError, match="at run 7"):
+        sink(frame(COLUMNS, *DELIVERIES[1]), 0)
+
+
 def test_a_running_stream_picks_up_new_files(spark, schema, frame, feed):
     feed.deliver(frame(COLUMNS, *DELIVERIES[0]))
     query = feed.follow(sinks.append_once(f"{schema}.t", "seq"), "100 milliseconds")

@@ -1,37 +1,21 @@
-"""The whole warehouse, the command line, and the shared folder that they work in."""
+"""The whole warehouse, and the shared folder that it works in."""
 
 from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
 
-from sparkmart import cli
 from sparkmart.errors import ConfigurationError
 from sparkmart.operators.batches import BatchLog
 from sparkmart.operators.history import read_history
 from sparkmart.plans import all_jobs, equivalent_sql
 from sparkmart.plans.catalog_reports import catalog_export
-from sparkmart.plans.inputs import input_path, read_input
-from sparkmart.plans.models import fetch_first
+from sparkmart.plans.models import largest_postings
 from sparkmart.plans.warehouse import warehouse_build
 from sparkmart.workspace import new_folder, shared_folder
 from tests.support import Stopped, assert_matches_sql, assert_rows, files_of, names_in
 
 
-@pytest.fixture
-def earlier_input(spark, inputs, tmp_path):
-    """The awkward tables as they were before their later deliveries arrived."""
-    arrived = {
-        "postings": "batch_no < 10",
-        "account_extracts": "month(extracted_at) < 3",
-        "branches": "true",
-    }
-    for table, condition in arrived.items():
-        rows = read_input(spark, inputs["awkward"], table).where(condition)
-        rows.write.parquet(input_path(str(tmp_path), table))
-    return str(tmp_path)
-
-
 def test_the_warehouse_catches_up_after_a_stop_and_then_stays_put(
     spark, schema, inputs, earlier_input
 ):
@@ -66,22 +50,10 @@ def test_an_export_replaces_the_earlier_one(spark, schema, inputs):
 
 
 def test_a_preview_of_no_rows_still_has_its_columns(spark, inputs):
-    preview = fetch_first(spark, inputs["awkward"], n_rows=0)
+    preview = largest_postings(spark, inputs["awkward"], n_rows=0)
     assert (len(preview.columns), preview.count()) == (4, 0)
 
 
-def test_the_command_line_lists_and_runs_jobs(spark, schema, inputs, tmp_path, capsys):
-    cli.main(["jobs"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
-
-    with patch.object(cli, "build_session", return_value=spark):
-        output = str(tmp_path / "result")
-        cli.main(["run", "count_rows", "--input", inputs["empty"], "--output", output])
-        assert_rows(spark.read.parquet(output), [(0,)])
-        cli.main(["build", "--input", inputs["empty"], "--schema", schema])
-        assert "monthly_activity" in names_in(spark, schema)
-
-
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
