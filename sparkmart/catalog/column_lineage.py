@@ -1,10 +1,10 @@
 """Which views, and which of their columns, depend on a column.
 
 Definitions are scanned with patterns. These understand qualified and bare column names, aliases,
-expressions, `*` and `alias.*`. A name that can't be tied to one of a view's relations, for instance
-because it passes through a subquery, counts for each of them that has such a column. Only the
-outermost select list defines view columns, so a column that a subquery renames, or a later branch
-of a union supplies, is traced to the view but not to one of its columns.
+expressions, `*`, `alias.*`, unions, and a list of column names after the view's own. A name that
+can't be tied to one of a view's relations, for instance because it passes through a subquery,
+counts for each of them that has such a column. Only the outermost select lists define view columns,
+so a column that a subquery renames is traced to the view but not to one of its columns.
 """
 
 from functools import reduce
@@ -33,9 +33,10 @@ _NESTING = 12
 _PARENTHESES = reduce(
     lambda inner, _: rf"\((?:[^()]++|{inner})*+\)", range(_NESTING), r"\([^()]*+\)"
 )
+_LIST_END = keyword("FROM|UNION|EXCEPT|INTERSECT")
 _SELECT_LIST = (
-    rf"\A(?:{_PARENTHESES}|(?!{keyword('SELECT')})[^()])*+SELECT"
-    rf"(?:{SPACE}++{keyword('DISTINCT|ALL')})?((?:{_PARENTHESES}|(?!{keyword('FROM')})[^()])*+)"
+    rf"\G(?:{_PARENTHESES}|(?!{keyword('SELECT')})[^()])*+SELECT"
+    rf"(?:{SPACE}++{keyword('DISTINCT|ALL')})?((?:{_PARENTHESES}|(?!{_LIST_END})[^()])*+)"
 )
 _SELECT_ITEM = rf"(?:{_PARENTHESES}|[^,()]++)++"
 _LAST_WORD = rf"(?<!{WORD_CHARACTER})({WORD}){SPACE}*+\z"
@@ -99,11 +100,16 @@ def _uses(views: DataFrame) -> DataFrame:
     Each source also has a row without a column.
     """
     unquoted = F.upper(F.replace(code_only("view_definition"), F.lit('"')))
-    query = F.regexp_replace(F.regexp_replace(unquoted, _HEAD, ""), _WHOLE_RELATION, " $1 ")
+    query = F.regexp_replace(F.regexp_replace("text", _HEAD, ""), _WHOLE_RELATION, " $1 ")
+    head_list = F.regexp_extract(F.regexp_extract("text", _HEAD, 0), r"\(([^()]*+)\)", 1)
+    declared = F.regexp_extract_all(head_list, F.lit(WORD), 0)
+    passages = _passages(F.col("query"), F.col("branches"), F.col("declared"))
     mentions = (
-        views.select(relation_node().alias("view"), computed_once(query).alias("query"))
+        views.select(relation_node().alias("view"), computed_once(unquoted).alias("text"))
+        .select("view", declared.alias("declared"), computed_once(query).alias("query"))
         .withColumn("sources", computed_once(_sources(F.col("query"))))
-        .select("view", "sources", F.inline(_passages(F.col("query"))))
+        .withColumn("branches", computed_once(_branches(F.col("query"))))
+        .select("view", "sources", F.inline(passages))
         .select("view", "sources", "output", F.explode("names").alias("name"))
     )
     parts = F.split("name", r"\.")
@@ -126,22 +132,42 @@ def _sources(query: Column) -> Column:
     return F.zip_with(names, aliases, source)
 
 
-def _passages(query: Column) -> Column:
-    """The names in each item of the select list with its output column, then those in all of it."""
+def _names_in(text: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(text, _DECLARATION, " "), F.lit(_MENTION), 0)
 
-    def names_in(text: Column) -> Column:
-        return F.regexp_extract_all(F.regexp_replace(text, _DECLARATION, " "), F.lit(_MENTION), 0)
+
+def _branches(query: Column) -> Column:
+    """Per outermost select list, its items: each with its own output name and the names in it."""
 
     def select_item(item: Column) -> Column:
         output = F.get(F.regexp_extract_all(item, F.lit(_LAST_WORD)), 0)
         stars = F.regexp_extract_all(item, F.lit(_STAR_ITEM))
-        return F.struct(output.alias("output"), F.concat(names_in(item), stars).alias("names"))
+        return F.struct(output.alias("output"), F.concat(_names_in(item), stars).alias("names"))
+
+    def items(select_list: Column) -> Column:
+        return F.transform(F.regexp_extract_all(select_list, F.lit(_SELECT_ITEM), 0), select_item)
+
+    return F.transform(F.regexp_extract_all(query, F.lit(_SELECT_LIST)), items)
+
+
+def _passages(query: Column, branches: Column, declared: Column) -> Column:
+    """The names in each select item with the view column that it feeds, then those in all of it.
+
+    A view's columns are named by position: as declared, or else as in its first branch.
+    """
+    outputs = F.when(F.size(declared) > 0, declared).otherwise(F.get(branches, 0).output)
+
+    def renamed(item: Column, name: Column) -> Column:
+        return item.withField("output", F.coalesce(name, item.output))
+
+    def named_by_position(items: Column) -> Column:
+        lines_up = F.size(items) == F.size(outputs)
+        return F.when(lines_up, F.zip_with(items, outputs, renamed)).otherwise(items)
 
     nothing = F.lit(None).cast("string")
-    anywhere = F.array_union(names_in(query), F.array(nothing))
+    anywhere = F.array_union(_names_in(query), F.array(nothing))
     whole_query = F.struct(nothing.alias("output"), anywhere.alias("names"))
-    items = F.regexp_extract_all(F.regexp_extract(query, _SELECT_LIST, 1), F.lit(_SELECT_ITEM), 0)
-    return F.array_append(F.transform(items, select_item), whole_query)
+    return F.array_append(F.flatten(F.transform(branches, named_by_position)), whole_query)
 
 
 def _expand_stars(uses: DataFrame, columns: DataFrame) -> DataFrame:

@@ -176,24 +176,37 @@ def append_problems(requests: DataFrame, columns: DataFrame) -> DataFrame:
     """Per append request, the positions at which source and target columns don't line up.
 
     The problem is the first that applies of 'no_source', 'no_target', 'name', 'type' and
-    'narrower'. Requests of which either relation is unknown are left out.
+    'narrower'. Requests of which either relation is unknown are left out. Each pair of relations is
+    compared once, however many requests name it.
     """
-    shape = F.struct(
-        folded("column_name").alias("name"), folded("data_type").alias("type"), *TYPE_SIZES
+    pair = F.struct(
+        F.struct(*RELATION).alias("source"),
+        F.struct(*folded_relation("to_schema", "to_name")).alias("target"),
     )
-    shapes = columns.select(*folded_relation(), "ordinal_position", shape.alias("shape"))
-    known = shapes.select(*RELATION).distinct()
-    appends = requests_of(requests, "append")
+    appends = requests_of(requests, "append").select("request_id", pair.alias("pair"))
+    pairs = appends.groupBy("pair").agg(F.min("request_id").alias("pair_id"))
+    problems = _positional_problems(_columns_of_both_sides(pairs, columns))
+    asked = lookup(appends, pairs, ["pair"]).drop("pair")
+    return lookup(asked, problems, ["pair_id"]).drop("pair_id")
 
-    def side(name: str, own: list[str], opposite: list[str]) -> DataFrame:
-        possible = lookup(appends, known.toDF(*opposite), opposite, "left_semi")
-        listed = possible.join(shapes.toDF(*own, "ordinal_position", name), own)
-        return listed.select("request_id", "ordinal_position", name)
 
-    destination = ["to_schema", "to_name"]
-    pairs = side("source", RELATION, destination).join(
-        side("target", destination, RELATION), ["request_id", "ordinal_position"], "full"
+def _columns_of_both_sides(pairs: DataFrame, columns: DataFrame) -> DataFrame:
+    """Per pair_id, the columns of its source and target: is_target, ordinal_position and shape."""
+    sides = F.posexplode(F.array("pair.source", "pair.target")).alias("side", "relation")
+    relations = pairs.select("pair_id", sides).select(
+        "pair_id", (F.col("side") == 1).alias("is_target"), "relation.*"
     )
+    shape = F.struct(
+        folded("column_name").alias("name"), folded("data_type").alias("type"), *TYPE_SIZES
+    ).alias("shape")
+    listed = relations.join(columns.select("*", *folded_relation()), RELATION)
+    return checkpoint(listed.select("pair_id", "is_target", "ordinal_position", shape))
+
+
+def _positional_problems(listed: DataFrame) -> DataFrame:
+    is_target, place = F.col("is_target"), ["pair_id", "ordinal_position"]
+    sources = listed.where(~is_target).select(*place, F.col("shape").alias("source"))
+    targets = listed.where(is_target).select(*place, F.col("shape").alias("target"))
     source, target = F.col("source"), F.col("target")
     narrower = F.greatest(*[target[size] < source[size] for size in TYPE_SIZES])
     problem = (
@@ -203,14 +216,15 @@ def append_problems(requests: DataFrame, columns: DataFrame) -> DataFrame:
         .when(source["type"] != target["type"], "type")
         .when(narrower, "narrower")
     )
-    found = pairs.select(
-        "request_id",
-        "ordinal_position",
+    compared = sources.join(targets, place, "full").select(
+        *place,
         source["name"].alias("source_column"),
         target["name"].alias("target_column"),
         problem.alias("problem"),
     )
-    return found.where(F.col("problem").isNotNull()).distinct()
+    sides = listed.groupBy("pair_id").agg((F.min(is_target) < F.max(is_target)).alias("has_both"))
+    found = compared.where(F.col("problem").isNotNull())
+    return lookup(found, sides.where("has_both"), ["pair_id"], "left_semi").distinct()
 
 
 def _numbered_per_request(rows: DataFrame, order_by: list[str], largest: int) -> DataFrame:

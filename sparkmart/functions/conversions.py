@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.text import matches_whole
 
 _TEXT_TYPES = ("string", "varchar", "char")
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 _SIZED_TYPE = re.compile(r"\w+\((\d+)(?:,(\d+))?\)")
 
 
@@ -57,7 +58,7 @@ def spells(text: Column, type_name: str) -> Column:
     if wanted.family == "boolean":
         return is_boolean(text)
     in_range = text.try_cast(type_name).isNotNull()
-    if wanted.family in ("tinyint", "smallint", "int", "bigint"):
+    if wanted.family in _INTEGER_TYPES:
         return matches_whole(text, "-?[0-9]+") & in_range
     if wanted.family == "decimal":
         whole = f"-?[0-9]{{1,{max(wanted.precision - wanted.scale, 1)}}}"
@@ -66,6 +67,18 @@ def spells(text: Column, type_name: str) -> Column:
     return in_range
 
 
+def always_fits(old_type: str, new_type: str) -> bool:
+    """Whether the two types alone show that every value `fits`."""
+    old, new = type_parts(old_type), type_parts(new_type)
+    if old.family in _INTEGER_TYPES and new.family in _INTEGER_TYPES:
+        return _INTEGER_TYPES.index(old.family) <= _INTEGER_TYPES.index(new.family)
+    if old.family == new.family == "decimal":
+        return old.scale <= new.scale and old.precision - old.scale <= new.precision - new.scale
+    if old.family == new.family == "varchar":
+        return old.length <= new.length
+    return new_type in (old_type, "string")
+
+
 def fits(value: Column, old_type: str, new_type: str) -> Column:
     """Whether a value survives a change of type without being nulled, wrapped or cut."""
     if {type_parts(old_type).family, type_parts(new_type).family} & set(_TEXT_TYPES):

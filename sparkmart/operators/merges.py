@@ -30,7 +30,7 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_unique_keys(rows: DataFrame, key: Sequence[str]) -> None:
     """Refuse rows of which any has a null or repeated key."""
-    violations = key_violations(rows, key)
+    violations = checkpoint(key_violations(rows, key))
     if violations.count():
         raise KeyViolationError(f"the source has null or repeated {list(key)}", violations)
 

@@ -11,7 +11,8 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from sparkmart.functions.quoting import identifier, literal, qualified
-from sparkmart.operators.definitions import Definition, describe
+from sparkmart.operators.definitions import describe
+from sparkmart.operators.folders import TableFolder
 from sparkmart.operators.properties import set_properties
 from sparkmart.operators.relations import drop_relation
 
@@ -38,9 +39,9 @@ def clear_partition(spark: SparkSession, table: str, partition: Partition) -> No
 def seal_patch(spark: SparkSession, patch: str, replaced: Sequence[Partition]) -> None:
     """Mark a patch as complete. Of the `replaced` partitions, those without rows will just go."""
     _add_partitions(spark, patch, replaced)
-    folders = _PartitionFolders(spark, patch, describe(spark, patch))
-    for name in folders.names:
-        folders.ensure(name)
+    folder = TableFolder(spark, describe(spark, patch))
+    for name in _folder_names(spark, patch):
+        folder.make_folder(name)
     set_properties(spark, patch, {_SEALED: "true"})
 
 
@@ -51,41 +52,20 @@ def settle_patch(spark: SparkSession, patch: str, target: str) -> None:
     """
     prepared, stored = describe(spark, patch), describe(spark, target)
     if stored is not None and _SEALED in prepared.properties:
-        folders = _PartitionFolders(spark, patch, prepared)
-        waiting = [name for name in folders.names if folders.exists(name)]
-        emptied = {name for name in waiting if folders.is_empty(name)}
-        filled = [name for name in folders.names if name not in emptied]
+        folder, names = TableFolder(spark, prepared), _folder_names(spark, patch)
+        waiting = [name for name in names if folder.exists(name)]
+        emptied = {name for name in waiting if folder.is_empty(name)}
+        filled = [name for name in names if name not in emptied]
 
         _drop_partitions(spark, target, [_partition_of(name) for name in waiting])
         for name in sorted(set(waiting) - emptied):
-            folders.move(name, stored.location)
+            folder.move(name, stored)
         _add_partitions(spark, target, [_partition_of(name) for name in filled])
     drop_relation(spark, patch)
 
 
-class _PartitionFolders:
-    """The folders of a table's partitions, on whichever file system they lie."""
-
-    def __init__(self, spark: SparkSession, table: str, definition: Definition):
-        self.names = [row[0] for row in spark.sql(f"SHOW PARTITIONS {qualified(table)}").collect()]
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path(definition.location)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def ensure(self, name: str) -> None:
-        self._files.mkdirs(self._path(self._root, name))
-
-    def exists(self, name: str) -> bool:
-        return self._files.exists(self._path(self._root, name))
-
-    def is_empty(self, name: str) -> bool:
-        return not self._files.listStatus(self._path(self._root, name))
-
-    def move(self, name: str, location: str) -> None:
-        source, destination = self._path(self._root, name), self._path(location, name)
-        self._files.mkdirs(destination.getParent())
-        if self._files.exists(destination) or not self._files.rename(source, destination):
-            raise OSError(f"could not move {source} to {destination}")
+def _folder_names(spark: SparkSession, table: str) -> list[str]:
+    return [row[0] for row in spark.sql(f"SHOW PARTITIONS {qualified(table)}").collect()]
 
 
 def _partition_of(folder: str) -> Partition:

@@ -9,6 +9,7 @@ A target must have one writer at a time, and its name is missing between the two
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -18,7 +19,8 @@ from pyspark.sql import SparkSession
 
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified, split_name
-from sparkmart.operators.definitions import Definition, describe
+from sparkmart.operators.definitions import Definition, declare, describe
+from sparkmart.operators.folders import move_files
 from sparkmart.operators.partitions import Partition, seal_patch, settle_patch
 from sparkmart.operators.relations import (
     drop_relation,
@@ -32,6 +34,7 @@ from sparkmart.workspace import unique_suffix
 log = logging.getLogger(__name__)
 
 _HELPER = re.compile(r"tmp__(?P<target>\w+)__(?P<role>[a-z]+)_(?P<suffix>[0-9a-f]{12})")
+_PUBLISHING_ROLES = {"new", "heir", "old", "patch"}
 
 
 def helper_name(target: str, role: str, suffix: str) -> str:
@@ -61,6 +64,19 @@ class Swap:
     def backup(self) -> str:
         return helper_name(self.target, "old", self.suffix)
 
+    @contextmanager
+    def around(self, old: Definition | None, new: Definition) -> Iterator[str]:
+        """Yield the successor's name for a block to build, and publish it if the block succeeds."""
+        try:
+            yield self.successor
+            if old is not None:
+                self.set_aside(old)
+            self.promote(new)
+        except Exception:
+            self.abandon()
+            raise
+        log.info("published %s", self.target)
+
     def set_aside(self, old: Definition) -> None:
         """Free the target's name. From here on, the backup marks the successor as complete."""
         rename_in_schema(self.spark, self.target, self.backup, old)
@@ -95,6 +111,22 @@ class Swap:
             self.abandon()
 
 
+class Handover(Swap):
+    """A swap whose successor starts empty and takes over the files of the old table."""
+
+    @property
+    def successor(self) -> str:
+        return helper_name(self.target, "heir", self.suffix)
+
+    def promote(self, new: Definition) -> None:
+        move_files(self.spark, self.backup, self.successor)
+        super().promote(new)
+
+    def abandon(self) -> None:
+        move_files(self.spark, self.successor, self.backup)
+        super().abandon()
+
+
 def recover(spark: SparkSession, target: str) -> Definition | None:
     """Settle any stopped change of `target`, then return its definition; None if it is absent.
 
@@ -102,15 +134,19 @@ def recover(spark: SparkSession, target: str) -> Definition | None:
     otherwise take that for a first run and start over.
     """
     schema, name = split_name(target)
+    stopped = defaultdict(set)
     for relation in relations_in(spark, schema, f"tmp__{name}__*"):
         helper = _HELPER.fullmatch(split_name(relation)[1])
-        role = helper["role"] if helper and helper["target"] == name else None
-        if role in ("new", "old"):
-            log.warning("settling a stopped rebuild of %s", target)
-            Swap(spark, target, helper["suffix"]).settle()
-        elif role == "patch":
-            log.warning("settling a stopped exchange of partitions of %s", target)
-            settle_patch(spark, relation, target)
+        if helper and helper["target"] == name and helper["role"] in _PUBLISHING_ROLES:
+            stopped[helper["suffix"]].add(helper["role"])
+    for suffix, roles in stopped.items():
+        log.warning("settling a stopped change of %s", target)
+        if "patch" in roles:
+            settle_patch(spark, helper_name(target, "patch", suffix), target)
+        elif "heir" in roles:
+            Handover(spark, target, suffix).settle()
+        else:
+            Swap(spark, target, suffix).settle()
     definition = describe(spark, target)
     if definition is not None and definition.kind == TABLE:
         # Another session may have written since this one last listed the table's files.
@@ -118,26 +154,15 @@ def recover(spark: SparkSession, target: str) -> Definition | None:
     return definition
 
 
-@contextmanager
-def replacing(
-    spark: SparkSession, target: str, old: Definition | None, new: Definition
-) -> Iterator[str]:
-    """Yield the name under which to build the successor, and publish it if the block succeeds."""
-    swap = Swap(spark, target)
-    try:
-        yield swap.successor
-        if old is not None:
-            swap.set_aside(old)
-        swap.promote(new)
-    except Exception:
-        swap.abandon()
-        raise
-    log.info("published %s", target)
+def redeclare(spark: SparkSession, table: str, old: Definition, new: Definition) -> None:
+    """Give a managed table another definition, one under which its present files are valid."""
+    with Handover(spark, table).around(old, new) as successor:
+        declare(spark, successor, new)
 
 
 @contextmanager
 def patching(spark: SparkSession, target: str, replaced: Sequence[Partition]) -> Iterator[str]:
-    """Like `replacing`, for a table that holds the successors of the `replaced` partitions."""
+    """Like `Swap.around`, for a table that holds the successors of the `replaced` partitions."""
     patch = helper_name(target, "patch", unique_suffix())
     try:
         yield patch

@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.errors import RetypeRefusedError
-from sparkmart.functions.conversions import fits, type_parts
+from sparkmart.functions.conversions import always_fits, fits, type_parts
 from sparkmart.functions.quoting import canonical_type, column, qualified
 from sparkmart.operators.definitions import Definition, require_table
 from sparkmart.operators.frames import union_all
-from sparkmart.operators.publishing import recover
+from sparkmart.operators.publishing import recover, redeclare
 from sparkmart.operators.tables import append, replace_table
 from sparkmart.workspace import checkpoint
 
+# Parquet stores these alike; a bound on their length exists only in the catalog.
+_PLAIN_TEXT = {"string", "varchar"}
+
 
 def alter_column_types(
     spark: SparkSession,
@@ -26,6 +29,8 @@ def alter_column_types(
 ) -> DataFrame:
     """Convert columns to new types in a single rewrite of the table, and return the table.
 
+    A change of nothing but the bound of text columns leaves the files as they are.
+
     Retyped columns move to the end, in the order given, unless `keep_position` is set; partition
     columns always stay last. Documentation and layout are kept, and views follow the new types.
 
@@ -36,17 +41,22 @@ def alter_column_types(
     wanted = {old.column(n).name: canonical_type(t) for n, t in new_types.items()}
     rows = spark.table(qualified(table))
 
-    # The list must outlive later rewrites of the table that it is read from.
-    misfits = checkpoint(_misfits(rows, old, wanted, identify_by))
-    if n_misfits := misfits.count():
-        raise RetypeRefusedError(f"{n_misfits} values of {table} don't fit {wanted}", misfits)
+    if doubtful := {n: t for n, t in wanted.items() if not always_fits(old.column(n).type, t)}:
+        # The list must outlive later rewrites of the table that it is read from.
+        misfits = checkpoint(_misfits(rows, old, doubtful, identify_by))
+        if n_misfits := misfits.count():
+            raise RetypeRefusedError(f"{n_misfits} values of {table} don't fit {doubtful}", misfits)
 
     order = old.column_names
     if not keep_position:
         order = [name for name in order if name not in wanted] + list(wanted)
     columns = [replace(c, type=wanted.get(c.name, c.type)) for c in map(old.column, order)]
+    new = replace(old, columns=columns)
+    if _files_stay_valid(old, wanted):
+        redeclare(spark, table, old, new)
+        return spark.table(qualified(table))
     converted = rows.withColumns({name: column(name).cast(t) for name, t in wanted.items()})
-    return replace_table(converted, table, old, replace(old, columns=columns))
+    return replace_table(converted, table, old, new)
 
 
 def append_widening(rows: DataFrame, table: str) -> dict[str, int]:
@@ -69,6 +79,13 @@ def append_widening(rows: DataFrame, table: str) -> dict[str, int]:
     return widened
 
 
+def _files_stay_valid(old: Definition, wanted: Mapping[str, str]) -> bool:
+    """Parquet's columns are found by name, so their order in the files doesn't matter."""
+    types = [*wanted.values(), *(old.column(name).type for name in wanted)]
+    only_text = {type_parts(each).family for each in types} <= _PLAIN_TEXT
+    return only_text and old.is_managed and old.layout.file_format == "parquet"
+
+
 def _misfits(
     rows: DataFrame, old: Definition, wanted: Mapping[str, str], identify_by: Sequence[str]
 ) -> DataFrame:

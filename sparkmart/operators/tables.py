@@ -10,7 +10,7 @@ from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import identifier, qualified
 from sparkmart.operators.definitions import Definition, Layout, columns_of, declare, require_table
 from sparkmart.operators.partitions import Partition, clear_partition, partition_clause
-from sparkmart.operators.publishing import helper_name, patching, recover, replacing
+from sparkmart.operators.publishing import Swap, helper_name, patching, recover
 from sparkmart.operators.relations import drop_relation, require_free_name
 from sparkmart.workspace import unique_suffix
 
@@ -70,7 +70,7 @@ def replace_table(
 ) -> DataFrame:
     """Swap in a table that is declared exactly as `new`, and return it."""
     spark = rows.sparkSession
-    with replacing(spark, target, old, new) as successor:
+    with Swap(spark, target).around(old, new) as successor:
         write_new_table(rows if arranged else new.layout.arrange(rows), successor, new)
     return spark.table(qualified(target))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmart.functions.names import VIEW
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import ColumnDefinition, Definition, declare
-from sparkmart.operators.publishing import recover, replacing
+from sparkmart.operators.publishing import Swap, recover
 from sparkmart.operators.relations import require_free_name
 
 
@@ -44,6 +44,6 @@ def build_view(spark: SparkSession, target: str, query: str) -> DataFrame:
     if old is None or old.kind == VIEW:
         declare(spark, target, new)
     else:
-        with replacing(spark, target, old, new) as successor:
+        with Swap(spark, target).around(old, new) as successor:
             declare(spark, successor, new)
     return spark.table(qualified(target))

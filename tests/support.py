@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from sparkmart.operators.definitions import describe
+from sparkmart.operators.folders import TableFolder
 from sparkmart.operators.relations import relations_in
 
 _DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
@@ -116,6 +117,20 @@ def interrupted(spark, statement: int, error=Stopped):
         yield
 
 
+@contextmanager
+def interrupted_after_one_move(error=Stopped):
+    """Raise `error` once, just after a block has moved its first file or folder."""
+    move, moves = TableFolder.move, count()
+
+    def move_and_fail(*arguments):
+        move(*arguments)
+        if next(moves) == 0:
+            raise error
+
+    with patch.object(TableFolder, "move", move_and_fail):
+        yield
+
+
 @contextmanager
 def written_plans():
     """Collect the plan of each insert into a table that a block makes."""

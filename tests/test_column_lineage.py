@@ -26,6 +26,9 @@ VIEWS = {
     "CONDITION": ("SELECT u.amt FROM S.U u JOIN S.T t ON t.amt = u.id", {None: 1}),
     "NAMESAKE": ("SELECT u.amt, t.id AS amt FROM S.U u JOIN S.T t ON t.id = u.id", {}),
     "MENTIONED": ("SELECT id /* amt */, 'amt' AS text, amt(id) AS f FROM S.T -- amt", {}),
+    "UNITED": ("SELECT id AS n FROM S.U UNION ALL SELECT t.amt FROM S.T t", {None: 1, "N": 1}),
+    "LISTED": ("CREATE VIEW v.listed (a, b) AS SELECT id, (amt + 1) FROM S.T", {None: 1, "B": 1}),
+    "COMMON": ("WITH c AS (SELECT amt FROM S.T) SELECT c.amt AS x FROM c", {None: 1, "X": 1}),
     "SECOND": ("SELECT a.net * 2 AS twice FROM V.ALIASED a", {None: 2, "TWICE": 2}),
     "CASCADED": ("SELECT c.amt FROM V.CONDITION c", {None: 2}),
     "CYCLE": ("SELECT s.twice FROM V.SECOND s JOIN V.CYCLE c ON c.twice", {None: 3, "TWICE": 3}),

@@ -2,13 +2,11 @@
 
 from datetime import datetime
 from functools import partial
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.errors import KeyViolationError
-from sparkmart.operators import partitions
 from sparkmart.operators.batches import BatchLog, batches_of, load_batches, new_batches, write_batch
 from sparkmart.operators.cursors import append_new
 from sparkmart.operators.definitions import Layout
@@ -16,7 +14,16 @@ from sparkmart.operators.merges import merge, merge_newest, replace_by_key
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.relations import create_schema, drop_relation
 from sparkmart.operators.totals import update_current_totals
-from tests.support import Stopped, assert_rows, failing, files_of, folder_of, interrupted, names_in
+from tests.support import (
+    Stopped,
+    assert_rows,
+    failing,
+    files_of,
+    folder_of,
+    interrupted,
+    interrupted_after_one_move,
+    names_in,
+)
 
 CURSORED = "id int, seen int"
 VERSIONS = "id int, version int, amount int, month string"
@@ -168,15 +175,9 @@ def test_a_merge_stopped_at_any_statement_ends_up_undone_or_done(spark, schema,
 
 
 def test_a_merge_stopped_between_two_partitions_is_completed_by_the_next(spark, schema, frame):
-    folders = partitions._PartitionFolders
-    target, move = f"{schema}.t", folders.move
-
-    def move_one_and_stop(*arguments):
-        move(*arguments)
-        raise Stopped
-
+    target = f"{schema}.t"
     merge(frame(VERSIONS, *BEFORE), target, ["id"], BY_MONTH)
-    with patch.object(folders, "move", move_one_and_stop), pytest.raises(Stopped):
+    with interrupted_after_one_move(), pytest.raises(Stopped):
         merge(frame(VERSIONS, *AFTER[:2]), target, ["id"])
     merge(frame(VERSIONS, (4, 1, 40, "may")), target, ["id"])
     assert_rows(spark.table(target), [*AFTER, (4, 1, 40, "may")])

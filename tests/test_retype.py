@@ -7,13 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.errors import RetypeRefusedError
-from sparkmart.functions.conversions import fits
+from sparkmart.functions.conversions import always_fits, fits
 from sparkmart.operators.definitions import Layout, describe
 from sparkmart.operators.docs import Docs, filled_slots, persist_docs
+from sparkmart.operators.publishing import recover
 from sparkmart.operators.retype import alter_column_types, append_widening
 from sparkmart.operators.tables import append, build_table
 from sparkmart.operators.views import build_view
-from tests.support import assert_rows, files_of, names_in
+from tests.support import (
+    Stopped,
+    assert_rows,
+    files_of,
+    interrupted,
+    interrupted_after_one_move,
+    names_in,
+)
+
+MEMOS = [("ab", 1, 1), (None, 2, 2), ("", 3, None)]
 
 
 def declared(spark, table):
@@ -25,6 +35,7 @@ def declared(spark, table):
     [
         ("int", "smallint", [-32768, 32767], [32768, -32769]),
         ("decimal(5,2)", "decimal(4,1)", [Decimal("999.90")], [Decimal("1.25")]),
+        ("decimal(5,2)", "decimal(6,4)", [Decimal("99.99")], [Decimal("100.00")]),
         ("double", "int", [2.0], [2.7, 1e10, float("nan")]),
         ("bigint", "double", [2**53], [2**53 + 1]),
         ("int", "varchar(2)", [-1, 99], [100]),
@@ -40,6 +51,7 @@ def test_which_values_fit(frame, old, new, fitting, misfitting):
     values = frame(f"v {old}", *[(value,) for value in [None, *fitting, *misfitting]])
     verdicts = [row[0] for row in values.select(fits(F.col("v"), old, new)).collect()]
     assert verdicts == [True] * (1 + len(fitting)) + [False] * len(misfitting)
+    assert not always_fits(old, new)
 
 
 def test_a_retyped_column_moves_last_and_everything_else_stays(spark, schema, frame):
@@ -91,3 +103,32 @@ def test_a_bound_is_enforced_and_grows_only_when_needed(spark, schema, frame):
     assert widened == [{}, {"memo": 4}, {}, {}]
     assert declared(spark, table) == [("other", "string"), ("memo", "varchar(4)")]
     assert_rows(spark.table(table).select("memo", "other"), batches)
+
+
+@pytest.fixture
+def memos(schema, frame):
+    rows, layout = frame("memo string, id int, part int", *MEMOS), Layout(["part"], ["id"])
+    build_table(rows, f"{schema}.t", layout, types={"memo": "varchar(2)"})
+    return f"{schema}.t"
+
+
+def test_another_bound_is_checked_and_enforced_without_rewriting_a_file(spark, frame, memos):
+    files = files_of(spark, memos)
+    with pytest.raises(RetypeRefusedError):
+        alter_column_types(spark, memos, {"memo": "varchar(1)"})
+    widened = alter_column_types(spark, memos, {"memo": "varchar(3)"})
+    assert_rows(widened, [(key, memo, part) for memo, key, part in MEMOS])
+    assert files_of(spark, memos) == files
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        append(frame("memo string, id int, part int", ("abcd", 4, 1)), memos)
+
+
+@pytest.mark.parametrize("error", [Stopped, OSError])
+@pytest.mark.parametrize("step", [*range(6), "move"])
+def test_an_interrupted_change_of_bound_loses_no_row(spark, schema, memos, step, error):
+    stop = interrupted_after_one_move(error) if step == "move" else interrupted(spark, step, error)
+    with stop, pytest.raises(error):
+        alter_column_types(spark, memos, {"memo": "varchar(3)"}, keep_position=True)
+    recover(spark, memos)
+    assert_rows(spark.table(memos), MEMOS)
+    assert names_in(spark, schema) == ["t"]
