@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkmart.errors import ColumnMismatchError, RelationNotFoundError
@@ -15,6 +16,7 @@ from sparkmart.session import bucket_count
 
 # Spark reports bounded text as `string` and keeps the declared type in this field metadata.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+_WRITERS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -42,13 +44,14 @@ class Layout:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute rows so that writing them gives few, evenly sized files.
 
-        Rebalancing, unlike repartitioning, splits a partition that holds much of the table.
+        A few tasks share each partition, and rebalancing adds more for one that is very large.
         """
         if self.bucket_by:
             buckets = self.buckets or bucket_count(rows.sparkSession)
             return rows.repartition(buckets, *self.bucket_by)
         if self.partition_by:
-            return rows.hint("rebalance", *self.partition_by)
+            shared = rows.withColumn("_writer", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+            return shared.hint("rebalance", *self.partition_by, "_writer").drop("_writer")
         return rows
 
 

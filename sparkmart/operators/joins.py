@@ -59,7 +59,7 @@ def join_dimension(
     salted. They are counted in `fact_keys`, if there is a cheaper source of the key columns than
     the facts themselves.
     """
-    if measured_bytes(dimension) <= broadcast_bytes(facts.sparkSession):
+    if can_be_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), on, how, conditions)
 
     keys = facts.select(*on) if fact_keys is None else fact_keys
@@ -103,10 +103,10 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     return _join(left_tiles, spread(right, "_columns", "_rows"), tile, "inner").drop(*tile[-2:])
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows need, from a scan of their values."""
+def can_be_broadcast(rows: DataFrame) -> bool:
+    """Whether a scan of their values shows the rows to fit `spark.sparkmart.broadcastBytes`."""
     size = F.octet_length(F.struct("*").cast("string")) + _FIELD_OVERHEAD * len(rows.columns)
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
 
 
 def _slot(rows: DataFrame, slots: Column) -> Column:

@@ -10,8 +10,8 @@ from sparkmart.errors import KeyViolationError
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Definition, Layout
-from sparkmart.operators.frames import any_null, latest_per_key, union_all
-from sparkmart.operators.joins import join_dimension
+from sparkmart.operators.frames import any_null, latest_per_key
+from sparkmart.operators.joins import can_be_broadcast, join_dimension
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import aligned, build_table, replace_partitions, replace_table
 from sparkmart.workspace import cached, checkpoint
@@ -82,12 +82,15 @@ def replace_by_key(
     if stored is None or stored.kind != TABLE:
         build_table(source, target, Layout(partition_by))
         return
-    keys = checkpoint(source.select(*key).distinct())
+    incoming, keys = aligned(source, stored), checkpoint(source.select(*key).distinct())
+    are_few = can_be_broadcast(keys)
 
     def join_source_keys(rows: DataFrame, how: str) -> DataFrame:
+        if are_few:
+            return rows.join(F.broadcast(keys), list(key), how)
         return join_dimension(rows, keys, key, how)
 
-    _exchange_rows(aligned(source, stored), target, stored, key, join_source_keys)
+    _exchange_rows(incoming, target, stored, key, join_source_keys, stays_arranged=are_few)
 
 
 def _upsert(
@@ -125,13 +128,18 @@ def _exchange_rows(
     stored: Definition,
     key: Sequence[str],
     join_source_keys: Callable[[DataFrame, str], DataFrame],
+    *,
+    stays_arranged: bool = False,
 ) -> None:
-    """Publish the target with the incoming rows in place of the stored ones of the same keys."""
-    current = incoming.sparkSession.table(qualified(target))
+    """Publish the target with the incoming rows in place of the stored ones of the same keys.
+
+    `stays_arranged` says that the join is known to leave the stored rows where they are.
+    """
+    current, arrange = incoming.sparkSession.table(qualified(target)), stored.layout.arrange
 
     def merged_into(rows: DataFrame) -> DataFrame:
         kept = join_source_keys(rows, "left_anti")
-        return union_all(map(stored.layout.arrange, [incoming, kept]))
+        return arrange(incoming).unionByName(kept if stays_arranged else arrange(kept))
 
     if not stored.can_be_patched:
         replace_table(merged_into(current), target, stored, stored, arranged=True)

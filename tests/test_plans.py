@@ -6,7 +6,8 @@ import pytest
 
 from sparkmart.operators.cursors import append_new, append_unseen
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.merges import merge_newest
+from sparkmart.operators.history import snapshot_by_columns
+from sparkmart.operators.merges import merge_newest, replace_by_key
 from sparkmart.operators.retype import alter_column_types
 from sparkmart.operators.tables import build_table
 from sparkmart.plans import all_jobs
@@ -43,6 +44,24 @@ def test_a_merge_never_shuffles_the_stored_rows(schema, frame, partition_by):
     assert not [path for path in steps_above(plans[0], target) if "Exchange" in path]
 
 
+def test_replacing_a_few_keys_leaves_the_stored_rows_unshuffled(schema, frame):
+    target = f"{schema}.t"
+    replace_by_key(frame(COLUMNS, (1, 1, "jan"), (2, 1, "jan")), target, ["id"], ["month"])
+    with written_plans() as plans:
+        replace_by_key(frame(COLUMNS, (1, 2, "jan")), target, ["id"])
+    assert not [path for path in steps_above(plans[0], target) if "Exchange" in path]
+
+
+def test_a_snapshot_shuffles_whole_rows_once(schema, frame):
+    with written_plans() as plans:
+        for version in (1, 2):
+            extract = frame(COLUMNS, (1, version, "jan"), (1, version, "jan"))
+            snapshot_by_columns(
+                extract, f"{schema}.t", ["id"], extracted_at="version", checked=["month"]
+            )
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
 def test_a_retype_shuffles_nothing(spark, schema, frame):
     build_table(frame(COLUMNS, (1, 1, "jan")), f"{schema}.t", Layout(["month"], ["id"]))
     with written_plans() as plans:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmart.operators.definitions import Layout
 from sparkmart.operators.joins import join_dimension, join_many_to_many, lookup
 from sparkmart.operators.ordering import numbered, running, sorted_with_row_numbers
 from sparkmart.session import BROADCAST_BYTES, GROUP_ROWS
@@ -107,3 +108,9 @@ def test_a_whole_table_is_numbered_in_order_by_many_tasks(skewed):
     assert [row.row_no for row in rows] == list(range(1, 30_001))
     assert rows == sorted(rows, key=lambda row: (row.key, row.id))
     assert largest_share(placed) < 0.12
+
+
+def test_a_large_partition_is_written_by_many_tasks(skewed):
+    arranged = Layout(partition_by=["key"]).arrange(skewed)
+    assert rows_of(arranged) == rows_of(skewed)
+    assert largest_share(arranged) < 0.2
