@@ -1,19 +1,45 @@
 """Incremental loads that follow a growing column, and the audit of what they skip."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
-from sparkmart.operators.definitions import Layout
+from sparkmart.operators.definitions import Definition, Layout
 from sparkmart.operators.frames import within_range_of, without_copies
 from sparkmart.operators.joins import join_dimension
+from sparkmart.operators.properties import escaped, set_properties, unescaped
 from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import build_table, ensure_table, insert
+from sparkmart.operators.tables import aligned, build_table, ensure_table, insert
 from sparkmart.workspace import checkpoint
 
+# Holds the high mark from which an append started, until that append is known to be complete.
+_APPENDING_FROM = "sparkmart.appending_from"
+
+
+class HighMark(NamedTuple):
+    """How far a table has got. The cursor is kept as text, which no time zone can shift."""
+
+    greatest: str | None
+    has_rows: bool
+
+    @classmethod
+    def of(cls, stored: DataFrame, cursor: Column | str) -> "HighMark":
+        return cls(*stored.agg(F.max(cursor).cast("string"), F.count("*") > 0).first())
+
+    def rows_beyond(self, rows: DataFrame, cursor: str) -> DataFrame:
+        """The rows whose cursor exceeds every stored one; all of them if nothing was stored."""
+        if self.greatest is None:
+            return rows.where(F.col(cursor).isNotNull()) if self.has_rows else rows
+        # A literal, unlike a subquery, is passed on to every kind of source as a filter.
+        return rows.where(F.col(cursor) > F.lit(self.greatest).cast(rows.schema[cursor].dataType))
+
 
 def append_new(
     source: DataFrame,
@@ -28,14 +54,22 @@ def append_new(
     The first run, and a full refresh, build the target from every source row and take on the
     source's columns. An empty target takes every row too, and one that holds only null cursors
     takes every row that has a cursor.
+
+    An append that is stopped may have stored just some of its rows, the newest among them. The
+    next run therefore starts from the same point, and adds whichever rows are still missing.
     """
     spark = source.sparkSession
     stored = recover(spark, target)
     if full_refresh or stored is None or stored.kind != TABLE:
-        build_table(source, target, layout)
+        build_table(source, target, layout, properties={_APPENDING_FROM: ""})
         return
-    new_rows = rows_after(source, cursor, spark.table(qualified(target)), cursor)
-    insert(stored.layout.arrange(new_rows), target, stored)
+    table, source = spark.table(qualified(target)), aligned(source, stored)
+    cursor = stored.column(cursor).name
+    with _appending(spark, target, stored, F.col(cursor)) as mark:
+        new_rows = mark.rows_beyond(source, cursor)
+        if stored.properties.get(_APPENDING_FROM):
+            new_rows = new_rows.exceptAll(mark.rows_beyond(table, cursor))
+        insert(stored.layout.arrange(new_rows), target, stored)
 
 
 def append_unseen(source: DataFrame, target: str, row_id: str) -> None:
@@ -54,19 +88,9 @@ def append_with_lookback(
 
     The overlap is read again on every run, so rows are recognised by their `row_id`.
     """
-    ensure_table(source, target)
-    table = source.sparkSession.table(qualified(target))
-    reach = table.select((F.col(cursor) - F.lit(lookback)).alias(cursor))
-    append_unseen(rows_after(source, cursor, reach, cursor), target, row_id)
-
-
-def rows_after(source: DataFrame, cursor: str, stored: DataFrame, stored_cursor: str) -> DataFrame:
-    """The source rows whose cursor is beyond every stored one; all of them if nothing is stored."""
-    n_rows, high_mark = stored.agg(F.count("*"), F.max(stored_cursor).cast("string")).first()
-    if high_mark is None:
-        return source.where(F.col(cursor).isNotNull()) if n_rows else source
-    # A literal, unlike a subquery, is passed on to every kind of source as a filter.
-    return source.where(F.col(cursor) > F.lit(high_mark).cast(source.schema[cursor].dataType))
+    spark, stored = source.sparkSession, ensure_table(source, target)
+    with _appending(spark, target, stored, F.col(cursor) - F.lit(lookback)) as mark:
+        append_unseen(mark.rows_beyond(source, cursor), target, row_id)
 
 
 def missed_rows(feed: DataFrame, batch_column: str, cursor: str) -> DataFrame:
@@ -95,3 +119,17 @@ def missed_rows(feed: DataFrame, batch_column: str, cursor: str) -> DataFrame:
     )
     marked = join_dimension(feed, checkpoint(marks), [batch_column])
     return marked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+@contextmanager
+def _appending(
+    spark: SparkSession, target: str, stored: Definition, reached: Column
+) -> Iterator[HighMark]:
+    """Yield the mark from which to append. It stays the same until a block gets to its end."""
+    if unfinished := stored.properties.get(_APPENDING_FROM):
+        mark = HighMark(*json.loads(unescaped(unfinished)))
+    else:
+        mark = HighMark.of(spark.table(qualified(target)), reached)
+        set_properties(spark, target, {_APPENDING_FROM: escaped(json.dumps(mark))})
+    yield mark
+    set_properties(spark, target, {_APPENDING_FROM: ""})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkmart.errors import ConfigurationError, KeyViolationError
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.batches import batches_of
-from sparkmart.operators.cursors import rows_after
+from sparkmart.operators.cursors import HighMark
 from sparkmart.operators.definitions import Layout
 from sparkmart.operators.frames import any_null, other_columns, row_hash
 from sparkmart.operators.merges import key_violations
@@ -74,7 +74,8 @@ def snapshot_by_columns(
     """
     history = _Shelves(extracts.sparkSession, target)
     if history.open_versions is not None:
-        extracts = rows_after(extracts, extracted_at, history.open_versions, VALID_FROM)
+        newest = HighMark.of(history.open_versions, VALID_FROM)
+        extracts = newest.rows_beyond(extracts, extracted_at)
     extracts, longest = _verified(extracts, key, extracted_at)
     dated = extracts.withColumnRenamed(extracted_at, _SEEN_AT)
     values = F.struct(*checked)
@@ -104,8 +105,8 @@ def snapshot_closing_missing(
     """
     history = _Shelves(extract.sparkSession, target)
     if history.rows is not None:
-        changes = history.rows.select(F.coalesce(VALID_TO, VALID_FROM).alias("changed_at"))
-        extract = rows_after(extract, extracted_at, changes, "changed_at")
+        last_change = HighMark.of(history.rows, F.coalesce(VALID_TO, VALID_FROM))
+        extract = last_change.rows_beyond(extract, extracted_at)
     now, *later = batches_of(extract, extracted_at)
     if later:
         raise ConfigurationError(f"expected one extract for {target}, but got {len(later) + 1}")

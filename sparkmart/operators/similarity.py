@@ -7,6 +7,10 @@ differences, some part is the same in both, or the same but for one token. Only
 such a part are compared, and no similar pair is missed. Parts hold about eight tokens, so no set
 is ever gathered whole, however large it is.
 
+A part made of ubiquitous tokens would still bring a crowd of unrelated sets together. Those must
+also share one of their rarest tokens, as any two similar sets do (Xiao, Wang, Lin and Yu,
+"Efficient Similarity Joins for Near Duplicate Detection", WWW 2008).
+
 Tokens are represented by their 64-bit hashes throughout.
 """
 
@@ -15,11 +19,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmart.operators.joins import join_many_to_many
+from sparkmart.operators.joins import join_dimension, join_many_to_many, lookup
+from sparkmart.operators.ordering import numbered
 from sparkmart.workspace import checkpoint
 
 # Numbers of parts are raised to the next power of this, so that each set is cut in few ways.
 _PART_COUNT_STEP = 1.25
+# More sets than this with the same part are a crowd.
+_CROWD = 64
+# Sets of more parts than this form a single crowd, or each would repeat its rare tokens per part.
+_FEW_PARTS = 4
 
 
 def set_identities(members: DataFrame) -> DataFrame:
@@ -85,18 +94,19 @@ def _signatures(sets: DataFrame, members: DataFrame, threshold: Fraction) -> Dat
     part = Window.partitionBy("set_no", "n_parts", "part")
     contents = F.zeroifnull(F.bit_xor("token").over(part))
     signature = F.xxhash64("n_parts", "part", contents.bitwiseXOR(F.zeroifnull("token")))
+    is_whole = F.col("token").isNull().alias("is_whole")
     return tokens.unionByName(wholes, allowMissingColumns=True).select(
-        "set_no", "size", "n_parts", "token", signature.alias("signature")
+        "set_no", "size", "n_parts", "token", is_whole, signature.alias("signature")
     )
 
 
 def _candidates(signed: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets in which a part of one equals the other's, whole or less one token."""
-    wholes = signed.where(F.col("token").isNull()).drop("token")
-    others = signed.select("set_no", "size", "signature").toDF("other", "other_size", "signature")
+    wholes, others = _without_crowds(signed, threshold)
+    others = others.select("set_no", "size", "signature").toDF("other", "other_size", "signature")
     smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
     return (
-        join_many_to_many(wholes, others, ["signature"])
+        join_many_to_many(wholes.where("is_whole"), others, ["signature"])
         .where(F.col("set_no") != F.col("other"))
         .where(_reaches(smaller, larger, threshold))
         .where(F.col("n_parts") == _part_count(smaller, threshold))
@@ -110,6 +120,48 @@ def _candidates(signed: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _without_crowds(signed: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The signatures for both sides of a join, with each crowd's split up by rare tokens."""
+    sharers = signed.where("is_whole").groupBy("signature").count()
+    crowds = checkpoint(sharers.where(F.col("count") > _CROWD).select("signature"))
+    signatures = signed.drop("token")
+    if crowds.count() == 0:
+        return signatures, signatures
+    uncrowded = join_dimension(signatures, crowds, ["signature"], "left_anti")
+    crowded = join_dimension(signatures, crowds, ["signature"], "left_semi")
+    crowd = F.when(F.col("n_parts") <= _FEW_PARTS, F.col("signature")).otherwise(F.col("n_parts"))
+    crowded = checkpoint(crowded.withColumn("signature", crowd).distinct())
+
+    tokens = signed.join(crowded, "set_no", "left_semi").select("set_no", "size", "token")
+    rare = _rare_tokens(checkpoint(tokens.dropna().distinct()), threshold)
+    split = checkpoint(crowded.join(rare, "set_no"))
+
+    def side(*channels: Column) -> DataFrame:
+        rows = split.withColumn("channel", F.explode(F.array_distinct(F.array(*channels))))
+        refined = rows.withColumn("signature", F.xxhash64("signature", "rare", "channel"))
+        return uncrowded.unionByName(refined.select(*signatures.columns))
+
+    # The two sides share a channel unless the token is among the very rarest of neither.
+    return side(F.col("is_rarest")), side(~F.col("is_rarest"), F.lit(True))
+
+
+def _rare_tokens(tokens: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per set, so many of its rarest tokens that any similar set has one of them too.
+
+    `is_rarest` marks the fewer ones that suffice if the other set is at least as large.
+    """
+    counted = lookup(tokens, tokens.groupBy("token").count(), ["token"])
+    largest = tokens.agg(F.max("size")).first()[0]
+    order = ["count", "token"]
+    ranked = numbered(counted, "rank", within=["set_no"], order_by=order, largest=largest)
+    size = F.col("size")
+    remaining = size - F.col("rank") + 1
+    is_rarest = _reaches(remaining, size, 2 * threshold / (1 + threshold))
+    return ranked.where(_reaches(remaining, size, threshold)).select(
+        "set_no", F.col("token").alias("rare"), is_rarest.alias("is_rarest")
+    )
+
+
 def _overlaps(candidates: DataFrame, signed: DataFrame) -> DataFrame:
     """Count the tokens that each pair of sets shares."""
     tokens = signed.select("set_no", "n_parts", "token")

@@ -1,14 +1,16 @@
 """Cursor loads, batch loads, merges and running totals."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.errors import KeyViolationError
+from sparkmart.operators import cursors
 from sparkmart.operators.batches import BatchLog, batches_of, load_batches, new_batches, write_batch
-from sparkmart.operators.cursors import append_new
+from sparkmart.operators.cursors import append_new, append_with_lookback
 from sparkmart.operators.definitions import Layout
 from sparkmart.operators.merges import merge, merge_newest, replace_by_key
 from sparkmart.operators.publishing import recover
@@ -49,6 +51,25 @@ def test_a_cursor_load_starts_from_what_is_stored(spark, schema, frame, stored,
     assert files <= files_of(spark, target)
 
 
+@pytest.mark.parametrize("looks_back", [False, True])
+def test_an_append_of_which_only_the_newest_rows_arrived_is_completed(schema, frame, looks_back):
+    target, columns, insert = f"{schema}.t", "id int, seen timestamp_ntz", cursors.insert
+    rows = [(day, datetime(2024, 1, day)) for day in (1, 5, 9, 9)]
+    with_lookback = partial(append_with_lookback, lookback=timedelta(days=1), row_id="id")
+    load, source = with_lookback if looks_back else append_new, frame(columns, *rows)
+
+    def store_one_row_and_stop(_, *destination):
+        insert(frame(columns, rows[-1]), *destination)
+        raise Stopped
+
+    load(frame(columns, rows[0]), target, "seen")
+    with patch.object(cursors, "insert", store_one_row_and_stop), pytest.raises(Stopped):
+        load(source, target, "seen")
+    for _ in range(2):
+        load(source, target, "seen")
+        assert_rows(source.sparkSession.table(target), set(rows) if looks_back else rows)
+
+
 def test_a_full_refresh_replaces_rows_and_columns_only_once_it_is_complete(spark, schema, frame):
     target = f"{schema}.t"
     append_new(frame(CURSORED, (1, 9)), target, "seen")

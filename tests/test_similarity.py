@@ -3,9 +3,11 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
+from sparkmart.operators import similarity
 from sparkmart.operators.similarity import similar_items
 from tests.support import assert_rows
 
@@ -20,11 +22,17 @@ def drifted_sets():
             gained = chance.sample(range(10_000), chance.randint(0, size // 4 + 1))
             sets.append(original - set(lost) | set(gained))
         sets += [original] * 2
+    # Many sets out of few tokens, so that many pairs lie just at the threshold.
+    for n_tokens in (12, 24):
+        sizes = range(n_tokens * 2 // 3, n_tokens)
+        sets += [set(chance.sample(range(n_tokens), chance.choice(sizes))) for _ in range(80)]
     return sets
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)], ids=str)
-def test_exactly_the_similar_pairs_are_found(frame, threshold):
+@pytest.mark.parametrize("crowd", [similarity._CROWD, 1])
+def test_exactly_the_similar_pairs_are_found(frame, monkeypatch, threshold, crowd):
+    monkeypatch.setattr(similarity, "_CROWD", crowd)
     sets = drifted_sets()
     expected = [
         (i, j, len(a & b), len(a | b))
@@ -42,3 +50,15 @@ def test_a_large_group_of_copies_is_paired_completely(frame):
     members = [(item, token) for item, tokens in enumerate(sets) for token in tokens]
     found = similar_items(frame("item int, token string", *members), Fraction(4, 5))
     assert_rows(found, [(a, b, 5, len(sets[b])) for a, b in combinations(range(301), 2)])
+
+
+@pytest.mark.parametrize(("n_common", "n_own"), [(6, 4), (8, 2), (7, 1)])
+def test_sets_that_share_only_ubiquitous_tokens_are_not_all_compared(frame, n_common, n_own):
+    n_sets, common = 3000, [f"common {n}" for n in range(n_common)]
+    sets = [[*common, *(f"own {item} {n}" for n in range(n_own))] for item in range(n_sets)]
+    sets.append([*sets[0], "added"])
+    members = [(item, token) for item, tokens in enumerate(sets) for token in tokens]
+    with patch.object(similarity, "_overlaps", wraps=similarity._overlaps) as compare:
+        found = similar_items(frame("item int, token string", *members), Fraction(4, 5))
+    assert_rows(found, [(0, n_sets, len(sets[0]), len(sets[-1]))])
+    assert compare.call_args.args[0].count() < n_sets
