@@ -13,7 +13,9 @@ WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 WORD = rf"{WORD_CHARACTER}++"
 SPACE = r"\p{IsWhite_Space}"
 
-_COMMENT = r"/\*(?s:.*?)\*/|--[^\r\n]*+"
+_BLOCK_COMMENT = r"/\*(?s:.*?)\*/"
+_LINE_COMMENT = r"--[^\r\n]*+"
+_COMMENT = f"{_BLOCK_COMMENT}|{_LINE_COMMENT}"
 _LITERAL = r"'[^']*+'"
 # From the start of a line through its last AS. Atomic groups keep long lines from backtracking.
 _CREATE_VIEW_HEAD = r"(?<![^\r\n])(?i)(?>[^\r\n]*?CREATE)(?>[^\r\n]+?VIEW)[^\r\n]+AS"
@@ -29,7 +31,12 @@ READ_CLAUSE = rf"{keyword('FROM|JOIN')}{SPACE}++({WORD}\.{WORD})"
 
 def view_body(definition: Column | str) -> Column:
     """A definition without its first comment and without the CREATE VIEW … AS head."""
-    return remove_first(remove_first(definition, _COMMENT), _CREATE_VIEW_HEAD)
+    # If the first /* is unclosed, so are all others, and searching on from each would be quadratic.
+    block_is_first = rf"\A(?>(?s:.*?)(?=/\*|--)){_BLOCK_COMMENT}"
+    uncommented = F.when(
+        F.rlike(definition, F.lit(block_is_first)), remove_first(definition, _BLOCK_COMMENT)
+    ).otherwise(remove_first(definition, _LINE_COMMENT))
+    return remove_first(uncommented, _CREATE_VIEW_HEAD)
 
 
 def view_query(definition: Column | str) -> Column:
@@ -45,7 +52,11 @@ def view_query(definition: Column | str) -> Column:
 
 def code_only(definition: Column | str) -> Column:
     """A definition with each comment and text literal turned into a space."""
-    return F.regexp_replace(definition, f"{_COMMENT}|{_LITERAL}", " ")
+    # Each /* after the last */ would be searched to the end in vain, so those are broken up first.
+    tail = F.substring_index(definition, "*/", -1)
+    head = F.left(definition, F.length(definition) - F.length(tail))
+    text = F.concat(head, F.replace(tail, F.lit("/*"), F.lit("/ *")))
+    return F.regexp_replace(text, f"{_COMMENT}|{_LITERAL}", " ")
 
 
 def relations_read(definition: Column | str) -> Column:

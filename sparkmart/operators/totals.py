@@ -29,6 +29,8 @@ class SummaryRun:
 
     def __init__(self, spark: SparkSession, summary: str, number: int | None = None):
         definition = recover(spark, summary)
+        if definition and _LAST_RUN not in definition.properties:
+            raise ConfigurationError(f"{summary} exists, but wasn't built as a running summary")
         self._spark = spark
         self._summary = summary
         self._state = f"{summary}__state"

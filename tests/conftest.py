@@ -12,6 +12,9 @@ from sparkmart.workspace import small_frame
 from tests.awkward_tables import write_tables
 from tests.support import settings
 
+# Tests run many small plans once each, so thorough compilation never pays off.
+QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_WARM_UP} -Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "shared"),

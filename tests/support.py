@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -77,6 +78,20 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def run_ahead(request, check):
+    """Start `check` for each selected test that uses the calling fixture, with its parameters.
+
+    Several run at a time, as one small job leaves most cores idle. Yields the futures by test id.
+    """
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in selected}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def names_in(spark, schema: str) -> list[str]:
     """The unqualified names of a schema's relations."""
     return [relation.partition(".")[2] for relation in relations_in(spark, schema)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.csv_fields import split_fields
 from sparkmart.functions.declared_types import change_risk, written_capacity
-from sparkmart.functions.view_text import relations_read, view_body, view_query
+from sparkmart.functions.view_text import code_only, relations_read, view_body, view_query
 
 
 def applied(frame, function, texts):
@@ -72,3 +72,19 @@ def test_the_risk_of_a_type_change(frame):
     changes = frame("a string, b string, risk string", *expected)
     sized = changes.withColumns({"old": written_capacity("a"), "new": written_capacity("b")})
     assert sized.select("a", "b", change_risk("old", "new")).collect() == expected
+
+
+def test_comments_are_recognised_in_every_short_text(frame):
+    texts = ["".join(text) for n in range(7) for text in product("/*-'\n", repeat=n)]
+    comment = r"/\*(?s:.*?)\*/|--.*"
+    bodies = {text: re.sub(comment, "", text, count=1) for text in texts}
+    assert applied(frame, view_body, texts) == bodies
+    for text, code in applied(frame, code_only, texts).items():
+        assert code.replace(" ", "") == re.sub(f"{comment}|'[^']*'", "", text)
+
+
+def test_a_long_text_of_unclosed_comments_is_scanned_whole(frame):
+    # Made up and broken on purpose. A search from each /* to the end would take many minutes.
+    text = "/* x " * 200_000 + "FROM A.B"
+    assert applied(frame, view_body, [text]) == {text: text}
+    assert applied(frame, relations_read, [text]) == {text: ["A.B"]}

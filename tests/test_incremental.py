@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmart.errors import KeyViolationError
+from sparkmart.errors import ConfigurationError, KeyViolationError
 from sparkmart.operators import cursors
 from sparkmart.operators.batches import BatchLog, batches_of, load_batches, new_batches, write_batch
 from sparkmart.operators.cursors import append_new, append_with_lookback
@@ -243,6 +243,13 @@ def test_totals_follow_corrections_and_ignore_late_versions(schema, frame):
         assert_rows(totals, [("feb", 1, None), (None, 2, 60)])
 
 
+def test_totals_leave_an_unrelated_table_of_their_name_alone(spark, schema, frame):
+    append_new(frame(CURSORED, (1, 1)), f"{schema}.t", "seen")
+    with pytest.raises(ConfigurationError, match="running summary"):
+        add_to_totals(frame(VERSIONS, (1, 1, 10, "jan")), f"{schema}.t")
+    assert_rows(spark.table(f"{schema}.t"), [(1, 1)])
+
+
 @pytest.mark.parametrize("statement", range(6))
 def test_totals_stopped_at_any_statement_count_the_batch_once(spark, schema, frame, statement):
     target, batch = f"{schema}.t", frame(VERSIONS, (1, 2, 11, "feb"), (2, 1, 20, "feb"))

@@ -1,27 +1,21 @@
 """Every job that has an SQL equivalent agrees with DuckDB on given, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from sparkmart.plans import all_jobs, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_ahead
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, inputs):
-    """Run the selected comparisons several at a time, as one small job leaves most cores idle."""
-
     def compare(name, tables):
         job, folder = JOBS[name], inputs[tables]
         assert_matches_sql(job(spark, folder), equivalent_sql(job), folder)
 
-    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {test.nodeid: pool.submit(compare, **test.callspec.params) for test in selected}
-    pool.shutdown(cancel_futures=True)
+    with run_ahead(request, compare) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize("name", JOBS)

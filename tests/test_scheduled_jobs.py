@@ -3,57 +3,73 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmart.operators.relations import new_schema
 from sparkmart.plans import all_jobs, equivalent_sql
 from sparkmart.plans.inputs import read_input
-from tests.support import assert_matches_sql, assert_rows, files_of
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "load_timestamp",
-        "incremental_append",
-        "incremental_lookback",
-        "incremental_merge",
-        "incremental_delete_insert",
-        "incremental_partition_merge",
-        "incremental_daily_totals",
-        "snapshot_timestamp",
-        "snapshot_check",
-        "snapshot_with_closures",
-    ],
-)
-def test_a_job_takes_in_only_new_deliveries(spark, schema, inputs, earlier_input, name):
-    job, target, folder = all_jobs()[name], f"{schema}.t", inputs["awkward"]
-    job(spark, earlier_input, target)
-    job(spark, folder, target)
-    files = files_of(spark, target)
-    assert_matches_sql(job(spark, folder, target), equivalent_sql(job), folder)
-    assert files_of(spark, target) == files
-
-
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("stream_append", "postings"),
-        ("stream_merge", "postings"),
-        ("stream_checks", "postings"),
-        ("stream_daily_totals", "postings"),
-        ("stream_snapshot", "account_extracts"),
-    ],
-)
-def test_a_stream_takes_in_its_inbox_however_the_rows_are_split(
-    spark, schema, inputs, tmp_path, name, table
-):
-    job, folder, inbox = all_jobs()[name], inputs["awkward"], str(tmp_path / "inbox")
-    rows = read_input(spark, folder, table)
-    for half in (1, 0):
-        rows.where(F.monotonically_increasing_id() % 2 == half).write.parquet(inbox, "append")
-        result = job(spark, folder, f"{schema}.t", inbox)
-    assert_matches_sql(result, equivalent_sql(job), folder)
+from sparkmart.workspace import new_folder
+from tests.support import assert_matches_sql, assert_rows, files_of, run_ahead
+
+JOBS = all_jobs()
+BATCH_JOBS = [
+    "load_timestamp",
+    "incremental_append",
+    "incremental_lookback",
+    "incremental_merge",
+    "incremental_delete_insert",
+    "incremental_partition_merge",
+    "incremental_daily_totals",
+    "snapshot_timestamp",
+    "snapshot_check",
+    "snapshot_with_closures",
+]
+STREAMED_TABLES = {
+    "stream_append": "postings",
+    "stream_merge": "postings",
+    "stream_checks": "postings",
+    "stream_daily_totals": "postings",
+    "stream_snapshot": "account_extracts",
+}
+
+
+@pytest.fixture(scope="module")
+def batch_runs(request, spark, inputs, earlier_input):
+    def check(name):
+        job, target, folder = JOBS[name], f"{new_schema(spark, 'test')}.t", inputs["awkward"]
+        job(spark, earlier_input, target)
+        job(spark, folder, target)
+        files = files_of(spark, target)
+        assert_matches_sql(job(spark, folder, target), equivalent_sql(job), folder)
+        assert files_of(spark, target) == files
+
+    with run_ahead(request, check) as outcomes:
+        yield outcomes
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_a_job_takes_in_only_new_deliveries(request, batch_runs, name):
+    batch_runs[request.node.nodeid].result()
+
+
+@pytest.fixture(scope="module")
+def stream_runs(request, spark, inputs):
+    def check(name):
+        job, target, folder = JOBS[name], f"{new_schema(spark, 'test')}.t", inputs["awkward"]
+        rows, inbox = read_input(spark, folder, STREAMED_TABLES[name]), new_folder(spark, "inbox")
+        for half in (1, 0):
+            rows.where(F.monotonically_increasing_id() % 2 == half).write.parquet(inbox, "append")
+            result = job(spark, folder, target, inbox)
+        assert_matches_sql(result, equivalent_sql(job), folder)
+
+    with run_ahead(request, check) as outcomes:
+        yield outcomes
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_stream_takes_in_its_inbox_however_the_rows_are_split(request, stream_runs, name):
+    stream_runs[request.node.nodeid].result()
 
 
 def test_seeds_are_loaded_from_a_folder_of_files(spark, schema, inputs, tmp_path):
     (tmp_path / "a.csv").write_text("header\n7,,,,,007,\n")
-    loaded = all_jobs()["seed_load"](spark, inputs["empty"], f"{schema}.t", str(tmp_path))
+    loaded = JOBS["seed_load"](spark, inputs["empty"], f"{schema}.t", str(tmp_path))
     assert_rows(loaded.select("file_name", "budget_id", "cost_center"), [("a.csv", 7, "007")])
