@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.catalog.listings import column_listing
 from sparkmart.catalog.live import live_catalog
-from sparkmart.errors import SparkmartError
+from sparkmart.errors import ConfigurationError, SparkmartError
 from sparkmart.operators.relations import create_schema
 from sparkmart.plans import Job, all_jobs
 from sparkmart.plans.database_export import export_catalog
 from sparkmart.plans.warehouse import warehouse_build
-from sparkmart.session import build_session
-from sparkmart.sources.databases import Database, configured_url
+from sparkmart.session import JDBC_URL, build_session
+from sparkmart.sources.databases import Database
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,7 +59,10 @@ def _describe_schema(arguments: argparse.Namespace) -> None:
 
 def _export_catalog(arguments: argparse.Namespace) -> None:
     spark = _session(arguments, lasting=False)
-    export_catalog(Database(spark, configured_url(spark)), arguments.schema, arguments.output)
+    url = spark.conf.get(JDBC_URL, None)
+    if not url:
+        raise ConfigurationError(f"set {JDBC_URL} to the database whose catalog is wanted")
+    export_catalog(Database(spark, url), arguments.schema, arguments.output)
 
 
 def _session(arguments: argparse.Namespace, *, lasting: bool) -> SparkSession:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
@@ -31,7 +32,11 @@ class HighMark(NamedTuple):
 
     @classmethod
     def of(cls, stored: DataFrame, cursor: Column | str) -> "HighMark":
-        return cls(*stored.agg(F.max(cursor).cast("string"), F.count("*") > 0).first())
+        greatest = F.max(cursor)
+        if stored.select(cursor).schema[0].dataType == TimestampType():
+            # Without its offset, a time in the hour that daylight saving repeats is ambiguous.
+            greatest = F.date_format(greatest, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")
+        return cls(*stored.agg(greatest.cast("string"), F.count("*") > 0).first())
 
     def rows_beyond(self, rows: DataFrame, cursor: str) -> DataFrame:
         """The rows whose cursor exceeds every stored one; all of them if nothing was stored."""

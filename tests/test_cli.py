@@ -53,3 +53,8 @@ def test_a_strict_build_fails_if_a_check_does(spark, schema, inputs):
 def test_a_malformed_target_is_reported_without_a_traceback(inputs):
     with pytest.raises(SystemExit, match="schema.name"):
         cli.main(["run", "staging_model", "--input", inputs["empty"], "--target", "unqualified"])
+
+
+def test_a_catalog_export_asks_for_the_database(tmp_path):
+    with pytest.raises(SystemExit, match="jdbcUrl"):
+        cli.main(["export-catalog", "--schema", "info", "--output", str(tmp_path)])

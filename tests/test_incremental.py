@@ -25,6 +25,7 @@ from tests.support import (
     interrupted,
     interrupted_after_one_move,
     names_in,
+    settings,
 )
 
 CURSORED = "id int, seen int"
@@ -51,6 +52,14 @@ def test_a_cursor_load_starts_from_what_is_stored(spark, schema, frame, stored,
     assert files <= files_of(spark, target)
 
 
+def test_a_cursor_in_the_hour_that_daylight_saving_repeats_is_not_mistaken(spark, schema):
+    rows = spark.sql("SELECT TIMESTAMP '2024-11-03 01:30:00.000001-05:00' AS seen")
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        for _ in range(2):
+            append_new(rows, f"{schema}.t", "seen")
+    assert spark.table(f"{schema}.t").count() == 1
+
+
 @pytest.mark.parametrize("looks_back", [False, True])
 def test_an_append_of_which_only_the_newest_rows_arrived_is_completed(schema, frame, looks_back):
     target, columns, insert = f"{schema}.t", "id int, seen timestamp_ntz", cursors.insert
