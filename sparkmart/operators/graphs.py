@@ -21,6 +21,8 @@ DEPENDENT = "dependent"
 
 # A stride is doubled only if that takes at most this many joined rows per edge of the graph.
 _GROWTH_LIMIT = 16
+# However small the graph is, this many joined rows cost less than the passes that they save.
+_ALWAYS_AFFORDABLE = 2_000_000
 
 
 def distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def _strides(edges: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     stride, pairs = 1, edges
     yield stride, pairs
     n_edges, n_walks = _size_and_two_step_walks(edges)
-    while n_walks <= _GROWTH_LIMIT * n_edges:
+    while n_walks <= max(_GROWTH_LIMIT * n_edges, _ALWAYS_AFFORDABLE):
         first = pairs.withColumnRenamed(DEPENDENT, "_middle")
         second = pairs.withColumnRenamed(NODE, "_middle")
         stride *= 2

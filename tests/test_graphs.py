@@ -42,8 +42,14 @@ def expected_levels(nodes, edges):
     return [(node, found.get(node)) for node in nodes]
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Let a hub stop the stride from doubling, as it would in a large graph."""
+    monkeypatch.setattr(graphs, "_ALWAYS_AFFORDABLE", 0)
+
+
 @pytest.mark.parametrize("name", GRAPHS)
-def test_distances(frame, name):
+def test_distances(frame, as_if_large, name):
     starts = [0, 3, 45, 999]
     labelled = frame("node int, start int", *zip(starts, starts))
     expected = [row for start in starts for row in expected_distances(start, GRAPHS[name])]
@@ -51,12 +57,12 @@ def test_distances(frame, name):
 
 
 @pytest.mark.parametrize("name", GRAPHS)
-def test_levels(frame, name):
+def test_levels(frame, as_if_large, name):
     found = graphs.levels(frame("node int", *zip(range(90))), frame(EDGES, *GRAPHS[name]))
     assert_rows(found, expected_levels(range(90), GRAPHS[name]))
 
 
-def test_a_long_chain_takes_few_passes(frame):
+def test_a_long_chain_takes_few_passes(frame, as_if_large):
     chain = frame(EDGES, *[(n, n + 1) for n in range(999)])
     with patch.object(graphs, "checkpoint", wraps=graphs.checkpoint) as checkpoint:
         reached = graphs.distances(frame("node int", (0,)), chain)
@@ -64,3 +70,11 @@ def test_a_long_chain_takes_few_passes(frame):
     assert checkpoint.call_count <= 22
     found = graphs.levels(frame("node int", *zip(range(1000))), chain)
     assert_rows(found, [(n, n + 1) for n in range(1000)])
+
+
+def test_a_small_hub_does_not_slow_down_the_chain_after_it(frame):
+    edges = GRAPHS["hub"] + [(n, n + 1) for n in range(82, 139)]
+    with patch.object(graphs, "checkpoint", wraps=graphs.checkpoint) as checkpoint:
+        found = graphs.levels(frame("node int", *zip(range(140))), frame(EDGES, *edges))
+    assert_rows(found, expected_levels(range(140), edges))
+    assert checkpoint.call_count <= 12
