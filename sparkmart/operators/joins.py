@@ -1,14 +1,16 @@
 """Equi-joins that stay balanced when one key holds much of the data.
 
-All of them return the left side's columns followed by the right side's other columns.
+All of them return the left side's columns followed by the right side's other columns, and match
+keys of different types as a plain join does.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from sparkmart.operators.frames import row_hash
+from sparkmart.operators.frames import estimated_bytes, row_hash
 from sparkmart.operators.sketches import frequent_values
 from sparkmart.session import broadcast_bytes, shuffle_partitions
 from sparkmart.workspace import checkpoint
@@ -37,7 +39,7 @@ def lookup(
     an aggregate hands its own partitioning on instead. Adding the key's hash to the join
     condition restores that shuffle. Nothing runs until the result is used.
     """
-    route = F.xxhash64(*on)
+    route = _key_hash(rows, table, on)
     return _join_routed(
         rows.withColumn(_ROUTE, route), table.withColumn(_ROUTE, route), on, how, [], match_nulls
     )
@@ -63,7 +65,7 @@ def join_dimension(
         return _join(facts, F.broadcast(dimension), on, how, conditions)
 
     keys = facts.select(*on) if fact_keys is None else fact_keys
-    key_hash = F.xxhash64(*keys.columns)
+    key_hash = _key_hash(facts, dimension, on)
     frequent = frequent_values(keys.select(key_hash.alias("hash")), ["hash"], _HOT_SHARE)
     is_hot = key_hash.isin([int(row.key_value) for row in frequent.collect()])
     salts = F.when(is_hot, _SALTS).otherwise(1)
@@ -105,8 +107,28 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
 
 def can_be_broadcast(rows: DataFrame) -> bool:
     """Whether a scan of their values shows the rows to fit `spark.sparkmart.broadcastBytes`."""
-    size = F.octet_length(F.struct("*").cast("string")) + _FIELD_OVERHEAD * len(rows.columns)
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
+    limit, overhead = broadcast_bytes(rows.sparkSession), _FIELD_OVERHEAD * len(rows.columns)
+    # Counting decodes no values, and is enough to rule out a large table.
+    if (estimated_bytes(rows) or 0) > limit and rows.count() * overhead > limit:
+        return False
+    size = F.octet_length(F.struct("*").cast("string")) + overhead
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
+
+
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key on which both sides agree: an int and a bigint hash differently."""
+
+    def comparable(name: str) -> Column:
+        sides = left.select(name), right.select(name)
+        types = {side.schema[0].dataType for side in sides}
+        if len({kind.simpleString() for kind in types}) == 1:
+            return F.col(name)
+        # A text is compared as the other side's type, and any other two as the wider one.
+        others = [kind for kind in types if not isinstance(kind, StringType)]
+        common = others[0] if len(others) == 1 else sides[0].union(sides[1]).schema[0].dataType
+        return F.col(name).try_cast(common)
+
+    return F.xxhash64(*map(comparable, on))
 
 
 def _slot(rows: DataFrame, slots: Column) -> Column:

@@ -66,7 +66,12 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An input table whose rows are costly to scan, spread over all cores even if it is small."""
-    rows, cores = read_input(spark, folder, table), spark.sparkContext.defaultParallelism
+    return spread_over_cores(read_input(spark, folder, table))
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """A scan's rows, dealt to all cores if its files would keep only some of them busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
