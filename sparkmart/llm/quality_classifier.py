@@ -25,7 +25,8 @@ _CHARACTER_KINDS = (
     _PROSE_MARKS,
     "".join(mark for mark in string.punctuation if mark not in _PROSE_MARKS),
 )
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 300, 0.05, 1e-4
+_USUAL_SPREADS = 2
+_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 300, 0.05, 1e-3
 # The chance with which the confidence bound on the prior may be wrong.
 _PRIOR_RISK = 0.1
 
@@ -60,12 +61,14 @@ def train_quality(docs: DataFrame, trusted: DataFrame, max_rows: int = 20_000) -
     centre, spread = np.median(good, axis=0), good.std(axis=0) + 0.01
     good, mixed = _deviations(good, centre, spread), _deviations(mixed, centre, spread)
 
-    # Telling trusted from unlabelled texts ranks texts as telling good from bad ones does.
-    is_trusted = np.arange(len(good) + len(mixed)) < len(good)
-    importance = np.where(is_trusted, 1.0, len(good) / len(mixed))
-    ranking = fit_linear(np.vstack([good, mixed]), is_trusted, importance, logistic_loss)
-    prior = estimate_prior(margins_of(good, ranking), margins_of(mixed, ranking))
-    return QualityModel(prior, centre, spread, _minimise_risk(good, mixed, prior, ranking))
+    # Each half is ranked by a model of the other, since a model flatters its own trusted texts.
+    halves = [_ranking(good[half::2], mixed[half::2]) for half in (1, 0)]
+    trusted_ranks, unlabelled_ranks = (
+        np.concatenate([margins_of(features[half::2], halves[half]) for half in (0, 1)])
+        for features in (good, mixed)
+    )
+    prior = estimate_prior(trusted_ranks, unlabelled_ranks)
+    return QualityModel(prior, centre, spread, _minimise_risk(good, mixed, prior, sum(halves) / 2))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -87,6 +90,19 @@ def estimate_prior(trusted_ranks: np.ndarray, unlabelled_ranks: np.ndarray) -> f
     return float(np.clip(unlabelled[best] / trusted[best], 0.01, 0.99))
 
 
+def _ranking(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """A model of trusted against unlabelled texts, which ranks as one of good against bad does."""
+    is_trusted = np.arange(len(good) + len(mixed)) < len(good)
+    importance = np.where(is_trusted, 1.0, len(good) / max(len(mixed), 1))
+    weights = fit_linear(np.vstack([good, mixed]), is_trusted, importance, logistic_loss)
+    return _never_rewarding(weights)
+
+
+def _never_rewarding(weights: np.ndarray) -> np.ndarray:
+    """The nearest model in which being unlike the trusted texts never raises a score."""
+    return np.append(np.minimum(weights[:-1], 0), weights[-1])
+
+
 def _minimise_risk(
     good: np.ndarray, mixed: np.ndarray, prior: float, weights: np.ndarray
 ) -> np.ndarray:
@@ -106,7 +122,7 @@ def _minimise_risk(
             gradient += mixed_slope - prior * good_slope
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
-        weights = weights - _STEP_SIZE * direction
+        weights = _never_rewarding(weights - _STEP_SIZE * direction)
     return weights
 
 
@@ -147,4 +163,4 @@ def _traits(texts: pa.Array) -> np.ndarray:
 def _deviations(traits: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
     """How far each trait lies above, and how far below, the range that is usual for good texts."""
     standard = (traits - centre) / spread
-    return np.log1p(np.maximum(np.hstack([standard, -standard]) - 1, 0))
+    return np.log1p(np.maximum(np.hstack([standard, -standard]) - _USUAL_SPREADS, 0))

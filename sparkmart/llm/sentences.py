@@ -58,8 +58,9 @@ def read(texts: pa.Array) -> Reading:
 def label_sentences(reading: Reading, is_toxic: np.ndarray) -> Sentences:
     """Pass the labels of texts on to their sentences.
 
-    All sentences of a clean text are clean. Of a toxic text, the most suspicious sentence is toxic,
-    and so is any with a cue that chance can't explain. The others stay unlabelled.
+    All sentences of a clean text are clean. A sentence of a toxic text is toxic if it has a cue
+    that chance can't explain, or if it is that text's most suspicious one and the text is in the
+    more suspicious half. The others stay unlabelled, so a wrong label teaches nothing.
     """
     pairs = np.unique(reading.text << 32 | reading.word)
     toxic_uses, clean_uses = (
@@ -70,7 +71,8 @@ def label_sentences(reading: Reading, is_toxic: np.ndarray) -> Sentences:
     in_toxic_text = np.flatnonzero(is_toxic[reading.text])
     values = suspicion[reading.word[in_toxic_text]]
     telling = values > 0
-    telling[_highest_of_each(reading.text[in_toxic_text], values)] = True
+    best = _highest_of_each(reading.text[in_toxic_text], values)
+    telling[best] |= values[best] >= np.median(values[best])
     chosen = np.isin(reading.sentence, reading.sentence[in_toxic_text[telling]])
     return Sentences(reading.sentence[chosen], reading.word[chosen], clean_uses, suspicion)
 
@@ -94,10 +96,11 @@ def without_copies(texts: pa.Array) -> pa.Array:
 
 
 def _suspicion(vocabulary: pa.Array, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
-    """Per word, the log odds that its most telling run of characters marks toxic texts."""
+    """Per word, the log odds that it, or the most telling part of it, marks toxic texts."""
     pairs = [
-        (word[:, None] << 32 | pattern_hashes(framed, range(_CUE_CHARS))).ravel()
+        (word[:, None] << 32 | pattern_hashes(framed, range(n_chars))).ravel()
         for word, framed in windows_of(vocabulary)
+        for n_chars in (_CUE_CHARS, framed.shape[1])
     ]
     pairs = np.unique(np.concatenate(pairs))
     word, (cues, cue) = pairs >> 32, np.unique(pairs & 0xFFFFFFFF, return_inverse=True)

@@ -6,6 +6,7 @@ of each clean sentence on the other. The kernel carries this over to spellings w
 in. Punctuation inside a word is ignored, and words that are s p a c e d out are closed up.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from sparkmart.llm.text_arrays import per_text, ranges
 # Each pass adds the clean words that the last machine got most wrong, and trains again.
 _PASSES, _CLEAN_WORDS_PER_PASS = 4, 1000
 _MOST_TOXIC_WORDS = 4000
+_MISSPELLED_SHARE, _LONGEST_MISSPELLED = 0.2, 20
 _SLACK_COST = 4.0
 # A text is judged by so many of its worst words, and by how dense bad words are.
 _WORST_WORDS = 2
@@ -96,18 +98,16 @@ def _fit_machine(vocabulary: pa.Array, sentences: Sentences, n_landmarks: int) -
     margins, unseen = sentences.suspicion, np.flatnonzero(sentences.clean_uses)
     clean = unseen[:0]
     for _ in range(_PASSES):
-        witnesses, uses = np.unique(sentences.worst_words(margins), return_counts=True)
-        most_used = np.argsort(-uses, kind="stable")[:_MOST_TOXIC_WORDS]
-        witnesses, uses = witnesses[most_used], uses[most_used]
+        witnesses, uses = _with_misspellings(vocabulary, sentences.worst_words(margins))
         unseen = unseen[np.argsort(-margins[unseen], kind="stable")]
         clean = np.concatenate([clean, unseen[:_CLEAN_WORDS_PER_PASS]])
         unseen = unseen[_CLEAN_WORDS_PER_PASS:]
 
         # Every pass contributes its hardest clean words to the landmarks.
         hardest = clean[np.argsort(np.arange(len(clean)) % _CLEAN_WORDS_PER_PASS, kind="stable")]
-        chosen = np.concatenate([witnesses[: n_landmarks // 2], hardest])[:n_landmarks]
-        landmarks = Landmarks(vocabulary.take(np.unique(chosen)))
-        features = landmarks.features(vocabulary.take(np.concatenate([witnesses, clean])))
+        chosen = pa.concat_arrays([witnesses[: n_landmarks // 2], vocabulary.take(hardest)])
+        landmarks = Landmarks(chosen[:n_landmarks])
+        features = landmarks.features(pa.concat_arrays([witnesses, vocabulary.take(clean)]))
         costs = _SLACK_COST * np.concatenate([uses, sentences.clean_uses[clean]])
         is_witness = np.arange(len(features)) < len(witnesses)
         machine = landmarks.function(fit_linear(features, is_witness, costs, squared_hinge_loss))
@@ -115,16 +115,31 @@ def _fit_machine(vocabulary: pa.Array, sentences: Sentences, n_landmarks: int) -
     return machine
 
 
+def _with_misspellings(vocabulary: pa.Array, witnesses: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The witnesses and their uses, most used first, with copies that have a character put in.
+
+    These virtual examples make the machine rely on the subsequences that survive an insertion.
+    """
+    uses = Counter()
+    for word, count in Counter(vocabulary.take(witnesses).to_pylist()).items():
+        uses[word] += count
+        for at in range(1, min(len(word), _LONGEST_MISSPELLED)):
+            uses[f"{word[:at]}_{word[at:]}"] += _MISSPELLED_SHARE * count / len(word)
+    spellings, counts = zip(*uses.most_common(_MOST_TOXIC_WORDS))
+    return pa.array(spellings, vocabulary.type), np.array(counts)
+
+
 def _evidence(reading: Reading, machine: KernelFunction) -> np.ndarray:
-    """Per text, from 0 to 1: how bad its worst different words are, and how dense bad words are."""
+    """Per text, from 0 to 1: how bad its worst words are, and how dense bad words are."""
     badness = np.clip((machine(reading.vocabulary) + 1) / 2, 0, 1)
     is_suspect = badness[reading.word] > 0
     text, word = reading.text[is_suspect], reading.word[is_suspect]
     n_words = np.bincount(reading.text, minlength=reading.n_texts)
     per_hundred = 100 * np.bincount(text, badness[word] ** 4, reading.n_texts) / (n_words + 100)
 
-    pairs = np.unique(text << 32 | word)
-    text, value = pairs >> 32, badness[pairs & 0xFFFFFFFF]
+    # A word counts once per sentence.
+    _, firsts = np.unique(reading.sentence[is_suspect] << 32 | word, return_index=True)
+    text, value = text[firsts], badness[word[firsts]]
     value = value[np.lexsort((-value, text))]
     _, rank = ranges(np.bincount(text, minlength=reading.n_texts))
     worst, is_worst = np.zeros((reading.n_texts, _WORST_WORDS)), rank < _WORST_WORDS
