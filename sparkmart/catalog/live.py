@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparkmart.catalog.frames import STORED_COLUMN, STORED_RELATION, TYPE_SIZES, Catalog
 from sparkmart.functions.conversions import type_parts
 from sparkmart.functions.names import TABLE
-from sparkmart.functions.quoting import split_name
+from sparkmart.functions.quoting import within_database
 from sparkmart.operators import docs
 from sparkmart.operators.definitions import Definition, describe
 from sparkmart.operators.publishing import is_helper
@@ -68,7 +68,7 @@ def _relation_facts(spark: SparkSession, relations: dict[str, Definition]) -> Da
         is_table = definition.kind == TABLE
         table_type = "BASE TABLE" if is_table else "VIEW"
         file_type = definition.layout.file_format if is_table else None
-        rows.append((*split_name(name), table_type, len(definition.columns), text, file_type))
+        rows.append((*within_database(name), table_type, len(definition.columns), text, file_type))
     return small_frame(spark, rows, _RELATION_FACTS)
 
 
@@ -78,6 +78,6 @@ def _column_facts(spark: SparkSession, relations: dict[str, Definition]) -> Data
         slots = docs.filled_slots(definition)
         for position, column in enumerate(definition.columns, start=1):
             texts = [slots.get((s, column.name)) for s in (docs.COLUMN_TEXT, docs.COLUMN_COMMENT)]
-            place = (*split_name(name), column.name, position)
+            place = (*within_database(name), column.name, position)
             rows.append((*place, *type_parts(column.type), *texts))
     return small_frame(spark, rows, _COLUMN_FACTS)

@@ -23,6 +23,10 @@ class ColumnMismatchError(SparkmartError):
     """The offered columns don't fit those of the stored relation."""
 
 
+class LateDeliveryError(SparkmartError):
+    """Deliveries came after later ones to a target that needs them in order. They stay pending."""
+
+
 class VerificationError(SparkmartError):
     """A job inspected what it had stored and found it wrong."""
 

@@ -9,17 +9,23 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from sparkmart.errors import ConfigurationError
 
-_RELATION_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
+_RELATION_NAME = re.compile(r"((?:\w+\.)?\w+)\.(\w+)", re.ASCII)
 
 
 def split_name(relation: str) -> tuple[str, str]:
-    """The schema and name of `schema.name`, in lower case as the catalog stores them."""
+    """`[database.]schema` and the name after it, in lower case as the catalog stores them."""
     match = _RELATION_NAME.fullmatch(relation.strip().lower())
     if match is None:
-        raise ConfigurationError(f"{relation!r} is not of the form schema.name")
+        raise ConfigurationError(f"{relation!r} is not of the form [database.]schema.name")
     return match[1], match[2]
 
 
+def within_database(relation: str) -> tuple[str, str]:
+    """A relation's schema and name, without any database."""
+    schema, name = split_name(relation)
+    return schema.rpartition(".")[2], name
+
+
 def identifier(name: str) -> str:
     """One name in backticks."""
     return "`" + name.replace("`", "``") + "`"
@@ -36,8 +42,14 @@ def column(name: str) -> Column:
 
 
 def qualified(relation: str) -> str:
-    """`schema.name` with both parts in backticks."""
-    return ".".join(map(identifier, split_name(relation)))
+    """`[database.]schema.name` with every part in backticks."""
+    schema, name = split_name(relation)
+    return f"{qualified_schema(schema)}.{identifier(name)}"
+
+
+def qualified_schema(schema: str) -> str:
+    """`[database.]schema` with every part in backticks."""
+    return ".".join(map(identifier, schema.split(".")))
 
 
 def literal(text: str | None) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from sparkmart.errors import ColumnMismatchError, RelationNotFoundError
 from sparkmart.functions import quoting
 from sparkmart.functions.names import TABLE, VIEW
-from sparkmart.operators.properties import transferable
+from sparkmart.operators.properties import transferable, without_load_records
 from sparkmart.session import bucket_count
 
 # Spark reports bounded text as `string` and keeps the declared type in this field metadata.
@@ -68,6 +68,7 @@ class Definition:
     location: str | None = None
     is_managed: bool = True
     query: str | None = None
+    query_outputs: Sequence[str] = ()
     default_schema: str | None = None
 
     @property
@@ -87,12 +88,15 @@ class Definition:
         raise ColumnMismatchError(f"no column {name!r} among {self.column_names}")
 
     def documented_like(self, earlier: "Definition | None") -> "Definition":
-        """This definition with the comments and properties of the one that it replaces."""
+        """This definition with the comments and properties of the one that it replaces.
+
+        What loads have recorded about the earlier rows isn't true of the new ones, and is left out.
+        """
         if earlier is None:
             return self
         comments = {column.name.lower(): column.comment for column in earlier.columns}
         columns = [replace(c, comment=comments.get(c.name.lower())) for c in self.columns]
-        properties = {**earlier.properties, **self.properties}
+        properties = {**without_load_records(earlier.properties), **self.properties}
         return replace(self, columns=columns, comment=earlier.comment, properties=properties)
 
 
@@ -141,12 +145,12 @@ def declare(spark: SparkSession, relation: str, definition: Definition) -> None:
         return
     current = spark.catalog.currentDatabase()
     if definition.default_schema in (None, current):
-        spark.sql(_view_statement(relation, definition))
+        spark.sql(_view_statement(spark, relation, definition))
         return
     # Unqualified names in a stored query must keep meaning what they meant when it was written.
     spark.catalog.setCurrentDatabase(definition.default_schema)
     try:
-        spark.sql(_view_statement(relation, definition))
+        spark.sql(_view_statement(spark, relation, definition))
     finally:
         spark.catalog.setCurrentDatabase(current)
 
@@ -175,6 +179,7 @@ def _view_definition(facts: dict) -> Definition:
         VIEW,
         [ColumnDefinition(column["name"], _spelled(column["type"])) for column in facts["columns"]],
         query=facts["view_text"],
+        query_outputs=tuple(facts.get("view_query_output_columns", ())),
         default_schema=facts.get("view_catalog_and_namespace", "").partition(".")[2] or None,
     )
 
@@ -202,17 +207,27 @@ def _table_statement(spark: SparkSession, relation: str, definition: Definition)
     return " ".join([*clauses, _documentation(definition)])
 
 
-def _view_statement(relation: str, definition: Definition) -> str:
+def _view_statement(spark: SparkSession, relation: str, definition: Definition) -> str:
     """Type evolution lets the view follow a retyped column instead of casting it back."""
     columns = ", ".join(
         f"{quoting.identifier(c.name)} {_comment(c.comment)}" for c in definition.columns
     )
     return (
         f"CREATE OR REPLACE VIEW {quoting.qualified(relation)} ({columns})"
-        f" {_documentation(definition)} WITH SCHEMA TYPE EVOLUTION AS {definition.query}"
+        f" {_documentation(definition)} WITH SCHEMA TYPE EVOLUTION"
+        f" AS {_query_in_stored_order(spark, definition)}"
     )
 
 
+def _query_in_stored_order(spark: SparkSession, view: Definition) -> str:
+    """A view's names are laid over its query by position, and `*` may expand otherwise by now."""
+    if view.query_outputs:
+        outputs = spark.sql(f"DESCRIBE QUERY {view.query}").collect()
+        if [row.col_name.lower() for row in outputs] != list(map(str.lower, view.query_outputs)):
+            return f"SELECT {quoting.identifiers(view.query_outputs)} FROM (\n{view.query}\n)"
+    return view.query
+
+
 def _comment(text: str | None) -> str:
     return "" if text is None else f"COMMENT {quoting.literal(text)}"
 

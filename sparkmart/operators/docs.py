@@ -121,7 +121,10 @@ def _has_own_comment(definition: Definition, column: ColumnDefinition) -> bool:
 
 def _store(spark: SparkSession, relation: str, old: Definition, new: Definition) -> None:
     if new.kind == VIEW:
-        declare(spark, relation, new)
+        if (new.comment, new.columns) == (old.comment, old.columns):
+            set_properties(spark, relation, new.properties, VIEW)
+        else:
+            declare(spark, relation, new)
         return
     table = qualified(relation)
     if new.comment != old.comment:

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import assignments, qualified
 
 log = logging.getLogger(__name__)
@@ -29,10 +30,17 @@ def unescaped(stored: str) -> str:
     return unquote(stored)
 
 
-def set_properties(spark: SparkSession, table: str, values: Mapping[str, str]) -> None:
-    """Add or change properties of a table, all in one step."""
+def set_properties(
+    spark: SparkSession, relation: str, values: Mapping[str, str], kind: str = TABLE
+) -> None:
+    """Add or change properties of a table or view, all in one step."""
     if values:
-        spark.sql(f"ALTER TABLE {qualified(table)} SET TBLPROPERTIES ({assignments(values)})")
+        spark.sql(f"ALTER {kind} {qualified(relation)} SET TBLPROPERTIES ({assignments(values)})")
+
+
+def without_load_records(properties: Mapping[str, str]) -> dict[str, str]:
+    """The properties other than those in which loads record what a table holds."""
+    return {key: value for key, value in properties.items() if not key.startswith("sparkmart.")}
 
 
 def transferable(relation: str, described: Mapping[str, str]) -> dict[str, str]:

@@ -1,13 +1,20 @@
 """Create, list, rename and drop schemas and the relations in them.
 
-Relations are named `schema.name`, and letter case never matters.
+Relations are named `schema.name` or `database.schema.name`, where the database is one of Spark's
+catalogs. Schemas are named likewise, and letter case never matters.
 """
 
 from pyspark.sql import SparkSession
 
 from sparkmart.errors import RelationExistsError
 from sparkmart.functions.names import NONE, TABLE, VIEW
-from sparkmart.functions.quoting import identifier, literal, qualified, split_name
+from sparkmart.functions.quoting import (
+    literal,
+    qualified,
+    qualified_schema,
+    split_name,
+    within_database,
+)
 from sparkmart.operators.definitions import Definition, declare, describe
 from sparkmart.workspace import new_folder
 
@@ -15,7 +22,7 @@ from sparkmart.workspace import new_folder
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a schema unless it exists. Its tables go to `location`, or Spark's warehouse."""
     placement = f" LOCATION {literal(location)}" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)}{placement}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified_schema(schema)}{placement}")
 
 
 def new_schema(spark: SparkSession, purpose: str) -> str:
@@ -28,20 +35,20 @@ def new_schema(spark: SparkSession, purpose: str) -> str:
 
 def drop_schema(spark: SparkSession, schema: str) -> None:
     """Drop a schema with all its tables and views; a missing schema is left at that."""
-    spark.sql(f"DROP SCHEMA IF EXISTS {identifier(schema)} CASCADE")
+    spark.sql(f"DROP SCHEMA IF EXISTS {qualified_schema(schema)} CASCADE")
 
 
 def schema_exists(spark: SparkSession, schema: str) -> bool:
     """Whether the live catalog has this schema."""
-    return spark.catalog.databaseExists(identifier(schema))
+    return spark.catalog.databaseExists(qualified_schema(schema))
 
 
 def relations_in(spark: SparkSession, schema: str, like: str = "*") -> list[str]:
     """The qualified names of a schema's tables and views; none for a missing schema."""
     if not schema_exists(spark, schema):
         return []
-    listing = spark.sql(f"SHOW TABLES IN {identifier(schema)} LIKE {literal(like)}").collect()
-    return sorted(f"{schema.lower()}.{row.tableName}" for row in listing if not row.isTemporary)
+    rows = spark.sql(f"SHOW TABLES IN {qualified_schema(schema)} LIKE {literal(like)}").collect()
+    return sorted(f"{schema.lower()}.{row.tableName}" for row in rows if not row.isTemporary)
 
 
 def require_free_name(spark: SparkSession, relation: str) -> None:
@@ -71,7 +78,7 @@ def rename_relation(spark: SparkSession, source: str, target: str) -> str | None
         return None
     home, _ = split_name(source)
     schema, name = split_name(target)
-    moves = definition.kind != TABLE and schema != home
+    moves = definition.kind != TABLE and _in_full(spark, schema) != _in_full(spark, home)
     renamed = f"{schema if moves else home}.{name}"
     require_free_name(spark, renamed)
     if moves:
@@ -84,7 +91,9 @@ def rename_relation(spark: SparkSession, source: str, target: str) -> str | None
 
 def rename_in_schema(spark: SparkSession, source: str, target: str, known: Definition) -> None:
     """Rename a relation whose definition is at hand."""
-    spark.sql(f"ALTER {known.kind} {qualified(source)} RENAME TO {qualified(target)}")
+    # Spark takes the new name to lie in the source's database, and refuses to be told so.
+    new_name = qualified(".".join(within_database(target)))
+    spark.sql(f"ALTER {known.kind} {qualified(source)} RENAME TO {new_name}")
     locate_partitions(spark, target, known)
 
 
@@ -96,3 +105,7 @@ def locate_partitions(spark: SparkSession, table: str, known: Definition) -> Non
     """
     if known.layout.partition_by:
         spark.sql(f"MSCK REPAIR TABLE {qualified(table)} SYNC PARTITIONS")
+
+
+def _in_full(spark: SparkSession, schema: str) -> str:
+    return schema if "." in schema else f"{spark.catalog.currentCatalog().lower()}.{schema}"

@@ -30,6 +30,21 @@ def create_table_as(
     """
     recover(spark, target)
     require_free_name(spark, target)
+    return build_table_as(spark, target, query, header=header, layout=layout)
+
+
+def build_table_as(
+    spark: SparkSession,
+    target: str,
+    query: DataFrame | str,
+    *,
+    header: Sequence[str] = (),
+    layout: Layout | None = None,
+) -> DataFrame:
+    """Run the `header` statements in order, and then `build_table` from a query.
+
+    SQL text is analysed only after the header. A failing header leaves the old relation as it was.
+    """
     for statement in header:
         spark.sql(statement)
     return build_table(spark.sql(query) if isinstance(query, str) else query, target, layout)
@@ -47,7 +62,8 @@ def build_table(
     """Create or fully replace a table, and return it. `rows` may read the table itself.
 
     The old relation stays in place until the new rows are complete, and hands on its
-    documentation and, unless another is given, its layout.
+    documentation and, unless another is given, its layout. Its record of the deliveries that it
+    had taken in is not handed on, so loads offer these again.
 
     `types` declares column types that a query can't express, such as `varchar(8)`. `properties`
     are published in the same step as the rows, so they can record what those rows cover.
@@ -109,15 +125,16 @@ def ensure_table(
 
 
 @contextmanager
-def staged(rows: DataFrame, target: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Store an intermediate result beside `target` for the duration of a block.
 
     The staging table has a name of its own in every run and is dropped even after a failure.
     """
     spark = rows.sparkSession
     name = helper_name(target, "stage", unique_suffix())
+    definition = Definition(TABLE, columns_of(rows.schema), layout=Layout(partition_by))
     try:
-        write_new_table(rows, name, Definition(TABLE, columns_of(rows.schema)))
+        write_new_table(rows, name, definition)
         yield spark.table(qualified(name))
     finally:
         drop_relation(spark, name)

@@ -29,17 +29,20 @@ def create_view_as(
     """
     recover(spark, target)
     require_free_name(spark, target)
-    for statement in header:
-        spark.sql(statement)
-    return build_view(spark, target, query)
+    return build_view(spark, target, query, header=header)
 
 
-def build_view(spark: SparkSession, target: str, query: str) -> DataFrame:
+def build_view(
+    spark: SparkSession, target: str, query: str, *, header: Sequence[str] = ()
+) -> DataFrame:
     """Create a view, or replace the view or table of that name, and return the view.
 
-    Documentation is kept. An invalid query leaves the old relation as it was.
+    The `header` statements run first, in order. Documentation is kept. A failing header or an
+    invalid query leaves the old relation as it was.
     """
     old = recover(spark, target)
+    for statement in header:
+        spark.sql(statement)
     new = Definition(VIEW, query_columns(spark, query), query=query).documented_like(old)
     if old is None or old.kind == VIEW:
         declare(spark, target, new)

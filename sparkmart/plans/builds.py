@@ -1,5 +1,6 @@
 """Jobs that turn queries into tables and views, and replace or extend them."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +9,15 @@ from sparkmart.functions.quoting import literal
 from sparkmart.operators import tables, views
 from sparkmart.operators.definitions import Layout, describe
 from sparkmart.operators.docs import Docs, persist_docs
+from sparkmart.operators.frames import union_all
 from sparkmart.operators.joins import lookup
 from sparkmart.operators.relations import new_schema
 from sparkmart.plans import ledger
 from sparkmart.plans.expectations import expect_failure
 from sparkmart.plans.inputs import input_path, read_input
 from sparkmart.plans.targets import target_table
-from sparkmart.workspace import run_together
+from sparkmart.session import side_session
+from sparkmart.workspace import checkpoint, run_together
 
 __all__ = [
     "create_table_as",
@@ -23,6 +26,7 @@ __all__ = [
     "stage_table",
     "build_table",
     "build_view",
+    "rebuild_with_header",
 ]
 
 
@@ -147,3 +151,39 @@ def build_view(spark: SparkSession, folder: str) -> DataFrame:
     )
     tables.append(later, source)
     return spark.table(target).withColumn("table_type", F.lit(describe(spark, target).kind))
+
+
+def rebuild_with_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Build one model three times, as a table and a view, under headers that choose its source.
+
+    The first header points it at the first delivery and the second at all postings. The third
+    fails, and changes nothing. Returns the rows of both relations after each run.
+    """
+    postings = read_input(spark, folder, "postings")
+    early, whole, mart = (new_schema(spark, purpose) for purpose in ("early", "whole", "mart"))
+    tables.build_table(ledger.first_delivery(postings), f"{early}.entries")
+    tables.build_table(postings, f"{whole}.entries")
+    model = """
+        SELECT account_id, count(*) AS n_rows, sum(amount) AS total_amount
+        FROM entries
+        GROUP BY account_id
+    """
+    # What a header sets stays set, so the caller's session is kept out of it.
+    session = side_session(spark)
+    builds = {"totals": tables.build_table_as, "totals_v": views.build_view}
+
+    def as_stored(run_no: int) -> DataFrame:
+        for name in builds:
+            spark.catalog.refreshTable(f"{mart}.{name}")
+        both = (f"SELECT {run_no} AS run_no, '{n}' AS name, * FROM {mart}.{n}" for n in builds)
+        return checkpoint(spark.sql(" UNION ALL ".join(both)))
+
+    seen = []
+    for run_no, header in enumerate([[f"USE {early}"], [f"USE {early}", f"USE {whole}"]], start=1):
+        for name, build in builds.items():
+            build(session, f"{mart}.{name}", model, header=header)
+        seen.append(as_stored(run_no))
+    for name, build in builds.items():
+        with expect_failure("a build under a failing header", AnalysisException):
+            build(session, f"{mart}.{name}", model, header=[f"USE {early}", f"USE {early}_gone"])
+    return union_all([*seen, as_stored(3)])

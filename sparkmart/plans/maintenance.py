@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sparkmart.catalog.listings import column_report
 from sparkmart.catalog.live import live_catalog
 from sparkmart.errors import RetypeRefusedError, VerificationError
-from sparkmart.functions.quoting import split_name
-from sparkmart.operators import docs, relations, views
+from sparkmart.functions.quoting import column, split_name
+from sparkmart.operators import docs, migrations, relations, views
 from sparkmart.operators.definitions import Layout, describe
 from sparkmart.operators.docs import Docs
 from sparkmart.operators.frames import union_all
@@ -29,6 +29,7 @@ __all__ = [
     "drop_relation",
     "persist_docs",
     "query_columns",
+    "warehouse_migration",
 ]
 
 ENTRY_DOCS = Docs(
@@ -157,6 +158,34 @@ def persist_docs(spark: SparkSession, folder: str) -> DataFrame:
     return docs.read_docs(spark, [table, plain, view])
 
 
+def warehouse_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up and retype a table, document the view over it and move that to another schema.
+
+    Returns each column that is left, as the catalog describes it, with the count and sum of its
+    values, which show that every value has stayed under its column's name.
+    """
+    database = spark.catalog.currentCatalog()
+    places = {place: f"{database}.{new_schema(spark, place)}" for place in ("home", "away")}
+    home, away = places.values()
+    measures = ["posting_id", "account_id", "unit_count", "amount"]
+    build_table(read_input(spark, folder, "postings").select(*measures), f"{home}.entries")
+    changes = [
+        migrations.BuildView(f"{home}.entries_v", f"SELECT * FROM {home}.entries"),
+        migrations.BuildTable(f"{home}.backup", f"SELECT * FROM {home}.entries"),
+        migrations.Retype(f"{home}.entries", {"posting_id": "decimal(20,0)"}),
+        migrations.Document(f"{home}.entries_v", Docs(columns={"account_id": Docs("Holder")})),
+        migrations.Rename(f"{home}.entries_v", to=f"{away}.ledger_v"),
+        migrations.Rename(f"{home}.backup", to=f"{home}.archive"),
+        migrations.Drop(f"{home}.backup"),
+    ]
+    migrations.migrate(spark, changes)
+    return union_all(
+        _column_totals(spark, relation).select(F.lit(place).alias("place"), "*")
+        for place, schema in places.items()
+        for relation in relations_in(spark, schema)
+    )
+
+
 def query_columns(spark: SparkSession, folder: str) -> DataFrame:
     """List the output columns of three queries over the ledger without running them."""
     names = ["postings", "branches"]
@@ -188,3 +217,20 @@ def _contents(spark: SparkSession, schema: str) -> tuple[int, int]:
     names = relations_in(spark, schema)
     n_rows = union_all(spark.table(name).select() for name in names).count() if names else 0
     return len(names), n_rows
+
+
+def _column_totals(spark: SparkSession, relation: str) -> DataFrame:
+    definition = describe(spark, relation)
+    described = [
+        F.struct(
+            F.lit(split_name(relation)[1]).alias("name"),
+            F.lit(definition.kind).alias("table_type"),
+            F.lit(each.name.lower()).alias("column_name"),
+            F.lit(index).alias("column_index"),
+            F.lit(each.comment).cast("string").alias("column_comment"),
+            F.count(column(each.name)).alias("n_values"),
+            F.sum(column(each.name).cast("decimal(38,2)")).alias("total"),
+        )
+        for index, each in enumerate(definition.columns, start=1)
+    ]
+    return spark.table(relation).agg(F.array(*described).alias("all")).select(F.inline("all"))

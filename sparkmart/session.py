@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.sparkmart.broadcastBytes"
 BUCKETS = "spark.sparkmart.buckets"
+BUCKET_BYTES = "spark.sparkmart.bucketBytes"
 GROUP_ROWS = "spark.sparkmart.groupRows"
 JDBC_URL = "spark.sparkmart.jdbcUrl"
 
@@ -34,6 +35,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A session with the same catalog and settings, whose own changes of them stay with it."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -59,6 +68,11 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS, str(default)))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """The average stored size of a bucket beyond which a merged table gets more of them."""
+    return int(spark.conf.get(BUCKET_BYTES, str(2**30)))
+
+
 def group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may sort; larger groups are split."""
     return int(spark.conf.get(GROUP_ROWS, "100000"))

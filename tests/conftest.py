@@ -36,14 +36,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class InputFolders(dict):
+    """Folders by name. Without `TEST_DATA_DIR`, a test that asks for the given one is skipped."""
+
+    def __missing__(self, name: str) -> str:
+        if name != "given":
+            raise KeyError(name)
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def inputs(spark, tmp_path_factory) -> dict[str, str]:
     """Three folders of input tables: the given sample, small awkward ones, and empty ones."""
-    return {
-        "given": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), empty=True),
-    }
+    return InputFolders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward")),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), empty=True),
+    )
 
 
 @pytest.fixture(scope="session")

@@ -27,7 +27,8 @@ def rows_of(frame: DataFrame) -> Counter:
 
 def assert_rows(frame: DataFrame, expected) -> None:
     """The frame holds exactly these rows, in any order."""
-    assert rows_of(frame) == Counter(map(_plain, expected))
+    found, wanted = rows_of(frame), Counter(map(_plain, expected))
+    assert found == wanted, f"missing {[*wanted - found][:9]}, surplus {[*found - wanted][:9]}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
