@@ -2,42 +2,52 @@
 
 from pyspark.sql import SparkSession
 
-from sparkmart.operators.definitions import Definition, describe
+from sparkmart.operators.definitions import describe
 
 
 class TableFolder:
     """The folder of a managed table, on whichever file system it lies."""
 
-    def __init__(self, spark: SparkSession, table: Definition):
+    def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path(table.location)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = location
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def entries(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        return [status.getPath().getName() for status in self._files.listStatus(self._root)]
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
 
-    def exists(self, name: str) -> bool:
-        return self._files.exists(self._path(self._root, name))
-
-    def is_empty(self, name: str) -> bool:
-        return not self._files.listStatus(self._path(self._root, name))
+    def is_empty(self, name: str = "") -> bool:
+        return not self._files.listStatus(self._at(name))
 
     def make_folder(self, name: str) -> None:
-        self._files.mkdirs(self._path(self._root, name))
+        self._files.mkdirs(self._at(name))
 
-    def move(self, name: str, other_table: Definition) -> None:
-        """Move an entry to the same place in another table's folder, where it must be absent."""
-        source, destination = self._path(self._root, name), self._path(other_table.location, name)
+    def move(self, other: "TableFolder", name: str = "") -> None:
+        """Move an entry, or else the whole folder, to its place in `other`, which must be free."""
+        source, destination = self._at(name), other._at(name)
         self._files.mkdirs(destination.getParent())
         if self._files.exists(destination) or not self._files.rename(source, destination):
             raise OSError(f"could not move {source} to {destination}")
 
-
-def move_files(spark: SparkSession, source: str, destination: str) -> None:
-    """Move whatever files one table still has to another, provided that both tables exist."""
-    giver, taker = describe(spark, source), describe(spark, destination)
-    if giver is not None and taker is not None:
-        folder = TableFolder(spark, giver)
-        for name in folder.entries():
-            folder.move(name, taker)
+    def _at(self, name: str):
+        return self._path(f"{self._location}/{name}")
+
+
+def hand_over_files(spark: SparkSession, source: str, destination: str) -> None:
+    """Give one table's files to an empty one by exchanging their folders, if both tables exist.
+
+    That takes three renames however many files there are, and can be repeated from any point, in
+    either direction.
+    """
+    tables = describe(spark, source), describe(spark, destination)
+    if None in tables:
+        return
+    locations = [table.location for table in tables]
+    giver, taker = (TableFolder(spark, location) for location in locations)
+    parked = TableFolder(spark, f"{min(locations)}_parked")
+    if giver.exists() and not giver.is_empty():
+        if taker.exists():
+            taker.move(parked)
+        giver.move(taker)
+    if parked.exists():
+        parked.move(giver)

@@ -39,7 +39,7 @@ def clear_partition(spark: SparkSession, table: str, partition: Partition) -> No
 def seal_patch(spark: SparkSession, patch: str, replaced: Sequence[Partition]) -> None:
     """Mark a patch as complete. Of the `replaced` partitions, those without rows will just go."""
     _add_partitions(spark, patch, replaced)
-    folder = TableFolder(spark, describe(spark, patch))
+    folder = TableFolder(spark, describe(spark, patch).location)
     for name in _folder_names(spark, patch):
         folder.make_folder(name)
     set_properties(spark, patch, {_SEALED: "true"})
@@ -52,14 +52,15 @@ def settle_patch(spark: SparkSession, patch: str, target: str) -> None:
     """
     prepared, stored = describe(spark, patch), describe(spark, target)
     if stored is not None and _SEALED in prepared.properties:
-        folder, names = TableFolder(spark, prepared), _folder_names(spark, patch)
+        folder, names = TableFolder(spark, prepared.location), _folder_names(spark, patch)
         waiting = [name for name in names if folder.exists(name)]
         emptied = {name for name in waiting if folder.is_empty(name)}
         filled = [name for name in names if name not in emptied]
 
         _drop_partitions(spark, target, [_partition_of(name) for name in waiting])
+        published = TableFolder(spark, stored.location)
         for name in sorted(set(waiting) - emptied):
-            folder.move(name, stored)
+            folder.move(published, name)
         _add_partitions(spark, target, [_partition_of(name) for name in filled])
     drop_relation(spark, patch)
 

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified, split_name
 from sparkmart.operators.definitions import Definition, declare, describe
-from sparkmart.operators.folders import move_files
+from sparkmart.operators.folders import hand_over_files
 from sparkmart.operators.partitions import Partition, seal_patch, settle_patch
 from sparkmart.operators.relations import (
     drop_relation,
@@ -119,11 +119,11 @@ class Handover(Swap):
         return helper_name(self.target, "heir", self.suffix)
 
     def promote(self, new: Definition) -> None:
-        move_files(self.spark, self.backup, self.successor)
+        hand_over_files(self.spark, self.backup, self.successor)
         super().promote(new)
 
     def abandon(self) -> None:
-        move_files(self.spark, self.successor, self.backup)
+        hand_over_files(self.spark, self.successor, self.backup)
         super().abandon()
 
 
