@@ -7,6 +7,7 @@ thing here that is collected. A delivery must be complete by the time it is firs
 import json
 import logging
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -14,14 +15,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.errors import LateDeliveryError
 from sparkmart.operators.definitions import Layout
 from sparkmart.operators.properties import escaped, set_properties, unescaped
 from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import ensure_table, overwrite_partition
+from sparkmart.operators.tables import ensure_table, overwrite_partition, staged
+from sparkmart.workspace import small_frame
 
 log = logging.getLogger(__name__)
 
 _FINISHED = "sparkmart.finished."
+_DELIVERY = "staged_delivery"
 
 
 class Batch(NamedTuple):
@@ -49,12 +53,19 @@ def select_batches(feed: DataFrame, batch_column: str, labels: Sequence[str | No
     return feed.where(wanted | value.isNull() if None in labels else wanted)
 
 
+def record_of(batches: Sequence[Batch]) -> dict[str, str]:
+    """The table properties that mark deliveries as finished; none for an empty feed's stand-in."""
+    labels = [label for label, rows in batches if label is not None or not rows.isEmpty()]
+    now = datetime.now(timezone.utc).isoformat(timespec="seconds")
+    return {escaped(_FINISHED + json.dumps(label)): now for label in labels}
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """The stored record of which deliveries a target has taken in, and when.
 
     Each delivery is one of the target's table properties. So the record follows the table through
-    rebuilds and renames, and a table that was dropped is loaded again from the start.
+    merges, retypes and renames, and a table that was dropped or replaced is loaded from the start.
     """
 
     spark: SparkSession
@@ -72,12 +83,28 @@ class BatchLog:
         return [batch for batch in batches if batch.label not in finished]
 
     def record(self, batches: Sequence[Batch]) -> None:
-        """Mark deliveries as finished, except for the one that stands in for an empty feed."""
-        labels = [label for label, rows in batches if label is not None or not rows.isEmpty()]
-        names = [escaped(_FINISHED + json.dumps(label)) for label in labels]
-        now = datetime.now(timezone.utc).isoformat(timespec="seconds")
-        set_properties(self.spark, self.target, dict.fromkeys(names, now))
-        log.info("%s has taken in deliveries %s", self.target, labels)
+        """Mark deliveries as finished."""
+        set_properties(self.spark, self.target, record_of(batches))
+        log.info("%s has taken in deliveries %s", self.target, [label for label, _ in batches])
+
+    @contextmanager
+    def in_order(self, feed: DataFrame, batch_column: str) -> Iterator[list[Batch]]:
+        """Yield the feed's pending deliveries that come after all finished ones.
+
+        If others are pending too, they are refused once the block has ended, so that they neither
+        pass for loaded nor hold up the newer ones. They need a rebuild of the target.
+        """
+        pending, finished = self.pending(batches_of(feed, batch_column)), self.finished()
+        labels = [(label, True) for label in finished] + [(label, False) for label, _ in pending]
+        late = set()
+        if finished and pending:
+            known = small_frame(self.spark, labels, "label string, is_finished boolean")
+            value = F.col("label").cast(feed.schema[batch_column].dataType)
+            reached = known.where("is_finished").agg(F.max(value)).scalar()
+            late = {row.label for row in known.where(value < reached).collect()} - finished
+        yield [batch for batch in pending if batch.label not in late]
+        if late:
+            raise LateDeliveryError(f"{self.target} is past {sorted(late)}; drop and reload it")
 
     def each_pending(self, batches: Sequence[Batch]) -> Iterator[Batch]:
         """Yield the pending deliveries, recording each when the caller comes back for more.
@@ -94,6 +121,23 @@ def new_batches(feed: DataFrame, batch_column: str, target: str) -> Iterator[Bat
     return BatchLog(feed.sparkSession, target).each_pending(batches_of(feed, batch_column))
 
 
+def new_batches_in_order(feed: DataFrame, batch_column: str, target: str) -> Iterator[Batch]:
+    """Like `new_batches`, for a target that can't go back; see `BatchLog.in_order`.
+
+    The deliveries are first staged in a partition each. The feed is then scanned for them just
+    once, even if no filter on `batch_column` can skip any of it.
+    """
+    finished = BatchLog(feed.sparkSession, target)
+    with finished.in_order(feed, batch_column) as pending:
+        rows = select_batches(feed, batch_column, [batch.label for batch in pending])
+        rows = rows.withColumn(_DELIVERY, F.col(batch_column).cast("string"))
+        with staged(rows, target, [_DELIVERY]) as stage:
+            for label, _ in pending:
+                own_rows = stage.where(F.col(_DELIVERY).eqNullSafe(label)).drop(_DELIVERY)
+                yield (batch := Batch(label, own_rows))
+                finished.record([batch])
+
+
 def write_batch(batch: Batch, target: str, batch_column: str) -> None:
     """Store a delivery as its own partition, in place of whatever an earlier attempt left there."""
     stored = ensure_table(batch.rows, target, Layout(partition_by=[batch_column]))

@@ -1,7 +1,7 @@
 """Incremental loads that follow a growing column, and the audit of what they skip."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import NamedTuple
@@ -12,9 +12,11 @@ from pyspark.sql.types import TimestampType
 
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
+from sparkmart.operators.batches import Batch, record_of
 from sparkmart.operators.definitions import Definition, Layout
 from sparkmart.operators.frames import within_range_of, without_copies
 from sparkmart.operators.joins import join_dimension
+from sparkmart.operators.merges import require_keys
 from sparkmart.operators.properties import escaped, set_properties, unescaped
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import aligned, build_table, ensure_table, insert
@@ -53,12 +55,14 @@ def append_new(
     *,
     full_refresh: bool = False,
     layout: Layout | None = None,
+    holds: Sequence[Batch] = (),
 ) -> None:
     """Append the source rows whose cursor is strictly greater than any that the target holds.
 
     The first run, and a full refresh, build the target from every source row and take on the
     source's columns. An empty target takes every row too, and one that holds only null cursors
-    takes every row that has a cursor.
+    takes every row that has a cursor. A table that is built records as finished exactly the
+    deliveries that the source `holds`.
 
     An append that is stopped may have stored just some of its rows, the newest among them. The
     next run therefore starts from the same point, and adds whichever rows are still missing.
@@ -66,7 +70,7 @@ def append_new(
     spark = source.sparkSession
     stored = recover(spark, target)
     if full_refresh or stored is None or stored.kind != TABLE:
-        build_table(source, target, layout, properties={_APPENDING_FROM: ""})
+        build_table(source, target, layout, properties=record_of(holds))
         return
     table, source = spark.table(qualified(target)), aligned(source, stored)
     cursor = stored.column(cursor).name
@@ -78,7 +82,11 @@ def append_new(
 
 
 def append_unseen(source: DataFrame, target: str, row_id: str) -> None:
-    """Append each row whose `row_id` isn't stored yet, once. Rows with one id must be copies."""
+    """Append each row whose `row_id` isn't stored yet, once. Rows with one id must be copies.
+
+    Null ids are refused, as no later run could recognise their rows.
+    """
+    require_keys(source, [row_id])
     stored = ensure_table(source, target)
     table = source.sparkSession.table(qualified(target))
     known = within_range_of(table, source, row_id).select(row_id)

@@ -1,21 +1,36 @@
-"""Upsert rows into a table by key."""
+"""Upsert rows into a table by key.
+
+A merge rewrites the partitions that it changes. To make those small, a target may be partitioned by
+`KEY_BUCKET`, a column that merges fill with a hash of the key. They double the number of its values
+whenever the table has outgrown them.
+"""
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.errors import KeyViolationError
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Definition, Layout
-from sparkmart.operators.frames import any_null, latest_per_key
+from sparkmart.operators.frames import any_null, estimated_bytes, latest_per_key
 from sparkmart.operators.joins import can_be_broadcast, join_dimension
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import aligned, build_table, replace_partitions, replace_table
+from sparkmart.session import bucket_bytes, bucket_count
 from sparkmart.workspace import cached, checkpoint
 
+KEY_BUCKET = "key_bucket"
+_KEY_BUCKETS = "sparkmart.key_buckets"
+
+
+def read_merged(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a table that merges keep, without their `KEY_BUCKET`."""
+    return spark.table(qualified(table)).drop(KEY_BUCKET)
+
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that can't identify a row, with problem ('null_key', 'duplicate_key') and n_rows."""
@@ -35,18 +50,26 @@ def require_unique_keys(rows: DataFrame, key: Sequence[str]) -> None:
         raise KeyViolationError(f"the source has null or repeated {list(key)}", violations)
 
 
+def require_keys(rows: DataFrame, key: Sequence[str]) -> None:
+    """Refuse rows of which any has a null key."""
+    keyless = rows.where(any_null(key))
+    if not keyless.isEmpty():
+        raise KeyViolationError(f"the source has null {list(key)}", key_violations(keyless, key))
+
+
 def merge(source: DataFrame, target: str, key: Sequence[str], layout: Layout | None = None) -> None:
     """Replace the target's rows whose key is in the source, and insert the other source rows.
 
     A source with a null or repeated key is refused, and a merge that fails leaves the target as it
     was. One that is stopped while publishing is completed by the next write to the target.
 
-    The first run builds the target with `layout`, by default bucketed by the key, so that later
-    runs shuffle their source but not the table. Of a partitioned target only the partitions that
-    change are rewritten; any other target is rewritten whole.
+    The first run builds the target with `layout`. By default it is bucketed by the key, so that
+    later runs shuffle their source but not the table, and each bucket is a partition, so that they
+    rewrite only the buckets of their keys. A target without partitions is rewritten whole.
     """
-    require_unique_keys(source, key)
-    _upsert(source, target, key, layout)
+    with cached(source):
+        require_unique_keys(source, key)
+        _upsert(source, target, key, layout)
 
 
 def merge_newest(
@@ -66,7 +89,7 @@ def merge_newest(
 
 
 def replace_by_key(
-    source: DataFrame, target: str, key: Sequence[str], partition_by: Sequence[str] = ()
+    source: DataFrame, target: str, key: Sequence[str], partition_by: Sequence[str] = (KEY_BUCKET,)
 ) -> None:
     """Delete every stored row whose key is in the source, and insert all source rows.
 
@@ -74,15 +97,13 @@ def replace_by_key(
     refused, as no later run could replace them. The target is published as by `merge`, but isn't
     bucketed, because one key may hold much of it.
     """
-    spark = source.sparkSession
-    keyless = source.where(any_null(key))
-    if not keyless.isEmpty():
-        raise KeyViolationError(f"the source has null {list(key)}", key_violations(keyless, key))
-    stored = recover(spark, target)
+    require_keys(source, key)
+    stored = recover(source.sparkSession, target)
     if stored is None or stored.kind != TABLE:
-        build_table(source, target, Layout(partition_by))
+        _build(source, target, key, Layout(partition_by))
         return
-    incoming, keys = aligned(source, stored), checkpoint(source.select(*key).distinct())
+    stored = _with_enough_buckets(source.sparkSession, target, stored, key)
+    incoming, keys = _as_stored(source, stored, key), checkpoint(source.select(*key).distinct())
     are_few = can_be_broadcast(keys)
 
     def join_source_keys(rows: DataFrame, how: str) -> DataFrame:
@@ -103,10 +124,10 @@ def _upsert(
     spark = source.sparkSession
     stored = recover(spark, target)
     if stored is None or stored.kind != TABLE:
-        build_table(source, target, layout or Layout(bucket_by=key))
+        _build(source, target, key, layout or Layout([KEY_BUCKET], bucket_by=key))
         return
-    current = spark.table(qualified(target))
-    incoming = aligned(source, stored)
+    stored = _with_enough_buckets(spark, target, stored, key)
+    current, incoming = spark.table(qualified(target)), _as_stored(source, stored, key)
     if stored.layout.bucket_by:
         # The source is joined several times, so it is brought into the target's buckets just once.
         incoming = stored.layout.arrange(incoming)
@@ -122,6 +143,52 @@ def _upsert(
             _exchange_rows(incoming, target, stored, key, join_source_keys)
 
 
+def _build(source: DataFrame, target: str, key: Sequence[str], layout: Layout) -> None:
+    if KEY_BUCKET not in layout.partition_by:
+        build_table(source, target, layout)
+        return
+    buckets = layout.buckets or bucket_count(source.sparkSession)
+    rows, layout = _with_key_bucket(source, key, buckets), replace(layout, buckets=buckets)
+    build_table(rows, target, layout, properties={_KEY_BUCKETS: str(buckets)})
+
+
+def _with_enough_buckets(
+    spark: SparkSession, target: str, stored: Definition, key: Sequence[str]
+) -> Definition:
+    """Spread a table over more buckets if they have grown too large, and return its definition.
+
+    Their number at least doubles, so all such rewrites together cost less than two of the table.
+    """
+    if KEY_BUCKET not in stored.layout.partition_by:
+        return stored
+    # Only a filter on partitions makes Spark look at the sizes of their files.
+    rows = spark.table(qualified(target)).where(F.col(KEY_BUCKET) >= 0)
+    recorded, size = int(stored.properties.get(_KEY_BUCKETS, 0)), estimated_bytes(rows) or 0
+    buckets = recorded or stored.layout.buckets or bucket_count(spark)
+    while size > buckets * bucket_bytes(spark):
+        buckets *= 2
+    if buckets == recorded:
+        return stored
+    properties = {**stored.properties, _KEY_BUCKETS: str(buckets)}
+    grown = replace(stored, layout=replace(stored.layout, buckets=buckets), properties=properties)
+    replace_table(_with_key_bucket(read_merged(spark, target), key, buckets), target, stored, grown)
+    return grown
+
+
+def _as_stored(source: DataFrame, stored: Definition, key: Sequence[str]) -> DataFrame:
+    if KEY_BUCKET in stored.layout.partition_by:
+        source = _with_key_bucket(source, key, int(stored.properties[_KEY_BUCKETS]), stored)
+    return aligned(source, stored)
+
+
+def _with_key_bucket(
+    rows: DataFrame, key: Sequence[str], buckets: int, stored: Definition | None = None
+) -> DataFrame:
+    """Spark buckets by the same hash of the stored types, so a partition holds a single bucket."""
+    values = [F.col(name).cast(stored.column(name).type) for name in key] if stored else key
+    return rows.withColumn(KEY_BUCKET, F.pmod(F.hash(*values), F.lit(buckets)))
+
+
 def _exchange_rows(
     incoming: DataFrame,
     target: str,

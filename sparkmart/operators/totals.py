@@ -1,7 +1,8 @@
 """Keep summary tables current by adding each batch's effect to them.
 
 A summary has a companion table, `<summary>__state`, that remembers the rows counted so far. Each
-run adds one partition to it and never rewrites another, so a run writes in proportion to its batch.
+run adds one partition to it, in proportion to its batch. Every few runs, these are folded into one
+with a row per key, so neither superseded rows nor files pile up.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from sparkmart.errors import ConfigurationError
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.frames import other_columns, within_range_of
+from sparkmart.operators.frames import latest_per_key, other_columns, within_range_of
 from sparkmart.operators.publishing import recover
-from sparkmart.operators.tables import build_table, ensure_table, overwrite_partition
+from sparkmart.operators.tables import build_table, ensure_table, overwrite_partition, replace_table
 
 _LAST_RUN = "sparkmart.last_run"
 _RUN = "run_no"
+_RUNS_PER_FOLD = 8
 
 
 class SummaryRun:
@@ -34,7 +36,8 @@ class SummaryRun:
         self._spark = spark
         self._summary = summary
         self._state = f"{summary}__state"
-        self._last = int(definition.properties[_LAST_RUN]) if definition else -1
+        self._properties = definition.properties if definition else {}
+        self._last = int(self._properties.get(_LAST_RUN, -1))
         self._number = self._last + 1 if number is None else number
         # A stream repeats only its latest batch. One that starts over would have new rows skipped.
         if self._number < self._last:
@@ -45,9 +48,19 @@ class SummaryRun:
         """Whether the summary includes this run already."""
         return self._number == self._last
 
-    def earlier_state(self) -> DataFrame | None:
-        """What the finished runs remembered; None before the first one."""
-        return self._read_state(F.col(_RUN) <= self._last) if self._last >= 0 else None
+    def earlier_state(self, condense: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """What the finished runs remembered; None before the first one.
+
+        `condense` reduces that to the rows which still matter. It is applied when a fold is due.
+        """
+        if self._last < 0:
+            return None
+        stored, finished = recover(self._spark, self._state), F.col(_RUN) <= self._last
+        if self._last // _RUNS_PER_FOLD < self._number // _RUNS_PER_FOLD:
+            folded = condense(self._read_state(finished)).withColumn(_RUN, F.lit(self._last))
+            folded = stored.layout.arrange(folded).sortWithinPartitions(*stored.layout.bucket_by)
+            replace_table(folded, self._state, stored, stored, arranged=True)
+        return self._read_state(finished)
 
     def remember(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store this run's state, bucketed for lookups by `key`, and return it as stored."""
@@ -73,7 +86,8 @@ class SummaryRun:
 
     def publish(self, totals: DataFrame) -> None:
         """Replace the summary, which finishes the run."""
-        build_table(totals, self._summary, properties={_LAST_RUN: str(self._number)})
+        progress = {**self._properties, _LAST_RUN: str(self._number)}
+        build_table(totals, self._summary, properties=progress)
 
     def _read_state(self, runs: Column) -> DataFrame:
         return self._spark.table(qualified(self._state)).where(runs).drop(_RUN)
@@ -97,7 +111,8 @@ def update_current_totals(
     Late and repeated versions change nothing.
     """
     run = SummaryRun(batch.sparkSession, target)
-    changes = run.remember(_version_changes(batch, run.earlier_state(), key, newer_by), key)
+    state = run.earlier_state(lambda rows: latest_per_key(rows, key, ["newest"]))
+    changes = run.remember(_version_changes(batch, state, key, newer_by), key)
 
     weighted = changes.select(F.explode(F.create_map(F.lit(1), "newest", F.lit(-1), "displaced")))
     signed = weighted.dropna().select(F.col("key").alias("_sign"), "value.*")
@@ -132,7 +147,7 @@ def update_feed_totals(
     if run.is_applied:
         return
     entries = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-    seen = run.earlier_state()
+    seen = run.earlier_state(lambda rows: rows.where("is_new"))
     if seen is None:
         entries = entries.withColumn("is_new", F.lit(True))
     else:

@@ -20,7 +20,7 @@ from sparkmart.operators.batches import (
 from sparkmart.operators.cursors import append_new, append_with_lookback, missed_rows
 from sparkmart.operators.definitions import describe
 from sparkmart.operators.frames import latest_per_key, union_all
-from sparkmart.operators.merges import merge, replace_by_key
+from sparkmart.operators.merges import merge, read_merged, replace_by_key
 from sparkmart.operators.relations import new_schema
 from sparkmart.operators.retype import append_widening
 from sparkmart.operators.tables import ensure_table
@@ -74,7 +74,8 @@ def incremental_append(
     target = target_table(spark, target, "ledger.entries")
     postings = read_input(spark, folder, "postings")
     if full_refresh:
-        append_new(postings, target, "updated_at", full_refresh=True)
+        batches = batches_of(postings, "batch_no")
+        append_new(postings, target, "updated_at", full_refresh=True, holds=batches)
     else:
         for batch in new_batches(postings, "batch_no", target):
             append_new(batch.rows, target, "updated_at")
@@ -91,7 +92,7 @@ def incremental_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     batches = batches_of(postings, "batch_no")
     before_last = select_batches(postings, "batch_no", [batch.label for batch in batches[:-1]])
     append_new(batches[0].rows.select("journal_seq", "updated_at"), target, "updated_at")
-    append_new(before_last, target, "updated_at", full_refresh=True)
+    append_new(before_last, target, "updated_at", full_refresh=True, holds=batches[:-1])
     append_new(postings, target, "updated_at")
     return spark.table(target)
 
@@ -143,7 +144,7 @@ def incremental_merge(spark: SparkSession, folder: str, target: str | None = Non
     for batch in new_batches(postings, "batch_no", target):
         keyed = batch.rows.dropna(subset=ledger.POSTING_KEY)
         source = latest_per_key(keyed, ledger.POSTING_KEY, ledger.POSTING_VERSION)
-        merge(source, target, ledger.POSTING_KEY, ledger.CURRENT_BY_BATCH)
+        merge(source, target, ledger.POSTING_KEY)
     return spark.table(target).select(*postings.columns)
 
 
@@ -155,7 +156,7 @@ def merge_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     refusals = [small_frame(spark, [], report)]
     for batch in batches_of(postings, "batch_no"):
         try:
-            merge(batch.rows, target, ledger.POSTING_KEY, ledger.CURRENT_BY_BATCH)
+            merge(batch.rows, target, ledger.POSTING_KEY)
         except KeyViolationError as refusal:
             refusals.append(refusal.violations.withColumn("batch_no", F.lit(int(batch.label))))
     return union_all(refusals)
@@ -172,7 +173,7 @@ def incremental_delete_insert(
     postings = read_input(spark, folder, "postings")
     for batch in new_batches(postings, "batch_no", target):
         keyed = batch.rows.dropna(subset=ledger.POSTING_KEY)
-        replace_by_key(keyed, target, ledger.POSTING_KEY, partition_by=["batch_no"])
+        replace_by_key(keyed, target, ledger.POSTING_KEY)
     return spark.table(target).select(*postings.columns)
 
 
@@ -183,7 +184,7 @@ def incremental_partition_merge(
     target = target_table(spark, target, "ledger.postings")
     for batch in new_batches(read_input(spark, folder, "postings"), "batch_no", target):
         ledger.merge_current_postings(batch.rows, target)
-    return spark.table(target)
+    return read_merged(spark, target)
 
 
 def incremental_daily_totals(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.merges import merge_newest
+from sparkmart.operators.merges import KEY_BUCKET, merge_newest
 
 POSTING_KEY = ["posting_id"]
 POSTING_VERSION = ["updated_at", "journal_seq"]
@@ -19,9 +19,6 @@ ACCOUNT_TERMS = ["segment", "branch_code", "credit_limit"]
 STATUSES = ["POSTED", "PENDING", "REVERSED"]
 SEGMENTS = ["RETAIL", "TRADE", "CORPORATE", "PUBLIC", "INTERNAL"]
 
-# Partitions spare a merge from rewriting untouched rows, and buckets from shuffling stored ones.
-CURRENT_BY_BATCH = Layout(partition_by=["batch_no"], bucket_by=POSTING_KEY)
-
 
 def is_posted() -> Column:
     """Whether a posting counts in the books."""
@@ -35,7 +32,7 @@ def with_booked_month(postings: DataFrame) -> DataFrame:
 
 def merge_current_postings(postings: DataFrame, target: str) -> None:
     """Bring a table of each posting's newest version, by month of booking, up to date."""
-    by_month = Layout(partition_by=["booked_month"], bucket_by=POSTING_KEY)
+    by_month = Layout(partition_by=["booked_month", KEY_BUCKET], bucket_by=POSTING_KEY)
     merge_newest(with_booked_month(postings), target, POSTING_KEY, POSTING_VERSION, by_month)
 
 

@@ -1,6 +1,7 @@
 """Jobs that record how accounts change over time, and use that history.
 
-A `target` that already holds a history takes in only the extracts that are new to it.
+A `target` that already holds a history takes in only the extracts that are new to it. One that
+arrives after a later one is refused, and stays pending.
 """
 
 from functools import partial
@@ -8,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.operators.as_of import as_of_join
-from sparkmart.operators.batches import new_batches
+from sparkmart.operators.batches import new_batches_in_order
 from sparkmart.operators.comparisons import extract_changes
 from sparkmart.operators.history import (
     VALID_FROM,
@@ -40,7 +41,7 @@ def snapshot_timestamp(spark: SparkSession, folder: str, target: str | None = No
     """Keep account history, extract by extract, going by the source's own change times."""
     target = target_table(spark, target, "accounts.account_history")
     extracts = read_input(spark, folder, "account_extracts")
-    for extract in new_batches(extracts, "extracted_at", target):
+    for extract in new_batches_in_order(extracts, "extracted_at", target):
         _record_by_change_time(extract.rows, target)
     return read_history(spark, target)
 
@@ -49,7 +50,7 @@ def snapshot_check(spark: SparkSession, folder: str, target: str | None = None)
     """Keep account history, extract by extract, by comparing segment, branch and credit limit."""
     target = target_table(spark, target, "accounts.account_history")
     extracts = read_input(spark, folder, "account_extracts").drop("updated_at")
-    for extract in new_batches(extracts, "extracted_at", target):
+    for extract in new_batches_in_order(extracts, "extracted_at", target):
         snapshot_by_columns(
             extract.rows, target, ACCOUNT_KEY, extracted_at="extracted_at", checked=ACCOUNT_TERMS
         )
@@ -65,7 +66,7 @@ def snapshot_with_closures(
     """
     target = target_table(spark, target, "accounts.account_history")
     extracts = read_input(spark, folder, "account_extracts").drop("updated_at")
-    for extract in new_batches(extracts, "extracted_at", target):
+    for extract in new_batches_in_order(extracts, "extracted_at", target):
         snapshot_closing_missing(
             extract.rows, target, ACCOUNT_KEY, extracted_at="extracted_at", checked=ACCOUNT_TERMS
         )

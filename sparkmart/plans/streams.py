@@ -9,7 +9,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.quoting import identifier, split_name
+from sparkmart.functions.quoting import qualified_schema, split_name
+from sparkmart.operators.backlog import BackloggedTable
 from sparkmart.operators.batches import batches_of, select_batches
 from sparkmart.operators.checks import AcceptedValues, NotNull, Relationship, mark_offences
 from sparkmart.operators.history import read_history
@@ -45,20 +46,16 @@ def stream_merge(
 ) -> DataFrame:
     """Keep each posting's newest version, and quarantine the entries that name no posting.
 
-    The quarantine is the table `<target>__quarantine`.
+    The quarantine is the table `<target>__quarantine`. Small micro-batches wait in a backlog,
+    which is merged when it has grown, and at the end of the run.
     """
     target = target_table(spark, target, "stream.postings")
-    sink = sinks.upsert_newest(
-        target,
-        ledger.POSTING_KEY,
-        newer_by=ledger.POSTING_VERSION,
-        row_id="journal_seq",
-        quarantine=f"{target}__quarantine",
-        layout=ledger.CURRENT_BY_BATCH,
-    )
+    current = BackloggedTable(spark, target, ledger.POSTING_KEY, ledger.POSTING_VERSION)
+    sink = sinks.upsert_newest(current, row_id="journal_seq", quarantine=f"{target}__quarantine")
     postings = read_input(spark, folder, "postings")
     _stream(postings, "batch_no", inbox, sink, target)
-    return spark.table(target).select(*postings.columns)
+    current.catch_up()
+    return current.read().select(*postings.columns)
 
 
 def stream_snapshot(
@@ -149,7 +146,7 @@ def _stream(
     """The stream's progress is kept in the folder of the target's schema, and lasts as long."""
     spark = stored.sparkSession
     schema, name = split_name(target)
-    home = f"{spark.catalog.getDatabase(identifier(schema)).locationUri}/_streams/{name}"
+    home = f"{spark.catalog.getDatabase(qualified_schema(schema)).locationUri}/_streams/{name}"
     feed = FileFeed(spark, inbox or f"{home}/inbox", stored.schema, f"{home}/progress")
     if inbox:
         feed.drain(sink)

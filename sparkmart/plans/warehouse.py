@@ -17,7 +17,8 @@ from sparkmart.operators.checks import (
     run_checks,
 )
 from sparkmart.operators.docs import Docs, persist_docs
-from sparkmart.operators.history import VALID_TO, snapshot_by_columns
+from sparkmart.operators.history import VALID_TO, read_history, snapshot_by_columns
+from sparkmart.operators.merges import read_merged
 from sparkmart.operators.tables import build_table
 from sparkmart.operators.views import build_view
 from sparkmart.plans import ledger
@@ -80,18 +81,27 @@ def merge_new_batches(feed: DataFrame, target: str) -> DataFrame:
         labels = [batch.label for batch in pending]
         ledger.merge_current_postings(select_batches(feed, "batch_no", labels), target)
         log.record(pending)
-    return feed.sparkSession.table(target)
+    return read_merged(feed.sparkSession, target)
 
 
 def record_accounts(extracts: DataFrame, target: str) -> DataFrame:
-    """Add the new extracts to the account history. The source's own change times aren't trusted."""
-    return snapshot_by_columns(
-        extracts.drop("updated_at"),
-        target,
-        ledger.ACCOUNT_KEY,
-        extracted_at="extracted_at",
-        checked=ledger.ACCOUNT_TERMS,
-    )
+    """Add the new extracts to the account history, in one go, and return the history.
+
+    The source's own change times aren't trusted. An extract that comes too late is refused.
+    """
+    log = BatchLog(extracts.sparkSession, target)
+    with log.in_order(extracts, "extracted_at") as pending:
+        if pending:
+            new = select_batches(extracts, "extracted_at", [extract.label for extract in pending])
+            snapshot_by_columns(
+                new.drop("updated_at"),
+                target,
+                ledger.ACCOUNT_KEY,
+                extracted_at="extracted_at",
+                checked=ledger.ACCOUNT_TERMS,
+            )
+            log.record(pending)
+    return read_history(extracts.sparkSession, target)
 
 
 def monthly_activity(postings: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ batches. Each gives the same table when it is offered a batch twice.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from sparkmart.operators.backlog import BackloggedTable
 from sparkmart.operators.cursors import append_unseen
-from sparkmart.operators.definitions import Layout
 from sparkmart.operators.frames import any_null
 from sparkmart.operators.history import fit_versions
-from sparkmart.operators.merges import merge_newest
 from sparkmart.operators.totals import update_feed_totals
 from sparkmart.streaming.feeds import Sink
 from sparkmart.workspace import run_together
@@ -24,23 +24,15 @@ def append_once(target: str, row_id: str) -> Sink:
     return lambda batch, _batch_id: append_unseen(batch, target, row_id)
 
 
-def upsert_newest(
-    target: str,
-    key: Sequence[str],
-    *,
-    newer_by: Sequence[str],
-    row_id: str,
-    quarantine: str,
-    layout: Layout | None = None,
-) -> Sink:
+def upsert_newest(target: BackloggedTable, *, row_id: str, quarantine: str) -> Sink:
     """Keep the newest row of each key. Rows with a null key go to `quarantine`, once each."""
     set_apart = append_once(quarantine, row_id)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         run_together(
             batch.sparkSession,
-            lambda: merge_newest(batch, target, key, newer_by, layout),
-            lambda: set_apart(batch.where(any_null(key)), batch_id),
+            lambda: replace(target, spark=batch.sparkSession).add(batch),
+            lambda: set_apart(batch.where(any_null(target.key)), batch_id),
         )
 
     return sink

@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.errors import ConfigurationError, KeyViolationError
-from sparkmart.operators import cursors
+from sparkmart.operators import cursors, totals
+from sparkmart.operators.backlog import BackloggedTable
 from sparkmart.operators.batches import BatchLog, batches_of, load_batches, new_batches, write_batch
-from sparkmart.operators.cursors import append_new, append_with_lookback
+from sparkmart.operators.cursors import append_new, append_unseen, append_with_lookback
 from sparkmart.operators.definitions import Layout
-from sparkmart.operators.merges import merge, merge_newest, replace_by_key
+from sparkmart.operators.merges import merge, merge_newest, read_merged, replace_by_key
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.relations import create_schema, drop_relation
 from sparkmart.operators.totals import update_current_totals
+from sparkmart.plans.incremental import incremental_append
+from sparkmart.session import BUCKET_BYTES, BUCKETS
 from tests.support import (
     Stopped,
     assert_rows,
@@ -90,6 +93,25 @@ def test_a_full_refresh_replaces_rows_and_columns_only_once_it_is_complete(spark
     assert_rows(spark.table(target), [(2, 1, "late")])
 
 
+def test_a_full_refresh_records_exactly_the_deliveries_that_it_holds(
+    spark, schema, inputs, earlier_input
+):
+    target, log = f"{schema}.t", BatchLog(spark, f"{schema}.t")
+    incremental_append(spark, inputs["awkward"], target)
+    everything = log.finished()
+    n_refreshed = incremental_append(spark, earlier_input, target, full_refresh=True).count()
+    assert log.finished() == {label for label in everything if int(label) < 10} != everything
+    assert incremental_append(spark, inputs["awkward"], target).count() > n_refreshed
+    assert log.finished() == everything
+
+
+def test_rows_without_an_id_are_refused(spark, schema, frame):
+    append_unseen(frame(CURSORED, (1, 1)), f"{schema}.t", "id")
+    with pytest.raises(KeyViolationError):
+        append_unseen(frame(CURSORED, (2, 1), (None, 1), (None, 2)), f"{schema}.t", "id")
+    assert_rows(spark.table(f"{schema}.t"), [(1, 1)])
+
+
 def test_batches_are_loaded_once_in_ascending_order(spark, schema, frame):
     target, rows = f"{schema}.t", [(1, 10), (2, 9), (2, 9), (3, None)]
     batches = batches_of(frame("id int, batch int", *rows), "batch")
@@ -155,7 +177,7 @@ def test_a_merge_replaces_whole_rows(spark, schema, frame, layout, newer_wins):
     for rows in (stored, source, source):
         upsert(frame(VERSIONS, *rows), target, ["id"], layout=LAYOUTS[layout])
     second = stored[1] if newer_wins else source[1]
-    assert_rows(spark.table(target), [source[0], second, source[2], stored[3], source[3]])
+    assert_rows(read_merged(spark, target), [source[0], second, source[2], stored[3], source[3]])
     assert names_in(spark, schema) == ["t"]
 
 
@@ -171,7 +193,47 @@ def test_a_refused_or_failed_merge_changes_nothing(spark, schema, frame, layout)
     with pytest.raises(Exception, match="made to fail"):
         merge(failing(frame(VERSIONS, row), "amount"), target, ["id"])
     assert files_of(spark, target) == files
-    assert_rows(spark.table(target), [row])
+    assert_rows(read_merged(spark, target), [row])
+
+
+@pytest.mark.parametrize("upsert", [merge, replace_by_key])
+def test_a_merge_of_one_key_leaves_the_files_of_other_buckets_alone(spark, schema, frame, upsert):
+    target, rows = f"{schema}.t", [(i, 1) for i in range(100)]
+    with settings(spark, {BUCKETS: "8"}):
+        upsert(frame("id bigint, seen int", *rows), target, ["id"])
+    files = files_of(spark, target)
+    upsert(frame(CURSORED, (0, 2)), target, ["id"])
+    assert len({file.partition("/")[0] for file in files}) == 8
+    assert len({file.partition("/")[0] for file in files ^ files_of(spark, target)}) == 1
+    assert_rows(read_merged(spark, target), [(0, 2), *rows[1:]])
+
+
+def test_a_table_that_has_outgrown_its_buckets_gets_more(spark, schema, frame):
+    target, rows = f"{schema}.t", [(i, 1) for i in range(100)]
+    for _ in new_batches(frame(CURSORED, *rows), "seen", target):
+        merge(frame(CURSORED, *rows), target, ["id"])
+    with settings(spark, {BUCKET_BYTES: "500"}):
+        merge(frame(CURSORED, (0, 2)), target, ["id"])
+    assert recover(spark, target).layout.buckets == 4
+    assert BatchLog(spark, target).finished() == {"1"}
+    merge(frame(CURSORED, (1, 2)), target, ["id"])
+    assert_rows(read_merged(spark, target), [(0, 2), (1, 2), *rows[2:]])
+
+
+def test_small_deliveries_wait_in_a_backlog_of_bounded_files(spark, schema, frame):
+    target, rows = f"{schema}.t", [(i, 0) for i in range(200)]
+    table = BackloggedTable(spark, target, ["id"], ["seen"])
+    table.add(frame(CURSORED, *rows))
+    files = files_of(spark, target)
+    for delivery in range(1, 21):
+        table.add(frame(CURSORED, (delivery % 2, delivery)))
+        assert len(files_of(spark, f"{target}__backlog")) <= 17
+    assert files_of(spark, target) == files
+    assert_rows(table.read(), [(0, 20), (1, 19), *rows[2:]])
+
+    table.add(frame(CURSORED, *[(i, -1) for i in range(60)]))
+    assert names_in(spark, schema) == ["t"]
+    assert_rows(read_merged(spark, target), [(0, 20), (1, 19), *rows[2:]])
 
 
 def test_a_merge_rewrites_only_changed_partitions_and_drops_emptied_ones(spark, schema, frame):
@@ -248,8 +310,18 @@ def test_totals_follow_corrections_and_ignore_late_versions(schema, frame):
     second = [(1, 2, 11, "void"), (2, 2, 20, None), (4, 4, 99, "jan")]
     add_to_totals(frame(VERSIONS, *first), f"{schema}.t")
     for batch in (second, second, first, []):
-        totals = add_to_totals(frame(VERSIONS, *batch), f"{schema}.t")
-        assert_rows(totals, [("feb", 1, None), (None, 2, 60)])
+        summary = add_to_totals(frame(VERSIONS, *batch), f"{schema}.t")
+        assert_rows(summary, [("feb", 1, None), (None, 2, 60)])
+
+
+def test_the_state_of_totals_is_folded_every_few_runs(spark, schema, frame):
+    with patch.object(totals, "_RUNS_PER_FOLD", 2):
+        for run in range(5):
+            batch = frame(VERSIONS, (0, run, run, "jan"), (run + 1, 0, 1, "feb"))
+            summary = add_to_totals(batch, f"{schema}.t")
+            assert spark.sql(f"SHOW PARTITIONS {schema}.t__state").count() <= 3
+    assert_rows(summary, [("jan", 1, 4), ("feb", 5, 5)])
+    assert spark.table(f"{schema}.t__state").where("id = 0").count() == 2
 
 
 def test_totals_leave_an_unrelated_table_of_their_name_alone(spark, schema, frame):

@@ -1,13 +1,20 @@
 """Jobs that are run again and again on one target end up as if they had run just once."""
 
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmart.errors import LateDeliveryError
+from sparkmart.operators.batches import BatchLog, new_batches_in_order
 from sparkmart.operators.relations import new_schema
+from sparkmart.operators.tables import append
 from sparkmart.plans import all_jobs, equivalent_sql
-from sparkmart.plans.inputs import read_input
+from sparkmart.plans.inputs import SCHEMAS, input_path, read_input
+from sparkmart.plans.warehouse import record_accounts
 from sparkmart.workspace import new_folder
-from tests.support import assert_matches_sql, assert_rows, files_of, run_ahead
+from tests.support import assert_matches_sql, assert_rows, files_of, final_plan, names_in, run_ahead
 
 JOBS = all_jobs()
 BATCH_JOBS = [
@@ -69,6 +76,35 @@ def test_a_stream_takes_in_its_inbox_however_the_rows_are_split(request, stream_
     stream_runs[request.node.nodeid].result()
 
 
+@pytest.mark.parametrize("name", ["snapshot_check", "record_accounts"])
+def test_a_late_extract_is_refused_and_stays_pending(spark, schema, frame, tmp_path, name):
+    target = f"{schema}.t"
+
+    def offer(*months):
+        rows = [(month, datetime(2024, month, 1), *[None] * 5) for month in months]
+        extracts, folder = frame(SCHEMAS["account_extracts"], *rows), tmp_path / str(len(months))
+        if name in JOBS:
+            extracts.write.parquet(input_path(folder, "account_extracts"))
+            JOBS[name](spark, str(folder), target)
+        else:
+            record_accounts(extracts, target)
+
+    offer(1, 3)
+    with pytest.raises(LateDeliveryError, match="2024-02-01"):
+        offer(1, 2, 3, 4)
+    assert BatchLog(spark, target).finished() == {f"2024-0{m}-01 00:00:00" for m in (1, 3, 4)}
+    assert_rows(spark.table(target).select("account_id"), [(1,), (3,), (4,)])
+
+
+def test_pending_extracts_are_read_from_a_partition_each(spark, schema, inputs):
+    extracts, target = read_input(spark, inputs["awkward"], "account_extracts"), f"{schema}.t"
+    for extract in new_batches_in_order(extracts, "extracted_at", target):
+        assert re.search(r"PartitionFilters: \[[^\]]*staged_delivery", final_plan(extract.rows))
+        append(extract.rows, target)
+    assert_rows(spark.table(target), extracts.collect())
+    assert names_in(spark, schema) == ["t"]
+
+
 def test_seeds_are_loaded_from_a_folder_of_files(spark, schema, inputs, tmp_path):
     (tmp_path / "a.csv").write_text("header\n7,,,,,007,\n")
     loaded = JOBS["seed_load"](spark, inputs["empty"], f"{schema}.t", str(tmp_path))

@@ -5,7 +5,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sparkmart.errors import ConfigurationError
+from sparkmart.operators.backlog import BackloggedTable
 from sparkmart.operators.history import read_history
+from sparkmart.operators.merges import read_merged
 from sparkmart.streaming import sinks
 from sparkmart.streaming.feeds import FileFeed
 from tests.support import assert_rows
@@ -49,13 +51,14 @@ def test_each_entry_is_appended_once(spark, schema, stream):
     assert_rows(spark.table(f"{schema}.t"), ENTRIES)
 
 
-def test_late_versions_lose_and_null_keys_are_quarantined_once(spark, schema, stream):
+@pytest.mark.parametrize("share", [0, 100])
+def test_late_versions_lose_and_null_keys_are_quarantined_once(spark, schema, stream, share):
     target, quarantine = f"{schema}.t", f"{schema}.q"
-    sink = sinks.upsert_newest(
-        target, ["id"], newer_by=["updated", "seq"], row_id="seq", quarantine=quarantine
-    )
-    stream(sink)
-    assert_rows(spark.table(target), [(5, 1, 30), (2, 2, 5)])
+    table = BackloggedTable(spark, target, ["id"], ["updated", "seq"], backlog_share=share)
+    stream(sinks.upsert_newest(table, row_id="seq", quarantine=quarantine))
+    assert_rows(table.read(), [(5, 1, 30), (2, 2, 5)])
+    table.catch_up()
+    assert_rows(read_merged(spark, target), [(5, 1, 30), (2, 2, 5)])
     assert_rows(spark.table(quarantine), [(6, None, 30)])
 
 
