@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.catalog.frames import RELATION, folded_relation
-from sparkmart.functions.names import folded
+from sparkmart.functions.names import delimited, folded
 from sparkmart.functions.text import trim_to_null
 from sparkmart.operators.docs import COLUMN_COMMENT, COLUMN_HEADING, COLUMN_TEXT, COMMENT, LABEL
 from sparkmart.operators.frames import latest_per_key
@@ -64,7 +64,7 @@ def slot_statements(models: DataFrame) -> DataFrame:
     """
     targets = models.select("model_id", *folded_relation(*RELATION)).dropna()
     slots = planned_slots(models).join(targets, "model_id")
-    name = F.concat_ws(".", *[_delimited(part) for part in [*RELATION, "column_name"]])
+    name = F.concat_ws(".", *[delimited(part) for part in [*RELATION, "column_name"]])
     text = F.replace("value", F.lit("'"), F.lit("''"))
     statements = [
         F.when(F.col("slot") == slot, F.format_string(template, name, text))
@@ -130,8 +130,3 @@ def label_coverage(table_details: DataFrame, column_details: DataFrame) -> DataF
 def _slots(texts: dict[str, str]) -> Column:
     entries = [part for slot, text in texts.items() for part in (F.lit(slot), F.col(text))]
     return F.explode(F.create_map(*entries)).alias("slot", "value")
-
-
-def _delimited(name: str) -> Column:
-    quote = F.lit('"')
-    return F.concat(quote, F.replace(name, quote, F.lit('""')), quote)

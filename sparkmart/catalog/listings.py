@@ -60,13 +60,12 @@ def column_report(catalog: Catalog, schemas: DataFrame | None = None) -> DataFra
     statistic has a label, a description, a value, and `include`, which is 0 without a value.
     Rows are sorted by schema, relation and position.
     """
-    relations = tables_and_views(catalog.tables)
+    wanted = tables_and_views(catalog.tables), catalog.columns, catalog.column_details
     if schemas is not None:
-        relations = in_schemas(relations, schemas)
+        wanted = [in_schemas(rows, schemas) for rows in wanted]
+    relations, columns, details = wanted
     relations = relations.join(catalog.table_details, STORED_RELATION)
-    columns = catalog.column_details.join(
-        catalog.columns.select("table_catalog", *STORED_COLUMN), STORED_COLUMN
-    )
+    columns = details.join(columns.select("table_catalog", *STORED_COLUMN), STORED_COLUMN)
     has_comments = "column_comment" in catalog.column_details.columns
     report = lookup(columns, relations, ["table_catalog", *STORED_RELATION]).select(
         F.trim("table_catalog").alias("table_database"),

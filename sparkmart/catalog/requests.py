@@ -17,9 +17,9 @@ from sparkmart.catalog.frames import (
     relation_kinds,
 )
 from sparkmart.functions.declared_types import capacity, change_risk, written_capacity
-from sparkmart.functions.names import NONE, TABLE, VIEW, folded, relation_kind
-from sparkmart.functions.view_text import view_query
-from sparkmart.operators.joins import join_dimension, lookup
+from sparkmart.functions.names import NONE, TABLE, VIEW, delimited, folded, relation_kind
+from sparkmart.functions.view_text import after_view_name
+from sparkmart.operators.joins import join_dimension, join_many_to_many, lookup
 from sparkmart.operators.ordering import largest_group, numbered
 from sparkmart.workspace import checkpoint
 
@@ -51,8 +51,8 @@ def described_columns(requests: DataFrame, columns: DataFrame) -> DataFrame:
     schemas = F.explode(F.array_distinct(F.array(folded("table_schema"), F.lit(""))))
     named = columns.withColumn("relation_name", folded("table_name"))
     asked = requests_of(requests, "describe").select("request_id", *RELATION)
-    matches = asked.fillna({"schema_name": ""}).join(
-        named.withColumn("schema_name", schemas), RELATION
+    matches = join_many_to_many(
+        asked.fillna({"schema_name": ""}), named.withColumn("schema_name", schemas), RELATION
     )
     widest = largest_group(named, ["relation_name"])
     return _numbered_per_request(matches, _COLUMN_ORDER, widest).select(
@@ -93,22 +93,29 @@ def rename_outcomes(requests: DataFrame, tables: DataFrame) -> DataFrame:
 def view_recreations(requests: DataFrame, tables: DataFrame, views: DataFrame) -> DataFrame:
     """Per request to rename a view, the statements that do so where views can't be renamed.
 
-    create_statement is the stored query under the new name, or null if the catalog lacks the query.
-    Requests whose new name is missing or taken are left out.
+    create_statement is the stored query, with any list of column names, under the new name. Names
+    are quoted, and those of existing objects spelled as the catalog has them. If the catalog lacks
+    the query, or its head can't be read, both statements are null, so that nothing is dropped.
+    Requests whose new name is missing, blank or taken are left out.
     """
     possible = rename_outcomes(requests, tables).where(
-        (F.col("source_type") == VIEW) & F.col("new_name").isNotNull() & ~F.col("target_taken")
+        (F.col("source_type") == VIEW) & (F.col("new_name") != "") & ~F.col("target_taken")
     )
     renames = possible.join(requests_of(requests, "rename"), "request_id")
     # Of views whose names fold alike, the first as stored is taken.
-    definitions = views.groupBy(*folded_relation()).agg(
-        F.min_by("view_definition", F.struct(*STORED_RELATION)).alias("definition")
-    )
-    head = F.format_string("CREATE VIEW %s.%s AS ", "new_schema", "new_name")
-    return lookup(renames, definitions, RELATION, "left").select(
+    stored = F.min(F.struct(*STORED_RELATION, "view_definition")).alias("stored")
+    definitions = views.groupBy(*folded_relation()).agg(stored)
+    schema, name = (F.rtrim(F.col("stored")[part]) for part in STORED_RELATION)
+    stays = F.col("new_schema").isin("", F.col("schema_name"))
+    new_schema = F.when(stays, schema).otherwise(F.col("new_schema"))
+    head = F.format_string("CREATE VIEW %s.%s ", delimited(new_schema), delimited("new_name"))
+    create = F.concat(head, after_view_name("stored.view_definition"))
+    drop = F.format_string("DROP VIEW %s.%s", delimited(schema), delimited(name))
+    statements = lookup(renames, definitions, RELATION, "left").withColumn("create", create)
+    return statements.select(
         "request_id",
-        F.concat(head, view_query("definition")).alias("create_statement"),
-        F.format_string("DROP VIEW %s.%s", *RELATION).alias("drop_statement"),
+        F.col("create").alias("create_statement"),
+        F.when(F.col("create").isNotNull(), drop).alias("drop_statement"),
     )
 
 
@@ -137,7 +144,8 @@ def effective_retypes(requests: DataFrame, columns: DataFrame) -> DataFrame:
 def retyped_layouts(requests: DataFrame, columns: DataFrame) -> DataFrame:
     """Per retype request, the relation's columns afterwards, with the retyped one last."""
     retypes = effective_retypes(requests, columns).withColumnRenamed("column_name", "retyped")
-    layouts = retypes.join(columns.select("*", *folded_relation()), RELATION).withColumn(
+    named = columns.select("*", *folded_relation())
+    layouts = join_many_to_many(checkpoint(retypes), named, RELATION).withColumn(
         "is_retyped", folded("column_name") == F.col("retyped")
     )
     widest = largest_group(columns.select(*folded_relation()), RELATION)
@@ -185,9 +193,9 @@ def append_problems(requests: DataFrame, columns: DataFrame) -> DataFrame:
     )
     appends = requests_of(requests, "append").select("request_id", pair.alias("pair"))
     pairs = appends.groupBy("pair").agg(F.min("request_id").alias("pair_id"))
-    problems = _positional_problems(_columns_of_both_sides(pairs, columns))
+    problems = checkpoint(_positional_problems(_columns_of_both_sides(pairs, columns)))
     asked = lookup(appends, pairs, ["pair"]).drop("pair")
-    return lookup(asked, problems, ["pair_id"]).drop("pair_id")
+    return join_many_to_many(asked, problems, ["pair_id"]).drop("pair_id")
 
 
 def _columns_of_both_sides(pairs: DataFrame, columns: DataFrame) -> DataFrame:
@@ -199,7 +207,7 @@ def _columns_of_both_sides(pairs: DataFrame, columns: DataFrame) -> DataFrame:
     shape = F.struct(
         folded("column_name").alias("name"), folded("data_type").alias("type"), *TYPE_SIZES
     ).alias("shape")
-    listed = relations.join(columns.select("*", *folded_relation()), RELATION)
+    listed = join_many_to_many(relations, columns.select("*", *folded_relation()), RELATION)
     return checkpoint(listed.select("pair_id", "is_target", "ordinal_position", shape))
 
 

@@ -3,7 +3,7 @@
 The model is a table of cues, each with the type that is commonest among the names showing it. A
 name's cues are its ending, which is the text after its last underscore; its last few characters
 without a trailing number, which relate NETAMT and FEE_AMT2 to the ending AMT; and an empty cue
-that every name has.
+that every name has. An ending that was seen at all decides; the other cues are for the rest.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +13,6 @@ from sparkmart.functions.names import folded
 from sparkmart.operators.joins import lookup
 
 _LONGEST_SUFFIX = 6
-# An ending seen this often is a convention, and outranks every other cue.
-_CONVENTION_ROWS = 3
 
 
 def learn_type_cues(columns: DataFrame) -> DataFrame:
@@ -30,10 +28,9 @@ def learn_type_cues(columns: DataFrame) -> DataFrame:
     n_best, n_all = F.max("count"), F.sum("count")
     # The share of the commonest type, discounted for cues that rest on few examples.
     confidence = (n_best - F.sqrt(n_best)) / n_all
-    is_convention = F.col("is_ending") & (n_all >= _CONVENTION_ROWS)
     return per_type.groupBy("is_ending", "cue").agg(
         F.min_by("type", F.struct(-F.col("count"), "type")).alias("suggested_type"),
-        F.when(is_convention, 1.0).otherwise(confidence).alias("weight"),
+        F.when(F.col("is_ending"), 1.0).otherwise(confidence).alias("weight"),
     )
 
 

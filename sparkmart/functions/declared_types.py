@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 _INTEGER_DIGITS = {"SMALLINT": 4.5, "INT": 9.5, "INTEGER": 9.5, "BIGINT": 18.5}
 _DECIMAL_TYPES = ["DECIMAL", "NUMERIC"]
 _TEXT_TYPES = ["CHAR", "CHARACTER", "CHARACTER VARYING", "CHARACTER LARGE OBJECT", "VARCHAR"]
+_FIXED_SIZE_TYPES = ["BOOLEAN", "DATE", "DOUBLE", "DOUBLE PRECISION", "REAL"]
 
 
 def capacity(name: Column, length: Column, precision: Column, scale: Column) -> Column:
-    """An upper-case type as its family, its size in characters or whole digits, and its scale."""
+    """An upper-case type as its family, its size (null if that isn't stated) and its scale."""
 
     def holds(family: Column, size: Column, places: Column) -> Column:
         return F.struct(family.alias("family"), size.alias("size"), places.alias("scale"))
@@ -21,7 +22,8 @@ def capacity(name: Column, length: Column, precision: Column, scale: Column) ->
     known = known.when(name.isin(_DECIMAL_TYPES), holds(number, precision - places, places))
     for integer, digits in _INTEGER_DIGITS.items():
         known = known.when(name == integer, holds(number, F.lit(digits), zero))
-    return known.otherwise(holds(name, zero, zero))
+    known = known.when(name.isin(_FIXED_SIZE_TYPES), holds(name, zero, zero))
+    return known.otherwise(holds(name, F.coalesce(length, precision), places))
 
 
 def written_capacity(spelling: Column | str) -> Column:

@@ -13,6 +13,12 @@ def folded(name: Column | str) -> Column:
     return F.upper(F.trim(name))
 
 
+def delimited(name: Column | str) -> Column:
+    """A name in double quotes, in which it can't be taken for anything else."""
+    quote = F.lit('"')
+    return F.concat(quote, F.replace(name, quote, F.lit('""')), quote)
+
+
 def relation_kind(table_type: str = "table_type") -> Column:
     """'table' for a catalog type containing TABLE, 'view' for VIEW, and null for other kinds."""
     stored = F.col(table_type)

@@ -17,6 +17,7 @@ _BLOCK_COMMENT = r"/\*(?s:.*?)\*/"
 _LINE_COMMENT = r"--[^\r\n]*+"
 _COMMENT = f"{_BLOCK_COMMENT}|{_LINE_COMMENT}"
 _LITERAL = r"'[^']*+'"
+_NAME_PART = r'(?:[\p{L}\p{Nd}_$#@]++|(?:"[^"]*+")++)'
 # From the start of a line through its last AS. Atomic groups keep long lines from backtracking.
 _CREATE_VIEW_HEAD = r"(?<![^\r\n])(?i)(?>[^\r\n]*?CREATE)(?>[^\r\n]+?VIEW)[^\r\n]+AS"
 
@@ -39,15 +40,45 @@ def view_body(definition: Column | str) -> Column:
     return remove_first(uncommented, _CREATE_VIEW_HEAD)
 
 
-def view_query(definition: Column | str) -> Column:
-    """A definition without a leading CREATE VIEW name AS, and any comments before that.
+def after_view_name(definition: Column | str) -> Column:
+    """What must follow `CREATE VIEW name` to define the view again: any column list, AS, the query.
 
-    Unlike `view_body`, this never takes any of the query along.
+    Unlike `view_body`, this never takes any of the query along. It is null for a definition that
+    has no query, or a head that can't be read.
     """
-    gap = f"(?>{SPACE}|{_COMMENT})"
-    create = f"CREATE(?:{gap}++OR{gap}++REPLACE)?{gap}++VIEW"
-    head = rf"(?i)\A{gap}*+{create}{gap}++{WORD}(?:\.{WORD})?{gap}++{keyword('AS')}{SPACE}*+"
-    return F.regexp_replace(definition, head, "")
+    gap, name = f"(?>{SPACE}|{_COMMENT})", rf"{_NAME_PART}(?:\.{_NAME_PART})*+"
+    start = rf"\A{gap}*+{keyword('CREATE')}"
+    column_list = rf"\((?:{gap}|{_NAME_PART}|,)*+\){gap}*+"
+    head = (
+        rf"(?i){start}(?:{gap}++OR{gap}++REPLACE)?{gap}++VIEW{gap}++{name}{gap}*+"
+        rf"({column_list})?{keyword('AS')}{SPACE}*+"
+    )
+    query = F.regexp_replace(definition, head, "")
+    whole = F.concat(F.regexp_extract(definition, head, 1), F.lit("AS "), query)
+    return F.when(~query.rlike(rf"{start}|\A{gap}*+\z"), whole)
+
+
+def tokens_of(definition: Column | str) -> Column:
+    """A definition's dotted names, text literals and other characters, in upper case.
+
+    Comments are left out, and so are the words that only say whether repeated rows count.
+    """
+    quantifier = keyword(f"DISTINCT{SPACE}++FROM|DISTINCT|ALL|RECURSIVE")
+    skipped = rf"/\*(?s:.*?)(?:\*/|\z)|{_LINE_COMMENT}|{quantifier}"
+    token = rf"(?:{_LITERAL})++|{_NAME_PART}(?:\.(?:{_NAME_PART}|\*))*+|[^{SPACE}]"
+    found = F.regexp_extract_all(F.upper(definition), F.lit(f"{skipped}|({token})"))
+    return F.array_remove(found, "")
+
+
+def name_parts(token: Column) -> Column:
+    """The unquoted parts of a token that is a name or a star; null for any other."""
+
+    def unquoted(part: Column) -> Column:
+        return F.trim(F.regexp_replace(part, r'\A"|"\z|"(")', "$1"))
+
+    parts = F.transform(F.regexp_extract_all(token, F.lit(rf"{_NAME_PART}|\*"), 0), unquoted)
+    is_name = token.rlike(rf"\A(?:{_NAME_PART}|\*)")
+    return F.when(is_name & token.contains('"'), parts).when(is_name, F.split(token, r"\."))
 
 
 def code_only(definition: Column | str) -> Column:

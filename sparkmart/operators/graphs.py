@@ -3,8 +3,8 @@
 A graph is a DataFrame of edges from a `node` to a `dependent` that needs it. Both columns have the
 same type, which may be a struct. Edges are read many times, so pass stored or checkpointed ones.
 
-Each pass ends in a checkpoint, and passes take longer and longer strides, so a chain of a thousand
-dependencies needs ten of them.
+Each pass checkpoints what it has newly reached, and passes take longer and longer strides, so a
+chain of a thousand dependencies needs ten of them.
 """
 
 from collections.abc import Iterator
@@ -12,8 +12,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.operators.frames import other_columns
-from sparkmart.operators.joins import lookup
+from sparkmart.operators.frames import other_columns, union_all
+from sparkmart.operators.joins import join_many_to_many, lookup
 from sparkmart.workspace import checkpoint
 
 NODE = "node"
@@ -32,18 +32,21 @@ def distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     label gets distances of its own. The starts themselves aren't returned; cycles add nothing.
     """
     labels = other_columns(starts, NODE)
-    known = starts.distinct().withColumn("distance", F.lit(0))
-    covered = 0
+    # With labels, a hub has many rows on both sides.
+    join = join_many_to_many if labels else lookup
+    layers, covered = [starts.distinct().withColumn("distance", F.lit(0))], 0
     for stride, pairs in _strides(edges):
+        known = union_all(layers)
         frontier = known.where(F.col("distance") > covered - stride)
-        reached = lookup(pairs, frontier, [NODE]).select(
+        reached = join(pairs, frontier, [NODE]).select(
             F.col(DEPENDENT).alias(NODE), *labels, (F.col("distance") + stride).alias("distance")
         )
         nearest = known.unionByName(reached).groupBy(NODE, *labels)
-        known = checkpoint(nearest.agg(F.min("distance").alias("distance")))
+        nearest = nearest.agg(F.min("distance").alias("distance"))
+        layers.append(checkpoint(nearest.where(F.col("distance") > covered)))
         covered += stride
-        if _greatest(known, "distance") < covered:
-            return known.where(F.col("distance") > 0)
+        if _greatest(layers[-1], "distance") < covered:
+            return union_all(layers[1:])
 
 
 def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -53,15 +56,14 @@ def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     has a null level. Both ends of every edge must be among the nodes.
     """
     roles = nodes.select(NODE, F.lit(1).alias("level")).union(edges.select(DEPENDENT, F.lit(None)))
-    known = _settled(roles)
-    covered = 1
+    known, covered = checkpoint(_settled(roles)), 1
     for stride, pairs in _strides(edges):
         implied = lookup(pairs, known, [NODE], "left").select(
             F.col(DEPENDENT).alias(NODE), (F.col("level") + stride).alias("level")
         )
-        known = checkpoint(known.union(_settled(implied).where(F.col("level") > covered)))
-        covered += stride
-        if _greatest(known, "level") < covered:
+        newest = checkpoint(_settled(implied).where(F.col("level") > covered))
+        known, covered = known.union(newest), covered + stride
+        if _greatest(newest, "level") < covered:
             return nodes.join(known, NODE, "left")
 
 
@@ -84,7 +86,8 @@ def _strides(edges: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         first = pairs.withColumnRenamed(DEPENDENT, "_middle")
         second = pairs.withColumnRenamed(NODE, "_middle")
         stride *= 2
-        pairs = checkpoint(first.join(second, "_middle").select(NODE, DEPENDENT).distinct())
+        walks = join_many_to_many(first, second, ["_middle"])
+        pairs = checkpoint(walks.select(NODE, DEPENDENT).distinct())
         yield stride, pairs
         _, n_walks = _size_and_two_step_walks(pairs)
     while True:

@@ -20,7 +20,7 @@ _ROUTE = "_route"
 _HOT_SHARE = 0.005
 _SALTS = 256
 # A many-to-many join pairs about this many rows of each side at a time.
-_TILE_ROWS = 256
+_TILE_ROWS = 128
 # Memory that a broadcast value needs beyond its own bytes.
 _FIELD_OVERHEAD = 16
 

@@ -19,7 +19,9 @@ WITH families(name, family, digits) AS (
 SELECT request_id, old_type, new_type,
        CASE
            WHEN coalesce(a.family, upper(old_type)) <> coalesce(b.family, new_name) THEN 'converts'
-           WHEN a.family IS NULL THEN 'none'
+           WHEN new_name IN ('BOOLEAN', 'DATE', 'DOUBLE', 'DOUBLE PRECISION', 'REAL') THEN 'none'
+           WHEN a.family IS NULL AND new_scale >= old_scale
+            AND new_size >= coalesce(character_maximum_length, numeric_precision) THEN 'none'
            WHEN a.family = 'text' AND new_size >= character_maximum_length THEN 'none'
            WHEN a.family = 'number'
             AND coalesce(b.digits, new_size - new_scale)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.csv_fields import split_fields
 from sparkmart.functions.declared_types import change_risk, written_capacity
-from sparkmart.functions.view_text import code_only, relations_read, view_body, view_query
+from sparkmart.functions.view_text import after_view_name, code_only, relations_read, view_body
 
 
 def applied(frame, function, texts):
@@ -47,7 +47,8 @@ def test_a_view_body_loses_only_the_first_comment_and_the_first_head(frame):
 def test_a_view_query_is_kept_whole(frame):
     query = "select last as l from t -- CREATE VIEW x AS"
     heads = ["", "create view v as ", "-- note\n/* a */ CREATE OR REPLACE VIEW É.V/**/AS\r\n\t"]
-    assert set(applied(frame, view_query, [head + query for head in heads]).values()) == {query}
+    rests = applied(frame, after_view_name, [head + query for head in heads])
+    assert set(rests.values()) == {f"AS {query}"}
 
 
 def test_a_definition_of_a_million_characters_is_read_to_its_end(frame):
