@@ -1,181 +1,120 @@
 """Which views, and which of their columns, depend on a column.
 
-Definitions are scanned with patterns. These understand qualified and bare column names, aliases,
-expressions, `*`, `alias.*`, unions, and a list of column names after the view's own. A name that
-can't be tied to one of a view's relations, for instance because it passes through a subquery,
-counts for each of them that has such a column. Only the outermost select lists define view columns,
-so a column that a subquery renames is traced to the view but not to one of its columns.
+Columns are traced through expressions, aliases, stars, joins, unions, subqueries, common tables
+and declared column lists. A view that holds anything else is flagged, and is taken to depend on
+every column of the relations that it reads, so that what isn't understood never reads as safe.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.catalog import view_columns
 from sparkmart.catalog.frames import RELATION
-from sparkmart.catalog.lineage import relation_node
-from sparkmart.functions.names import folded
-from sparkmart.functions.text import computed_once
-from sparkmart.functions.view_text import (
-    READ_CLAUSE,
-    SPACE,
-    WORD,
-    WORD_CHARACTER,
-    code_only,
-    keyword,
-)
+from sparkmart.catalog.view_columns import relation_of, scope_relation
+from sparkmart.catalog.view_tokens import view_names
+from sparkmart.operators.frames import union_all
 from sparkmart.operators.graphs import DEPENDENT, NODE, distances
-from sparkmart.operators.joins import lookup
+from sparkmart.operators.joins import join_many_to_many, lookup
 from sparkmart.workspace import checkpoint
 
-# Text in parentheses. A select list that nests them more deeply than this ends there.
-_NESTING = 12
-_PARENTHESES = reduce(
-    lambda inner, _: rf"\((?:[^()]++|{inner})*+\)", range(_NESTING), r"\([^()]*+\)"
-)
-_LIST_END = keyword("FROM|UNION|EXCEPT|INTERSECT")
-_SELECT_LIST = (
-    rf"\G(?:{_PARENTHESES}|(?!{keyword('SELECT')})[^()])*+SELECT"
-    rf"(?:{SPACE}++{keyword('DISTINCT|ALL')})?((?:{_PARENTHESES}|(?!{_LIST_END})[^()])*+)"
-)
-_SELECT_ITEM = rf"(?:{_PARENTHESES}|[^,()]++)++"
-_LAST_WORD = rf"(?<!{WORD_CHARACTER})({WORD}){SPACE}*+\z"
-_STAR_ITEM = rf"\A{SPACE}*+((?:{WORD}\.)?\*){SPACE}*+\z"
-_HEAD = rf"\A{SPACE}*+CREATE{SPACE}(?s:.*?){keyword('AS')}"
-_WHOLE_RELATION = rf"\({SPACE}*+SELECT{SPACE}*+\*{SPACE}*+{READ_CLAUSE}{SPACE}*+\)"
-_CLAUSES = "CROSS|EXCEPT|FETCH|FULL|GROUP|HAVING|INNER|INTERSECT|JOIN|LEFT|LIMIT|NATURAL|ON|ORDER"
-_NO_ALIAS = keyword(f"{_CLAUSES}|RIGHT|UNION|USING|WHERE")
-_ALIASED_READ = rf"{READ_CLAUSE}(?:{SPACE}++(?:AS{SPACE}++)?(?!{_NO_ALIAS})({WORD}))?"
-# Names that are declared rather than used, then names that are used and aren't functions.
-_DECLARATION = rf"{_ALIASED_READ}|{keyword('AS')}{SPACE}++{WORD}"
-_MENTION = rf"(?<!{WORD_CHARACTER}){WORD}(?:\.{WORD})*+(?!{SPACE}*+\()"
-
 
 def dependents_of_columns(changed: DataFrame, views: DataFrame, columns: DataFrame) -> DataFrame:
     """Everything that a cascading drop of each of the `changed` columns would take along.
 
-    `changed` has folded schema_name, relation_name and column_name. Each of its rows is returned
-    with view_schema, view_name, view_column and distance, the fewest views on the way:
+    `changed` has folded schema_name, relation_name and column_name, of columns that `columns`
+    lists. Each of its rows is returned with view_schema, view_name, view_column and distance, the
+    fewest views on the way:
 
     - once with a null view_column for each view that would go, because it mentions the column
       anywhere or reads a view that would go;
     - and once for each view column whose values are computed from it.
+
+    `is_resolved` is false for a view that couldn't be traced in full, so that further columns of
+    it, and of the views after it, may depend on the column.
     """
     name = [*RELATION, "column_name"]
-    changed = checkpoint(changed)
-    starts = changed.select(*name, _node(F.struct(*RELATION), F.col("column_name")).alias(NODE))
-    reached = distances(starts, _column_graph(starts, views, columns)).select(
+    changed, names = checkpoint(changed), checkpoint(view_names(views))
+    sources = checkpoint(view_columns.sources_of(names))
+    listed = view_columns.catalog_listing(columns)
+    listed = checkpoint(listed.join(sources.select("source").distinct(), "source", "left_semi"))
+    outputs = view_columns.outputs_of(names, sources, listed)
+    guessed = outputs.where("is_guessed").select(_view_of(F.col("relation")).alias("view"))
+    doubtful = checkpoint(names.where("is_doubtful").select("view").union(guessed).distinct())
+
+    source = relation_of(*map(F.col, RELATION)).alias("source")
+    starts = changed.select(*name, source, _node(source, F.col("column_name")).alias(NODE))
+    unsure = join_many_to_many(starts, sources.join(doubtful, "view"), ["source"])
+    flows = _flows(names, sources, outputs, listed).union(unsure.select(NODE, _whole_view()))
+    reached = distances(starts.drop("source"), _between_views(flows, starts, names)).select(
         *name,
-        F.col("node.schema_name").alias("view_schema"),
-        F.col("node.relation_name").alias("view_name"),
+        _view_of(F.col("node.relation")).alias("view"),
         F.col("node.column").alias("view_column"),
         "distance",
     )
-    return lookup(changed, reached, name)
+    flagged = lookup(reached, doubtful.withColumn("is_resolved", F.lit(False)), ["view"], "left")
+    found = flagged.select(
+        *name,
+        F.col("view.schema_name").alias("view_schema"),
+        F.col("view.relation_name").alias("view_name"),
+        "view_column",
+        "distance",
+        F.col("is_resolved").isNull().alias("is_resolved"),
+    )
+    return join_many_to_many(changed, checkpoint(found), name)
+
+
+def _flows(
+    names: DataFrame, sources: DataFrame, outputs: DataFrame, listed: DataFrame
+) -> DataFrame:
+    """Edges from each column to those made from it, and to each view that uses it."""
+    item = ["text", "scope", "item"]
+    known = listed.union(view_columns.as_listed(outputs)).dropDuplicates(["source", "column"])
+    known = checkpoint(known)
+    mentions = view_columns.resolved_mentions(names, sources, known)
+    scalars = names.where("role = 'subquery' AND clause = 'SELECT'")
+    scalars = scalars.select(*item, scope_relation(F.col("inner")).alias("source"))
+    operands = mentions.select(*item, "source", "column").unionByName(
+        scalars.join(known, "source").drop("position")
+    )
+    computed = outputs.where("source IS NULL").drop("source", "column").join(operands, item)
+
+    used, made = _node(F.col("source"), F.col("column")), _node(F.col("relation"), F.col("output"))
+    starred = outputs.where("source IS NOT NULL")
+    # A star inside a subquery uses a column only if the query around it does.
+    published = starred.where("relation.query = 0")
+    edges = [
+        computed.where("output IS NOT NULL").select(used, made),
+        starred.select(used, made),
+        published.select(used, _node(F.col("relation"))),
+        mentions.select(used, _whole_view()),
+        sources.where("source.query = 0").select(_node(F.col("source")), _whole_view()),
+    ]
+    return union_all(each.toDF(NODE, DEPENDENT) for each in edges)
+
+
+def _between_views(flows: DataFrame, starts: DataFrame, names: DataFrame) -> DataFrame:
+    """The edges that can lie on a path from a start, with those through subqueries joined up."""
+    flows = checkpoint(flows.distinct())
+    leaving = flows.where("node.relation.query = 0")
+    of_views = leaving.withColumn("view", _view_of(F.col("node.relation")))
+    of_views = lookup(of_views, names.select("view").distinct(), ["view"], "left_semi").drop("view")
+    leaving = checkpoint(leaving.join(starts, NODE, "left_semi").union(of_views))
+
+    entries = leaving.where("dependent.relation.query != 0").toDF("origin", NODE)
+    inside = distances(entries, flows.where("node.relation.query != 0"))
+    joined_up = leaving.union(inside.select("origin", NODE)).where("dependent.relation.query = 0")
+    return checkpoint(joined_up.distinct())
 
 
 def _node(relation: Column, column: Column | None = None) -> Column:
     """A column of a relation, or without a column the relation as a whole."""
     column = F.lit(None).cast("string") if column is None else column
-    return F.struct(*[relation[part].alias(part) for part in RELATION], column.alias("column"))
+    return F.struct(relation.alias("relation"), column.alias("column"))
 
 
-def _column_graph(starts: DataFrame, views: DataFrame, columns: DataFrame) -> DataFrame:
-    """The edges that leave a start or a view; no other edge can lie on a path from a start."""
-    uses = _expand_stars(checkpoint(_uses(views)), columns)
-    view, source = F.col("view"), F.col("source")
-    used, fed = _node(source, F.col("column")), _node(view, F.col("output"))
-
-    of_starts = uses.withColumn(NODE, used).join(starts, NODE, "left_semi")
-    first_steps = of_starts.select(NODE, F.explode(F.array(fed, _node(view))).alias(DEPENDENT))
-    # Further on, a view goes with any view that it reads, whichever columns it mentions.
-    like_to_like = uses.where(F.col("column").isNull() == F.col("output").isNull())
-    of_views = like_to_like.join(views.select(relation_node().alias("source")), "source", "semi")
-    return checkpoint(first_steps.union(of_views.select(used, fed)).distinct())
-
-
-def _uses(views: DataFrame) -> DataFrame:
-    """Per view, each source and column that it mentions, and the output column fed, if any.
-
-    Each source also has a row without a column.
-    """
-    unquoted = F.upper(F.replace(code_only("view_definition"), F.lit('"')))
-    query = F.regexp_replace(F.regexp_replace("text", _HEAD, ""), _WHOLE_RELATION, " $1 ")
-    head_list = F.regexp_extract(F.regexp_extract("text", _HEAD, 0), r"\(([^()]*+)\)", 1)
-    declared = F.regexp_extract_all(head_list, F.lit(WORD), 0)
-    passages = _passages(F.col("query"), F.col("branches"), F.col("declared"))
-    mentions = (
-        views.select(relation_node().alias("view"), computed_once(unquoted).alias("text"))
-        .select("view", declared.alias("declared"), computed_once(query).alias("query"))
-        .withColumn("sources", computed_once(_sources(F.col("query"))))
-        .withColumn("branches", computed_once(_branches(F.col("query"))))
-        .select("view", "sources", F.inline(passages))
-        .select("view", "sources", "output", F.explode("names").alias("name"))
-    )
-    parts = F.split("name", r"\.")
-    qualifier, column = F.try_element_at(parts, F.lit(-2)), F.element_at(parts, -1)
-    named = F.filter("sources", lambda source: source.qualifier == F.col("qualifier"))
-    possible = F.when(F.size(named) > 0, named).otherwise(F.col("sources"))
-    return mentions.withColumn("qualifier", qualifier).select(
-        "view", F.explode(possible.relation).alias("source"), column.alias("column"), "output"
-    )
+def _whole_view() -> Column:
+    return _node(relation_of(*[F.col("view")[part] for part in RELATION]))
 
 
-def _sources(query: Column) -> Column:
-    """The relations that a query reads, each with the qualifier by which the query calls it."""
-
-    def source(name: Column, alias: Column) -> Column:
-        qualifier = F.when(alias != "", alias).otherwise(F.substring_index(name, ".", -1))
-        return F.struct(relation_node(name).alias("relation"), qualifier.alias("qualifier"))
-
-    names, aliases = (F.regexp_extract_all(query, F.lit(_ALIASED_READ), i) for i in (1, 2))
-    return F.zip_with(names, aliases, source)
-
-
-def _names_in(text: Column) -> Column:
-    return F.regexp_extract_all(F.regexp_replace(text, _DECLARATION, " "), F.lit(_MENTION), 0)
-
-
-def _branches(query: Column) -> Column:
-    """Per outermost select list, its items: each with its own output name and the names in it."""
-
-    def select_item(item: Column) -> Column:
-        output = F.get(F.regexp_extract_all(item, F.lit(_LAST_WORD)), 0)
-        stars = F.regexp_extract_all(item, F.lit(_STAR_ITEM))
-        return F.struct(output.alias("output"), F.concat(_names_in(item), stars).alias("names"))
-
-    def items(select_list: Column) -> Column:
-        return F.transform(F.regexp_extract_all(select_list, F.lit(_SELECT_ITEM), 0), select_item)
-
-    return F.transform(F.regexp_extract_all(query, F.lit(_SELECT_LIST)), items)
-
-
-def _passages(query: Column, branches: Column, declared: Column) -> Column:
-    """The names in each select item with the view column that it feeds, then those in all of it.
-
-    A view's columns are named by position: as declared, or else as in its first branch.
-    """
-    outputs = F.when(F.size(declared) > 0, declared).otherwise(F.get(branches, 0).output)
-
-    def renamed(item: Column, name: Column) -> Column:
-        return item.withField("output", F.coalesce(name, item.output))
-
-    def named_by_position(items: Column) -> Column:
-        lines_up = F.size(items) == F.size(outputs)
-        return F.when(lines_up, F.zip_with(items, outputs, renamed)).otherwise(items)
-
-    nothing = F.lit(None).cast("string")
-    anywhere = F.array_union(_names_in(query), F.array(nothing))
-    whole_query = F.struct(nothing.alias("output"), anywhere.alias("names"))
-    return F.array_append(F.flatten(F.transform(branches, named_by_position)), whole_query)
-
-
-def _expand_stars(uses: DataFrame, columns: DataFrame) -> DataFrame:
-    """Replace each star by the columns that the catalog lists for its source."""
-    is_star = F.col("column").eqNullSafe("*")
-    stars = uses.where(is_star).select("view", "source")
-    if stars.count() == 0:
-        return uses
-    name = folded("column_name")
-    listed = columns.select(relation_node(), name, name).toDF("source", "column", "output")
-    return checkpoint(uses.where(~is_star).unionByName(stars.join(listed, "source")))
+def _view_of(relation: Column) -> Column:
+    return F.struct(*[relation[part].alias(part) for part in RELATION])

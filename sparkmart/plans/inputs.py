@@ -36,6 +36,10 @@ SCHEMAS = {
         data_type string, ordinal_position int, column_text string
     """,
     "catalog_views": "table_schema string, table_name string, view_definition string",
+    "report_views": "table_schema string, table_name string, view_definition string",
+    "report_columns": """
+        table_schema string, table_name string, column_name string, ordinal_position int
+    """,
     "model_specs": """
         model_id bigint, schema_name string, relation_name string, build_kind string,
         description string, meta struct<short_description: string>,

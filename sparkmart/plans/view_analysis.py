@@ -7,7 +7,8 @@ from sparkmart.catalog.column_lineage import dependents_of_columns
 from sparkmart.catalog.frames import STORED_RELATION
 from sparkmart.catalog.requests import effective_retypes, requests_of
 from sparkmart.functions.view_text import view_body
-from sparkmart.plans.inputs import read_input, read_texts
+from sparkmart.operators.frames import union_all
+from sparkmart.plans.inputs import read_input
 
 __all__ = [
     "view_bodies",
@@ -16,6 +17,7 @@ __all__ = [
     "view_rebuild_order",
     "view_base_relations",
     "view_column_lineage",
+    "report_column_lineage",
 ]
 
 
@@ -51,9 +53,23 @@ def view_column_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Find, per retype request, the views and view columns that depend on the retyped column.
 
     Where a database retypes a column by replacing it, these are dropped along with the old column
-    and have to be created again. A null view_column stands for the view as a whole.
+    and have to be created again. A null view_column stands for the view as a whole. is_resolved is
+    false for a view whose definition couldn't be traced in full.
     """
     columns = read_input(spark, folder, "catalog_columns")
     retypes = effective_retypes(read_input(spark, folder, "relation_requests"), columns)
-    views = read_texts(spark, folder, "catalog_views")
+    views = read_input(spark, folder, "catalog_views")
+    return dependents_of_columns(retypes.drop("new_type"), views, columns)
+
+
+def report_column_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `view_column_lineage`, but follow each retyped column on into the analysts' reports.
+
+    Their hand-written views aren't in the catalog export, and read its views as well as its tables.
+    """
+    columns = read_input(spark, folder, "catalog_columns")
+    retypes = effective_retypes(read_input(spark, folder, "relation_requests"), columns)
+    views = union_all(read_input(spark, folder, f"{of}_views") for of in ("catalog", "report"))
+    reported = read_input(spark, folder, "report_columns")
+    columns = reported.union(columns.select(*reported.columns))
     return dependents_of_columns(retypes.drop("new_type"), views, columns)

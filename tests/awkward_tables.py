@@ -313,6 +313,8 @@ _ROWS = {
     "catalog_columns": _catalog_columns(),
     "column_details": _column_details(),
     "catalog_views": _catalog_views(),
+    "report_views": [("MART", "UNDEFINED", None)],
+    "report_columns": [("MART", "UNDEFINED", "ID ", 1)],
     "model_specs": _model_specs(),
     "relation_requests": _relation_requests(),
     "nation": [(0, "ALPHA"), (1, "BETA"), (2, "ALPHA")],

@@ -2,12 +2,16 @@
 
 import re
 from collections import defaultdict
+from functools import partial
 
 import pyarrow.parquet as pq
 
 from sparkmart.catalog.column_lineage import dependents_of_columns
-from sparkmart.plans.inputs import input_path
+from sparkmart.catalog.view_columns import as_listed, catalog_listing, outputs_of, sources_of
+from sparkmart.catalog.view_tokens import view_names
+from sparkmart.plans.inputs import input_path, read_input
 from sparkmart.plans.view_analysis import view_column_lineage
+from sparkmart.workspace import checkpoint
 from tests.support import assert_rows
 
 # Per view: its definition, and what depends on S.T.AMT there with its distance. None is the view.
@@ -33,19 +37,73 @@ VIEWS = {
     "CASCADED": ("SELECT c.amt FROM V.CONDITION c", {None: 2}),
     "CYCLE": ("SELECT s.twice FROM V.SECOND s JOIN V.CYCLE c ON c.twice", {None: 3, "TWICE": 3}),
     "UNDEFINED": (None, {}),
+    "COMMA": ("SELECT T.AMT FROM S.U U, S.T T", {None: 1, "AMT": 1}),
+    "ENCLOSED": ("CREATE VIEW V.ENCLOSED AS ((SELECT amt FROM S.T))", {None: 1, "AMT": 1}),
+    "LISTED_STAR": ("CREATE VIEW V.X (P, Q) AS SELECT * FROM S.T", {None: 1, "Q": 1}),
+    "STARS": ("SELECT id, * FROM V.LISTED_STAR, (SELECT id FROM S.U) u", {None: 2, "Q": 2}),
+    "RENAMED": ("SELECT z FROM (SELECT amt AS z FROM S.T) q", {None: 1, "Z": 1}),
+    "CHAINED": (
+        "WITH a (p, q) AS (SELECT * FROM S.T), b AS (SELECT q z, p FROM a) SELECT * FROM b",
+        {None: 1, "Z": 1},
+    ),
+    "UNITED_STAR": ("(SELECT 1 a, 2 b FROM S.U) UNION (SELECT * FROM S.T)", {None: 1, "B": 1}),
+    "SCALAR": ("SELECT (SELECT max(amt) FROM S.T) top, amt FROM S.U", {None: 1, "TOP": 1}),
+    "SHADOWED": ("SELECT id FROM S.T WHERE EXISTS (SELECT 1 FROM S.U WHERE amt > 0)", {}),
+    "CORRELATED": ("SELECT 1 a FROM S.T t WHERE EXISTS (SELECT 1 FROM S.U WHERE t.amt)", {None: 1}),
+    "CONSTANT": ("SELECT 'it''s (, --' amt, id amt FROM S.T", {}),
+    "QUOTED": ('SELECT id * amt "a.b, ""c""" FROM "S"."T"', {None: 1, 'A.B, "C"': 1}),
+    "UNNAMED": ("SELECT id, id + amt FROM S.T", {None: 1, "2": 1}),
+    "DISTINCTION": ("SELECT id IS DISTINCT FROM amt AS d FROM S.T", {None: 1, "D": 1}),
+    "DEEP": (f"SELECT {'(' * 200}amt{')' * 200} x, amt AS y FROM S.T", {None: 1, "X": 1, "Y": 1}),
+    "DEEP_QUERIES": ("SELECT amt FROM (" * 200 + "S.T" + ") q" * 200, {None: 1, "AMT": 1}),
+    "STAR_CYCLE": ("SELECT t.amt, c.* FROM S.T t, V.STAR_CYCLE c", {None: 1, "AMT": 1}),
+    "UNTRACED": ("SELECT 1 AS one FROM S.T NATURAL JOIN S.U", {None: 1}),
+    "UNCLOSED": ("SELECT (id FROM S.U) FROM S.T WHERE (id > 0", {None: 1}),
 }
+UNRESOLVED = {"UNTRACED", "UNCLOSED"}
 
 
-def test_the_ways_in_which_a_view_can_use_a_column(frame):
-    views = [("v ", name, definition) for name, (definition, _) in VIEWS.items()]
-    columns = [("S", table, column) for table in "TU" for column in ("ID", "Amt ")]
+def dependents_of_amount(frame, views, column_names=("ID", "Amt ")):
+    columns = [("S", t, name, i) for t in "TU" for i, name in enumerate(column_names, start=1)]
+    relation = "table_schema string, table_name string"
     found = dependents_of_columns(
         frame("schema_name string, relation_name string, column_name string", ("S", "T", "AMT")),
-        frame("table_schema string, table_name string, view_definition string", *views),
-        frame("table_schema string, table_name string, column_name string", *columns),
+        frame(f"{relation}, view_definition string", *views),
+        frame(f"{relation}, column_name string, ordinal_position int", *columns),
     )
-    expected = [(name, *use) for name, (_, uses) in VIEWS.items() for use in uses.items()]
-    assert_rows(found.select("view_name", "view_column", "distance"), expected)
+    return found.select("view_name", "view_column", "distance", "is_resolved")
+
+
+def test_the_ways_in_which_a_view_can_use_a_column(frame):
+    views = [("v ", name, definition) for name, (definition, _) in VIEWS.items()]
+    expected = [
+        (name, *use, name not in UNRESOLVED)
+        for name, (_, uses) in VIEWS.items()
+        for use in uses.items()
+    ]
+    assert_rows(dependents_of_amount(frame, views), expected)
+
+
+def test_views_with_thousands_of_joins_or_columns(frame):
+    joins = " ".join(f"JOIN S.U t{i} ON t{i}.id = t.id" for i in range(3000))
+    items = ", ".join(f"id AS c{i}" for i in range(60_000))
+    views = [
+        ("V", "JOINED", f"SELECT t.amt FROM S.T t {joins}"),
+        ("V", "WIDE", f"SELECT {items}, amt FROM S.T"),
+    ]
+    expected = [(name, column, 1, True) for _, name, _ in views for column in (None, "AMT")]
+    assert_rows(dependents_of_amount(frame, views), expected)
+
+
+def test_the_columns_found_in_the_given_reports_are_those_that_they_have(spark, inputs):
+    read = partial(read_input, spark, inputs["given"])
+    names = checkpoint(view_names(read("report_views")))
+    reported = catalog_listing(read("report_columns"))
+    listed = reported.union(catalog_listing(read("catalog_columns")))
+    found = as_listed(outputs_of(names, sources_of(names), listed)).where("source.query = 0")
+    defined = {row.source for row in found.collect()}
+    assert len(defined) == read("report_views").where("view_definition IS NOT NULL").count()
+    assert_rows(found, [row for row in reported.collect() if row.source in defined])
 
 
 def fold(*names):
@@ -85,7 +143,8 @@ def test_the_given_requests_against_a_search_of_one_request_at_a_time(spark, inp
             seen, frontier, distance = {start}, {start}, 0
             while frontier := {node for known in frontier for node in dependents[known]} - seen:
                 seen, distance = seen | frontier, distance + 1
-                expected += [(request["request_id"], *start, *node, distance) for node in frontier]
+                row = request["request_id"], *start
+                expected += [(*row, *node, distance, True) for node in frontier]
     assert expected
     assert_rows(view_column_lineage(spark, inputs["given"]), expected)
 
