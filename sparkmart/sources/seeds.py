@@ -120,10 +120,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_values"),
             F.max(F.length(text)).alias("max_length"),
-            F.bit_and(_fitting_types(text)).alias("fitting"),
+            F.bit_and(fitting_types(text)).alias("fitting"),
         )
     )
-    fitting = [F.when(F.col("fitting").bitwiseAND(bit) != 0, t) for t, bit in _TYPE_BITS.items()]
     headers = _fields(lines.where(is_header))
     return headers.join(summaries, place, "left").select(
         "file_name",
@@ -131,12 +130,12 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         text.alias("column_name"),
         F.zeroifnull("n_values").alias("n_values"),
         F.zeroifnull("max_length").alias("max_length"),
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        narrowest_type(F.col("fitting")).alias("inferred_type"),
     )
 
 
-def _fitting_types(text: Column) -> Column:
-    """The `_TYPE_BITS` of all the types that a value fits."""
+def fitting_types(text: Column) -> Column:
+    """All the types that a value fits, as one bit each."""
     whole, fraction, day, flag = _TYPE_BITS.values()
     return (
         F.when(matches_whole(text, "-?[0-9]{1,18}"), whole | fraction)
@@ -147,14 +146,21 @@ def _fitting_types(text: Column) -> Column:
     )
 
 
+def narrowest_type(fitting: Column) -> Column:
+    """The most specific of some `fitting_types`, or 'string' if there is none."""
+    names = [F.when(fitting.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
+    return F.coalesce(*names, F.lit("string"))
+
+
 def _fields(lines: DataFrame) -> DataFrame:
     """One row per field of the readable lines: file_name, n_fields, position and text."""
     fields = F.posexplode("fields").alias("position", "text")
-    listed = _split(lines).select("file_name", F.size("fields").alias("n_fields"), fields)
+    listed = split_lines(lines).select("file_name", F.size("fields").alias("n_fields"), fields)
     return listed.withColumn("position", F.col("position") + 1)
 
 
-def _split(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty lines with their `fields`, which are null where the quoting is broken."""
     text = F.col("line_text")
     return lines.where(text != "").withColumn("fields", computed_once(split_fields(text)))
 
@@ -165,4 +171,4 @@ def _records(lines: DataFrame, columns: Sequence[SeedColumn]) -> DataFrame:
     reason = F.when(fields.isNull(), "quoting").when(F.size(fields) != len(columns), "field_count")
     for i, column in enumerate(columns):
         reason = reason.when(~column.accepts(F.get(fields, i)), column.name)
-    return _split(lines.where(F.col("line_no") != 1)).withColumn("reason", reason)
+    return split_lines(lines.where(F.col("line_no") != 1)).withColumn("reason", reason)
