@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.llm.chat import prefix_examples
 from sparkmart.llm.corpus import settle
 from sparkmart.llm.exact_dedup import Fingerprinting, exact_duplicate_groups
 from sparkmart.llm.license_templates import KEY_PHRASES, NOTICES
@@ -21,6 +22,19 @@ from sparkmart.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from sparkmart.operators.ordering import numbered
 from sparkmart.plans.inputs import input_path, spread_over_cores
 
+__all__ = [
+    "license_scan",
+    "source_mix",
+    "packed_pieces",
+    "deduplicated_lines",
+    "near_duplicates",
+    "toxicity_scores",
+    "quality_verdicts",
+    "quality_scores",
+    "exact_duplicates",
+    "reply_examples",
+]
+
 TOXIC_FROM, GOOD_FROM = 0.5, 0.7
 
 
@@ -60,7 +74,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its place in the packed sequences, and a checksum of its ids."""
-    return pieces_of(training_sequences(read_table(spark, folder, "documents")))
+    return pieces_of(training_sequences(read_table(spark, folder, "documents"))).drop("token_ids")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +115,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicate_groups(docs, Fingerprinting(fold_case=True), details=[digest])
 
 
+def reply_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Per assistant turn: a training example with all earlier turns, and its loss mask."""
+    return prefix_examples(read_table(spark, folder, "conversations"))
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """A model trained on those of the folder's labels that aren't held out."""
     docs, labels = (read_table(spark, folder, table) for table in ("documents", "labels"))
@@ -122,15 +141,16 @@ def training_sequences(docs: DataFrame, tokenizer_folder: str | None = None) ->
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the CRC-32 of the ids that lie there."""
+    """One row per piece of packed sequences, with the `token_ids` there and their CRC-32."""
 
-    def with_checksum(piece: Column) -> Column:
+    def with_ids(piece: Column) -> Column:
         ids = F.substring("token_ids", ID_BYTES * piece["offset"] + 1, ID_BYTES * piece["length"])
-        return piece.withField("ids_crc32", F.crc32(ids))
+        return piece.withField("token_ids", ids)
 
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
     )
 
 

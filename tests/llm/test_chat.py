@@ -30,7 +30,8 @@ def test_no_text_or_role_can_forge_a_turn(frame):
     pieces = ["<", "|", "\\", "\n", "$1", "<|im_end|>\n", "<|im_start|>", "<|newline|>"]
     texts = list(enumerate(map("".join, product(pieces, repeat=3))))
     rows = [row for i, text in texts for row in [(i, 0, text, text), (i, 1, "assistant", text)]]
-    read_back = prefix_examples(frame(TURNS, *rows)).select(read_turns(F.col("text")), trained_text())
+    examples = prefix_examples(frame(TURNS, *rows))
+    read_back = examples.select(read_turns(F.col("text")), trained_text())
     assert_rows(read_back, [([(text, text), ("assistant", text)], text) for _, text in texts])
 
 

@@ -17,12 +17,16 @@ def shingles(line):
     return {line[at : at + 8] for at in range(max(len(line) - 7, 1))}
 
 
+def are_similar(one, other):
+    return 5 * len(one & other) >= 4 * len(one | other)
+
+
 def deduplicated(rows):
     """Each document's text without the lines that aren't first in their class."""
     texts = {(doc_id is not None, doc_id or 0, text): text for doc_id, text in rows if text}
-    lines = {(doc, i): line for doc, text in texts.items() for i, line in enumerate(text.split("\n"))}
+    lines = {(doc, i): line for doc in texts for i, line in enumerate(texts[doc].split("\n"))}
     sets = {place: shingles(line) for place, line in lines.items() if line.encode().strip()}
-    first = least_of_class(sets, lambda a, b: 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
+    first = least_of_class(sets, lambda a, b: are_similar(sets[a], sets[b]))
     for doc_id, text in rows:
         own = [place for place in lines if place[0] == (doc_id is not None, doc_id or 0, text)]
         kept = [lines[place] for place in own if first.get(place, place) == place]

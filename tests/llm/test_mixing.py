@@ -50,7 +50,8 @@ def test_better_documents_are_likelier_and_partitioning_changes_nothing(frame):
 def test_odd_rows_are_repeated_as_often_as_they_are_taken(frame):
     docs = frame(DOCS, *ODD_ROWS).withColumn("source", F.lit(None).cast("string"))
     docs = with_clashing_columns(docs, "origin", "copies", "target")
-    mixed = mix_sources(docs, frame(WEIGHTS, (None, 1)), word_count(), word_variety(), budget_share=9)
+    weights = frame(WEIGHTS, (None, 1))
+    mixed = mix_sources(docs, weights, word_count(), word_variety(), budget_share=9)
     size = sum(len((text or "").encode().split()) for _, text in ODD_ROWS)
     assert_rows(mixed.select("source_size", "target", "key").distinct(), [(size, 3 * size, "kept")])
     assert_rows(repeat_copies(mixed).select("doc_id", "text"), 3 * ODD_ROWS)

@@ -57,8 +57,8 @@ def test_classes_are_those_that_comparing_all_pairs_gives(frame):
     for seed in range(12):
         base = prose(seed, 200)
         texts += [base, base, *[edited(base, *range(9 * n, 200, 200 // n)) for n in range(1, 9)]]
-    sets = list(map(weighted_shingles, texts))
-    first = least_of_class(range(len(texts)), lambda a, b: weighted_jaccard(sets[a], sets[b]) >= 0.8)
+    sets = dict(enumerate(map(weighted_shingles, texts)))
+    first = least_of_class(sets, lambda a, b: weighted_jaccard(sets[a], sets[b]) >= 0.8)
     sizes = Counter(first.values())
     assert 16 < len(sizes) < len(texts) - 40
     expected = [(doc, root, sizes[root], doc == root) for doc, root in first.items()]

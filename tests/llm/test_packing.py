@@ -85,7 +85,7 @@ def test_packed_ids_are_those_of_the_documents(frame, models):
         for doc_id, start, length, doc_tokens, at in sequence.pieces:
             assert at == offset
             run, offset = ids[at : at + length], offset + length
-            placed.update((doc_id, doc_tokens, start + i, one) for i, one in enumerate(run.tolist()))
+            placed.update((doc_id, doc_tokens, *each) for each in enumerate(run.tolist(), start))
             checksums.append((sequence.sequence_id, at, crc32(run.tobytes())))
         assert offset == len(ids) == sequence.n_tokens <= 2048
     assert placed == Counter(

@@ -21,7 +21,7 @@ def counts_of(text):
     lines = [line for line in (text or "").encode().split(b"\n") if line.split()]
     windows = list(zip(said, said[1:], said[2:]))
     seen = Counter(windows)
-    repeats = len({at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(3)})
+    repeats = len({at + i for at, each in enumerate(windows) if seen[each] > 1 for i in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(said) < 50 or 100 * repeats > 50 * len(said)
     return len(said), sum(map(len, said)), symbols, len(lines) - len(set(lines)), repeats, failed

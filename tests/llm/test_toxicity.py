@@ -32,7 +32,8 @@ def kernel(one, other):
 
 
 def test_the_kernel_and_its_nystroem_map_equal_the_definition():
-    marks, others = ["nitwit", "banana", "größe", "aaaaaa"], ["nitxwit", "bananas", "größer", "aaa"]
+    marks = ["nitwit", "banana", "größe", "aaaaaa"]
+    others = ["nitxwit", "bananas", "größer", "aaa"]
     landmarks = Landmarks(pa.array(marks))
     exact = np.array([[kernel(word, mark) for mark in marks] for word in others])
     mapped, mapped_marks = landmarks.features(pa.array(others)), landmarks.features(pa.array(marks))
@@ -53,7 +54,8 @@ def model(frame):
 
 
 def test_insults_are_caught_with_gaps_and_inserted_characters(frame, model):
-    spellings = ["NITWIT!", "block.head", "b-u-f-f-o-o-n", "n i t w i t", "scounxdrel", "dimwiitted"]
+    spellings = ["NITWIT!", "block.head", "b-u-f-f-o-o-n", "n i t w i t"]
+    spellings += ["scounxdrel", "dimwiitted"]
     toxic = [edited(prose(1000 + i, 8), 3, word=word) for i, word in enumerate(spellings)]
     clean = [prose(2000 + i, 8) for i in range(200)]
     kept = drop_toxic(frame(DOCS, *enumerate(clean + toxic)), model)
