@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. Null texts cou
 documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from sparkmart.llm.line_dedup import dedup_lines
 from sparkmart.llm.mixing import mix_sources, repeat_copies, word_count, word_variety
 from sparkmart.llm.near_dedup import drop_near_duplicates
 from sparkmart.llm.toxicity import drop_toxic
+from sparkmart.session import build_session
 from sparkmart.workspace import new_folder
 
 
@@ -44,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and list the pieces of the sequences."""
+    """Pack every row, repeats included, and list the pieces of the sequences with their ids."""
     return jobs.pieces_of(jobs.training_sequences(docs))
 
 
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _other_columns() -> Column:
     """All columns but the text as the struct `given`, where no operator replaces them."""
     return F.struct("*").dropFields("text").alias("given")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
