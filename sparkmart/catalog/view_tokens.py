@@ -14,7 +14,8 @@ from sparkmart.session import shuffle_partitions
 OUTERMOST = -1
 _SET_OPERATORS = ["UNION", "EXCEPT", "INTERSECT"]
 _NAMING_CLAUSES = ["CREATE", "WITH"]
-_CLAUSES = [*_NAMING_CLAUSES, "SELECT", "FROM", "WHERE", "GROUP", "HAVING", "ORDER", *_SET_OPERATORS]
+_QUERY_CLAUSES = ["SELECT", "FROM", "WHERE", "GROUP", "HAVING", "ORDER"]
+_CLAUSES = _NAMING_CLAUSES + _QUERY_CLAUSES + _SET_OPERATORS
 # A name after one of these words is an operand, even at the end of a select item.
 _OPERATOR_WORDS = ["SELECT", "AND", "OR", "NOT", "LIKE", "CONCAT", "ESCAPE"]
 # These take columns from their sources in ways that aren't traced.

@@ -59,7 +59,8 @@ def largest_share_of_a_task(spark, module, work) -> float:
 def test_many_requests_for_one_wide_relation_are_answered_by_many_tasks(spark, frame):
     asked = [(i, "describe", "S", "T", None, None, None, None) for i in range(700)]
     columns = [("DB", "S", "T", f"C{i}", "DATE", None, None, None, i) for i in range(700)]
-    tables = frame(SCHEMAS["relation_requests"], *asked), frame(SCHEMAS["catalog_columns"], *columns)
+    asked = frame(SCHEMAS["relation_requests"], *asked)
+    tables = asked, frame(SCHEMAS["catalog_columns"], *columns)
     share = largest_share_of_a_task(spark, requests, lambda: requests.described_columns(*tables))
     assert share <= 0.25
 

@@ -28,7 +28,7 @@ def ask(frame):
 
 @pytest.fixture(scope="module")
 def tables(frame):
-    kinds = {"T": "BASE TABLE", "NICKNAME": "ALIAS", **dict.fromkeys([*DEFINITIONS, "LOST"], "VIEW")}
+    kinds = {"T": "BASE TABLE", "NICKNAME": "ALIAS"} | dict.fromkeys([*DEFINITIONS, "LOST"], "VIEW")
     return frame(SCHEMAS["catalog_tables"], *[("DB", "S", *each) for each in kinds.items()])
 
 
@@ -99,7 +99,8 @@ def test_drops_take_their_kind_from_the_catalog(ask, tables):
 
 
 def test_only_views_move_to_another_schema(ask, tables):
-    renames = ask("rename", ("s", "t", "r", "plain"), ("s", "plain", "r", "t"), ("s", "x", "r", "y"))
+    names = [("t", "plain"), ("plain", "t"), ("x", "y")]
+    renames = ask("rename", *[("s", old, "r", new) for old, new in names])
     expected = [(0, "table", "S", "PLAIN", True), (1, "view", "R", "T", False)]
     missing = (2, "none", None, None, False)
     assert_rows(requests.rename_outcomes(renames, tables), [*expected, missing])
