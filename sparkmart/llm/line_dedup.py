@@ -1,16 +1,18 @@
 """Removal of repeated and nearly repeated lines across a corpus, in Spark's own functions."""
 
 from collections.abc import Callable
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.corpus import WORD, keyed_rows, keyed_texts, settle
+from sparkmart.llm.corpus import keyed_rows, keyed_texts, settle
 from sparkmart.llm.linking import Jaccard, similar_classes
 from sparkmart.operators.joins import join_dimension, lookup
 
-# In UTF-32 every character is equally wide, so a shingle is cut out without scanning its line.
-_ENCODING, _CHARACTER_BYTES = "UTF-32", 4
+# Lines are encoded with a fixed width, so that a shingle is cut out without scanning up to it.
+# Signatures only propose pairs, and can afford to count the rare wider character as two.
+_EXACT_ENCODING, _COMPACT_ENCODING = ("UTF-32", 4), ("UTF-16BE", 2)
 # So many shingles are reduced within one row before it updates its line's minima.
 _SHINGLES_PER_ROW = 16
 
@@ -38,8 +40,9 @@ def dedup_lines(
     test = Jaccard(
         threshold,
         contents=lambda nodes: _lines_at(docs, places.join(nodes, "node")),
-        similarity=lambda a, b: _jaccard(_shingles(a, shingle_chars), _shingles(b, shingle_chars)),
-        terms=lambda line: _unit_weights(_shingles(line, shingle_chars)),
+        terms=lambda line: _shingles(line, shingle_chars),
+        similarity=lambda a, b: (F.size(a) + F.size(b)) / F.size(F.array_union(a, b)) - 1,
+        weights=_unit_weights,
     )
     losers = _all_but_first(places, similar_classes(signed, test))
     kept = places.join(losers, "node", "left_anti").groupBy("doc")
@@ -53,7 +56,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
     halves = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
     first = F.min(F.struct("doc.doc_id", "doc.text_hash", "line_no", "line")).alias("first")
-    distinct = lines.where(F.col("line").rlike(WORD)).groupBy(*halves).agg(first)
+    distinct = lines.where(_has_word(F.col("line"))).groupBy(*halves).agg(first)
     return distinct.select("high", "low", "first.*")
 
 
@@ -64,11 +67,12 @@ def _signed(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) ->
     arrays. The lines are already partitioned by their hash, so no shingle is ever shuffled.
     """
     line = ["high", "low", "doc_id", "text_hash", "line_no"]
-    width, stride = _CHARACTER_BYTES * shingle_chars, _CHARACTER_BYTES * _SHINGLES_PER_ROW
-    last, offsets = f"greatest(length(wide) - {width - 1}, 1)", range(0, stride, _CHARACTER_BYTES)
+    encoding, unit = _COMPACT_ENCODING
+    width, stride = unit * shingle_chars, unit * _SHINGLES_PER_ROW
+    last, offsets = f"greatest(length(wide) - {width - 1}, 1)", range(0, stride, unit)
     shingles = {at: f"substring(wide, least(start + {at}, {last}), {width})" for at in offsets}
     hashed = (
-        lines.select(*line, F.encode("line", _ENCODING).alias("wide"))
+        lines.select(*line, F.encode("line", encoding).alias("wide"))
         .selectExpr("*", f"explode(sequence(1, {last}, {stride})) AS start")
         .selectExpr(*line, *[f"xxhash64({shingle}) AS at_{at}" for at, shingle in shingles.items()])
     )
@@ -107,7 +111,7 @@ def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows with only their blank lines and those whose numbers `kept` lists."""
     rows = join_dimension(keyed_rows(docs), kept, ["doc"], "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
-    worded = F.array_compact(F.transform("lines", lambda line, i: F.when(line.rlike(WORD), i)))
+    worded = F.array_compact(F.transform("lines", lambda line, i: F.when(_has_word(line), i)))
     rows = rows.withColumn("worded", worded)
     rows = rows.withColumn("gone", F.array_except("worded", F.coalesce("kept", F.array())))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
@@ -123,21 +127,19 @@ def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def _shingles(line: Column, shingle_chars: int) -> Column:
     """The 64-bit hashes of a line's different shingles."""
-    width = _CHARACTER_BYTES * shingle_chars
+    encoding, unit = _EXACT_ENCODING
+    width = unit * shingle_chars
 
     def hashes(wide: Column) -> Column:
         last = F.greatest(F.length(wide) - (width - 1), F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+        starts = F.sequence(F.lit(1), last, F.lit(unit))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
 
-    return F.array_distinct(_let(F.encode(line, _ENCODING), hashes))
+    return F.array_distinct(_let(F.encode(line, encoding), hashes))
 
 
-def _jaccard(first: Column, second: Column) -> Column:
-    def of_sets(sets: Column) -> Column:
-        return (F.size(sets[0]) + F.size(sets[1])) / F.size(F.array_union(sets[0], sets[1])) - 1
-
-    return _let(F.array(first, second), of_sets)
+def _has_word(line: Column) -> Column:
+    return F.ltrim(line, F.lit(whitespace)) != ""
 
 
 def _unit_weights(terms: Column) -> Column:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmart.functions.text import computed_once
 from sparkmart.llm.components import connected_components, with_roots
 from sparkmart.llm.corpus import settle
 from sparkmart.operators.joins import join_many_to_many, lookup
@@ -24,6 +25,7 @@ _PROBE_RATE = 64
 # Only so many of the largest buckets are salted, which bounds their broadcast.
 _SALTED_BUCKETS = 100_000
 _CROWDED_BUCKET = 32
+_PARITY_WORDS = 32
 # Lets a similarity of exactly the threshold pass in spite of floating-point error.
 _SLACK = 1e-9
 
@@ -35,10 +37,11 @@ class Jaccard:
     threshold: float
     contents: Callable[[DataFrame], DataFrame]
     """For a frame of `node`s: one row each, with the `content` that comparisons need."""
-    similarity: Callable[[Column, Column], Column]
-    """The similarity of two contents."""
     terms: Callable[[Column], Column]
-    """A content as a map from its terms to their weights."""
+    """A content's terms, in the form that the next two take."""
+    similarity: Callable[[Column, Column], Column]
+    weights: Callable[[Column], Column]
+    """A map from each term to its weight, which must be at least 1."""
 
 
 def similar_classes(signatures: DataFrame, test: Jaccard) -> DataFrame:
@@ -75,7 +78,9 @@ def _shared_buckets(signatures: DataFrame) -> DataFrame:
     large = large.orderBy(F.desc("salts"), "bucket").limit(_SALTED_BUCKETS)
     salted = members.join(F.broadcast(large), "bucket", "left").fillna(1, ["salts"])
     salt = F.pmod(F.xxhash64("bucket", "node"), F.col("salts"))
-    size = F.count("*").over(Window.partitionBy("bucket", salt)) * F.col("salts")
+    # Spark sorts by a single number much faster than by two.
+    part = Window.partitionBy(salt.bitwiseXOR(F.col("bucket")))
+    size = F.count("*").over(part) * F.col("salts")
     shared = salted.select("bucket", "node", size.alias("size")).where("size > 1")
     shared = settle(shared.withColumn("company", F.sum("size").over(Window.partitionBy("node"))))
     pivots = shared.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
@@ -85,11 +90,15 @@ def _shared_buckets(signatures: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
     """The distinct `pairs` whose `node` and `other` are similar.
 
-    `other` may be hot. It is joined last, when its rows are heavy enough for Spark to split them.
+    `other` may be hot. Its terms are found once, and it is joined last, when its rows are heavy
+    enough for Spark to split them.
     """
-    others = contents.select(F.col("node").alias("other"), F.col("content").alias("other_content"))
-    loaded = pairs.distinct().join(contents, "node").join(others, "other")
-    similarity = test.similarity(F.col("content"), F.col("other_content"))
+    pairs, terms = settle(pairs.distinct()), computed_once(test.terms(F.col("content")))
+    others = contents.withColumnRenamed("node", "other")
+    others = others.join(pairs.select("other").distinct(), "other")
+    others = others.select("other", terms.alias("other_terms"))
+    loaded = pairs.join(contents, "node").join(others, "other").withColumn("terms", terms)
+    similarity = test.similarity(F.col("terms"), F.col("other_terms"))
     return loaded.where(similarity >= test.threshold - _SLACK).select(*pairs.columns)
 
 
@@ -112,37 +121,43 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 
 def _pairs_across_classes(members: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
     """The pairs that could still unite two classes: node, root, other, other_root."""
-    unknown = F.lit(None).cast("double")
-    hopeful = members.where("NOT crowded").withColumns({"total": unknown, "shared": unknown})
+    pairs = _paired(members.where("NOT crowded"), DataFrame.join)
     if not (crowded := members.where("crowded")).isEmpty():
-        hopeful = settle(hopeful.unionByName(_within_reach(crowded, contents, test)))
-    described = ["root", "outside", "total", "shared"]
-    others = hopeful.select(
-        "bucket", F.col("node").alias("other"), *[F.col(n).alias(f"other_{n}") for n in described]
-    )
-    overlap = F.least("shared", "other_shared")
-    return (
-        join_many_to_many(hopeful.where("outside"), others, ["bucket"])
-        .where("root != other_root AND (NOT other_outside OR node < other)")
-        .where(~F.col("crowded") | _can_reach(overlap, F.col("total"), F.col("other_total"), test))
-        .select("node", "root", "other", "other_root")
-    )
+        hopeful = _paired(settle(_within_reach(crowded, contents, test)), join_many_to_many)
+        # Each parity bit that differs stands for at least one term that only one of the two has.
+        flips = [f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(_PARITY_WORDS)]
+        by_parity = F.expr(f"(total + other_total - ({' + '.join(flips)})) / 2")
+        overlap = F.least("shared", "other_shared", by_parity)
+        hopeful = hopeful.where(_can_reach(overlap, F.col("total"), F.col("other_total"), test))
+        pairs = pairs.unionByName(hopeful.select(*pairs.columns))
+    return pairs.select("node", "root", F.col("other_node").alias("other"), "other_root")
+
+
+def _paired(members: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    """Each member outside its bucket's largest class with each member of another class, once."""
+    others = members.toDF(*[n if n == "bucket" else f"other_{n}" for n in members.columns])
+    pairs = join(members.where("outside"), others, ["bucket"])
+    return pairs.where("root != other_root AND (NOT other_outside OR node < other_node)")
 
 
 def _within_reach(members: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
     """The members that may be similar to another class, with their `total` and `shared` weight.
 
     An item overlaps another class only in terms that some other class has too. That rules out
-    the many items which meet in a bucket merely because they quote the same passage.
+    the many items which meet in a bucket merely because they quote the same passage. `parity` is
+    a bitmap in which each term has flipped one bit (Sandes et al., 2017).
     """
     nodes = members.groupBy("node", "root").agg(F.max("outside").alias("outside"))
-    terms = contents.join(nodes, "node").select(
-        "node", "root", "outside", F.explode(test.terms(F.col("content"))).alias("term", "weight")
-    )
+    entries = F.explode(test.weights(test.terms(F.col("content")))).alias("term", "weight")
+    terms = contents.join(nodes, "node").select("node", "root", "outside", entries)
     common = terms.groupBy("term").agg((F.min("root") < F.max("root")).alias("common"))
     weighed = lookup(terms.where("outside"), common.where("common"), ["term"], "left")
     weighed = weighed.unionByName(terms.where("NOT outside").withColumn("common", F.lit(True)))
-    weights = weighed.groupBy("node").agg(
+    bit = F.pmod(F.xxhash64("term"), 64 * _PARITY_WORDS).cast("int")
+    words = [f"bit_xor(if(bit >> 6 = {i}, 1L << (bit & 63), 0))" for i in range(_PARITY_WORDS)]
+    by_node = weighed.withColumn("bit", bit).groupBy("node")
+    weights = by_node.agg(
+        F.array(*map(F.expr, words)).alias("parity"),
         F.sum("weight").alias("total"),
         F.sum(F.when(F.col("common"), F.col("weight")).otherwise(0.0)).alias("shared"),
     )
@@ -153,4 +168,5 @@ def _within_reach(members: DataFrame, contents: DataFrame, test: Jaccard) -> Dat
 
 
 def _can_reach(overlap: Column, total: Column, other_total: Column, test: Jaccard) -> Column:
-    return overlap >= (test.threshold - 2 * _SLACK) * (total + other_total - overlap)
+    least = test.threshold - 2 * _SLACK
+    return overlap * (1 + least) >= least * (total + other_total)

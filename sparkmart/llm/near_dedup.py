@@ -63,7 +63,13 @@ def _verdicts(docs: DataFrame, likeness: Likeness) -> DataFrame:
         shingles = per_text(lambda block: _shingle_maps(block, likeness), "map<long, double>")
         return texts.select("node", shingles("text").alias("content"))
 
-    test = Jaccard(likeness.threshold, shingles_of, _weighted_jaccard, lambda content: content)
+    test = Jaccard(
+        likeness.threshold,
+        contents=shingles_of,
+        terms=lambda shingles: shingles,
+        similarity=_weighted_jaccard,
+        weights=lambda shingles: shingles,
+    )
     roots = with_roots(nodes.select("digest", "node"), similar_classes(nodes, test))
     documents = sketched.groupBy("doc", "digest").agg(F.count("*").alias("n_rows"))
     members = settle(lookup(documents, roots, ["digest"]).select("doc", "n_rows", "root"))
