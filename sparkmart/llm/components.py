@@ -22,6 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return pointers
 
 
+def united(components: DataFrame, linked_roots: DataFrame) -> DataFrame:
+    """`components` after uniting each pair of their roots in the two columns of `linked_roots`."""
+    merged = connected_components(linked_roots.toDF("node", "other"))
+    moved = components.join(merged.toDF("root", "new_root"), "root", "left")
+    return settle(moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged))
+
+
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `root` of each row's `node`, which is the node itself unless `components` has one."""
     return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))

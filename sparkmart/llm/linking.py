@@ -4,9 +4,10 @@ The classes are exactly those that comparing every pair with a common bucket wou
 
 1. Each member of a bucket is compared with the bucket's most central member. That takes linear
    work, and unites a group of near copies however large it is.
-2. Only buckets that still hold several classes are looked at again. There, the members outside
-   the largest class are compared with the other classes. In a crowded bucket, members and pairs
-   that provably can't reach the threshold are ruled out first.
+2. Only buckets that still hold several classes are looked at again. Members and pairs that
+   provably can't reach the threshold are ruled out, without comparing their contents.
+3. The members outside a bucket's largest class meet a few partners, then many more, and at last
+   all. Classes are united in between, so an item with many links is absorbed before most are made.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.text import computed_once
-from sparkmart.llm.components import connected_components, with_roots
+from sparkmart.llm.components import connected_components, united, with_roots
 from sparkmart.llm.corpus import settle
 from sparkmart.operators.joins import join_many_to_many, lookup
 
@@ -24,8 +25,8 @@ from sparkmart.operators.joins import join_many_to_many, lookup
 _PROBE_RATE = 64
 # Only so many of the largest buckets are salted, which bounds their broadcast.
 _SALTED_BUCKETS = 100_000
-_CROWDED_BUCKET = 32
-_PARITY_WORDS = 32
+_FIRST_PARTNERS, _PARTNER_GROWTH = 32, 256
+_PARITY = [f"parity_{word}" for word in range(32)]
 # Lets a similarity of exactly the threshold pass in spite of floating-point error.
 _SLACK = 1e-9
 
@@ -55,15 +56,17 @@ def similar_classes(signatures: DataFrame, test: Jaccard) -> DataFrame:
     stars = followers.select("node", F.col("pivot").alias("other"))
     classes = connected_components(_verified(stars, contents, test))
 
-    undecided = settle(_mixed_buckets(with_roots(followers.select("bucket", "node"), classes)))
+    undecided = _mixed_buckets(followers.select("bucket", "node"), classes)
     if undecided.isEmpty():
         return classes
-    bridges = settle(_verified(_pairs_across_classes(undecided, contents, test), contents, test))
-    if bridges.isEmpty():
-        return classes
-    merged = connected_components(bridges.select("root", "other_root").toDF("node", "other"))
-    moved = classes.join(merged.toDF("root", "new_root"), "root", "left")
-    return settle(moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged))
+    profiles = settle(_profiles(undecided, contents, test))
+    undecided, partners = settle(_within_reach(undecided, profiles, test)), _FIRST_PARTNERS
+    while not undecided.isEmpty():
+        pairs = _hopeful_pairs(undecided, profiles, partners, test)
+        classes = united(classes, _verified(pairs, contents, test).select("root", "other_root"))
+        unfinished = undecided.where(F.col("size") > partners).select("bucket", "node")
+        undecided, partners = _mixed_buckets(unfinished, classes), partners * _PARTNER_GROWTH
+    return classes
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
@@ -97,13 +100,14 @@ def _verified(pairs: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame
     others = contents.withColumnRenamed("node", "other")
     others = others.join(pairs.select("other").distinct(), "other")
     others = others.select("other", terms.alias("other_terms"))
-    loaded = pairs.join(contents, "node").join(others, "other").withColumn("terms", terms)
+    loaded = lookup(pairs.join(contents, "node"), others, ["other"]).withColumn("terms", terms)
     similarity = test.similarity(F.col("terms"), F.col("other_terms"))
     return loaded.where(similarity >= test.threshold - _SLACK).select(*pairs.columns)
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, marked if `outside` the largest of them."""
+def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets with several classes: root, `size`, and if `outside` the largest."""
+    members = with_roots(members, classes)
     buckets = (
         members.groupBy("bucket", "root")
         .count()
@@ -111,60 +115,69 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("classes"),
             F.max(F.struct("count", "root"))["root"].alias("largest"),
-            (F.sum("count") > _CROWDED_BUCKET).alias("crowded"),
+            F.sum("count").alias("size"),
         )
     )
     mixed = lookup(members, buckets.where("classes > 1"), ["bucket"])
     outside = F.col("root") != F.col("largest")
-    return mixed.select("bucket", "node", "root", "crowded", outside.alias("outside"))
-
+    return settle(mixed.select("bucket", "node", "root", "size", outside.alias("outside")))
 
-def _pairs_across_classes(members: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
-    """The pairs that could still unite two classes: node, root, other, other_root."""
-    pairs = _paired(members.where("NOT crowded"), DataFrame.join)
-    if not (crowded := members.where("crowded")).isEmpty():
-        hopeful = _paired(settle(_within_reach(crowded, contents, test)), join_many_to_many)
-        # Each parity bit that differs stands for at least one term that only one of the two has.
-        flips = [f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(_PARITY_WORDS)]
-        by_parity = F.expr(f"(total + other_total - ({' + '.join(flips)})) / 2")
-        overlap = F.least("shared", "other_shared", by_parity)
-        hopeful = hopeful.where(_can_reach(overlap, F.col("total"), F.col("other_total"), test))
-        pairs = pairs.unionByName(hopeful.select(*pairs.columns))
-    return pairs.select("node", "root", F.col("other_node").alias("other"), "other_root")
 
+def _profiles(members: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
+    """Per node: its `total` weight, how much at most is `shared` with another class, and a bitmap.
 
-def _paired(members: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
-    """Each member outside its bucket's largest class with each member of another class, once."""
-    others = members.toDF(*[n if n == "bucket" else f"other_{n}" for n in members.columns])
-    pairs = join(members.where("outside"), others, ["bucket"])
-    return pairs.where("root != other_root AND (NOT other_outside OR node < other_node)")
+    Each term flips one bit of the bitmap (Sandes et al., 2017).
+    """
+    entries = F.explode(test.weights(test.terms(F.col("content")))).alias("term", "weight")
+    items = contents.join(members.select("node", "root").distinct(), "node")
+    terms = items.select("node", "root", entries)
+
+    # A term's first and last holder are known without joining it back to all of them.
+    holders = F.array_distinct(F.array(F.min("node"), F.max("node")))
+    private = terms.groupBy("term").agg(
+        F.when(F.min("root") == F.max("root"), holders).alias("holders"),
+        F.min("weight").alias("weight"),
+    )
+    private = private.select(F.explode("holders").alias("node"), "weight").groupBy("node")
+    bit = F.pmod(F.xxhash64("term"), 64 * len(_PARITY)).cast("int")
+    words = [
+        F.expr(f"bit_xor(if(bit >> 6 = {word}, 1L << (bit & 63), 0))").alias(name)
+        for word, name in enumerate(_PARITY)
+    ]
+    whole = terms.withColumn("bit", bit).groupBy("node").agg(F.sum("weight").alias("total"), *words)
+    both = whole.join(private.agg(F.sum("weight").alias("private")), "node", "left")
+    return both.withColumn("shared", F.col("total") - F.zeroifnull("private")).drop("private")
 
 
-def _within_reach(members: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
-    """The members that may be similar to another class, with their `total` and `shared` weight.
+def _within_reach(members: DataFrame, profiles: DataFrame, test: Jaccard) -> DataFrame:
+    """The members that share enough to be similar to any other of their bucket.
 
-    An item overlaps another class only in terms that some other class has too. That rules out
-    the many items which meet in a bucket merely because they quote the same passage. `parity` is
-    a bitmap in which each term has flipped one bit (Sandes et al., 2017).
+    This rules out the many items which meet merely because they quote the same passage.
     """
-    nodes = members.groupBy("node", "root").agg(F.max("outside").alias("outside"))
-    entries = F.explode(test.weights(test.terms(F.col("content")))).alias("term", "weight")
-    terms = contents.join(nodes, "node").select("node", "root", "outside", entries)
-    common = terms.groupBy("term").agg((F.min("root") < F.max("root")).alias("common"))
-    weighed = lookup(terms.where("outside"), common.where("common"), ["term"], "left")
-    weighed = weighed.unionByName(terms.where("NOT outside").withColumn("common", F.lit(True)))
-    bit = F.pmod(F.xxhash64("term"), 64 * _PARITY_WORDS).cast("int")
-    words = [f"bit_xor(if(bit >> 6 = {i}, 1L << (bit & 63), 0))" for i in range(_PARITY_WORDS)]
-    by_node = weighed.withColumn("bit", bit).groupBy("node")
-    weights = by_node.agg(
-        F.array(*map(F.expr, words)).alias("parity"),
-        F.sum("weight").alias("total"),
-        F.sum(F.when(F.col("common"), F.col("weight")).otherwise(0.0)).alias("shared"),
-    )
-    members = settle(members.join(weights, "node"))
-    lightest = members.groupBy("bucket").agg(F.min("total").alias("lightest"))
+    weighed = members.join(profiles.select("node", "total", "shared"), "node")
+    lightest = weighed.groupBy("bucket").agg(F.min("total").alias("lightest"))
     reachable = _can_reach(F.col("shared"), F.col("total"), F.greatest("lightest", "shared"), test)
-    return lookup(members, lightest, ["bucket"]).where(reachable).drop("lightest")
+    return lookup(weighed, lightest, ["bucket"]).where(reachable).select(*members.columns)
+
+
+def _hopeful_pairs(
+    members: DataFrame, profiles: DataFrame, partners: int, test: Jaccard
+) -> DataFrame:
+    """Outsiders with about so many partners of their bucket: node, root, other, other_root."""
+    is_partner = F.pmod(F.xxhash64("bucket", "node"), F.col("size")) < partners
+    members = settle(members.withColumn("is_partner", is_partner).join(profiles, "node"))
+    others = members.where("is_partner")
+    others = others.toDF(*[n if n == "bucket" else f"other_{n}" for n in others.columns])
+    # Each bit that differs stands for at least one term that only one of the two has.
+    flips = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITY)
+    totals = F.col("total"), F.col("other_total")
+    return (
+        join_many_to_many(members.where("outside"), others, ["bucket"])
+        .where("root != other_root AND NOT (is_partner AND other_outside AND node > other_node)")
+        .where(_can_reach(F.least("shared", "other_shared"), *totals, test))
+        .where(_can_reach(F.expr(f"(total + other_total - ({flips})) / 2"), *totals, test))
+        .select("node", "root", F.col("other_node").alias("other"), "other_root")
+    )
 
 
 def _can_reach(overlap: Column, total: Column, other_total: Column, test: Jaccard) -> Column:
