@@ -33,7 +33,7 @@ def test_creating_and_dropping_a_schema_twice_is_harmless(spark, schema, rows):
     assert not files.exists()
 
 
-@pytest.mark.parametrize("name", ["bare", "a.b.c", "a.b; DROP SCHEMA a", "a.`b`", "a."])
+@pytest.mark.parametrize("name", ["bare", "a.b.c.d", "a.b; DROP SCHEMA a", "a.`b`", "a."])
 def test_a_malformed_name_is_refused(spark, name):
     with pytest.raises(ConfigurationError):
         relations.drop_relation(spark, name)
