@@ -129,6 +129,8 @@ def new_batches_in_order(feed: DataFrame, batch_column: str, target: str) -> Ite
     """
     finished = BatchLog(feed.sparkSession, target)
     with finished.in_order(feed, batch_column) as pending:
+        if not pending:
+            return
         rows = select_batches(feed, batch_column, [batch.label for batch in pending])
         rows = rows.withColumn(_DELIVERY, F.col(batch_column).cast("string"))
         with staged(rows, target, [_DELIVERY]) as stage:

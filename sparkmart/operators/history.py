@@ -209,7 +209,7 @@ def _verified(extracts: DataFrame, key: Sequence[str], extracted_at: str) -> tup
         F.bool_or("_is_broken"), F.max("_n"), F.approx_count_distinct(extracted_at, 0.3)
     ).first()
     if any_broken:
-        violations = key_violations(extracts.distinct(), identity)
+        violations = checkpoint(key_violations(extracts.distinct(), identity))
         raise KeyViolationError(f"an extract has null or repeated {list(key)}", violations)
     longest = n_extracts * (most_copies or 0)
     if longest < group_rows(extracts.sparkSession):
