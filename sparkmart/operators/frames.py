@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.quoting import column, identifier
 
-# Spark derives its estimate for rows of unknown size from the greatest 64-bit number.
-_UNKNOWN_SIZE = 2**56
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, with columns matched by name."""
@@ -23,12 +20,6 @@ def other_columns(rows: DataFrame, *excluded: str) -> list[str]:
     return [name for name in rows.columns if name.lower() not in skipped]
 
 
-def estimated_bytes(rows: DataFrame) -> int | None:
-    """The size that Spark expects from the sizes of the files read; None where it can't tell."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size if size < _UNKNOWN_SIZE else None
-
-
 def row_hash(rows: DataFrame) -> Column:
     """A 64-bit hash of all of a row's values."""
     # Spark refuses to hash maps, and skips nulls, whose positions must count too.

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sparkmart.operators.frames import estimated_bytes, row_hash
+from sparkmart.operators.frames import row_hash
 from sparkmart.operators.sketches import frequent_values
 from sparkmart.session import broadcast_bytes, shuffle_partitions
-from sparkmart.workspace import checkpoint
+from sparkmart.workspace import checkpoint, estimated_bytes
 
 _ROUTE = "_route"
 # A key on this share of the fact rows is spread over `_SALTS` tasks.

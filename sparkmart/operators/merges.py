@@ -16,12 +16,12 @@ from sparkmart.errors import KeyViolationError
 from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Definition, Layout
-from sparkmart.operators.frames import any_null, estimated_bytes, latest_per_key
+from sparkmart.operators.frames import any_null, latest_per_key
 from sparkmart.operators.joins import can_be_broadcast, join_dimension
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import aligned, build_table, replace_partitions, replace_table
 from sparkmart.session import bucket_bytes, bucket_count
-from sparkmart.workspace import cached, checkpoint
+from sparkmart.workspace import cached, checkpoint, estimated_bytes
 
 KEY_BUCKET = "key_bucket"
 _KEY_BUCKETS = "sparkmart.key_buckets"

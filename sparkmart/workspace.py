@@ -16,6 +16,8 @@ from sparkmart.session import is_local
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 _CONCURRENT_STEPS = 8
+# Spark derives its estimate for rows of unknown size from the greatest 64-bit number.
+_UNKNOWN_SIZE = 2**56
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +49,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if estimated_bytes(saved) is not None:
+        return saved
+    # A checkpoint inherits its query's estimate, in which joins multiply. In a loop, the digits of
+    # that number would grow exponentially until planning stalls, so a useless one is dropped.
+    spark, plan = rows.sparkSession, saved._jdf.logicalPlan()
+    fresh = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(fresh, spark)
+
+
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The size that Spark expects from the sizes of the files read; None where it can't tell."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < _UNKNOWN_SIZE else None
 
 
 @contextmanager

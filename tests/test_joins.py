@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from sparkmart.catalog import requests
 from sparkmart.operators import graphs
 from sparkmart.operators.as_of import as_of_join
-from sparkmart.operators.joins import join_dimension, join_many_to_many, lookup
+from sparkmart.operators.joins import can_be_broadcast, join_dimension, join_many_to_many, lookup
 from sparkmart.operators.merges import read_merged, replace_by_key
 from sparkmart.plans.inputs import SCHEMAS
+from sparkmart.workspace import checkpoint
 from tests.support import assert_rows, settings
 
 SIXTEEN_TASKS = {
@@ -40,6 +41,14 @@ def test_operators_match_int_with_bigint_keys_at_any_size(spark, schema, frame,
     assert_rows(joined.select("id", "note"), [(1, "open")])
 
 
+def test_size_estimates_do_not_compound_over_a_loop_of_joins(frame):
+    rows = frame("id int", (1,), (2,))
+    for _ in range(15):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert can_be_broadcast(rows)
+    assert_rows(rows, [(1,), (2,)])
+
+
 def largest_share_of_a_task(spark, module, work) -> float:
     """Of the rows of the largest many-to-many join in `work`, the share that one task makes."""
     loads = []
