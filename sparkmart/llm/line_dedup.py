@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.llm.corpus import keyed_rows, keyed_texts, settle
-from sparkmart.llm.linking import Jaccard, similar_classes
+from sparkmart.llm.linking import Jaccard, shared_buckets, similar_classes
 from sparkmart.operators.joins import join_dimension, lookup
 
 # Lines are encoded with a fixed width, so that a shingle is cut out without scanning up to it.
@@ -36,17 +36,17 @@ def dedup_lines(
     """
     signed = _signed(_distinct_lines(docs), shingle_chars, bands, band_rows)
     signed = settle(signed.withColumn("node", F.monotonically_increasing_id()))
-    places = signed.select("node", "doc", "line_no")
+    members = shared_buckets(signed)
+    suspects = members.select("node", "doc", "line_no").distinct()
     test = Jaccard(
         threshold,
-        contents=lambda nodes: _lines_at(docs, places.join(nodes, "node")),
         terms=lambda line: _shingles(line, shingle_chars),
         similarity=lambda a, b: (F.size(a) + F.size(b)) / F.size(F.array_union(a, b)) - 1,
         weights=_unit_weights,
     )
-    losers = _all_but_first(places, similar_classes(signed, test))
-    kept = places.join(losers, "node", "left_anti").groupBy("doc")
-    return _rebuilt(docs, settle(kept.agg(F.collect_list("line_no").alias("kept"))))
+    classes = similar_classes(members, _lines_at(docs, suspects), test)
+    kept = join_dimension(signed, settle(_all_but_first(suspects, classes)), ["node"], "left_anti")
+    return _rebuilt(docs, _per_document(kept, F.collect_list("line_no").alias("kept")))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _signed(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) ->
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The `node` of each place, and its line as `content`."""
     wanted = F.collect_list(F.struct("node", "line_no")).alias("wanted")
-    found = join_dimension(keyed_texts(docs), settle(places.groupBy("doc").agg(wanted)), ["doc"])
+    found = join_dimension(keyed_texts(docs), _per_document(places, wanted), ["doc"])
 
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda at: F.struct(at["node"], lines[at["line_no"]]))
@@ -98,6 +98,13 @@ def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     return entries.toDF("node", "content").dropDuplicates(["node"])
 
 
+def _per_document(places: DataFrame, gathered: Column) -> DataFrame:
+    """Gathering sorts its input, which is much faster by the key's numbers than by the key."""
+    documents = places.groupBy("doc.text_hash", "doc.doc_id").agg(gathered)
+    key = F.struct("doc_id", "text_hash").alias("doc")
+    return settle(documents.select(key, documents.columns[-1]))
+
+
 def _all_but_first(places: DataFrame, classes: DataFrame) -> DataFrame:
     """The nodes that have an earlier line in their class."""
     roots = classes.select(F.col("root").alias("node"), "root").distinct()

@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 from sparkmart.functions.text import computed_once
 from sparkmart.llm.components import connected_components, united, with_roots
 from sparkmart.llm.corpus import settle
-from sparkmart.operators.joins import join_many_to_many, lookup
+from sparkmart.operators.joins import join_dimension, join_many_to_many, lookup
 
-# Bucket sizes are estimated from one item in so many. This steers the salting only.
-_PROBE_RATE = 64
-# Only so many of the largest buckets are salted, which bounds their broadcast.
-_SALTED_BUCKETS = 100_000
+# In a bucket of up to so many members, comparing them is cheaper than bounding their similarity.
+_SMALL_BUCKET = 12
 _FIRST_PARTNERS, _PARTNER_GROWTH = 32, 256
 _PARITY = [f"parity_{word}" for word in range(32)]
 # Lets a similarity of exactly the threshold pass in spite of floating-point error.
@@ -36,8 +34,6 @@ class Jaccard:
     """An exact, possibly weighted Jaccard test between items."""
 
     threshold: float
-    contents: Callable[[DataFrame], DataFrame]
-    """For a frame of `node`s: one row each, with the `content` that comparisons need."""
     terms: Callable[[Column], Column]
     """A content's terms, in the form that the next two take."""
     similarity: Callable[[Column, Column], Column]
@@ -45,22 +41,33 @@ class Jaccard:
     """A map from each term to its weight, which must be at least 1."""
 
 
-def similar_classes(signatures: DataFrame, test: Jaccard) -> DataFrame:
-    """The `connected_components` of similar items, from stored `signatures` (node, bands).
+def shared_buckets(signatures: DataFrame) -> DataFrame:
+    """For stored `signatures` (node, bands, ...), a row per node and `bucket` that it shares.
 
-    Band values must differ from band to band, since each one names a bucket.
+    Other columns are passed on, and `size` counts the bucket's members. Band values must differ
+    from band to band, since each one names a bucket.
     """
-    members = settle(_shared_buckets(signatures))
-    contents = settle(test.contents(members.select("node").distinct()))
-    followers = members.where(F.col("node") != F.col("pivot"))
+    members = signatures.withColumn("bucket", F.explode("bands")).drop("bands")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return settle(join_dimension(members, settle(sizes.where("size > 1")), ["bucket"]))
+
+
+def similar_classes(members: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
+    """The `connected_components` of the similar nodes among the members of `shared_buckets`.
+
+    `contents` has one row for each of their nodes, with the `content` that `test` needs.
+    """
+    contents, followers = settle(contents), settle(_followers(members))
     stars = followers.select("node", F.col("pivot").alias("other"))
     classes = connected_components(_verified(stars, contents, test))
 
     undecided = _mixed_buckets(followers.select("bucket", "node"), classes)
     if undecided.isEmpty():
         return classes
-    profiles = settle(_profiles(undecided, contents, test))
-    undecided, partners = settle(_within_reach(undecided, profiles, test)), _FIRST_PARTNERS
+    crowded = undecided.where(_is_crowded())
+    profiles, partners = settle(_profiles(crowded, contents, test)), _FIRST_PARTNERS
+    reachable = _within_reach(crowded, profiles, test)
+    undecided = settle(reachable.union(undecided.where(~_is_crowded())).repartition("node"))
     while not undecided.isEmpty():
         pairs = _hopeful_pairs(undecided, profiles, partners, test)
         classes = united(classes, _verified(pairs, contents, test).select("root", "other_root"))
@@ -69,25 +76,16 @@ def similar_classes(signatures: DataFrame, test: Jaccard) -> DataFrame:
     return classes
 
 
-def _shared_buckets(signatures: DataFrame) -> DataFrame:
-    """The members of buckets that hold several items: bucket, node, and the bucket's `pivot`.
+def _followers(members: DataFrame) -> DataFrame:
+    """Each `bucket`'s `pivot`, with each other `node` in it.
 
     The pivot is the member with the most company over all its bands. Among variants of one text
     that is the original, or the variant closest to it.
     """
-    members = signatures.select("node", F.explode("bands").alias("bucket"))
-    probes = members.where(F.pmod(F.xxhash64("node"), _PROBE_RATE) == 0)
-    large = probes.groupBy("bucket").agg(F.count("*").alias("salts")).where("salts > 1")
-    large = large.orderBy(F.desc("salts"), "bucket").limit(_SALTED_BUCKETS)
-    salted = members.join(F.broadcast(large), "bucket", "left").fillna(1, ["salts"])
-    salt = F.pmod(F.xxhash64("bucket", "node"), F.col("salts"))
-    # Spark sorts by a single number much faster than by two.
-    part = Window.partitionBy(salt.bitwiseXOR(F.col("bucket")))
-    size = F.count("*").over(part) * F.col("salts")
-    shared = salted.select("bucket", "node", size.alias("size")).where("size > 1")
-    shared = settle(shared.withColumn("company", F.sum("size").over(Window.partitionBy("node"))))
-    pivots = shared.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
-    return lookup(shared.select("bucket", "node"), pivots, ["bucket"])
+    company = F.sum("size").over(Window.partitionBy("node")).alias("company")
+    central = F.max(F.struct("company", "node"))["node"].alias("pivot")
+    pivots = members.select("bucket", "node", company).groupBy("bucket").agg(central)
+    return lookup(members.select("bucket", "node"), pivots, ["bucket"]).where("node != pivot")
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
@@ -165,21 +163,28 @@ def _hopeful_pairs(
 ) -> DataFrame:
     """Outsiders with about so many partners of their bucket: node, root, other, other_root."""
     is_partner = F.pmod(F.xxhash64("bucket", "node"), F.col("size")) < partners
-    members = settle(members.withColumn("is_partner", is_partner).join(profiles, "node"))
+    members = settle(members.withColumn("is_partner", is_partner).join(profiles, "node", "left"))
     others = members.where("is_partner")
     others = others.toDF(*[n if n == "bucket" else f"other_{n}" for n in others.columns])
     # Each bit that differs stands for at least one term that only one of the two has.
     flips = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITY)
-    totals = F.col("total"), F.col("other_total")
+    by_parity = F.expr(f"(total + other_total - ({flips})) / 2")
+    near_enough = [
+        _can_reach(overlap, F.col("total"), F.col("other_total"), test)
+        for overlap in (F.least("shared", "other_shared"), by_parity)
+    ]
     return (
         join_many_to_many(members.where("outside"), others, ["bucket"])
         .where("root != other_root AND NOT (is_partner AND other_outside AND node > other_node)")
-        .where(_can_reach(F.least("shared", "other_shared"), *totals, test))
-        .where(_can_reach(F.expr(f"(total + other_total - ({flips})) / 2"), *totals, test))
+        .where(~_is_crowded() | (near_enough[0] & near_enough[1]))
         .select("node", "root", F.col("other_node").alias("other"), "other_root")
     )
 
 
+def _is_crowded() -> Column:
+    return F.col("size") > _SMALL_BUCKET
+
+
 def _can_reach(overlap: Column, total: Column, other_total: Column, test: Jaccard) -> Column:
     least = test.threshold - 2 * _SLACK
     return overlap * (1 + least) >= least * (total + other_total)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkmart.llm.components import with_roots
 from sparkmart.llm.corpus import keep_documents, keyed_texts, settle
 from sparkmart.llm.darts import dart_signatures
-from sparkmart.llm.linking import Jaccard, similar_classes
+from sparkmart.llm.linking import Jaccard, shared_buckets, similar_classes
 from sparkmart.llm.text_arrays import GOLDEN, hashes_of, per_text, scramble, words_of
 from sparkmart.operators.joins import join_dimension, lookup
 
@@ -56,21 +56,7 @@ def _verdicts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     # Documents with the same shingles enter the search as one node, whatever their number.
     nodes = sketched.dropDuplicates(["digest"])
     nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-    def shingles_of(wanted: DataFrame) -> DataFrame:
-        named = settle(nodes.join(wanted, "node").select("doc", "node"))
-        texts = join_dimension(keyed_texts(docs), named, ["doc"]).dropDuplicates(["node"])
-        shingles = per_text(lambda block: _shingle_maps(block, likeness), "map<long, double>")
-        return texts.select("node", shingles("text").alias("content"))
-
-    test = Jaccard(
-        likeness.threshold,
-        contents=shingles_of,
-        terms=lambda shingles: shingles,
-        similarity=_weighted_jaccard,
-        weights=lambda shingles: shingles,
-    )
-    roots = with_roots(nodes.select("digest", "node"), similar_classes(nodes, test))
+    roots = with_roots(nodes.select("digest", "node"), _classes(docs, nodes, likeness))
     documents = sketched.groupBy("doc", "digest").agg(F.count("*").alias("n_rows"))
     members = settle(lookup(documents, roots, ["digest"]).select("doc", "n_rows", "root"))
     classes = members.groupBy("root").agg(F.min("doc").alias("first"), F.count("*").alias("size"))
@@ -83,6 +69,21 @@ def _verdicts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _classes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Only the texts that share a bucket with another are read again, for their shingles."""
+    members = shared_buckets(nodes.drop("digest"))
+    suspects = settle(members.select("doc", "node").distinct())
+    texts = join_dimension(keyed_texts(docs), suspects, ["doc"]).dropDuplicates(["node"])
+    weighted = per_text(lambda block: _shingle_maps(block, likeness), "map<long, double>")
+    test = Jaccard(
+        likeness.threshold,
+        terms=lambda shingles: shingles,
+        similarity=_weighted_jaccard,
+        weights=lambda shingles: shingles,
+    )
+    return similar_classes(members, texts.select("node", weighted("text").alias("content")), test)
+
+
 def _weighted_jaccard(first: Column, second: Column) -> Column:
     def total(weights: Column) -> Column:
         return F.aggregate(F.map_values(weights), F.lit(0.0), lambda so_far, more: so_far + more)

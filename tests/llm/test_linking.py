@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm import linking
 from sparkmart.llm.components import connected_components
-from sparkmart.llm.linking import Jaccard, similar_classes
+from sparkmart.llm.linking import Jaccard, shared_buckets, similar_classes
 from tests.llm.samples import least_of_class
 from tests.support import assert_rows
 
@@ -27,13 +27,12 @@ def classes_of(frame, sets, buckets):
     items = frame("node long, content array<long>, bands array<long>", *rows)
     test = Jaccard(
         0.8,
-        contents=lambda nodes: items.join(nodes, "node").select("node", "content"),
         terms=lambda content: content,
         similarity=lambda a, b: F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)),
         weights=lambda terms: F.map_from_arrays(terms, F.transform(terms, lambda _: F.lit(1.0))),
     )
     with patch.object(linking, "_verified", wraps=linking._verified) as verified:
-        classes = similar_classes(items, test)
+        classes = similar_classes(shared_buckets(items.drop("content")), items.drop("bands"), test)
     return classes, sum(call.args[0].count() for call in verified.call_args_list)
 
 
