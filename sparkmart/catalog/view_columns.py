@@ -12,6 +12,7 @@ from sparkmart.catalog.frames import RELATION, folded_relation
 from sparkmart.catalog.view_tokens import OUTERMOST
 from sparkmart.functions.names import folded
 from sparkmart.operators.frames import union_all
+from sparkmart.operators.graphs import DEPENDENT, NODE, distances
 from sparkmart.operators.joins import join_many_to_many, lookup
 from sparkmart.workspace import checkpoint
 
@@ -33,7 +34,7 @@ def scope_relation(scope: Column) -> Column:
 
 
 def sources_of(names: DataFrame) -> DataFrame:
-    """What each block reads: the `source`, and the `qualifier` by which the block calls it.
+    """What each block reads: the `source`, and the qualifiers by which it can be `called`.
 
     A name without a schema is a common table of the view, or else lies in the view's schema.
     """
@@ -64,20 +65,21 @@ def outputs_of(names: DataFrame, sources: DataFrame, listed: DataFrame) -> DataF
     """The columns of every block: its `relation`, `output` and `position`, and what makes them.
 
     That is a select `item`, or for a star a `source` and its `column`. `listed` has the catalog's
-    source, column and position. A star can be expanded once its sources are, so each pass goes one
-    star deeper. Stars on a cycle are expanded from the catalog alone.
+    source, column and position. A star can be expanded once its origin is, so each pass goes one
+    star deeper, not counting those that only pass a relation on. Stars on a cycle are expanded
+    from the catalog alone.
     """
-    waiting, done = checkpoint(_slots(names, sources)), []
-    declared = checkpoint(_declared_names(names))
+    declared, done = checkpoint(_declared_names(names)), []
+    waiting = _with_origins(checkpoint(_slots(names, sources)), declared)
     defined = waiting.select(F.col("relation").alias("source")).distinct()
     known = [listed.join(defined, "source", "left_anti")]
     n_waiting = waiting.count()
     while True:
-        unfinished = waiting.select(F.col("relation").alias("source")).distinct()
-        blocked = lookup(waiting, unfinished, ["source"], "left_semi").select("relation").distinct()
+        unfinished = waiting.select(F.col("relation").alias("origin")).distinct()
+        blocked = lookup(waiting, unfinished, ["origin"], "left_semi").select("relation").distinct()
         later = checkpoint(waiting.join(blocked, "relation", "left_semi"))
         if (n_later := later.count()) == n_waiting:
-            on_cycles = listed.join(unfinished, "source", "left_semi")
+            on_cycles = listed.join(unfinished.toDF("source"), "source", "left_semi")
             return union_all([*done, _expanded(waiting, union_all([*known, on_cycles]), declared)])
         ready = waiting.join(blocked, "relation", "left_anti")
         done.append(_expanded(ready, union_all(known), declared))
@@ -146,6 +148,18 @@ def _slots(names: DataFrame, sources: DataFrame) -> DataFrame:
     return items.unionByName(starred, allowMissingColumns=True)
 
 
+def _with_origins(slots: DataFrame, declared: DataFrame) -> DataFrame:
+    """Add each star's `origin`: its source, or what that passes on by any number of bare stars."""
+    relations = slots.groupBy("relation").agg(F.count("*").alias("n"), F.max("source").alias(NODE))
+    bare = relations.where("n = 1 AND node IS NOT NULL").join(declared, "relation", "left_anti")
+    passes = checkpoint(bare.select(NODE, F.col("relation").alias(DEPENDENT)))
+    firsts = passes.select(NODE).subtract(passes.select(DEPENDENT))
+    origins = distances(checkpoint(firsts.withColumn("origin", F.col(NODE))), passes)
+    origins = origins.select(F.col(NODE).alias("source"), "origin")
+    traced = lookup(slots, origins, ["source"], "left")
+    return checkpoint(traced.withColumn("origin", F.coalesce("origin", "source")))
+
+
 def _declared_names(names: DataFrame) -> DataFrame:
     """The column lists of views and common tables: text, relation, position and `declared`."""
     entry = Window.partitionBy(*_ITEM)
@@ -165,17 +179,17 @@ def _expanded(slots: DataFrame, listed: DataFrame, declared: DataFrame) -> DataF
     After a star over a relation that isn't listed, positions are unknown. A column that should
     take its name from its position then keeps its own, and `is_guessed`.
     """
-    stars = slots.where("source IS NOT NULL")
-    needed = checkpoint(listed.join(stars.select("source").distinct(), "source", "left_semi"))
-    widths = needed.groupBy("source").agg(F.max("position").alias("width"))
+    listed = listed.withColumnRenamed("source", "origin")
+    needed = checkpoint(listed.join(slots.select("origin").distinct(), "origin", "left_semi"))
+    widths = needed.groupBy("origin").agg(F.max("position").alias("width"))
     width = F.when(F.col("source").isNull(), 1).otherwise(F.col("width"))
     earlier = Window.partitionBy(*_BLOCK).orderBy("item", "place")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     is_known = F.count_if(width.isNull()).over(earlier) == 0
     offset = F.when(is_known, F.zeroifnull(F.sum(width).over(earlier)))
-    placed = checkpoint(lookup(slots, widths, ["source"], "left").withColumn("offset", offset))
+    placed = checkpoint(lookup(slots, widths, ["origin"], "left").withColumn("offset", offset))
     columns = placed.where("source IS NULL").withColumn("position", F.lit(1))
-    starred = join_many_to_many(placed.where("source IS NOT NULL"), needed, ["source"])
+    starred = join_many_to_many(placed.where("source IS NOT NULL"), needed, ["origin"])
     columns = columns.unionByName(starred, allowMissingColumns=True)
     columns = columns.withColumn("position", (F.col("offset") + F.col("position")).cast("int"))
 

@@ -56,6 +56,7 @@ VIEWS = {
     "DISTINCTION": ("SELECT id IS DISTINCT FROM amt AS d FROM S.T", {None: 1, "D": 1}),
     "DEEP": (f"SELECT {'(' * 200}amt{')' * 200} x, amt AS y FROM S.T", {None: 1, "X": 1, "Y": 1}),
     "DEEP_QUERIES": ("SELECT amt FROM (" * 200 + "S.T" + ") q" * 200, {None: 1, "AMT": 1}),
+    "DEEP_STARS": ("SELECT * FROM (" * 200 + "S.T" + ") q" * 200, {None: 1, "AMT": 1}),
     "STAR_CYCLE": ("SELECT t.amt, c.* FROM S.T t, V.STAR_CYCLE c", {None: 1, "AMT": 1}),
     "UNTRACED": ("SELECT 1 AS one FROM S.T NATURAL JOIN S.U", {None: 1}),
     "UNCLOSED": ("SELECT (id FROM S.U) FROM S.T WHERE (id > 0", {None: 1}),
