@@ -3,7 +3,8 @@
 Operators decide on narrow tables of keys, so that texts stay out of their shuffles.
 """
 
-import pyarrow as pa
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from sparkmart.workspace import checkpoint, small_frame
 
 WORD = r"[^\x20\x09-\x0D]+"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_cleanup = Lock()
 
 
 def text_or_empty() -> Column:
@@ -48,13 +50,14 @@ def settle(rows: DataFrame) -> DataFrame:
     A job's peak disk use is then that of its largest step instead of the sum of all steps.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A frame takes the setting when it is made.
-        tidy = rows.select("*")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    with _changing_cleanup:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            # A frame takes the setting when it is made.
+            tidy = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
     return checkpoint(tidy)
 
 
@@ -82,8 +85,8 @@ def sample_documents(docs: DataFrame, ids: DataFrame, max_rows: int) -> DataFram
     return found.groupBy("id").agg(F.min("text").alias("text")).select("text")
 
 
-def collect_texts(sample: DataFrame, max_bytes: int) -> pa.Array:
-    """As many whole, different texts of a bounded sample as fit `max_bytes`, in a fixed order."""
+def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """As many whole, different texts of a bounded sample as fit `max_bytes`, chosen by hash."""
     drawn = settle(sample.withColumn("draw", F.xxhash64("text")).dropDuplicates(["draw"]))
     fitting, room = [], max_bytes
     for draw, size in sorted(drawn.select("draw", F.octet_length("text")).collect()):
@@ -91,5 +94,4 @@ def collect_texts(sample: DataFrame, max_bytes: int) -> pa.Array:
             fitting.append((draw,))
             room -= size
     chosen = F.broadcast(small_frame(sample.sparkSession, fitting, "draw long"))
-    texts = drawn.join(chosen, "draw", "left_semi").toArrow().sort_by("draw")["text"]
-    return texts.combine_chunks()
+    return drawn.join(chosen, "draw", "left_semi").drop("draw")

@@ -7,7 +7,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from sparkmart.llm.string_kernel import pattern_hashes, windows_of
-from sparkmart.llm.text_arrays import Parts, bytes_of, hashes_of, scramble, strings_of, words_of
+from sparkmart.llm.text_arrays import (
+    Parts,
+    blocks,
+    bytes_of,
+    different_pairs,
+    hashes_of,
+    scramble,
+    strings_of,
+    words_of,
+)
 
 _CUE_CHARS = 5
 # The share of its uses that a telling cue is taken to have in toxic texts.
@@ -44,15 +53,21 @@ class Sentences:
 
 def read(texts: pa.Array) -> Reading:
     """Cut texts into sentences, and those into words of lower-case letters and digits."""
-    words = _closed_up(words_of(texts))
-    spelled = words.strings.dictionary_encode()
+    spellings, owners, openings = [], [], []
+    for first, block in blocks(texts):
+        words = _closed_up(words_of(block))
+        data, bounds = bytes_of(words.strings)
+        opens = np.ones(len(words.owner), bool)
+        opens[1:] = np.isin(data[bounds[1:-1] - 1], list(b".!?")) | (np.diff(words.owner) > 0)
+        spellings.append(words.strings.dictionary_encode())
+        owners.append((first + words.owner).astype(np.int32))
+        openings.append(opens)
+    spelled = pa.concat_arrays(spellings)
     plain = pc.replace_substring_regex(pc.utf8_lower(spelled.dictionary), r"[^\pL\pM\pN]+", "")
     plain = plain.dictionary_encode()
-    data, bounds = bytes_of(words.strings)
-    opens = np.ones(len(words.owner), bool)
-    opens[1:] = np.isin(data[bounds[1:-1] - 1], list(b".!?")) | (np.diff(words.owner) > 0)
-    word = plain.indices.take(spelled.indices).to_numpy().astype(np.int64)
-    return Reading(plain.dictionary, word, words.owner, np.cumsum(opens), len(texts))
+    word = plain.indices.take(spelled.indices).to_numpy()
+    sentence = np.cumsum(np.concatenate(openings), dtype=np.int32)
+    return Reading(plain.dictionary, word, np.concatenate(owners), sentence, len(texts))
 
 
 def label_sentences(reading: Reading, is_toxic: np.ndarray) -> Sentences:
@@ -62,9 +77,9 @@ def label_sentences(reading: Reading, is_toxic: np.ndarray) -> Sentences:
     that chance can't explain, or if it is that text's most suspicious one and the text is in the
     more suspicious half. The others stay unlabelled, so a wrong label teaches nothing.
     """
-    pairs = np.unique(reading.text << 32 | reading.word)
+    text, word = different_pairs(reading.text, reading.word)
     toxic_uses, clean_uses = (
-        np.bincount(pairs[side[pairs >> 32]] & 0xFFFFFFFF, minlength=len(reading.vocabulary))
+        np.bincount(word[side[text]], minlength=len(reading.vocabulary))
         for side in (is_toxic, ~is_toxic)
     )
     suspicion = _suspicion(reading.vocabulary, toxic_uses, clean_uses)
@@ -82,36 +97,41 @@ def without_copies(texts: pa.Array) -> pa.Array:
 
     Otherwise every word of a much copied toxic text would look like a cue.
     """
-    words = words_of(texts)
-    owners, firsts = np.unique(words.owner, return_index=True)
-    shingles = hashes_of(words.strings)
-    for _ in range(_COPY_SHINGLE_WORDS - 1):
-        shingles[:-1] += scramble(shingles[1:]) * (np.diff(words.owner) == 0)
-    is_new = np.ones(len(owners), bool)
-    for _ in range(_COPY_PROBES):
-        shingles = scramble(shingles)
-        _, earliest = np.unique(np.minimum.reduceat(shingles, firsts), return_index=True)
-        is_new &= np.isin(np.arange(len(owners)), earliest)
-    return texts.take(owners[is_new])
+    seen, kept = set(), []
+    for first, block in blocks(texts):
+        words = words_of(block)
+        owners, firsts = np.unique(words.owner, return_index=True)
+        shingles = hashes_of(words.strings)
+        for _ in range(_COPY_SHINGLE_WORDS - 1):
+            shingles[:-1] += scramble(shingles[1:]) * (np.diff(words.owner) == 0)
+        probes = scramble(shingles[:, None] + np.arange(_COPY_PROBES, dtype=np.uint64))
+        for owner, values in zip(first + owners, np.minimum.reduceat(probes, firsts).tolist()):
+            if seen.isdisjoint(values):
+                kept.append(owner)
+            seen.update(values)
+    return texts.take(np.array(kept, np.int64))
 
 
 def _suspicion(vocabulary: pa.Array, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
     """Per word, the log odds that it, or the most telling part of it, marks toxic texts."""
-    pairs = [
-        (word[:, None] << 32 | pattern_hashes(framed, range(n_chars))).ravel()
-        for word, framed in windows_of(vocabulary)
-        for n_chars in (_CUE_CHARS, framed.shape[1])
-    ]
-    pairs = np.unique(np.concatenate(pairs))
-    word, (cues, cue) = pairs >> 32, np.unique(pairs & 0xFFFFFFFF, return_inverse=True)
+    holders, hashes = [], []
+    for word, framed in windows_of(vocabulary):
+        runs = np.hstack([pattern_hashes(framed, range(n)) for n in (_CUE_CHARS, framed.shape[1])])
+        word, runs = different_pairs(word.repeat(runs.shape[1]), runs.ravel())
+        holders.append(word)
+        hashes.append(runs)
+    cues = pa.array(np.concatenate(hashes)).dictionary_encode()
+    word, cue = np.concatenate(holders), cues.indices.to_numpy()
     by_chance = toxic_uses.sum() / (toxic_uses.sum() + clean_uses.sum())
     if_telling = max(_CUE_PRECISION, (1 + by_chance) / 2)
     log_odds = (
         np.bincount(cue, toxic_uses[word]) * np.log(if_telling / by_chance)
         + np.bincount(cue, clean_uses[word]) * np.log((1 - if_telling) / (1 - by_chance))
-        - np.log(len(cues))
+        - np.log(len(cues.dictionary))
     )
-    return np.maximum.reduceat(log_odds[cue], np.searchsorted(word, np.arange(len(vocabulary))))
+    suspicion = np.full(len(vocabulary), -np.inf)
+    np.maximum.at(suspicion, word, log_odds[cue])
+    return suspicion
 
 
 def _closed_up(words: Parts) -> Parts:

@@ -28,8 +28,8 @@ class Parts:
 
     def different(self) -> np.ndarray:
         """Per text, the number of its different parts."""
-        pairs = pc.unique(pa.array(self.owner << 32 | codes_of(self.strings))).to_numpy()
-        return np.bincount(pairs >> 32, minlength=self.n_texts)
+        owners, _ = different_pairs(self.owner, codes_of(self.strings))
+        return np.bincount(owners, minlength=self.n_texts)
 
     def where(self, condition: pa.Array) -> "Parts":
         """The parts for which `condition` holds."""
@@ -105,6 +105,14 @@ def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return codes_of(pa.array(first << 32 | second))
 
 
+def different_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of 32-bit numbers, sorted."""
+    pairs = first.astype(np.int64) << 32 | second
+    pairs.sort()
+    pairs = pairs[np.append(pairs[:-1] != pairs[1:], True)[: len(pairs)]]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.uint32)
+
+
 def ranges(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Count from 0 up to each size: for every step, the index of its size and the count."""
     index = np.repeat(np.arange(len(sizes)), sizes)

@@ -11,14 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sparkmart.llm.corpus import collect_texts, sample_documents
+from sparkmart.llm.corpus import sample_documents, within_bytes
 from sparkmart.llm.fitting import fit_linear, logistic_loss, margins_of, sigmoid, squared_hinge_loss
 from sparkmart.llm.sentences import Reading, Sentences, label_sentences, read, without_copies
 from sparkmart.llm.string_kernel import KernelFunction, Landmarks
-from sparkmart.llm.text_arrays import per_text, ranges
+from sparkmart.llm.text_arrays import different_pairs, per_text, ranges
 
 # Each pass adds the clean words that the last machine got most wrong, and trains again.
 _PASSES, _CLEAN_WORDS_PER_PASS = 4, 1000
@@ -29,6 +32,7 @@ _SLACK_COST = 4.0
 _WORST_WORDS = 2
 # Words recur within a block, and each different one is evaluated once.
 _BLOCK_BYTES = 2**22
+_PARAMETERS = "slots array<long>, weights array<float>, bias double, calibration array<double>"
 
 
 @dataclass(frozen=True)
@@ -53,15 +57,32 @@ def train_toxicity(
     """Fit a model on the `docs`, sentences or whole documents, that `labels` (doc_id, toxic) marks.
 
     At most `max_rows` whole texts and `max_bytes` are sampled per class, and copies among them
-    count once. Null labels are ignored. Without a word in both classes there is nothing to learn,
-    and the model scores every text close to 0.
+    count once. One task fits the model to this sample. Null labels are ignored. Without a word in
+    both classes there is nothing to learn, and the model scores every text close to 0.
     """
 
-    def sample(label: int) -> pa.Array:
+    def sample(label: int) -> DataFrame:
         ids = labels.where(F.col("toxic").cast("int") == label)
-        return without_copies(collect_texts(sample_documents(docs, ids, max_rows), max_bytes))
-
-    return _fit(sample(1), sample(0), n_landmarks)
+        texts = within_bytes(sample_documents(docs, ids, max_rows), max_bytes)
+        return texts.withColumn("label", F.lit(label))
+
+    def fit(rows: pa.Table) -> pa.Table:
+        toxic, clean = (
+            without_copies(rows.filter(pc.field("label") == label)["text"].combine_chunks().sort())
+            for label in (1, 0)
+        )
+        model = _fit(toxic, clean, n_landmarks)
+        parameters = {**vars(model.machine), "calibration": model.calibration}
+        return pa.table({name: [value] for name, value in parameters.items()}).cast(layout)
+
+    schema = StructType.fromDDL(_PARAMETERS)
+    layout = to_arrow_schema(schema)
+    fitted = sample(1).union(sample(0)).groupBy().applyInArrow(fit, schema).collect()
+    if not fitted:
+        return _untrained()
+    slots, weights, bias, calibration = fitted[0]
+    machine = KernelFunction(np.array(slots, np.int64), np.array(weights), bias)
+    return ToxicityModel(machine, np.array(calibration))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,10 +102,14 @@ def _score(model: ToxicityModel) -> Column:
     return per_text(model.scores, "double", _BLOCK_BYTES)("text")
 
 
+def _untrained() -> ToxicityModel:
+    silent = KernelFunction(np.empty(0, np.int64), np.empty(0), -1.0)
+    return ToxicityModel(silent, np.append(np.zeros(_WORST_WORDS + 1), -10.0))
+
+
 def _fit(toxic: pa.Array, clean: pa.Array, n_landmarks: int) -> ToxicityModel:
     if not len(toxic) or not len(clean):
-        silent = KernelFunction(np.empty(0, np.int64), np.empty(0), -1.0)
-        return ToxicityModel(silent, np.append(np.zeros(_WORST_WORDS + 1), -10.0))
+        return _untrained()
     reading = read(pa.concat_arrays([toxic, clean]))
     is_toxic = np.arange(reading.n_texts) < len(toxic)
     machine = _fit_machine(reading.vocabulary, label_sentences(reading, is_toxic), n_landmarks)
@@ -106,15 +131,21 @@ def _fit_machine(vocabulary: pa.Array, sentences: Sentences, n_landmarks: int) -
         # Every pass contributes its hardest clean words to the landmarks.
         hardest = clean[np.argsort(np.arange(len(clean)) % _CLEAN_WORDS_PER_PASS, kind="stable")]
         chosen = pa.concat_arrays([witnesses[: n_landmarks // 2], vocabulary.take(hardest)])
-        landmarks = Landmarks(chosen[:n_landmarks])
-        features = landmarks.features(pa.concat_arrays([witnesses, vocabulary.take(clean)]))
         costs = _SLACK_COST * np.concatenate([uses, sentences.clean_uses[clean]])
-        is_witness = np.arange(len(features)) < len(witnesses)
-        machine = landmarks.function(fit_linear(features, is_witness, costs, squared_hinge_loss))
+        machine = _separate(witnesses, vocabulary.take(clean), costs, chosen[:n_landmarks])
         margins = machine(vocabulary)
     return machine
 
 
+def _separate(
+    toxic: pa.Array, clean: pa.Array, costs: np.ndarray, landmark_words: pa.Array
+) -> KernelFunction:
+    landmarks = Landmarks(landmark_words)
+    features = landmarks.features(pa.concat_arrays([toxic, clean]))
+    is_toxic = np.arange(len(features)) < len(toxic)
+    return landmarks.function(fit_linear(features, is_toxic, costs, squared_hinge_loss))
+
+
 def _with_misspellings(vocabulary: pa.Array, witnesses: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The witnesses and their uses, most used first, with copies that have a character put in.
 
@@ -138,8 +169,8 @@ def _evidence(reading: Reading, machine: KernelFunction) -> np.ndarray:
     per_hundred = 100 * np.bincount(text, badness[word] ** 4, reading.n_texts) / (n_words + 100)
 
     # A word counts once per sentence.
-    _, firsts = np.unique(reading.sentence[is_suspect] << 32 | word, return_index=True)
-    text, value = text[firsts], badness[word[firsts]]
+    sentence, word = different_pairs(reading.sentence[is_suspect], word)
+    text, value = reading.text[np.searchsorted(reading.sentence, sentence)], badness[word]
     value = value[np.lexsort((-value, text))]
     _, rank = ranges(np.bincount(text, minlength=reading.n_texts))
     worst, is_worst = np.zeros((reading.n_texts, _WORST_WORDS)), rank < _WORST_WORDS

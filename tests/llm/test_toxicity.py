@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from sparkmart.llm import jobs
-from sparkmart.llm.corpus import collect_texts, sample_documents
+from sparkmart.llm.corpus import sample_documents, within_bytes
 from sparkmart.llm.string_kernel import DECAY, MOST_SKIPPED, SUBSEQUENCE_CHARS, Landmarks
 from sparkmart.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.samples import DOCS, ODD_ROWS, edited, prose, with_clashing_columns, words
@@ -85,7 +85,7 @@ def test_a_training_sample_keeps_its_bounds_however_rows_are_partitioned(frame):
     docs = frame(DOCS, *enumerate(texts))
     assert sample_documents(docs, docs, 40).count() == 40
     one, other = (
-        collect_texts(sample_documents(rows, rows, 40), 9000).to_pylist()
+        sorted(row.text for row in within_bytes(sample_documents(rows, rows, 40), 9000).collect())
         for rows in (docs, docs.repartition(3))
     )
     assert one == other and set(one) < set(texts) and 8000 < len("".join(one).encode()) <= 9000
