@@ -26,5 +26,7 @@ def all_jobs() -> dict[str, Job]:
 def equivalent_sql(job: Job) -> str | None:
     """A DuckDB query over the input tables that gives the job's result, where one exists."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
