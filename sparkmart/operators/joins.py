@@ -65,7 +65,7 @@ def join_dimension(
         return _join(facts, F.broadcast(dimension), on, how, conditions)
 
     keys = facts.select(*on) if fact_keys is None else fact_keys
-    key_hash = _key_hash(facts, dimension, on)
+    key_hash = _key_hash(facts, dimension, keys.columns)
     frequent = frequent_values(keys.select(key_hash.alias("hash")), ["hash"], _HOT_SHARE)
     is_hot = key_hash.isin([int(row.key_value) for row in frequent.collect()])
     salts = F.when(is_hot, _SALTS).otherwise(1)
