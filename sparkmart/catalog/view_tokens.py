@@ -4,7 +4,7 @@ Definitions are cut into tokens once. Running counts over each one's tokens then
 parentheses, the query, clause and list item of every token, however deep or long these are.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkmart.catalog.lineage import relation_node
