@@ -27,6 +27,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._added = list(self._tokenizer.get_added_tokens_decoder().values())
         self._by_word = self._keeps_words_apart()
+        self._token_bytes = self._token_lengths()
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,17 +63,39 @@ class Encoder:
             and not any(self._word_edges(spelling).any() for spelling in spellings)
         )
 
+    def _token_lengths(self) -> np.ndarray:
+        """By id; a byte-level token is spelled with one character per byte."""
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        return lengths
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words, learned = coded.dictionary, [self._ids]
         for first in range(n_known, len(self._words), _ENCODED_AT_ONCE):
-            new = self._words[first : first + _ENCODED_AT_ONCE].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            learned.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+            learned.append(self._ids_of(self._words[first : first + _ENCODED_AT_ONCE]))
         self._ids = pa.concat_arrays(learned)
         return self._ids.take(coded.indices[n_known:])
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Words that can follow each other are encoded as one text, which takes half the time."""
+        if self._by_word:
+            data, bounds = bytes_of(words)
+            stands_apart = ~np.append(self._word_edges(data), False)[bounds]
+            stands_apart[0] = True
+            ids = self._encoded(strings_of(data, bounds[stands_apart])).values
+            ends = np.append(0, np.cumsum(self._token_bytes[ids.to_numpy()]))
+            # A model that drops or marks bytes doesn't let its tokens be traced to their words.
+            if ends[-1] == len(data):
+                return pa.LargeListArray.from_arrays(np.searchsorted(ends, bounds), ids)
+        return self._encoded(words)
+
+    def _encoded(self, texts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
