@@ -28,8 +28,9 @@ def dedup_lines(
 
     Two lines are similar if their sets of character shingles have a Jaccard similarity of at least
     `threshold`; a line shorter than a shingle is its own only shingle. MinHash bands propose the
-    pairs, by default 98.5% of those at 0.8 and 99.98% of those at 0.9, and each link is verified.
-    Of each connected class the line that comes first stays: least `doc_id`, then least position.
+    pairs, and each link is verified. The default bands find about 98% of the pairs at 0.8, or 95%
+    if the lines have under 30 characters, and nearly all at 0.9. Of each connected class the line
+    that comes first stays: least `doc_id`, then least position.
 
     Blank lines stay and aren't counted. Every row is returned, even if no line is left, and a null
     text stays null. Repeated rows are one document, and all get the same text.
@@ -42,11 +43,11 @@ def dedup_lines(
         threshold,
         terms=lambda line: _shingles(line, shingle_chars),
         similarity=lambda a, b: (F.size(a) + F.size(b)) / F.size(F.array_union(a, b)) - 1,
-        weights=_unit_weights,
+        weights=lambda terms: F.arrays_zip(terms, F.array_repeat(F.lit(1.0), F.size(terms))),
     )
     classes = similar_classes(members, _lines_at(docs, suspects), test)
     kept = join_dimension(signed, settle(_all_but_first(suspects, classes)), ["node"], "left_anti")
-    return _rebuilt(docs, _per_document(kept, F.collect_list("line_no").alias("kept")))
+    return _rebuilt(docs, _masks(kept))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -105,6 +106,20 @@ def _per_document(places: DataFrame, gathered: Column) -> DataFrame:
     return settle(documents.select(key, documents.columns[-1]))
 
 
+def _masks(places: DataFrame) -> DataFrame:
+    """Per `doc`, its lines among `places` as `masks`: one bit each, from a `first` line on."""
+    first, bit = F.expr("line_no >> 6 << 6 AS first"), F.expr("1L << (line_no & 63)")
+    blocks = places.groupBy("doc.doc_id", "doc.text_hash", first).agg(F.bit_or(bit).alias("bits"))
+    blocks = blocks.withColumn("doc", F.struct("doc_id", "text_hash"))
+    return _per_document(blocks, F.collect_list(F.struct("first", "bits")).alias("masks"))
+
+
+def _numbers_in(mask: Column) -> Column:
+    bits = F.sequence(F.lit(0), F.length(F.bin(mask["bits"])) - 1)
+    chosen = F.filter(bits, lambda bit: F.bit_get(mask["bits"], bit) == 1)
+    return F.transform(chosen, lambda bit: mask["first"] + bit)
+
+
 def _all_but_first(places: DataFrame, classes: DataFrame) -> DataFrame:
     """The nodes that have an earlier line in their class."""
     roots = classes.select(F.col("root").alias("node"), "root").distinct()
@@ -114,13 +129,14 @@ def _all_but_first(places: DataFrame, classes: DataFrame) -> DataFrame:
     return ranked.where(F.col("node") != F.col("first")).select("node")
 
 
-def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows with only their blank lines and those whose numbers `kept` lists."""
-    rows = join_dimension(keyed_rows(docs), kept, ["doc"], "left")
+def _rebuilt(docs: DataFrame, masks: DataFrame) -> DataFrame:
+    """The rows with only their blank lines and those in their `masks`."""
+    rows = join_dimension(keyed_rows(docs), masks, ["doc"], "left")
+    kept = F.coalesce(F.flatten(F.transform("masks", _numbers_in)), F.array())
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     worded = F.array_compact(F.transform("lines", lambda line, i: F.when(_has_word(line), i)))
     rows = rows.withColumn("worded", worded)
-    rows = rows.withColumn("gone", F.array_except("worded", F.coalesce("kept", F.array())))
+    rows = rows.withColumn("gone", F.array_except("worded", kept))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
     text = F.array_join(F.transform(staying, lambda i: F.col("lines")[i]), "\n")
     row = (
@@ -149,10 +165,6 @@ def _has_word(line: Column) -> Column:
     return F.ltrim(line, F.lit(whitespace)) != ""
 
 
-def _unit_weights(terms: Column) -> Column:
-    return F.map_from_entries(F.transform(terms, lambda term: F.struct(term, F.lit(1.0))))
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once however often it is used."""
     return F.transform(F.array(value), use)[0]

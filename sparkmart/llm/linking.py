@@ -11,7 +11,7 @@ The classes are exactly those that comparing every pair with a common bucket wou
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ class Jaccard:
     """A content's terms, in the form that the next two take."""
     similarity: Callable[[Column, Column], Column]
     weights: Callable[[Column], Column]
-    """A map from each term to its weight, which must be at least 1."""
+    """An array of each term with its weight, which must be at least 1."""
 
 
 def shared_buckets(signatures: DataFrame) -> DataFrame:
@@ -64,7 +64,10 @@ def similar_classes(members: DataFrame, contents: DataFrame, test: Jaccard) -> D
     undecided = _mixed_buckets(followers.select("bucket", "node"), classes)
     if undecided.isEmpty():
         return classes
-    crowded = undecided.where(_is_crowded())
+    # These few items are compared again and again, so their terms are stored.
+    contents = contents.join(undecided.select("node").distinct(), "node")
+    contents = settle(contents.withColumn("content", test.terms(F.col("content"))))
+    test, crowded = replace(test, terms=lambda stored: stored), undecided.where(_is_crowded())
     profiles, partners = settle(_profiles(crowded, contents, test)), _FIRST_PARTNERS
     reachable = _within_reach(crowded, profiles, test)
     undecided = settle(reachable.union(undecided.where(~_is_crowded())).repartition("node"))
@@ -126,7 +129,7 @@ def _profiles(members: DataFrame, contents: DataFrame, test: Jaccard) -> DataFra
 
     Each term flips one bit of the bitmap (Sandes et al., 2017).
     """
-    entries = F.explode(test.weights(test.terms(F.col("content")))).alias("term", "weight")
+    entries = F.inline(test.weights(test.terms(F.col("content")))).alias("term", "weight")
     items = contents.join(members.select("node", "root").distinct(), "node")
     terms = items.select("node", "root", entries)
 

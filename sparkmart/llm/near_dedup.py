@@ -79,7 +79,7 @@ def _classes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame
         likeness.threshold,
         terms=lambda shingles: shingles,
         similarity=_weighted_jaccard,
-        weights=lambda shingles: shingles,
+        weights=F.map_entries,
     )
     return similar_classes(members, texts.select("node", weighted("text").alias("content")), test)
 

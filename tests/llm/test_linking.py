@@ -29,7 +29,7 @@ def classes_of(frame, sets, buckets):
         0.8,
         terms=lambda content: content,
         similarity=lambda a, b: F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)),
-        weights=lambda terms: F.map_from_arrays(terms, F.transform(terms, lambda _: F.lit(1.0))),
+        weights=lambda terms: F.transform(terms, lambda term: F.struct(term, F.lit(1.0))),
     )
     with patch.object(linking, "_verified", wraps=linking._verified) as verified:
         classes = similar_classes(shared_buckets(items.drop("content")), items.drop("bands"), test)
