@@ -5,7 +5,7 @@ Operators decide on narrow tables of keys, so that texts stay out of their shuff
 
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators.frames import other_columns
@@ -13,6 +13,7 @@ from sparkmart.operators.joins import join_dimension
 from sparkmart.workspace import checkpoint, small_frame
 
 WORD = r"[^\x20\x09-\x0D]+"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_cleanup = Lock()
 
@@ -61,6 +62,15 @@ def settle(rows: DataFrame) -> DataFrame:
     return checkpoint(tidy)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python 4 MiB at a time, unless the session has a size of its own.
+
+    Every task holds several copies of a batch outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2**22))
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of each document that `verdicts` (doc, kept, n_rows) keeps."""
     exceptions = settle(verdicts.where("NOT kept OR n_rows > 1").select("doc", "kept"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm.chat import prefix_examples
-from sparkmart.llm.corpus import settle
+from sparkmart.llm.corpus import settle, use_small_batches
 from sparkmart.llm.exact_dedup import Fingerprinting, exact_duplicate_groups
 from sparkmart.llm.license_templates import KEY_PHRASES, NOTICES
 from sparkmart.llm.licenses import scan_licenses
@@ -39,7 +39,8 @@ TOXIC_FROM, GOOD_FROM = 0.5, 0.7
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """`documents`, `labels` or `conversations`."""
+    """`documents`, `labels` or `conversations`. Sets the session to `use_small_batches`."""
+    use_small_batches(spark)
     return spark.read.parquet(input_path(folder, table))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparkmart.llm.text_arrays import blocks
+from sparkmart.llm.text_arrays import blocks, release_memory
 from sparkmart.llm.tokenizing import Encoder
 
 ID_BYTES = 4
@@ -74,6 +74,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing) -> Da
                 doc_ids = batch.column(0)[first : first + len(texts)].to_pylist()
                 sequences = _sequences(doc_ids, *encoder.encode(texts), packing)
                 yield pa.RecordBatch.from_pylist(list(sequences), layout)
+                release_memory()
+        del encoder
+        release_memory()
 
     ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     numbered = F.monotonically_increasing_id().alias("sequence_id")

@@ -1,7 +1,8 @@
 """Vectorised steps on the texts of one task, a bounded block at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,20 @@ def per_text(
 ) -> Callable[[Column | str], Column]:
     """A column function that gives `measure` blocks of texts and expects one value per text."""
 
-    def in_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(block) for _, block in blocks(texts, block_bytes)])
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([measure(block) for _, block in blocks(texts, block_bytes)])
+        release_memory()
 
     return F.arrow_udf(in_blocks, result_type)
 
 
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task, or its worker would hold it while it is idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about `block_bytes`, each after its first index. Null is empty."""
     texts = texts.fill_null("")
