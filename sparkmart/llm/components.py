@@ -25,6 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def united(components: DataFrame, linked_roots: DataFrame) -> DataFrame:
     """`components` after uniting each pair of their roots in the two columns of `linked_roots`."""
     merged = connected_components(linked_roots.toDF("node", "other"))
+    if merged.isEmpty():
+        return components
     moved = components.join(merged.toDF("root", "new_root"), "root", "left")
     return settle(moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged))
 

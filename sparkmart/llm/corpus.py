@@ -3,8 +3,6 @@
 Operators decide on narrow tables of keys, so that texts stay out of their shuffles.
 """
 
-from threading import Lock
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from sparkmart.workspace import checkpoint, small_frame
 
 WORD = r"[^\x20\x09-\x0D]+"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_changing_cleanup = Lock()
 
 
 def text_or_empty() -> Column:
@@ -50,16 +46,13 @@ def settle(rows: DataFrame) -> DataFrame:
 
     A job's peak disk use is then that of its largest step instead of the sum of all steps.
     """
-    settings = rows.sparkSession.conf
-    with _changing_cleanup:
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            # A frame takes the setting when it is made.
-            tidy = rows.select("*")
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
-    return checkpoint(tidy)
+    # A frame of its own, so that no shuffle is taken from one that the caller may run again.
+    step = rows.select("*")
+    saved = checkpoint(step)
+    # This frees only the shuffles that fed the result. Spark's setting for eager cleanup also takes
+    # those that adaptive execution has abandoned, while their stages may still be running.
+    step._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return saved
 
 
 def use_small_batches(spark: SparkSession) -> None:

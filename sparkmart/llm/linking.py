@@ -75,6 +75,8 @@ def similar_classes(members: DataFrame, contents: DataFrame, test: Jaccard) -> D
         pairs = _hopeful_pairs(undecided, profiles, partners, test)
         classes = united(classes, _verified(pairs, contents, test).select("root", "other_root"))
         unfinished = undecided.where(F.col("size") > partners).select("bucket", "node")
+        if unfinished.isEmpty():
+            break
         undecided, partners = _mixed_buckets(unfinished, classes), partners * _PARTNER_GROWTH
     return classes
 
