@@ -11,6 +11,7 @@ from sparkmart.operators.joins import join_dimension
 from sparkmart.workspace import checkpoint, small_frame
 
 WORD = r"[^\x20\x09-\x0D]+"
+_LEAST_PARTITION_BYTES = 2**17
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -44,7 +45,8 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows`, and have Spark free the shuffles behind them at once.
 
-    A job's peak disk use is then that of its largest step instead of the sum of all steps.
+    A job's peak disk use is then that of its largest step instead of the sum of all steps. A small
+    result is read back by only a few tasks, however many wrote it.
     """
     # A frame of its own, so that no shuffle is taken from one that the caller may run again.
     step = rows.select("*")
@@ -52,7 +54,7 @@ def settle(rows: DataFrame) -> DataFrame:
     # This frees only the shuffles that fed the result. Spark's setting for eager cleanup also takes
     # those that adaptive execution has abandoned, while their stages may still be running.
     step._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
-    return saved
+    return saved.coalesce(min(2 + _stored_bytes(saved) // _LEAST_PARTITION_BYTES, 2**31 - 1))
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -98,3 +100,11 @@ def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
             room -= size
     chosen = F.broadcast(small_frame(sample.sparkSession, fitting, "draw long"))
     return drawn.join(chosen, "draw", "left_semi").drop("draw")
+
+
+def _stored_bytes(saved: DataFrame) -> int:
+    spark = saved.sparkSession
+    name = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(name)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(folder).getLength()
