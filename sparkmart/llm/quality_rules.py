@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.llm.corpus import with_fields
+from sparkmart.llm.ratio_bands import RatioBands, fit_ratio_bands
 from sparkmart.llm.text_arrays import (
     Parts,
     bytes_of,
@@ -29,6 +30,9 @@ _MEASURES = """
     ratio double, least_ratio double, greatest_ratio double,
     n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long
 """
+_RATIOS = """
+    n_words long, n_repeat_words long, n_bytes long, ratio double, chunk_ratios array<double>
+"""
 
 
 @dataclass(frozen=True)
@@ -50,13 +54,18 @@ class QualityRules:
     """By length in bytes, the least and greatest ratio of compressed to original size.
 
     Prose compresses better the longer it is. Limits in between follow the length's logarithm.
+    These are outer bounds for any corpus, which its own statistics then narrow.
     """
+    spreads_below: float = 3.0
+    """By how many robust standard deviations a ratio may lie below the median for its length."""
+    spreads_above: float = 5.0
+    """The same above it, where names, numbers and quotations give prose a longer tail."""
     chunk_bytes: int = 1024
-    max_bad_chunk_share: float = 0.4
+    max_bad_chunk_share: float = 0.2
     zstd_level: int = 3
 
     def band(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """The least and greatest ratio allowed at these lengths."""
+        """The outer bounds of the ratio at these lengths."""
         known, *limits = zip(*self.bands)
         at = np.log(np.maximum(lengths, 1))
         return tuple(np.interp(at, np.log(known), limit) for limit in limits)
@@ -72,11 +81,14 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     Compression: the whole text's zstandard `ratio` must lie in the band for its length. So must
     that of most chunks, which catches texts whose repetitive and random parts average out.
 
-    Each row is judged on its own. A null or empty text has no words and a ratio of 1.
+    The bands come from a first pass over all different texts that pass the base rules and the outer
+    bounds, most of which are taken to be prose. With under 40 of them, only the outer bounds apply.
+    A null or empty text has no words and a ratio of 1.
     """
-    measured = with_fields(docs, per_text(lambda texts: _measures(texts, rules), _MEASURES)("text"))
-    is_short = F.col("n_words") < rules.min_words
-    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    usual = _usual_ratios(docs, rules)
+    measure = per_text(lambda texts: _measures(texts, rules, usual), _MEASURES)
+    measured = with_fields(docs, measure("text"))
+    is_short, repeats = _base_failures(rules)
     bad_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
     reason = (
         F.when(is_short, "too few words")
@@ -90,7 +102,36 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     )
 
 
-def _measures(texts: pa.Array, rules: QualityRules) -> pa.Array:
+def _base_failures(rules: QualityRules) -> tuple[Column, Column]:
+    is_short = F.col("n_words") < rules.min_words
+    return is_short, 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+
+
+def _usual_ratios(docs: DataFrame, rules: QualityRules) -> RatioBands:
+    measure = per_text(lambda texts: _plausible_ratios(texts, rules), _RATIOS)
+    # A generator keeps the filter from being pushed down, where it would measure all texts again.
+    measured = docs.select(F.xxhash64("text"), F.inline(F.array(measure("text"))))
+    is_short, repeats = _base_failures(rules)
+    plausible = measured.where(~is_short & ~repeats & F.col("ratio").isNotNull()).distinct()
+    return fit_ratio_bands(plausible, rules.spreads_below, rules.spreads_above)
+
+
+def _plausible_ratios(texts: pa.Array, rules: QualityRules) -> pa.Array:
+    """What the bands are fitted on. The `ratio` is null if it lies beyond the outer bounds."""
+    words, (data, bounds) = words_of(texts), bytes_of(texts)
+    ratio, n_chunks, of_chunks = _ratios(data, bounds, rules)
+    least, greatest = rules.band(np.diff(bounds))
+    fields = {
+        "n_words": words.total().astype(np.int64),
+        "n_repeat_words": words.total(_in_repeated_window(words)).astype(np.int64),
+        "n_bytes": np.diff(bounds),
+        "ratio": pa.array(ratio, mask=(ratio < least) | (ratio > greatest)),
+        "chunk_ratios": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_chunks)), of_chunks),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _measures(texts: pa.Array, rules: QualityRules, usual: RatioBands) -> pa.Array:
     words, lines = words_of(texts), lines_of(texts)
     counts = {
         "n_words": words.total(),
@@ -100,7 +141,7 @@ def _measures(texts: pa.Array, rules: QualityRules) -> pa.Array:
         "n_repeat_words": words.total(_in_repeated_window(words)),
     }
     fields = {name: values.astype(np.int64) for name, values in counts.items()}
-    fields |= _compression(*bytes_of(texts), rules)
+    fields |= _compression(*bytes_of(texts), rules, usual)
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
@@ -116,7 +157,8 @@ def _in_repeated_window(words: Parts) -> np.ndarray:
     return covered
 
 
-def _compression(data: np.ndarray, bounds: np.ndarray, rules: QualityRules) -> dict:
+def _ratios(data: np.ndarray, bounds: np.ndarray, rules: QualityRules) -> tuple[np.ndarray, ...]:
+    """Each text's ratio and number of chunks, and the ratios of all chunks."""
     compress = zstandard.ZstdCompressor(level=rules.zstd_level).compress
 
     def ratios(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -124,15 +166,23 @@ def _compression(data: np.ndarray, bounds: np.ndarray, rules: QualityRules) -> d
         return np.array([len(compress(data[a:b])) / (b - a) if b > a else 1.0 for a, b in spans])
 
     lengths, size = np.diff(bounds), rules.chunk_bytes
-    least, greatest = rules.band(lengths)
     # A text's last chunk reaches back into the one before, so that all have the same size.
     n_chunks = np.where(lengths < size, 0, -(-lengths // size))
     owner, number = ranges(n_chunks)
     starts = np.minimum(bounds[owner] + size * number, bounds[owner + 1] - size)
-    of_chunks, (chunk_least, chunk_greatest) = ratios(starts, starts + size), rules.band(size)
+    return ratios(bounds[:-1], bounds[1:]), n_chunks, ratios(starts, starts + size)
+
+
+def _compression(
+    data: np.ndarray, bounds: np.ndarray, rules: QualityRules, usual: RatioBands
+) -> dict:
+    ratio, n_chunks, of_chunks = _ratios(data, bounds, rules)
+    lengths, (owner, _) = np.diff(bounds), ranges(n_chunks)
+    least, greatest = np.clip(usual.of_texts(lengths), *rules.band(lengths))
+    chunk_least, chunk_greatest = np.clip(usual.of_chunks, *rules.band(rules.chunk_bytes))
     too_low, too_high = owner[of_chunks < chunk_least], owner[of_chunks > chunk_greatest]
     return {
-        "ratio": ratios(bounds[:-1], bounds[1:]),
+        "ratio": ratio,
         "least_ratio": least,
         "greatest_ratio": greatest,
         "n_chunks": n_chunks,

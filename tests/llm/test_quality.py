@@ -3,6 +3,7 @@
 from base64 import b64encode
 from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -53,6 +54,35 @@ def test_repetitive_and_incompressible_texts_are_rejected_at_any_length(frame):
     assert_rows(judged.select("doc_id", "reason", "kept"), expected)
 
 
+@pytest.mark.parametrize("n_near_copies", [0, 600])
+def test_the_bands_follow_the_corpus(frame, n_near_copies):
+    def symbols(n_words):
+        marks = Random(1).choices("#$%&*", k=n_words)
+        return " ".join(word + 3 * mark for word, mark in zip(words(1, n_words), marks))
+
+    def menu(n_words):
+        return " | ".join(Random(1).choices(words(1, 60), k=n_words)).replace(" | ", "| ")
+
+    def letters(n_words):
+        return " ".join("".join(Random(i).choices(ascii_lowercase, k=6)) for i in range(n_words))
+
+    reasons = {prose(i, int(60 * 1.01**i)): None for i in range(400)}
+    reasons |= {f"{prose(-1, 300)} {i}": None for i in range(n_near_copies)}
+    reasons |= {junk(n_words): "repetitive" for junk in (symbols, menu) for n_words in (300, 1500)}
+    reasons |= {letters(n_words): "incompressible" for n_words in (300, 1500)}
+    docs = frame(DOCS, *enumerate(reasons), (-1, f"{prose(1, 2000)} {letters(300)} {menu(400)}"))
+    expected = [*enumerate(reasons.values()), (-1, "chunks out of band")]
+    assert_rows(apply_quality_rules(docs).select("doc_id", "reason"), expected)
+
+
+def test_compression_finds_junk_that_passes_the_base_rules(spark, inputs):
+    labels = jobs.read_table(spark, inputs["given"], "labels")
+    passed = jobs.quality_verdicts(spark, inputs["given"]).where("NOT base_failed")
+    verdicts = passed.join(labels, "doc_id").collect()
+    assert np.mean([row.kept for row in verdicts if row.quality == 1]) >= 0.98
+    assert np.mean([row.kept for row in verdicts if row.quality == 0]) <= 0.4
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.85])
 def test_the_prior_is_estimated_from_ranks(prior):
     random, n_good = np.random.default_rng(1), int(20_000 * prior)
