@@ -21,16 +21,16 @@ def dedup_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_chars: int = 8,
-    bands: int = 8,
-    band_rows: int = 4,
+    bands: int = 10,
+    band_rows: int = 3,
 ) -> DataFrame:
     """`docs` with one line left of each class of similar lines, plus `n_lines` and `n_removed`.
 
     Two lines are similar if their sets of character shingles have a Jaccard similarity of at least
     `threshold`; a line shorter than a shingle is its own only shingle. MinHash bands propose the
-    pairs, and each link is verified. The default bands find about 98% of the pairs at 0.8, or 95%
-    if the lines have under 30 characters, and nearly all at 0.9. Of each connected class the line
-    that comes first stays: least `doc_id`, then least position.
+    pairs, and each link is verified. The default bands miss a pair at 0.8 with a chance of under
+    0.1%, and one at 0.9 almost never. Of each connected class the line that comes first stays:
+    least `doc_id`, then least position.
 
     Blank lines stay and aren't counted. Every row is returned, even if no line is left, and a null
     text stays null. Repeated rows are one document, and all get the same text.
@@ -79,7 +79,8 @@ def _signed(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) ->
     )
 
     def minimum(band: int, row: int) -> Column:
-        permuted = ", ".join(f"at_{at} ^ xxhash64({band}, {row})" for at in offsets)
+        # A mask alone would favour the same shingles in every band, so its result is hashed again.
+        permuted = ", ".join(f"xxhash64(at_{at} ^ xxhash64({band}, {row}))" for at in offsets)
         return F.expr(f"min(least({permuted}))")
 
     keys = [F.xxhash64(*[minimum(band, row) for row in range(band_rows)]) for band in range(bands)]

@@ -1,5 +1,8 @@
 """Fuzzy removal of repeated lines, against a comparison of all pairs."""
 
+from random import Random
+from string import ascii_lowercase
+
 from sparkmart.llm.line_dedup import dedup_lines
 from tests.llm.samples import (
     DOCS,
@@ -53,5 +56,14 @@ def test_one_line_of_each_class_stays(frame, any_size):
     assert not runs_python(cleaned)
 
 
+def test_pairs_at_and_just_above_the_threshold_are_found(frame):
+    # Lines of random letters, made up for the test. Each has a twin with another last character.
+    lines = ["".join(Random(i).choices(ascii_lowercase, k=16 + i % 2)) for i in range(3000)]
+    pairs = [(line, f"{line[:-1]}!") for line in lines]
+    assert all(are_similar(*map(shingles, pair)) for pair in pairs)
+    cleaned = dedup_lines(frame(DOCS, *enumerate(map("\n".join, pairs))))
+    assert cleaned.where("n_removed != 1").count() <= 0.002 * len(pairs)
+
+
 def test_no_documents(frame):
     assert_rows(dedup_lines(frame(DOCS)), [])
