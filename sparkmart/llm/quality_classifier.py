@@ -7,15 +7,17 @@ negative, after Kiryo et al. (2017).
 """
 
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparkmart.llm.corpus import sample_documents
-from sparkmart.llm.fitting import fit_linear, logistic_loss, margins_of, sigmoid
+from sparkmart.llm.corpus import keyed_texts, sample_documents, settle
+from sparkmart.llm.fitting import logistic_loss, margins_of, sigmoid
 from sparkmart.llm.text_arrays import bytes_of, count_bytes, lines_of, per_text, words_of
 
 _PROSE_MARKS = ".,'\"()-"
@@ -27,6 +29,9 @@ _CHARACTER_KINDS = (
 )
 _USUAL_SPREADS = 2
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 300, 0.05, 1e-3
+_STEPS_PER_PASS = 10
+_MOST_NEWTON_PASSES = 50
+_ROWS_PER_TASK = 50_000
 # The chance with which the confidence bound on the prior may be wrong.
 _PRIOR_RISK = 0.1
 
@@ -47,28 +52,70 @@ class QualityModel:
         return pa.array(sigmoid(margins_of(features, self.weights)))
 
 
+@dataclass(frozen=True)
+class _Unlabelled:
+    """The stored `traits` and `half` of every document."""
+
+    stored: DataFrame
+    count: int
+    centre: np.ndarray
+    spread: np.ndarray
+
+    def total(self, summed: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum of `summed(features, half)` over all batches, flattened. Takes one pass."""
+        centre, spread = self.centre, self.spread
+
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = 0.0
+            for batch in batches:
+                traits = batch["traits"].flatten().to_numpy().reshape(-1, len(centre))
+                sums += summed(_deviations(traits, centre, spread), batch["half"].to_numpy())
+            yield pa.record_batch({"sums": [np.ravel(sums)]})
+
+        parts = self.stored.mapInArrow(per_task, "sums array<double>").collect()
+        return sum(np.array(part.sums) for part in parts)
+
+    def mean(self, summed: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The `total` per document, without the last digits, which depend on the order of rows."""
+        return (self.total(summed) / self.count).astype(np.float32).astype(float)
+
+
 def train_quality(docs: DataFrame, trusted: DataFrame, max_rows: int = 20_000) -> QualityModel:
     """Fit a model on the `docs` whose `doc_id` is `trusted`, against all `docs` as unlabelled.
 
-    At most `max_rows` documents of each kind are sampled, and copies among them count once.
-    Executors measure the texts, so only a dozen numbers per text come back. Without a trusted
-    document there is nothing to learn, and the model scores every text 0.5.
+    At most `max_rows` trusted documents are sampled. The unlabelled ones all count, copies too:
+    their traits are stored once, and only sums over them come back. Without a trusted document
+    there is nothing to learn, and the model scores every text 0.5.
     """
-    good, mixed = (_traits_of(sample_documents(docs, ids, max_rows)) for ids in (trusted, docs))
-    if not len(good):
-        width = good.shape[1]
+    width = _traits(pa.array([""])).shape[1]
+    sample = sorted(_with_traits(sample_documents(docs, trusted, max_rows)).collect())
+    if not sample:
         return QualityModel(0.5, np.zeros(width), np.ones(width), np.zeros(2 * width + 1))
+    good, good_half = map(np.array, zip(*sample))
     centre, spread = np.median(good, axis=0), good.std(axis=0) + 0.01
-    good, mixed = _deviations(good, centre, spread), _deviations(mixed, centre, spread)
+    good = _deviations(good, centre, spread)
+    stored = settle(_with_traits(keyed_texts(docs)).distinct().drop("doc"))
+    n_docs = stored.count()
+    tasks = min(1 + n_docs // _ROWS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+    mixed = _Unlabelled(stored.coalesce(tasks), n_docs, centre, spread)
 
     # Each half is ranked by a model of the other, since a model flatters its own trusted texts.
-    halves = [_ranking(good[half::2], mixed[half::2]) for half in (1, 0)]
-    trusted_ranks, unlabelled_ranks = (
-        np.concatenate([margins_of(features[half::2], halves[half]) for half in (0, 1)])
-        for features in (good, mixed)
-    )
-    prior = estimate_prior(trusted_ranks, unlabelled_ranks)
-    return QualityModel(prior, centre, spread, _minimise_risk(good, mixed, prior, sum(halves) / 2))
+    rankings = _rankings(good, good_half, mixed)
+
+    def ranks(features: np.ndarray, half: np.ndarray) -> np.ndarray:
+        return np.choose(1 - half, [margins_of(features, weights) for weights in rankings])
+
+    # The prior looks only at cuts at trusted ranks, so bins that start at those lose nothing.
+    trusted_ranks = ranks(good, good_half)
+    edges = np.append(-np.inf, np.unique(trusted_ranks))
+
+    def histogram(features: np.ndarray, half: np.ndarray) -> np.ndarray:
+        bins = np.searchsorted(edges, ranks(features, half), "right") - 1
+        return np.bincount(bins, minlength=len(edges))
+
+    prior = estimate_prior(trusted_ranks, edges, mixed.total(histogram))
+    weights = _minimise_risk(good, mixed, prior, sum(rankings) / 2)
+    return QualityModel(prior, centre, spread, weights)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -76,26 +123,66 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", per_text(model.scores, "double")("text"))
 
 
-def estimate_prior(trusted_ranks: np.ndarray, unlabelled_ranks: np.ndarray) -> float:
+def estimate_prior(
+    trusted_ranks: np.ndarray, unlabelled_ranks: np.ndarray, counts: np.ndarray | None = None
+) -> float:
     """The share of good texts among the unlabelled, by best-bin estimation (Garg et al., 2021).
 
     Above any rank, the share of unlabelled texts is at least the prior times that of trusted
     ones, and equal to it if no bad text ranks so high. The cut with the lowest upper confidence
-    bound on this ratio gives the estimate.
+    bound on this ratio gives the estimate. `counts` says how many texts have each unlabelled rank.
     """
-    cuts, both = np.unique(trusted_ranks), (np.sort(trusted_ranks), np.sort(unlabelled_ranks))
-    trusted, unlabelled = (1 - np.searchsorted(ranks, cuts) / len(ranks) for ranks in both)
-    doubt = sum(np.sqrt(np.log(4 / _PRIOR_RISK) / (2 * len(ranks))) for ranks in both)
+    cuts, n_trusted = np.unique(trusted_ranks, return_counts=True)
+    binned = np.bincount(np.searchsorted(cuts, unlabelled_ranks, "right"), counts, len(cuts) + 1)
+    both = np.append(0, n_trusted), binned
+    trusted, unlabelled = (1 - np.cumsum(bins)[:-1] / bins.sum() for bins in both)
+    doubt = sum(np.sqrt(np.log(4 / _PRIOR_RISK) / (2 * bins.sum())) for bins in both)
     best = np.argmin((unlabelled + doubt) / trusted)
     return float(np.clip(unlabelled[best] / trusted[best], 0.01, 0.99))
 
 
-def _ranking(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    """A model of trusted against unlabelled texts, which ranks as one of good against bad does."""
-    is_trusted = np.arange(len(good) + len(mixed)) < len(good)
-    importance = np.where(is_trusted, 1.0, len(good) / max(len(mixed), 1))
-    weights = fit_linear(np.vstack([good, mixed]), is_trusted, importance, logistic_loss)
-    return _never_rewarding(weights)
+def _rankings(good: np.ndarray, good_half: np.ndarray, mixed: _Unlabelled) -> list[np.ndarray]:
+    """Per half, a model of trusted against unlabelled texts, which ranks good above bad as well.
+
+    Both are logistic regressions, fitted by Newton's method in the same passes.
+    """
+    penalty = np.append(np.ones(good.shape[1]), 1e-3)
+    weights, steps = np.zeros((2, 2, len(penalty)))
+    reached, gain = np.full((2, 2), np.inf)
+
+    def losses(features: np.ndarray, half: np.ndarray, sign: int = -1) -> np.ndarray:
+        sums = []
+        for own, tried in enumerate(weights - steps):
+            loss, slope, curvature = logistic_loss(sign * margins_of(features[half == own], tried))
+            sums.append(_expansion(features[half == own], loss, sign * slope, curvature))
+        return np.concatenate(sums)
+
+    for _ in range(_MOST_NEWTON_PASSES):
+        both = losses(good, good_half, 1) + len(good) * mixed.mean(losses)
+        for own, (tried, sums) in enumerate(zip(weights - steps, both.reshape(2, -1))):
+            loss, slope, curvature = _terms(sums, len(penalty))
+            objective, gradient = loss + penalty @ tried**2 / 2, slope + penalty * tried
+            if objective > reached[own]:
+                steps[own], gain[own] = steps[own] / 2, gain[own] / 2
+            else:
+                steps[own] = np.linalg.solve(np.diag(penalty) + curvature, gradient)
+                weights[own], reached[own], gain[own] = tried, objective, gradient @ steps[own]
+        if np.all(gain <= 1e-6 * reached):
+            break
+    return [_never_rewarding(each) for each in weights]
+
+
+def _expansion(
+    features: np.ndarray, values: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray
+) -> np.ndarray:
+    """The sum of a function of the margins, followed by its gradient and Hessian in the weights."""
+    rows = np.column_stack([features, np.ones(len(features))])
+    hessian = np.einsum("ni,nj->ij", rows * curvatures[:, None], rows)
+    return np.concatenate([[values.sum()], np.einsum("n,ni->i", slopes, rows), hessian.ravel()])
+
+
+def _terms(expansion: np.ndarray, size: int) -> tuple[float, np.ndarray, np.ndarray]:
+    return expansion[0], expansion[1 : 1 + size], expansion[1 + size :].reshape(size, size)
 
 
 def _never_rewarding(weights: np.ndarray) -> np.ndarray:
@@ -104,9 +191,18 @@ def _never_rewarding(weights: np.ndarray) -> np.ndarray:
 
 
 def _minimise_risk(
-    good: np.ndarray, mixed: np.ndarray, prior: float, weights: np.ndarray
+    good: np.ndarray, mixed: _Unlabelled, prior: float, weights: np.ndarray
 ) -> np.ndarray:
-    """Adam on the non-negative risk with the sigmoid loss, starting from `weights`."""
+    """Adam on the non-negative risk with the sigmoid loss, starting from `weights`.
+
+    Every few steps, a pass sums the unlabelled term and its first two derivatives over all
+    documents. The steps in between follow that expansion, and need no pass of their own.
+    """
+
+    def expanded_scores(features: np.ndarray, _: np.ndarray) -> np.ndarray:
+        scores = sigmoid(margins_of(features, weights))
+        slopes = scores * (1 - scores)
+        return _expansion(features, scores, slopes, slopes * (1 - 2 * scores))
 
     def mean_score(features: np.ndarray) -> tuple[float, np.ndarray]:
         scores = sigmoid(margins_of(features, weights))
@@ -115,7 +211,12 @@ def _minimise_risk(
 
     momentum, scale = 0.0, 0.0
     for step in range(1, _STEPS + 1):
-        (on_good, good_slope), (on_mixed, mixed_slope) = mean_score(good), mean_score(mixed)
+        if (step - 1) % _STEPS_PER_PASS == 0:
+            value, slope, curvature = _terms(mixed.mean(expanded_scores), len(weights))
+            anchor = weights
+        mixed_slope = slope + curvature @ (weights - anchor)
+        on_mixed = value + (slope + mixed_slope) @ (weights - anchor) / 2
+        on_good, good_slope = mean_score(good)
         gradient = _WEIGHT_DECAY * np.append(weights[:-1], 0) - prior * good_slope
         risk_on_bad = on_mixed - prior * on_good
         if risk_on_bad > 0:
@@ -126,13 +227,14 @@ def _minimise_risk(
     return weights
 
 
-def _traits_of(sample: DataFrame) -> np.ndarray:
-    def as_lists(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_traits(texts)), pa.list_(pa.float64()))
+def _with_traits(texts: DataFrame) -> DataFrame:
+    """The rows with `traits` and `half` in place of `text`. Copies fall in the same half."""
 
-    traits = sample.select(per_text(as_lists, "array<double>")("text")).distinct()
-    width = _traits(pa.array([""])).shape[1]
-    return np.array(sorted(row[0] for row in traits.collect())).reshape(-1, width)
+    def as_lists(block: pa.Array) -> pa.Array:
+        return pa.array(list(_traits(block)), pa.list_(pa.float64()))
+
+    traits, half = per_text(as_lists, "array<double>")("text"), F.pmod(F.xxhash64("text"), F.lit(2))
+    return texts.withColumns({"traits": traits, "half": half}).drop("text")
 
 
 def _traits(texts: pa.Array) -> np.ndarray:

@@ -6,6 +6,7 @@ from random import Random
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparkmart.llm import jobs
@@ -105,6 +106,16 @@ def test_junk_is_recognised_without_a_single_bad_label(frame):
     assert len(scores) == 1200 + len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
 
 
+def test_every_unlabelled_document_counts_however_few_trusted_ones_are_sampled(frame):
+    good = [prose(i, 60 + i % 90) for i in range(600)]
+    menu, shouting = " | ".join(words(1, 100)), prose(1, 100).upper()
+    docs = frame(DOCS, *enumerate(good + [menu] * 570 + [shouting] * 30))
+    model = train_quality(docs, docs.where("doc_id < 600"), max_rows=300)
+    assert model.prior == pytest.approx(0.5, abs=0.03)
+    *of_good, of_menu, of_shouting = model.scores(pa.array([*good, menu, shouting])).to_pylist()
+    assert np.mean(np.array(of_good) >= 0.7) >= 0.98 and max(of_menu, of_shouting) < 0.7
+
+
 def test_held_out_accuracy_on_the_given_documents(spark, inputs):
     labels = jobs.read_table(spark, inputs["given"], "labels")
     held_out = jobs.quality_scores(spark, inputs["given"]).where("held_out").join(labels, "doc_id")
