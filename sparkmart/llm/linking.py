@@ -11,7 +11,7 @@ The classes are exactly those that comparing every pair with a common bucket wou
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from sparkmart.operators.joins import join_dimension, join_many_to_many, lookup
 # In a bucket of up to so many members, comparing them is cheaper than bounding their similarity.
 _SMALL_BUCKET = 12
 _FIRST_PARTNERS, _PARTNER_GROWTH = 32, 256
+# Each tile gets copies of its members' bitmaps, so larger tiles mean less to shuffle.
+_TILE_ROWS = 1024
 _PARITY = [f"parity_{word}" for word in range(32)]
 # Lets a similarity of exactly the threshold pass in spite of floating-point error.
 _SLACK = 1e-9
@@ -35,7 +37,10 @@ class Jaccard:
 
     threshold: float
     terms: Callable[[Column], Column]
-    """A content's terms, in the form that the next two take."""
+    """A content's terms, in the form that the next two take.
+
+    They may be many times its size, so they are derived where they are used and never stored.
+    """
     similarity: Callable[[Column, Column], Column]
     weights: Callable[[Column], Column]
     """An array of each term with its weight, which must be at least 1."""
@@ -64,10 +69,8 @@ def similar_classes(members: DataFrame, contents: DataFrame, test: Jaccard) -> D
     undecided = _mixed_buckets(followers.select("bucket", "node"), classes)
     if undecided.isEmpty():
         return classes
-    # These few items are compared again and again, so their terms are stored.
-    contents = contents.join(undecided.select("node").distinct(), "node")
-    contents = settle(contents.withColumn("content", test.terms(F.col("content"))))
-    test, crowded = replace(test, terms=lambda stored: stored), undecided.where(_is_crowded())
+    contents = settle(contents.join(undecided.select("node").distinct(), "node"))
+    crowded = undecided.where(_is_crowded())
     profiles, partners = settle(_profiles(crowded, contents, test)), _FIRST_PARTNERS
     reachable = _within_reach(crowded, profiles, test)
     undecided = settle(reachable.union(undecided.where(~_is_crowded())).repartition("node"))
@@ -96,14 +99,15 @@ def _followers(members: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
     """The distinct `pairs` whose `node` and `other` are similar.
 
-    `other` may be hot. Its terms are found once, and it is joined last, when its rows are heavy
-    enough for Spark to split them.
+    `other` may be hot. It is joined last, when its rows are heavy enough for Spark to split them.
     """
-    pairs, terms = settle(pairs.distinct()), computed_once(test.terms(F.col("content")))
-    others = contents.withColumnRenamed("node", "other")
-    others = others.join(pairs.select("other").distinct(), "other")
-    others = others.select("other", terms.alias("other_terms"))
-    loaded = lookup(pairs.join(contents, "node"), others, ["other"]).withColumn("terms", terms)
+    pairs = settle(pairs.distinct())
+    others = contents.select(F.col("node").alias("other"), F.col("content").alias("other_content"))
+    loaded = (
+        lookup(pairs.join(contents, "node"), others, ["other"])
+        .withColumn("terms", computed_once(test.terms(F.col("content"))))
+        .withColumn("other_terms", computed_once(test.terms(F.col("other_content"))))
+    )
     similarity = test.similarity(F.col("terms"), F.col("other_terms"))
     return loaded.where(similarity >= test.threshold - _SLACK).select(*pairs.columns)
 
@@ -179,7 +183,7 @@ def _hopeful_pairs(
         for overlap in (F.least("shared", "other_shared"), by_parity)
     ]
     return (
-        join_many_to_many(members.where("outside"), others, ["bucket"])
+        join_many_to_many(members.where("outside"), others, ["bucket"], _TILE_ROWS)
         .where("root != other_root AND NOT (is_partner AND other_outside AND node > other_node)")
         .where(~_is_crowded() | (near_enough[0] & near_enough[1]))
         .select("node", "root", F.col("other_node").alias("other"), "other_root")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparkmart.llm.text_arrays import blocks, release_memory
+from sparkmart.llm.text_arrays import blocks, release_memory, use_releasable_memory
 from sparkmart.llm.tokenizing import Encoder
 
 ID_BYTES = 4
@@ -67,6 +67,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing) -> Da
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        use_releasable_memory()
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition)

@@ -44,6 +44,7 @@ def per_text(
     """A column function that gives `measure` blocks of texts and expects one value per text."""
 
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        use_releasable_memory()
         for texts in batches:
             yield pa.concat_arrays([measure(block) for _, block in blocks(texts, block_bytes)])
         release_memory()
@@ -51,6 +52,11 @@ def per_text(
     return F.arrow_udf(in_blocks, result_type)
 
 
+def use_releasable_memory() -> None:
+    """Have Arrow allocate from the system in this worker. Its own pool keeps most freed memory."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def release_memory() -> None:
     """Hand freed memory back at the end of a task, or its worker would hold it while it is idle."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

@@ -21,7 +21,13 @@ from sparkmart.llm.corpus import sample_documents, within_bytes
 from sparkmart.llm.fitting import fit_linear, logistic_loss, margins_of, sigmoid, squared_hinge_loss
 from sparkmart.llm.sentences import Reading, Sentences, label_sentences, read, without_copies
 from sparkmart.llm.string_kernel import KernelFunction, Landmarks
-from sparkmart.llm.text_arrays import different_pairs, per_text, ranges
+from sparkmart.llm.text_arrays import (
+    different_pairs,
+    per_text,
+    ranges,
+    release_memory,
+    use_releasable_memory,
+)
 
 # Each pass adds the clean words that the last machine got most wrong, and trains again.
 _PASSES, _CLEAN_WORDS_PER_PASS = 4, 1000
@@ -67,11 +73,13 @@ def train_toxicity(
         return texts.withColumn("label", F.lit(label))
 
     def fit(rows: pa.Table) -> pa.Table:
+        use_releasable_memory()
         toxic, clean = (
             without_copies(rows.filter(pc.field("label") == label)["text"].combine_chunks().sort())
             for label in (1, 0)
         )
         model = _fit(toxic, clean, n_landmarks)
+        release_memory()
         parameters = {**vars(model.machine), "calibration": model.calibration}
         return pa.table({name: [value] for name, value in parameters.items()}).cast(layout)
 

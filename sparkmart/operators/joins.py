@@ -75,7 +75,9 @@ def join_dimension(
     return _join_routed(salted, copied, on, how, conditions)
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = _TILE_ROWS
+) -> DataFrame:
     """An inner join for keys that may be frequent on both sides.
 
     Such a key has a large output even when its input is small, which adaptive execution can't
@@ -86,8 +88,8 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
         right.select(*on, F.lit(False).alias("is_left"))
     )
     tiles = sides.groupBy(*on).agg(
-        F.ceil(F.count_if("is_left") / _TILE_ROWS).alias("_rows"),
-        F.ceil(F.count_if(~F.col("is_left")) / _TILE_ROWS).alias("_columns"),
+        F.ceil(F.count_if("is_left") / tile_rows).alias("_rows"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_columns"),
     )
     tiled_keys = checkpoint(tiles.where(F.col("_rows") * F.col("_columns") > 1))
     if tiled_keys.isEmpty():

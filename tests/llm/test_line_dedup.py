@@ -13,7 +13,7 @@ from tests.llm.samples import (
     runs_python,
     with_clashing_columns,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, stored_sizes
 
 
 def shingles(line):
@@ -65,5 +65,19 @@ def test_pairs_at_and_just_above_the_threshold_are_found(frame):
     assert cleaned.where("n_removed != 1").count() <= 0.002 * len(pairs)
 
 
+def letters(seed, count):
+    """Random letters, made up for the test."""
+    return "".join(Random(seed).choices(ascii_lowercase, k=count))
+
+
+def test_lines_that_are_compared_repeatedly_are_not_stored_as_shingles(frame):
+    # Groups of six lines that share three quarters, which is too little for a link.
+    lines = [letters(i // 6, 1500) + letters(1000 + i, 500) for i in range(120)]
+    with stored_sizes() as sizes:
+        cleaned = dedup_lines(frame(DOCS, *enumerate(lines)))
+    assert_rows(cleaned, [(i, line, 1, 0) for i, line in enumerate(lines)])
+    assert sum(sizes.values()) < 3 * sum(map(len, lines))
+
+
 def test_no_documents(frame):
     assert_rows(dedup_lines(frame(DOCS)), [])

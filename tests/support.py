@@ -12,6 +12,7 @@ from urllib.parse import unquote, urlparse
 import duckdb
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from sparkmart.operators.definitions import describe
 from sparkmart.operators.folders import TableFolder
@@ -161,6 +162,21 @@ def written_plans():
         yield plans
 
 
+@contextmanager
+def stored_sizes():
+    """Collect the folder and the bytes of each checkpoint that a block makes."""
+    sizes, checkpoint = {}, ClassicDataFrame.checkpoint
+
+    def recording(frame):
+        saved = checkpoint(frame)
+        folder = Path(urlparse(saved._jdf.logicalPlan().rdd().getCheckpointFile().get()).path)
+        sizes[folder] = sum(file.stat().st_size for file in folder.glob("part-*"))
+        return saved
+
+    with patch.object(ClassicDataFrame, "checkpoint", recording):
+        yield sizes
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the frame, and return the plan that adaptive execution ended up with."""
     frame.collect()
