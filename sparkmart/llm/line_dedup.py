@@ -1,12 +1,15 @@
 """Removal of repeated and nearly repeated lines across a corpus, in Spark's own functions."""
 
 from collections.abc import Callable
+from fractions import Fraction
+from itertools import accumulate
+from math import comb
 from string import whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.corpus import keyed_rows, keyed_texts, settle
+from sparkmart.llm.corpus import keyed_rows, keyed_texts, settle, settled_briefly
 from sparkmart.llm.linking import Jaccard, shared_buckets, similar_classes
 from sparkmart.operators.joins import join_dimension, lookup
 
@@ -15,6 +18,10 @@ from sparkmart.operators.joins import join_dimension, lookup
 _EXACT_ENCODING, _COMPACT_ENCODING = ("UTF-32", 4), ("UTF-16BE", 2)
 # So many shingles are reduced within one row before it updates its line's minima.
 _SHINGLES_PER_ROW = 16
+# In a bucket of up to so many lines, comparing all sketches is cheaper than fetching the lines.
+_SCREENED_BUCKET = 1024
+# The greatest chance that the sketches of two similar lines make them look unrelated.
+_SKETCH_RISK = 1e-9
 
 
 def dedup_lines(
@@ -36,9 +43,11 @@ def dedup_lines(
     text stays null. Repeated rows are one document, and all get the same text.
     """
     signed = _signed(_distinct_lines(docs), shingle_chars, bands, band_rows)
-    signed = settle(signed.withColumn("node", F.monotonically_increasing_id()))
-    members = shared_buckets(signed)
-    suspects = members.select("node", "doc", "line_no").distinct()
+    with settled_briefly(signed.withColumn("node", F.monotonically_increasing_id())) as signed:
+        members = shared_buckets(signed.select("node", "bands"))
+        members = _without_strangers(members, signed, bands * band_rows, threshold)
+        places = settle(signed.select("node", "doc", "line_no"))
+    suspects = settle(places.join(members.select("node").distinct(), "node", "left_semi"))
     test = Jaccard(
         threshold,
         terms=lambda line: _shingles(line, shingle_chars),
@@ -46,7 +55,7 @@ def dedup_lines(
         weights=lambda terms: F.arrays_zip(terms, F.array_repeat(F.lit(1.0), F.size(terms))),
     )
     classes = similar_classes(members, _lines_at(docs, suspects), test)
-    kept = join_dimension(signed, settle(_all_but_first(suspects, classes)), ["node"], "left_anti")
+    kept = join_dimension(places, settle(_all_but_first(suspects, classes)), ["node"], "left_anti")
     return _rebuilt(docs, _masks(kept))
 
 
@@ -62,7 +71,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _signed(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
-    """Each line's doc, line_no and MinHash `bands`.
+    """Each line's doc, line_no and MinHash `bands`, and a `sketch` with a byte of each minimum.
 
     The minima are aggregates over exploded shingles, which Spark compiles, unlike functions over
     arrays. The lines are already partitioned by their hash, so no shingle is ever shuffled.
@@ -83,9 +92,38 @@ def _signed(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) ->
         permuted = ", ".join(f"xxhash64(at_{at} ^ xxhash64({band}, {row}))" for at in offsets)
         return F.expr(f"min(least({permuted}))")
 
-    keys = [F.xxhash64(*[minimum(band, row) for row in range(band_rows)]) for band in range(bands)]
-    signed = hashed.groupBy(*line).agg(F.array(*keys).alias("bands"))
-    return signed.select(F.struct("doc_id", "text_hash").alias("doc"), "line_no", "bands")
+    minima = [[minimum(band, row) for row in range(band_rows)] for band in range(bands)]
+    keys = F.array(*[F.xxhash64(*band) for band in minima])
+    low_bytes = [(value.bitwiseAND(255) - 128).cast("tinyint") for band in minima for value in band]
+    signed = hashed.groupBy(*line).agg(keys.alias("bands"), F.array(*low_bytes).alias("sketch"))
+    return signed.select(F.struct("doc_id", "text_hash").alias("doc"), "line_no", "bands", "sketch")
+
+
+def _without_strangers(
+    members: DataFrame, signed: DataFrame, n_minima: int, threshold: float
+) -> DataFrame:
+    """The `members` of buckets, but for those that resemble no other line in theirs.
+
+    Unrelated lines meet by chance, in numbers that grow with the square of the corpus. They agree
+    in little more than that one band, so their sketches part them before any text is fetched. Very
+    large buckets are passed on whole.
+    """
+    is_screened = F.col("size") <= _SCREENED_BUCKET
+    agreeing = " + ".join(f"int(sketch[{i}] = other_sketch[{i}])" for i in range(n_minima))
+    are_alike = F.expr(f"{agreeing} >= {_least_agreeing(n_minima, threshold)}")
+    meet = F.expr("bucket = other_bucket AND node != other_node")
+    sketched = members.where(is_screened).join(signed.select("node", "sketch"), "node")
+    with settled_briefly(sketched) as sketched:
+        others = sketched.toDF(*[f"other_{name}" for name in sketched.columns])
+        related = sketched.join(others, meet & are_alike, "left_semi").drop("sketch")
+        return settle(related.unionByName(members.where(~is_screened)))
+
+
+def _least_agreeing(n_minima: int, threshold: float) -> int:
+    """How many minima similar lines have in common at least, but for `_SKETCH_RISK`."""
+    p = Fraction(threshold)
+    chances = (comb(n_minima, k) * p**k * (1 - p) ** (n_minima - k) for k in range(n_minima))
+    return sum(at_most <= _SKETCH_RISK for at_most in accumulate(chances))
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from random import Random
 from string import ascii_lowercase
+from unittest.mock import patch
 
+from sparkmart.llm import line_dedup
 from sparkmart.llm.line_dedup import dedup_lines
 from tests.llm.samples import (
     DOCS,
@@ -79,5 +81,22 @@ def test_lines_that_are_compared_repeatedly_are_not_stored_as_shingles(frame):
     assert sum(sizes.values()) < 3 * sum(map(len, lines))
 
 
+def test_lines_that_meet_by_chance_are_not_fetched(frame):
+    lines = [letters(i % 60, 30) + letters(100 + i, 200) for i in range(3000)]
+    lines.append(f"{lines[0]}!")
+    fetching = patch.object(line_dedup, "_lines_at", wraps=line_dedup._lines_at)
+    with fetching as fetched, stored_sizes() as sizes:
+        cleaned = dedup_lines(frame(DOCS, *enumerate(lines)))
+    assert_rows(cleaned.where("n_removed > 0").select("doc_id"), [(3000,)])
+    assert fetched.call_args.args[1].count() < 20
+    assert not max(sizes, key=sizes.get).exists()
+
+
+def test_a_bucket_too_large_for_comparing_sketches_loses_no_link(frame):
+    lines = [f"{letters(1, 300)} {i}" for i in range(1500)]
+    cleaned = dedup_lines(frame(DOCS, *enumerate(lines)))
+    assert_rows(cleaned.where("n_removed = 0").select("doc_id"), [(0,)])
+
+
 def test_no_documents(frame):
     assert_rows(dedup_lines(frame(DOCS)), [])
