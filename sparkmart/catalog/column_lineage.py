@@ -14,7 +14,7 @@ from sparkmart.catalog.view_columns import relation_of, scope_relation
 from sparkmart.catalog.view_tokens import view_names
 from sparkmart.operators.frames import union_all
 from sparkmart.operators.graphs import DEPENDENT, NODE, distances
-from sparkmart.operators.joins import join_many_to_many, lookup
+from sparkmart.operators.joins import join_dimension, join_many_to_many, lookup
 from sparkmart.workspace import checkpoint
 
 
@@ -35,27 +35,34 @@ def dependents_of_columns(changed: DataFrame, views: DataFrame, columns: DataFra
     name = [*RELATION, "column_name"]
     changed, names = checkpoint(changed), checkpoint(view_names(views))
     sources = checkpoint(view_columns.sources_of(names))
-    listed = view_columns.catalog_listing(columns)
-    listed = checkpoint(listed.join(sources.select("source").distinct(), "source", "left_semi"))
+    traced = _views_to_trace(changed, names, sources)
+    sources = checkpoint(join_dimension(sources, traced, ["view"]))
+    codes = _short_codes(traced, sources)
+    names = checkpoint(_coded(join_dimension(names, traced, ["view"]), "view", codes))
+    sources = checkpoint(_coded(_coded(sources, "view", codes), "source", codes))
+    listed = checkpoint(_coded(view_columns.catalog_listing(columns), "source", codes))
     outputs = view_columns.outputs_of(names, sources, listed)
+    names, sources = (rows.where("is_exposed").drop("is_exposed") for rows in (names, sources))
     guessed = outputs.where("is_guessed").select(_view_of(F.col("relation")).alias("view"))
     doubtful = checkpoint(names.where("is_doubtful").select("view").union(guessed).distinct())
 
-    source = relation_of(*map(F.col, RELATION)).alias("source")
-    starts = changed.select(*name, source, _node(source, F.col("column_name")).alias(NODE))
+    starts = changed.select(*name, relation_of(*map(F.col, RELATION)).alias("source"))
+    starts = _coded(starts, "source", codes)
+    starts = checkpoint(starts.withColumn(NODE, _node(F.col("source"), F.col("column_name"))))
     unsure = join_many_to_many(starts, sources.join(doubtful, "view"), ["source"])
     flows = _flows(names, sources, outputs, listed).union(unsure.select(NODE, _whole_view()))
-    reached = distances(starts.drop("source"), _between_views(flows, starts, names)).select(
+    edges = _between_views(flows, starts, names)
+    reached = distances(starts.drop("source"), edges, reaches_little=True).select(
         *name,
         _view_of(F.col("node.relation")).alias("view"),
         F.col("node.column").alias("view_column"),
         "distance",
     )
     flagged = lookup(reached, doubtful.withColumn("is_resolved", F.lit(False)), ["view"], "left")
-    found = flagged.select(
+    found = lookup(flagged.withColumn("code", F.col("view.relation_name")), codes, ["code"]).select(
         *name,
-        F.col("view.schema_name").alias("view_schema"),
-        F.col("view.relation_name").alias("view_name"),
+        F.col("full_name.schema_name").alias("view_schema"),
+        F.col("full_name.relation_name").alias("view_name"),
         "view_column",
         "distance",
         F.col("is_resolved").isNull().alias("is_resolved"),
@@ -63,6 +70,61 @@ def dependents_of_columns(changed: DataFrame, views: DataFrame, columns: DataFra
     return join_many_to_many(changed, checkpoint(found), name)
 
 
+def _views_to_trace(changed: DataFrame, names: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each `view` that `is_exposed` to a change, and each whose columns such a view can see.
+
+    Both follow from the small graph of whole relations, so no other view's columns are ever joined.
+    A change enters a view that reads its relation by the column's name, by a star, or by something
+    that isn't traced. Columns are seen in a view's sources, and through the stars of those.
+    """
+    reads = sources.where("source.query = 0").select("view", _view_of(F.col("source")).alias(NODE))
+    reads = checkpoint(reads.distinct())
+    has_star = F.count_if(view_columns.takes_all_columns()) > 0
+    is_open = has_star | F.bool_or("is_doubtful")
+    kinds = names.groupBy("view").agg(has_star.alias("has_star"), is_open.alias("is_open"))
+    kinds = checkpoint(kinds)
+    wanted = changed.groupBy(F.struct(*RELATION).alias(NODE))
+    readers = lookup(reads, wanted.agg(F.collect_set("column_name").alias("wanted")), [NODE])
+    readers = checkpoint(readers.join(kinds, "view").select("view", "is_open", "wanted"))
+    sought = readers.where("NOT is_open").select("view", F.explode("wanted").alias("column"))
+    mentions = names.where("role = 'mention'").withColumn("column", F.element_at("parts", -1))
+    by_name = _among(mentions.select("view", "column"), sought).select("view")
+    entered = checkpoint(readers.where("is_open").select("view").union(by_name).distinct())
+
+    links = checkpoint(lookup(reads, kinds.select(F.col("view").alias(NODE)), [NODE], "left_semi"))
+    exposed = _with_all_after(entered, links.select(NODE, "view"))
+    seen = links.join(exposed, "view", "left_semi").select(NODE)
+    starred = checkpoint(links.join(kinds.where("has_star"), "view", "left_semi"))
+    consulted = _with_all_after(checkpoint(exposed.union(seen)), starred.select("view", NODE))
+    marked = consulted.join(exposed.withColumn("is_exposed", F.lit(True)), "view", "left")
+    return checkpoint(marked.fillna(False))
+
+
+def _with_all_after(views: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each `view`, and those that any number of `steps` lead to, from first column to second."""
+    reached = distances(views.toDF(NODE), steps.toDF(NODE, DEPENDENT))
+    return checkpoint(views.union(reached.select(NODE)).distinct())
+
+
+def _short_codes(views: DataFrame, sources: DataFrame) -> DataFrame:
+    """A `code` for the `full_name` of each view and source. Names would fill most of every row."""
+    relations = views.select("view").union(sources.select(_view_of(F.col("source"))))
+    code = F.conv(F.monotonically_increasing_id().cast("string"), 10, 36)
+    return checkpoint(relations.distinct().toDF("full_name").withColumn("code", code))
+
+
+def _coded(rows: DataFrame, relation: str, codes: DataFrame) -> DataFrame:
+    """The rows whose `relation` has a code, with that as its name and an empty schema."""
+    named = rows.withColumn("full_name", _view_of(F.col(relation)))
+    short = F.col(relation).withField(RELATION[0], F.lit("")).withField(RELATION[1], F.col("code"))
+    coded = join_dimension(named, codes, ["full_name"])
+    return coded.withColumn(relation, short).drop(*codes.columns)
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return join_dimension(rows, keys, keys.columns, "left_semi")
+
+
 def _flows(
     names: DataFrame, sources: DataFrame, outputs: DataFrame, listed: DataFrame
 ) -> DataFrame:
@@ -94,14 +156,14 @@ def _flows(
 
 def _between_views(flows: DataFrame, starts: DataFrame, names: DataFrame) -> DataFrame:
     """The edges that can lie on a path from a start, with those through subqueries joined up."""
-    flows = checkpoint(flows.distinct())
+    flows = checkpoint(flows)
     leaving = flows.where("node.relation.query = 0")
     of_views = leaving.withColumn("view", _view_of(F.col("node.relation")))
-    of_views = lookup(of_views, names.select("view").distinct(), ["view"], "left_semi").drop("view")
-    leaving = checkpoint(leaving.join(starts, NODE, "left_semi").union(of_views))
+    of_views = _among(of_views, checkpoint(names.select("view").distinct())).drop("view")
+    leaving = checkpoint(_among(leaving, starts.select(NODE)).union(of_views))
 
     entries = leaving.where("dependent.relation.query != 0").toDF("origin", NODE)
-    inside = distances(entries, flows.where("node.relation.query != 0"))
+    inside = distances(entries, checkpoint(flows.where("node.relation.query != 0").distinct()))
     joined_up = leaving.union(inside.select("origin", NODE)).where("dependent.relation.query = 0")
     return checkpoint(joined_up.distinct())
 

@@ -13,7 +13,7 @@ from sparkmart.catalog.view_tokens import OUTERMOST
 from sparkmart.functions.names import folded
 from sparkmart.operators.frames import union_all
 from sparkmart.operators.graphs import DEPENDENT, NODE, distances
-from sparkmart.operators.joins import join_many_to_many, lookup
+from sparkmart.operators.joins import join_many_to_many, lookup, split_by_keys
 from sparkmart.workspace import checkpoint
 
 _BLOCK = ["text", "block"]
@@ -33,6 +33,11 @@ def scope_relation(scope: Column) -> Column:
     return relation_of(*[F.col("view")[part] for part in RELATION], query)
 
 
+def takes_all_columns() -> Column:
+    """Whether a row of `view_names` is a star, or a subquery that stands for a whole block."""
+    return F.col("role").eqNullSafe("star") | (F.col("place") == F.col("block"))
+
+
 def sources_of(names: DataFrame) -> DataFrame:
     """What each block reads: the `source`, and the qualifiers by which it can be `called`.
 
@@ -72,7 +77,10 @@ def outputs_of(names: DataFrame, sources: DataFrame, listed: DataFrame) -> DataF
     declared, done = checkpoint(_declared_names(names)), []
     waiting = _with_origins(checkpoint(_slots(names, sources)), declared)
     defined = waiting.select(F.col("relation").alias("source")).distinct()
-    known = [listed.join(defined, "source", "left_anti")]
+    origins = waiting.select(F.col("origin").alias("source")).distinct()
+    # Every pass reads these again, so they are first narrowed to what stars expand.
+    listed = checkpoint(listed.join(origins, "source", "left_semi"))
+    known = [checkpoint(listed.join(defined, "source", "left_anti"))]
     n_waiting = waiting.count()
     while True:
         unfinished = waiting.select(F.col("relation").alias("origin")).distinct()
@@ -115,7 +123,9 @@ def resolved_mentions(names: DataFrame, sources: DataFrame, listed: DataFrame) -
         F.coalesce(F.try_element_at("parts", F.lit(-2)), F.lit("")).alias("qualifier"),
         F.element_at("parts", -1).alias("column"),
     )
-    mentions = mentions.distinct()
+    # A view mentions few of the columns that it can see, and the others aren't worth shuffling.
+    _, visible = split_by_keys(visible, mentions, ["text", *by_name])
+    mentions = mentions.repartition(*_BLOCK, *by_name).distinct()
     tried = checkpoint(mentions.join(visible, [*_BLOCK, *by_name], "left"))
 
     # Only a block with a subquery has others inside it, and the last of these ends them all.
@@ -136,13 +146,13 @@ def resolved_mentions(names: DataFrame, sources: DataFrame, listed: DataFrame) -
 def _slots(names: DataFrame, sources: DataFrame) -> DataFrame:
     """The entries of all select lists: a `name`, or for a star one row per `source`."""
     where = [scope_relation(F.col("scope")).alias("relation"), *_ITEM, "block"]
-    is_star, is_branch = F.col("role").eqNullSafe("star"), F.col("place") == F.col("block")
+    is_star = F.col("role").eqNullSafe("star")
     is_named = F.expr("role = 'alias' OR role = 'mention' AND is_whole_item")
     items = names.where("clause = 'SELECT' AND ends_item").where(~is_star)
     items = items.select(*where, F.when(is_named, F.element_at("parts", -1)).alias("name"))
 
     qualifier = F.coalesce(F.try_element_at("parts", F.lit(-2)), F.lit("")).alias("qualifier")
-    stars = names.where(is_star | is_branch).select(*where, qualifier)
+    stars = names.where(takes_all_columns()).select(*where, qualifier)
     read = sources.select(*_BLOCK, "place", "source", F.explode("called").alias("qualifier"))
     starred = stars.join(read, [*_BLOCK, "qualifier"]).drop("qualifier")
     return items.unionByName(starred, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.frames import other_columns, union_all
-from sparkmart.operators.joins import join_many_to_many, lookup
+from sparkmart.operators.joins import join_many_to_many, lookup, split_by_keys
 from sparkmart.workspace import checkpoint
 
 NODE = "node"
@@ -25,11 +25,13 @@ _GROWTH_LIMIT = 16
 _ALWAYS_AFFORDABLE = 2_000_000
 
 
-def distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def distances(starts: DataFrame, edges: DataFrame, *, reaches_little: bool = False) -> DataFrame:
     """Everything that depends on the `starts`, with the fewest steps to it as `distance`.
 
     `starts` has a `node` column. Any other columns label the start and are passed on, and each
     label gets distances of its own. The starts themselves aren't returned; cycles add nothing.
+
+    If the search `reaches_little` of the graph, each pass sifts the edges before it shuffles them.
     """
     labels = other_columns(starts, NODE)
     # With labels, a hub has many rows on both sides.
@@ -38,6 +40,8 @@ def distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     for stride, pairs in _strides(edges):
         known = union_all(layers)
         frontier = known.where(F.col("distance") > covered - stride)
+        if reaches_little:
+            _, pairs = split_by_keys(pairs, frontier, [NODE])
         reached = join(pairs, frontier, [NODE]).select(
             F.col(DEPENDENT).alias(NODE), *labels, (F.col("distance") + stride).alias("distance")
         )

@@ -23,6 +23,8 @@ _SALTS = 256
 _TILE_ROWS = 128
 # Memory that a broadcast value needs beyond its own bytes.
 _FIELD_OVERHEAD = 16
+# A Bloom filter has up to so many 64-bit words, in one of which each key sets a few bits.
+_FILTER_WORDS, _FILTER_BITS = 2**20, 3
 
 
 def lookup(
@@ -75,6 +77,26 @@ def join_dimension(
     return _join_routed(salted, copied, on, how, conditions)
 
 
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have none of the `keys`, and the others, without shuffling any.
+
+    The keys are reduced to a Bloom filter, which can be broadcast however many they are. The more
+    they are, the more rows without a match end up among the others.
+    """
+    key_hash = _key_hash(rows, keys, on)
+    word = F.pmod(key_hash, F.lit(_FILTER_WORDS))
+    bits = F.lit(0).cast("long")
+    for i in range(_FILTER_BITS):
+        place = F.shiftright(key_hash, 32 + 6 * i).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = checkpoint(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return tuple(marked.where(side).drop(*words.columns) for side in (~may_match, may_match))
+
+
 def join_many_to_many(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = _TILE_ROWS
 ) -> DataFrame:

@@ -3,9 +3,11 @@
 import re
 from collections import defaultdict
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 
+from sparkmart.catalog import column_lineage
 from sparkmart.catalog.column_lineage import dependents_of_columns
 from sparkmart.catalog.view_columns import as_listed, catalog_listing, outputs_of, sources_of
 from sparkmart.catalog.view_tokens import view_names
@@ -85,6 +87,23 @@ def test_the_ways_in_which_a_view_can_use_a_column(frame):
     assert_rows(dependents_of_amount(frame, views), expected)
 
 
+def test_only_views_that_a_change_may_reach_are_resolved(frame):
+    views = [("V", f"OTHER{i}", f"SELECT id FROM S.{'TU'[i % 2]}") for i in range(20)]
+    views += [
+        ("V", "NAMED", "SELECT id AS amt FROM S.U"),
+        ("V", "STARRED", "SELECT * FROM V.NAMED"),
+        # Two unaffected views away, AMT turns out to be the subquery's own column.
+        ("V", "SHADOWED", "SELECT id FROM S.T WHERE id IN (SELECT amt FROM V.STARRED)"),
+        ("V", "FIRST", "SELECT amt FROM S.T"),
+        ("V", "SECOND", "SELECT * FROM V.FIRST"),
+    ]
+    with patch.object(column_lineage, "_flows", wraps=column_lineage._flows) as flows:
+        found = dependents_of_amount(frame, views)
+    reached = enumerate(["FIRST", "SECOND"], start=1)
+    assert_rows(found, [(view, name, n, True) for n, view in reached for name in (None, "AMT")])
+    assert flows.call_args.args[0].select("view").distinct().count() == 3
+
+
 def test_views_with_thousands_of_joins_or_columns(frame):
     joins = " ".join(f"JOIN S.U t{i} ON t{i}.id = t.id" for i in range(3000))
     items = ", ".join(f"id AS c{i}" for i in range(60_000))
