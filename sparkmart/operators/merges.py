@@ -17,7 +17,7 @@ from sparkmart.functions.names import TABLE
 from sparkmart.functions.quoting import qualified
 from sparkmart.operators.definitions import Definition, Layout
 from sparkmart.operators.frames import any_null, latest_per_key
-from sparkmart.operators.joins import can_be_broadcast, join_dimension
+from sparkmart.operators.joins import can_be_broadcast, join_dimension, split_by_keys
 from sparkmart.operators.publishing import recover
 from sparkmart.operators.tables import aligned, build_table, replace_partitions, replace_table
 from sparkmart.session import bucket_bytes, bucket_count
@@ -95,7 +95,8 @@ def replace_by_key(
 
     This suits a key that stands for several rows, such as an order with its lines. Null keys are
     refused, as no later run could replace them. The target is published as by `merge`, but isn't
-    bucketed, because one key may hold much of it.
+    bucketed, because one key may hold much of it. Of the stored rows, only those that may be
+    replaced are shuffled.
     """
     require_keys(source, key)
     stored = recover(source.sparkSession, target)
@@ -103,15 +104,19 @@ def replace_by_key(
         _build(source, target, key, Layout(partition_by))
         return
     stored = _with_enough_buckets(source.sparkSession, target, stored, key)
-    incoming, keys = _as_stored(source, stored, key), checkpoint(source.select(*key).distinct())
-    are_few = can_be_broadcast(keys)
+    current, arrange = source.sparkSession.table(qualified(target)), stored.layout.arrange
+    incoming, keys = _as_stored(source, stored, key), source.select(*key).distinct()
+    # A key that holds much of the table adds only one row per task and partition to this join.
+    losing = checkpoint(_places(current, stored, key).distinct().join(keys, list(key), "left_semi"))
+    replaced = losing.select(*key)
 
-    def join_source_keys(rows: DataFrame, how: str) -> DataFrame:
-        if are_few:
-            return rows.join(F.broadcast(keys), list(key), how)
-        return join_dimension(rows, keys, key, how)
+    def kept_of(rows: DataFrame) -> DataFrame:
+        if can_be_broadcast(replaced):
+            return rows.join(F.broadcast(replaced), list(key), "left_anti")
+        untouched, doubtful = split_by_keys(rows, replaced, key)
+        return untouched.unionByName(arrange(join_dimension(doubtful, replaced, key, "left_anti")))
 
-    _exchange_rows(incoming, target, stored, key, join_source_keys, stays_arranged=are_few)
+    _exchange_rows(incoming, target, stored, losing, kept_of)
 
 
 def _upsert(
@@ -134,13 +139,14 @@ def _upsert(
     if newer_by:
         incoming = _not_superseded(incoming, current, key, newer_by)
 
-    def join_source_keys(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(incoming, list(key), how)
+    def kept_of(rows: DataFrame) -> DataFrame:
+        return stored.layout.arrange(rows.join(incoming, list(key), "left_anti"))
 
     with cached(incoming):
         # Counting also fills the cache; only then does Spark know how its rows are partitioned.
         if incoming.count():
-            _exchange_rows(incoming, target, stored, key, join_source_keys)
+            losing = _places(current, stored, key).join(incoming, list(key), "left_semi")
+            _exchange_rows(incoming, target, stored, losing, kept_of)
 
 
 def _build(source: DataFrame, target: str, key: Sequence[str], layout: Layout) -> None:
@@ -189,31 +195,32 @@ def _with_key_bucket(
     return rows.withColumn(KEY_BUCKET, F.pmod(F.hash(*values), F.lit(buckets)))
 
 
+def _places(current: DataFrame, stored: Definition, key: Sequence[str]) -> DataFrame:
+    """Of the stored rows, only the keys are read to find the partitions that lose one."""
+    return current.select(*dict.fromkeys([*key, *stored.layout.partition_by]))
+
+
 def _exchange_rows(
     incoming: DataFrame,
     target: str,
     stored: Definition,
-    key: Sequence[str],
-    join_source_keys: Callable[[DataFrame, str], DataFrame],
-    *,
-    stays_arranged: bool = False,
+    losing: DataFrame,
+    kept_of: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Publish the target with the incoming rows in place of the stored ones of the same keys.
 
-    `stays_arranged` says that the join is known to leave the stored rows where they are.
+    `losing` has the partitions of the rows that go. `kept_of` gives those of some stored rows that
+    stay, distributed for writing.
     """
     current, arrange = incoming.sparkSession.table(qualified(target)), stored.layout.arrange
 
     def merged_into(rows: DataFrame) -> DataFrame:
-        kept = join_source_keys(rows, "left_anti")
-        return arrange(incoming).unionByName(kept if stays_arranged else arrange(kept))
+        return arrange(incoming).unionByName(kept_of(rows))
 
     if not stored.can_be_patched:
         replace_table(merged_into(current), target, stored, stored, arranged=True)
         return
-    # Of the stored rows, only the keys are read to find the partitions that lose one.
     columns, partition = stored.layout.partition_by, _partition_of_row(stored)
-    losing = join_source_keys(current.select(*dict.fromkeys([*key, *columns])), "left_semi")
     touched = losing.select(*columns).union(incoming.select(*columns)).distinct()
     changed = sorted({row[0] for row in touched.select(partition).collect()})
     rows = merged_into(current.where(partition.isin(changed)))

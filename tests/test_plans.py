@@ -11,7 +11,8 @@ from sparkmart.operators.merges import merge_newest, replace_by_key
 from sparkmart.operators.retype import alter_column_types
 from sparkmart.operators.tables import build_table
 from sparkmart.plans import all_jobs
-from tests.support import final_plan, settings, written_plans
+from sparkmart.session import BROADCAST_BYTES
+from tests.support import assert_rows, final_plan, settings, written_plans
 
 COLUMNS = "id bigint, version int, month string"
 
@@ -52,6 +53,16 @@ def test_replacing_a_few_keys_leaves_the_stored_rows_unshuffled(schema, frame):
     assert not [path for path in steps_above(plans[0], target) if "Exchange" in path]
 
 
+def test_replacing_many_keys_lets_the_other_stored_rows_bypass_the_shuffle(spark, schema, frame):
+    target = f"{schema}.t"
+    stored, source = [(i, 1, "jan") for i in range(100)], [(i, 2, "jan") for i in range(90, 110)]
+    replace_by_key(frame(COLUMNS, *stored), target, ["id"], ["month"])
+    with settings(spark, {BROADCAST_BYTES: "0"}), written_plans() as plans:
+        replace_by_key(frame(COLUMNS, *source), target, ["id"])
+    assert [path for path in steps_above(plans[0], target) if "Exchange" not in path]
+    assert_rows(spark.table(target), stored[:90] + source)
+
+
 def test_a_snapshot_shuffles_whole_rows_once(schema, frame):
     with written_plans() as plans:
         for version in (1, 2):
