@@ -1,6 +1,6 @@
 """Removal of repeated and nearly repeated lines across a corpus, in Spark's own functions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from math import comb
@@ -10,14 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.llm.corpus import keyed_rows, keyed_texts, settle, settled_briefly
-from sparkmart.llm.linking import Jaccard, shared_buckets, similar_classes
+from sparkmart.llm.linking import Jaccard, reaches, shared_buckets, similar_classes
 from sparkmart.operators.joins import join_dimension, lookup
 
 # Lines are encoded with a fixed width, so that a shingle is cut out without scanning up to it.
 # Signatures only propose pairs, and can afford to count the rare wider character as two.
 _EXACT_ENCODING, _COMPACT_ENCODING = ("UTF-32", 4), ("UTF-16BE", 2)
-# So many shingles are reduced within one row before it updates its line's minima.
+# So many shingles are reduced within one row before it updates its line's minima. A power of two.
 _SHINGLES_PER_ROW = 16
+# A minimum is decided by the leading bits, so one hash serves several: each rotates other bits up.
+_ROTATIONS = range(0, 64, 4)
+# A sketch is packed into 64-bit words. Their top bytes stay free, so that no sum overflows.
+_WORD_BYTES = 7
 # In a bucket of up to so many lines, comparing all sketches is cheaper than fetching the lines.
 _SCREENED_BUCKET = 1024
 # The greatest chance that the sketches of two similar lines make them look unrelated.
@@ -51,8 +55,8 @@ def dedup_lines(
     test = Jaccard(
         threshold,
         terms=lambda line: _shingles(line, shingle_chars),
-        similarity=lambda a, b: (F.size(a) + F.size(b)) / F.size(F.array_union(a, b)) - 1,
-        weights=lambda terms: F.arrays_zip(terms, F.array_repeat(F.lit(1.0), F.size(terms))),
+        similarity=lambda a, b: _jaccard(a, b, threshold),
+        weights=_unit_weights,
     )
     classes = similar_classes(members, _lines_at(docs, suspects), test)
     kept = join_dimension(places, settle(_all_but_first(suspects, classes)), ["node"], "left_anti")
@@ -79,24 +83,57 @@ def _signed(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) ->
     line = ["high", "low", "doc_id", "text_hash", "line_no"]
     encoding, unit = _COMPACT_ENCODING
     width, stride = unit * shingle_chars, unit * _SHINGLES_PER_ROW
-    last, offsets = f"greatest(length(wide) - {width - 1}, 1)", range(0, stride, unit)
-    shingles = {at: f"substring(wide, least(start + {at}, {last}), {width})" for at in offsets}
+    offsets = range(0, stride, unit)
+    # Start and offset share no bit, so `|` adds them without the cost of checking for overflow.
+    shingles = {at: f"substring(wide, least(start | {at}, last), {width})" for at in offsets}
     hashed = (
         lines.select(*line, F.encode("line", encoding).alias("wide"))
-        .selectExpr("*", f"explode(sequence(1, {last}, {stride})) AS start")
+        .selectExpr("*", f"greatest(length(wide) - {width - 1}, 1) AS last")
+        .selectExpr("*", f"explode(sequence(1, last, {stride})) AS start")
         .selectExpr(*line, *[f"xxhash64({shingle}) AS at_{at}" for at, shingle in shingles.items()])
     )
+    minima = _minima([f"at_{at}" for at in offsets], bands * band_rows)
+    names = [f"minimum_{i}" for i in range(len(minima))]
+    keys = [F.xxhash64(F.lit(band), *names[band::bands]) for band in range(bands)]
+    signed = hashed.groupBy(*line).agg(*minima).toDF(*line, *names)
+    signed = signed.withColumns({"bands": F.array(*keys), "sketch": _sketch(names)})
+    return signed.select(F.struct("doc_id", "text_hash").alias("doc"), "line_no", "bands", "sketch")
+
 
-    def minimum(band: int, row: int) -> Column:
+def _minima(hashes: Sequence[str], count: int) -> list[Column]:
+    """Aggregates that find the first of all `hashes` in so many random orders.
+
+    The second half reverses the orders of the first, so a band rarely holds both ends of one.
+    """
+    orders = [", ".join(_permuted(name, i) for name in hashes) for i in range((count + 1) // 2)]
+    ends = [f"min(least({order}))" for order in orders]
+    ends += [f"max(greatest({order}))" for order in orders]
+    return [F.expr(end) for end in ends[:count]]
+
+
+def _permuted(value: str, number: int) -> str:
+    seed, turn = divmod(number, len(_ROTATIONS))
+    if seed:
         # A mask alone would favour the same shingles in every band, so its result is hashed again.
-        permuted = ", ".join(f"xxhash64(at_{at} ^ xxhash64({band}, {row}))" for at in offsets)
-        return F.expr(f"min(least({permuted}))")
+        value = f"xxhash64({value} ^ xxhash64({seed}))"
+    bits = _ROTATIONS[turn]
+    return f"({value} << {bits}) | ({value} >>> {64 - bits})" if bits else value
 
-    minima = [[minimum(band, row) for row in range(band_rows)] for band in range(bands)]
-    keys = F.array(*[F.xxhash64(*band) for band in minima])
-    low_bytes = [(value.bitwiseAND(255) - 128).cast("tinyint") for band in minima for value in band]
-    signed = hashed.groupBy(*line).agg(keys.alias("bands"), F.array(*low_bytes).alias("sketch"))
-    return signed.select(F.struct("doc_id", "text_hash").alias("doc"), "line_no", "bands", "sketch")
+
+def _sketch(minima: Sequence[str]) -> Column:
+    """The low byte of each minimum, in a struct of words."""
+    placed = [f"(({name} & 255) << {8 * (i % _WORD_BYTES)})" for i, name in enumerate(minima)]
+    words = {at: placed[at : at + _WORD_BYTES] for at in range(0, len(minima), _WORD_BYTES)}
+    return F.struct(*[F.expr(" | ".join(word)).alias(f"at_{at}") for at, word in words.items()])
+
+
+def _agreeing(n_minima: int) -> Column:
+    """In how many bytes `sketch` and `other_sketch` agree, found a word at a time."""
+    low, high = (f"{int(byte * _WORD_BYTES, 16)}L" for byte in ("7f", "80"))
+    flips = [f"(sketch.at_{at} ^ other_sketch.at_{at})" for at in range(0, n_minima, _WORD_BYTES)]
+    # The sum carries any of a byte's seven low bits into its highest.
+    differing = [f"bit_count(((({word} & {low}) + {low}) | {word}) & {high})" for word in flips]
+    return n_minima - F.expr(" + ".join(differing))
 
 
 def _without_strangers(
@@ -109,8 +146,7 @@ def _without_strangers(
     large buckets are passed on whole.
     """
     is_screened = F.col("size") <= _SCREENED_BUCKET
-    agreeing = " + ".join(f"int(sketch[{i}] = other_sketch[{i}])" for i in range(n_minima))
-    are_alike = F.expr(f"{agreeing} >= {_least_agreeing(n_minima, threshold)}")
+    are_alike = _agreeing(n_minima) >= _least_agreeing(n_minima, threshold)
     meet = F.expr("bucket = other_bucket AND node != other_node")
     sketched = members.where(is_screened).join(signed.select("node", "sketch"), "node")
     with settled_briefly(sketched) as sketched:
@@ -188,7 +224,7 @@ def _rebuilt(docs: DataFrame, masks: DataFrame) -> DataFrame:
 
 
 def _shingles(line: Column, shingle_chars: int) -> Column:
-    """The 64-bit hashes of a line's different shingles."""
+    """The 64-bit hashes of a line's shingles, repeats included."""
     encoding, unit = _EXACT_ENCODING
     width = unit * shingle_chars
 
@@ -197,7 +233,20 @@ def _shingles(line: Column, shingle_chars: int) -> Column:
         starts = F.sequence(F.lit(1), last, F.lit(unit))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
 
-    return F.array_distinct(_let(F.encode(line, encoding), hashes))
+    return _let(F.encode(line, encoding), hashes)
+
+
+def _jaccard(first: Column, second: Column, threshold: float) -> Column:
+    """Counting repeats as shared only overstates it, so most unlike pairs need just their union."""
+    union = F.size(F.array_union(first, second))
+    at_most = (F.size(first) + F.size(second)) / union - 1
+    exact = (F.size(F.array_distinct(first)) + F.size(F.array_distinct(second))) / union - 1
+    return F.when(reaches(at_most, threshold), exact).otherwise(at_most)
+
+
+def _unit_weights(shingles: Column) -> Column:
+    different = F.array_distinct(shingles)
+    return F.arrays_zip(different, F.array_repeat(F.lit(1.0), F.size(different)))
 
 
 def _has_word(line: Column) -> Column:

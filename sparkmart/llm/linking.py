@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from sparkmart.functions.text import computed_once
 from sparkmart.llm.components import connected_components, united, with_roots
 from sparkmart.llm.corpus import settle
+from sparkmart.operators.frames import other_columns
 from sparkmart.operators.joins import join_dimension, join_many_to_many, lookup
 
-# In a bucket of up to so many members, comparing them is cheaper than bounding their similarity.
+# In a bucket of up to so many members, it doesn't pay to look for terms that no other class has.
 _SMALL_BUCKET = 12
 _FIRST_PARTNERS, _PARTNER_GROWTH = 32, 256
 # Each tile gets copies of its members' bitmaps, so larger tiles mean less to shuffle.
@@ -42,10 +43,16 @@ class Jaccard:
     They may be many times its size, so they are derived where they are used and never stored.
     """
     similarity: Callable[[Column, Column], Column]
+    """Exact from the threshold up. Below it, any other figure under the threshold will do."""
     weights: Callable[[Column], Column]
     """An array of each term with its weight, which must be at least 1."""
 
 
+def reaches(similarity: Column, threshold: float) -> Column:
+    """Whether a similarity is enough for a link."""
+    return similarity >= threshold - _SLACK
+
+
 def shared_buckets(signatures: DataFrame) -> DataFrame:
     """For stored `signatures` (node, bands, ...), a row per node and `bucket` that it shares.
 
@@ -71,7 +78,7 @@ def similar_classes(members: DataFrame, contents: DataFrame, test: Jaccard) -> D
         return classes
     contents = settle(contents.join(undecided.select("node").distinct(), "node"))
     crowded = undecided.where(_is_crowded())
-    profiles, partners = settle(_profiles(crowded, contents, test)), _FIRST_PARTNERS
+    profiles, partners = settle(_profiles(undecided, contents, test)), _FIRST_PARTNERS
     reachable = _within_reach(crowded, profiles, test)
     undecided = settle(reachable.union(undecided.where(~_is_crowded())).repartition("node"))
     while not undecided.isEmpty():
@@ -103,13 +110,16 @@ def _verified(pairs: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame
     """
     pairs = settle(pairs.distinct())
     others = contents.select(F.col("node").alias("other"), F.col("content").alias("other_content"))
-    loaded = (
-        lookup(pairs.join(contents, "node"), others, ["other"])
-        .withColumn("terms", computed_once(test.terms(F.col("content"))))
-        .withColumn("other_terms", computed_once(test.terms(F.col("other_content"))))
-    )
-    similarity = test.similarity(F.col("terms"), F.col("other_terms"))
-    return loaded.where(similarity >= test.threshold - _SLACK).select(*pairs.columns)
+    loaded = lookup(pairs.join(contents, "node"), others, ["other"])
+    loaded = _with_computed(loaded, "terms", test.terms(F.col("content")))
+    loaded = _with_computed(loaded, "other_terms", test.terms(F.col("other_content")))
+    loaded = _with_computed(loaded, "score", test.similarity(F.col("terms"), F.col("other_terms")))
+    return loaded.where(reaches(F.col("score"), test.threshold)).select(*pairs.columns)
+
+
+def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is `computed_once`, in a step of its own so that Spark compiles it."""
+    return rows.withColumn(name, value).withColumn(name, computed_once(F.col(name)))
 
 
 def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -131,31 +141,42 @@ def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _profiles(members: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
-    """Per node: its `total` weight, how much at most is `shared` with another class, and a bitmap.
+    """Per node: its `total` weight, a bitmap, and how much at most is `shared` with another class.
 
-    Each term flips one bit of the bitmap (Sandes et al., 2017).
+    Each term flips one bit of the bitmap (Sandes et al., 2017). `shared` counts only the members
+    of crowded buckets, and so holds only there.
     """
-    entries = F.inline(test.weights(test.terms(F.col("content")))).alias("term", "weight")
-    items = contents.join(members.select("node", "root").distinct(), "node")
-    terms = items.select("node", "root", entries)
-
+    crowded = members.where(_is_crowded()).select("node", "root").distinct()
     # A term's first and last holder are known without joining it back to all of them.
     holders = F.array_distinct(F.array(F.min("node"), F.max("node")))
-    private = terms.groupBy("term").agg(
+    by_term = _weighted_terms(contents.join(crowded, "node"), test).groupBy("term")
+    private = by_term.agg(
         F.when(F.min("root") == F.max("root"), holders).alias("holders"),
         F.min("weight").alias("weight"),
     )
     private = private.select(F.explode("holders").alias("node"), "weight").groupBy("node")
-    bit = F.pmod(F.xxhash64("term"), 64 * len(_PARITY)).cast("int")
-    words = [
-        F.expr(f"bit_xor(if(bit >> 6 = {word}, 1L << (bit & 63), 0))").alias(name)
-        for word, name in enumerate(_PARITY)
-    ]
-    whole = terms.withColumn("bit", bit).groupBy("node").agg(F.sum("weight").alias("total"), *words)
+    whole = _bitmaps(_weighted_terms(contents.repartition("node"), test))
     both = whole.join(private.agg(F.sum("weight").alias("private")), "node", "left")
     return both.withColumn("shared", F.col("total") - F.zeroifnull("private")).drop("private")
 
 
+def _weighted_terms(items: DataFrame, test: Jaccard) -> DataFrame:
+    """Replace `content` by one row per `term`, with its `weight`."""
+    others = other_columns(items, "content")
+    items = _with_computed(items, "terms", test.terms(F.col("content")))
+    items = _with_computed(items, "entries", test.weights(F.col("terms")))
+    return items.select(*others, F.inline("entries").alias("term", "weight"))
+
+
+def _bitmaps(terms: DataFrame) -> DataFrame:
+    """Per node: its `total` and its bitmap. Grouped by word first, a term updates only its own."""
+    bit = F.xxhash64("term").bitwiseAND(64 * len(_PARITY) - 1).cast("int")
+    by_word = terms.withColumn("bit", bit).groupBy("node", F.expr("bit >> 6 AS word"))
+    words = by_word.agg(F.expr("bit_xor(1L << (bit & 63)) AS bits"), F.sum("weight").alias("sum"))
+    columns = [F.expr(f"bit_or(if(word = {i}, bits, 0)) AS {n}") for i, n in enumerate(_PARITY)]
+    return words.groupBy("node").agg(F.sum("sum").alias("total"), *columns)
+
+
 def _within_reach(members: DataFrame, profiles: DataFrame, test: Jaccard) -> DataFrame:
     """The members that share enough to be similar to any other of their bucket.
 
@@ -172,11 +193,13 @@ def _hopeful_pairs(
 ) -> DataFrame:
     """Outsiders with about so many partners of their bucket: node, root, other, other_root."""
     is_partner = F.pmod(F.xxhash64("bucket", "node"), F.col("size")) < partners
-    members = settle(members.withColumn("is_partner", is_partner).join(profiles, "node", "left"))
+    members = members.withColumn("is_partner", is_partner).join(profiles, "node")
+    # Words that can't be null, and sums of doubles, spare each pair checks for null and overflow.
+    members = settle(members.fillna(0, _PARITY))
     others = members.where("is_partner")
     others = others.toDF(*[n if n == "bucket" else f"other_{n}" for n in others.columns])
     # Each bit that differs stands for at least one term that only one of the two has.
-    flips = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITY)
+    flips = " + ".join(f"double(bit_count({name} ^ other_{name}))" for name in _PARITY)
     by_parity = F.expr(f"(total + other_total - ({flips})) / 2")
     near_enough = [
         _can_reach(overlap, F.col("total"), F.col("other_total"), test)
@@ -185,7 +208,7 @@ def _hopeful_pairs(
     return (
         join_many_to_many(members.where("outside"), others, ["bucket"], _TILE_ROWS)
         .where("root != other_root AND NOT (is_partner AND other_outside AND node > other_node)")
-        .where(~_is_crowded() | (near_enough[0] & near_enough[1]))
+        .where((~_is_crowded() | near_enough[0]) & near_enough[1])
         .select("node", "root", F.col("other_node").alias("other"), "other_root")
     )
 

@@ -15,7 +15,7 @@ from tests.llm.samples import (
     runs_python,
     with_clashing_columns,
 )
-from tests.support import assert_rows, stored_sizes
+from tests.support import assert_rows, final_plan, settings, stored_sizes
 
 
 def shingles(line):
@@ -98,5 +98,31 @@ def test_a_bucket_too_large_for_comparing_sketches_loses_no_link(frame):
     assert_rows(cleaned.where("n_removed = 0").select("doc_id"), [(0,)])
 
 
+def test_more_minima_take_no_more_hashes_of_a_shingle(frame):
+    lines = line_dedup._distinct_lines(frame(DOCS, (1, letters(1, 100))))
+    few, many = (line_dedup._signed(lines, 8, 10, band_rows) for band_rows in (1, 3))
+    with settings(lines.sparkSession, {"spark.sql.debug.maxToStringFields": "1000"}):
+        assert final_plan(many).count("xxhash64") == final_plan(few).count("xxhash64")
+
+
+def test_packed_sketches_count_the_low_bytes_that_agree(frame):
+    random, values = Random(3), (0, 1, 127, 128, 255, 256, -1, -128, 2**63 - 1)
+    rows = [random.choices(values, k=60) for _ in range(200)]
+    names = [f"minimum_{i}" for i in range(60)]
+    sketches = frame(", ".join(f"{name} long" for name in names), *rows).withColumns(
+        {"sketch": line_dedup._sketch(names[:30]), "other_sketch": line_dedup._sketch(names[30:])}
+    )
+    expected = [(sum(a % 256 == b % 256 for a, b in zip(row, row[30:])),) for row in rows]
+    assert_rows(sketches.select(line_dedup._agreeing(30)), expected)
+
+
+def test_repeated_shingles_count_once_with_any_number_of_bands(frame):
+    # The first two lines have most of their length in common, but only half of their shingles.
+    refrain = letters(1, 40)
+    lines = [refrain * 9 + letters(2, 20), refrain * 9 + letters(3, 20)]
+    rows = list(enumerate([*lines, refrain * 2 + letters(2, 20)]))
+    assert_rows(dedup_lines(frame(DOCS, *rows), bands=35, band_rows=1), deduplicated(rows))
+
+
 def test_no_documents(frame):
     assert_rows(dedup_lines(frame(DOCS)), [])

@@ -57,3 +57,12 @@ def test_neither_near_copies_nor_a_shared_passage_cost_quadratic_work(frame):
     classes, n_compared = classes_of(frame, copies + quoting, [[1]] * 600 + [[2]] * 600)
     assert_rows(classes, [(node, 0) for node in range(1, 600)])
     assert n_compared < 1200
+
+
+def test_unlike_members_of_small_buckets_are_compared_only_with_their_pivot(frame):
+    # Twenty buckets of six sets, which share half of their terms.
+    shared = [range(100 * (i // 6), 100 * (i // 6) + 20) for i in range(120)]
+    sets = [{*terms, *range(5000 + 20 * i, 5020 + 20 * i)} for i, terms in enumerate(shared)]
+    classes, n_compared = classes_of(frame, sets, [[i // 6] for i in range(120)])
+    assert_rows(classes, [])
+    assert n_compared == 20 * 5
