@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.llm.corpus import keyed_rows, keyed_texts, settle, settled_briefly
-from sparkmart.llm.linking import Jaccard, reaches, shared_buckets, similar_classes
+from sparkmart.llm.linking import (
+    Jaccard,
+    reaches,
+    shared_buckets,
+    similar_classes,
+    without_repeated_pairs,
+)
 from sparkmart.operators.joins import join_dimension, lookup
 
 # Lines are encoded with a fixed width, so that a shingle is cut out without scanning up to it.
@@ -48,10 +54,11 @@ def dedup_lines(
     """
     signed = _signed(_distinct_lines(docs), shingle_chars, bands, band_rows)
     with settled_briefly(signed.withColumn("node", F.monotonically_increasing_id())) as signed:
-        members = shared_buckets(signed.select("node", "bands"))
-        members = _without_strangers(members, signed, bands * band_rows, threshold)
-        places = settle(signed.select("node", "doc", "line_no"))
-    suspects = settle(places.join(members.select("node").distinct(), "node", "left_semi"))
+        members = without_repeated_pairs(shared_buckets(signed.select("node", "bands")))
+        met = _among(signed.drop("bands"), members)
+        distinct = settle(_blocks(signed))
+    members = _without_strangers(members, met, bands * band_rows, threshold)
+    suspects = _among(met.drop("sketch"), members)
     test = Jaccard(
         threshold,
         terms=lambda line: _shingles(line, shingle_chars),
@@ -59,8 +66,7 @@ def dedup_lines(
         weights=_unit_weights,
     )
     classes = similar_classes(members, _lines_at(docs, suspects), test)
-    kept = join_dimension(places, settle(_all_but_first(suspects, classes)), ["node"], "left_anti")
-    return _rebuilt(docs, _masks(kept))
+    return _rebuilt(docs, _masks(distinct, _blocks(_all_but_first(suspects, classes))))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -136,6 +142,12 @@ def _agreeing(n_minima: int) -> Column:
     return n_minima - F.expr(" + ".join(differing))
 
 
+def _among(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """The `lines` whose node is among the `members`."""
+    nodes = settle(members.select("node").distinct())
+    return settle(join_dimension(lines, nodes, ["node"], "left_semi"))
+
+
 def _without_strangers(
     members: DataFrame, signed: DataFrame, n_minima: int, threshold: float
 ) -> DataFrame:
@@ -181,10 +193,16 @@ def _per_document(places: DataFrame, gathered: Column) -> DataFrame:
     return settle(documents.select(key, documents.columns[-1]))
 
 
-def _masks(places: DataFrame) -> DataFrame:
-    """Per `doc`, its lines among `places` as `masks`: one bit each, from a `first` line on."""
+def _blocks(places: DataFrame) -> DataFrame:
+    """The lines among `places` as `bits`: one each, from a `first` line of their document on."""
     first, bit = F.expr("line_no >> 6 << 6 AS first"), F.expr("1L << (line_no & 63)")
-    blocks = places.groupBy("doc.doc_id", "doc.text_hash", first).agg(F.bit_or(bit).alias("bits"))
+    return places.groupBy("doc.doc_id", "doc.text_hash", first).agg(F.bit_or(bit).alias("bits"))
+
+
+def _masks(distinct: DataFrame, removed: DataFrame) -> DataFrame:
+    """Per `doc` as `masks`: its blocks of `distinct` lines, without those of them `removed`."""
+    blocks = distinct.unionByName(removed).groupBy("doc_id", "text_hash", "first")
+    blocks = blocks.agg(F.bit_xor("bits").alias("bits"))
     blocks = blocks.withColumn("doc", F.struct("doc_id", "text_hash"))
     return _per_document(blocks, F.collect_list(F.struct("first", "bits")).alias("masks"))
 
@@ -196,12 +214,12 @@ def _numbers_in(mask: Column) -> Column:
 
 
 def _all_but_first(places: DataFrame, classes: DataFrame) -> DataFrame:
-    """The nodes that have an earlier line in their class."""
+    """The places that have an earlier line in their class."""
     roots = classes.select(F.col("root").alias("node"), "root").distinct()
     members = settle(places.join(classes.union(roots), "node"))
     first = F.min(F.struct("doc", "line_no", "node"))["node"].alias("first")
     ranked = lookup(members, members.groupBy("root").agg(first), ["root"])
-    return ranked.where(F.col("node") != F.col("first")).select("node")
+    return ranked.where(F.col("node") != F.col("first")).select("doc", "line_no")
 
 
 def _rebuilt(docs: DataFrame, masks: DataFrame) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from sparkmart.functions.text import computed_once
 from sparkmart.llm.components import connected_components, united, with_roots
 from sparkmart.llm.corpus import settle
-from sparkmart.operators.frames import other_columns
+from sparkmart.operators.frames import any_null, other_columns
 from sparkmart.operators.joins import join_dimension, join_many_to_many, lookup
+from sparkmart.session import shuffle_partitions
 
 # In a bucket of up to so many members, it doesn't pay to look for terms that no other class has.
 _SMALL_BUCKET = 12
@@ -30,6 +31,10 @@ _TILE_ROWS = 1024
 _PARITY = [f"parity_{word}" for word in range(32)]
 # Lets a similarity of exactly the threshold pass in spite of floating-point error.
 _SLACK = 1e-9
+# Buckets are counted in shards of about so many members, however large the corpus is.
+_SHARD_MEMBERS = 2**16
+# One in so many nodes is looked at to plan the shards. The counts don't depend on which.
+_PLANNING_STRIDE = 1024
 
 
 @dataclass(frozen=True)
@@ -59,9 +64,17 @@ def shared_buckets(signatures: DataFrame) -> DataFrame:
     Other columns are passed on, and `size` counts the bucket's members. Band values must differ
     from band to band, since each one names a bucket.
     """
-    members = signatures.withColumn("bucket", F.explode("bands")).drop("bands")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    return settle(join_dimension(members, settle(sizes.where("size > 1")), ["bucket"]))
+    sizes = settle(_shared_sizes(signatures))
+    return settle(join_dimension(_members(signatures), sizes, ["bucket"]))
+
+
+def without_repeated_pairs(members: DataFrame) -> DataFrame:
+    """`members` (node, bucket, size) with only one of the buckets that hold the same two nodes."""
+    ends = F.min("node").alias("one"), F.max("node").alias("other")
+    pairs = members.where("size = 2").groupBy("bucket", "size").agg(*ends)
+    once = pairs.groupBy("one", "other", "size").agg(F.min("bucket").alias("bucket"))
+    paired = once.select(F.explode(F.array("one", "other")).alias("node"), "bucket", "size")
+    return settle(paired.unionByName(members.where("size > 2")))
 
 
 def similar_classes(members: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
@@ -73,12 +86,12 @@ def similar_classes(members: DataFrame, contents: DataFrame, test: Jaccard) -> D
     stars = followers.select("node", F.col("pivot").alias("other"))
     classes = connected_components(_verified(stars, contents, test))
 
-    undecided = _mixed_buckets(followers.select("bucket", "node"), classes)
+    undecided = _mixed_buckets(followers.where("size > 2").select("bucket", "node"), classes)
     if undecided.isEmpty():
         return classes
     contents = settle(contents.join(undecided.select("node").distinct(), "node"))
     crowded = undecided.where(_is_crowded())
-    profiles, partners = settle(_profiles(undecided, contents, test)), _FIRST_PARTNERS
+    profiles, partners = _profiles(undecided, contents, test), _FIRST_PARTNERS
     reachable = _within_reach(crowded, profiles, test)
     undecided = settle(reachable.union(undecided.where(~_is_crowded())).repartition("node"))
     while not undecided.isEmpty():
@@ -91,8 +104,45 @@ def similar_classes(members: DataFrame, contents: DataFrame, test: Jaccard) -> D
     return classes
 
 
+def _members(signatures: DataFrame) -> DataFrame:
+    return signatures.withColumn("bucket", F.explode("bands")).drop("bands")
+
+
+def _shared_sizes(signatures: DataFrame) -> DataFrame:
+    """Each `bucket` with several members, and its exact `size`.
+
+    Nearly all buckets have one member, and grouping by bucket would shuffle a row for each. They
+    travel in arrays instead, where sorting puts the repeats side by side. A bucket that would
+    swell its shard is counted apart, and never gathered.
+    """
+    is_drawn = F.pmod(F.xxhash64("node"), F.lit(_PLANNING_STRIDE)) == 0
+    estimate = (F.count("*") * _PLANNING_STRIDE).alias("size")
+    estimates = settle(_members(signatures.where(is_drawn)).groupBy("bucket").agg(estimate))
+    is_hot = F.col("size") > _SHARD_MEMBERS / 8
+    n_members, n_hot = estimates.agg(F.zeroifnull(F.sum("size")), F.count_if(is_hot)).first()
+    n_shards = max(n_members // _SHARD_MEMBERS, 4 * shuffle_partitions(signatures.sparkSession))
+
+    buckets = _members(signatures).select("bucket")
+    if not n_hot:
+        return _sizes_by_shard(buckets, n_shards)
+    hot = estimates.where(is_hot).select("bucket")
+    apart = join_dimension(buckets, hot, ["bucket"], "left_semi")
+    rest = join_dimension(buckets, hot, ["bucket"], "left_anti")
+    sizes = apart.groupBy("bucket").agg(F.count("*").alias("size"))
+    return sizes.where("size > 1").union(_sizes_by_shard(rest, n_shards))
+
+
+def _sizes_by_shard(buckets: DataFrame, n_shards: int) -> DataFrame:
+    shards = buckets.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(n_shards)).alias("shard"))
+    shards = shards.agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    neighbours = F.arrays_zip("buckets", F.slice("buckets", 2, F.size("buckets")))
+    repeats = shards.select("shard", F.inline(neighbours).alias("bucket", "next"))
+    repeats = repeats.where(F.col("bucket") == F.col("next"))
+    return repeats.groupBy("shard", "bucket").agg((F.count("*") + 1).alias("size")).drop("shard")
+
+
 def _followers(members: DataFrame) -> DataFrame:
-    """Each `bucket`'s `pivot`, with each other `node` in it.
+    """Each `bucket`'s `size` and `pivot`, with each other `node` in it.
 
     The pivot is the member with the most company over all its bands. Among variants of one text
     that is the original, or the variant closest to it.
@@ -100,7 +150,8 @@ def _followers(members: DataFrame) -> DataFrame:
     company = F.sum("size").over(Window.partitionBy("node")).alias("company")
     central = F.max(F.struct("company", "node"))["node"].alias("pivot")
     pivots = members.select("bucket", "node", company).groupBy("bucket").agg(central)
-    return lookup(members.select("bucket", "node"), pivots, ["bucket"]).where("node != pivot")
+    led = lookup(members.select("bucket", "size", "node"), pivots, ["bucket"])
+    return led.where("node != pivot")
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
@@ -143,21 +194,25 @@ def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
 def _profiles(members: DataFrame, contents: DataFrame, test: Jaccard) -> DataFrame:
     """Per node: its `total` weight, a bitmap, and how much at most is `shared` with another class.
 
-    Each term flips one bit of the bitmap (Sandes et al., 2017). `shared` counts only the members
-    of crowded buckets, and so holds only there.
+    Each term flips one bit of the bitmap (Sandes et al., 2017). `shared` takes a shuffle of terms,
+    so it is found only where bitmaps don't suffice: in crowded buckets, and for contents that
+    outweigh a bitmap. It is null for other nodes, and holds only between those that have it.
     """
-    crowded = members.where(_is_crowded()).select("node", "root").distinct()
+    bitmaps = settle(_bitmaps(_weighted_terms(contents.repartition("node"), test)))
+    weighed = members.where(F.col("size") > _SMALL_BUCKET).join(bitmaps, "node")
+    examined = weighed.where(_is_crowded() | (F.col("total") > 64 * len(_PARITY)))
+    examined = settle(examined.select("node", "root", "total").distinct())
     # A term's first and last holder are known without joining it back to all of them.
     holders = F.array_distinct(F.array(F.min("node"), F.max("node")))
-    by_term = _weighted_terms(contents.join(crowded, "node"), test).groupBy("term")
+    by_term = _weighted_terms(contents.join(examined, "node"), test).groupBy("term")
     private = by_term.agg(
         F.when(F.min("root") == F.max("root"), holders).alias("holders"),
         F.min("weight").alias("weight"),
     )
     private = private.select(F.explode("holders").alias("node"), "weight").groupBy("node")
-    whole = _bitmaps(_weighted_terms(contents.repartition("node"), test))
-    both = whole.join(private.agg(F.sum("weight").alias("private")), "node", "left")
-    return both.withColumn("shared", F.col("total") - F.zeroifnull("private")).drop("private")
+    both = examined.join(private.agg(F.sum("weight").alias("private")), "node", "left")
+    shared = both.select("node", (F.col("total") - F.zeroifnull("private")).alias("shared"))
+    return bitmaps.join(settle(shared), "node", "left")
 
 
 def _weighted_terms(items: DataFrame, test: Jaccard) -> DataFrame:
@@ -195,7 +250,8 @@ def _hopeful_pairs(
     is_partner = F.pmod(F.xxhash64("bucket", "node"), F.col("size")) < partners
     members = members.withColumn("is_partner", is_partner).join(profiles, "node")
     # Words that can't be null, and sums of doubles, spare each pair checks for null and overflow.
-    members = settle(members.fillna(0, _PARITY))
+    # With them, the join's code is too long for the JVM to compile. `fillna` would leave them in.
+    members = settle(members.withColumns({name: F.coalesce(name, F.lit(0)) for name in _PARITY}))
     others = members.where("is_partner")
     others = others.toDF(*[n if n == "bucket" else f"other_{n}" for n in others.columns])
     # Each bit that differs stands for at least one term that only one of the two has.
@@ -205,16 +261,18 @@ def _hopeful_pairs(
         _can_reach(overlap, F.col("total"), F.col("other_total"), test)
         for overlap in (F.least("shared", "other_shared"), by_parity)
     ]
+    is_unbounded = any_null(["shared", "other_shared"])
     return (
         join_many_to_many(members.where("outside"), others, ["bucket"], _TILE_ROWS)
         .where("root != other_root AND NOT (is_partner AND other_outside AND node > other_node)")
-        .where((~_is_crowded() | near_enough[0]) & near_enough[1])
+        .where((is_unbounded | near_enough[0]) & near_enough[1])
         .select("node", "root", F.col("other_node").alias("other"), "other_root")
     )
 
 
 def _is_crowded() -> Column:
-    return F.col("size") > _SMALL_BUCKET
+    """Whether a bucket has too many members for all of them to be among the first partners."""
+    return F.col("size") > _FIRST_PARTNERS
 
 
 def _can_reach(overlap: Column, total: Column, other_total: Column, test: Jaccard) -> Column:

@@ -98,6 +98,20 @@ def test_a_bucket_too_large_for_comparing_sketches_loses_no_link(frame):
     assert_rows(cleaned.where("n_removed = 0").select("doc_id"), [(0,)])
 
 
+def test_two_lines_that_meet_in_many_bands_are_searched_in_one_bucket(frame):
+    twins = [(i, f"{letters(i, 200)}\n{letters(i, 200)}!") for i in range(50)]
+    with patch.object(line_dedup, "similar_classes", wraps=line_dedup.similar_classes) as searched:
+        cleaned = dedup_lines(frame(DOCS, *twins))
+    assert_rows(cleaned, [(i, letters(i, 200), 2, 1) for i in range(50)])
+    assert searched.call_args.args[0].count() == 2 * len(twins)
+
+
+def test_a_long_run_of_near_copies_leaves_the_lines_around_it(frame):
+    lines = [*[f"{letters(1, 200)} {i}" for i in range(140)], letters(2, 50)]
+    cleaned = dedup_lines(frame(DOCS, (1, "\n".join(lines))))
+    assert_rows(cleaned, [(1, f"{lines[0]}\n{lines[-1]}", 141, 139)])
+
+
 def test_more_minima_take_no_more_hashes_of_a_shingle(frame):
     lines = line_dedup._distinct_lines(frame(DOCS, (1, letters(1, 100))))
     few, many = (line_dedup._signed(lines, 8, 10, band_rows) for band_rows in (1, 3))

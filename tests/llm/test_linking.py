@@ -1,5 +1,6 @@
 """Union-find, and the search for classes among the members of buckets."""
 
+from collections import Counter
 from random import Random
 from unittest.mock import patch
 
@@ -66,3 +67,36 @@ def test_unlike_members_of_small_buckets_are_compared_only_with_their_pivot(fram
     classes, n_compared = classes_of(frame, sets, [[i // 6] for i in range(120)])
     assert_rows(classes, [])
     assert n_compared == 20 * 5
+
+
+def half_shared(n_sets, n_terms):
+    """Sets with half of their terms in common."""
+    half = n_terms // 2
+    return [{*range(half), *range(half * i, half * (i + 1))} for i in range(1, n_sets + 1)]
+
+
+def test_bitmaps_alone_decide_a_bucket_of_twenty_short_sets(frame):
+    exploding = patch.object(linking, "_weighted_terms", wraps=linking._weighted_terms)
+    pairing = patch.object(linking, "join_many_to_many", wraps=linking.join_many_to_many)
+    with exploding as exploded, pairing as paired:
+        classes, n_compared = classes_of(frame, half_shared(20, 40), [[1]] * 20)
+    assert_rows(classes, [])
+    assert n_compared == 19
+    assert sum(call.args[0].count() for call in exploded.call_args_list) == 19
+    assert not any(paired.call_args.args[0].schema[name].nullable for name in linking._PARITY)
+
+
+def test_sets_that_outweigh_a_bitmap_are_ruled_out_by_their_own_terms(frame):
+    classes, n_compared = classes_of(frame, half_shared(20, 6000), [[1]] * 20)
+    assert_rows(classes, [])
+    assert n_compared == 19
+
+
+def test_bucket_sizes_are_exact_and_a_hot_bucket_is_not_gathered(frame, any_size):
+    rows = [(i, [-(2**63), i // 3, -1 - i, 2**63 - 1 - i % 7]) for i in range(20_002)]
+    sizes = Counter(bucket for _, bands in rows for bucket in bands)
+    with patch.object(linking, "_sizes_by_shard", wraps=linking._sizes_by_shard) as gathered:
+        members = shared_buckets(frame("node long, bands array<long>", *rows))
+    expected = [(node, each, sizes[each]) for node, bands in rows for each in bands]
+    assert_rows(members, [row for row in expected if row[2] > 1])
+    assert gathered.call_args.args[0].count() == 3 * len(rows)
